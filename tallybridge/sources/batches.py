@@ -1,0 +1,65 @@
+"""A stored table as a series of batches, for backfilling a job that normally follows a feed."""
+
+import hashlib
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallybridge.sources.folders import Folder
+from tallybridge.sources.store import Store
+from tallybridge.sources.tables import read_checked, table_path
+
+BATCHES = 3
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """Parquet files that hold a table's rows unchanged, to be taken a few at a time."""
+
+    spark: SparkSession
+    schema: StructType
+    folder: str
+    files: list[str]
+    files_per_batch: int
+
+    def named_batches(self) -> Iterator[tuple[str, DataFrame]]:
+        """Each batch's rows, under a name that is the same whenever its files are."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        for start in range(0, len(self.files), self.files_per_batch):
+            files = self.files[start : start + self.files_per_batch]
+            yield f"files-{_digest(files)}", reader.parquet(*files)
+
+
+def backlog(
+    data_dir: str, table: str, store: Store, columns: Sequence[str] = ("*",), batches: int = BATCHES
+) -> Backlog:
+    """Split a table into ``batches`` or slightly more, in stored order.
+
+    A table with enough files is used where it lies. One with fewer is copied into more, next to the
+    store it will feed. That happens once for each state of the table, so a restart finds the same
+    files and can tell which it has already taken in.
+    """
+    spark = store.spark
+    rows = read_checked(spark, data_dir, table).select(*columns)
+    folder, files = table_path(data_dir, table), _files_of(rows)
+    if len(files) < batches:
+        source = Folder(spark, data_dir)
+        state = _digest([f"{file}@{source.modified_at(file)}" for file in files])
+        copies = Store(spark, store.folder / f"backlog/{table}-{state}")
+        if not copies.table_names():
+            with copies.revise() as revision:
+                revision.write(table, rows, rows_per_file=math.ceil(rows.count() / batches))
+        (folder,), files = copies.paths(table), _files_of(copies.read(table))
+    return Backlog(spark, rows.schema, folder, files, max(1, len(files) // batches))
+
+
+def _files_of(table: DataFrame) -> list[str]:
+    return sorted(map(unquote, table.inputFiles()))
+
+
+def _digest(names: Sequence[str]) -> str:
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()[:16]
