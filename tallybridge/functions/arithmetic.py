@@ -47,13 +47,16 @@ def percent(part: Expr, whole: Expr) -> Column:
 def rounded_ratio(numerator: Expr, divisor: Expr, places: int) -> Column:
     """The true quotient of two decimals of up to eight places, rounded once to ``places``.
 
-    ``round(a / b, places)`` rounds twice and so turns 0.0049999996 into 0.01. Scaling the divisor
+    ``round(a / b, places)`` rounds twice and so turns 0.0049999996 into 0.01. Scaling an operand
     puts the division's own rounding on the wanted digit instead.
     """
+    numerator, divisor = to_column(numerator), to_column(divisor)
     shift = exact(Decimal(10) ** (_QUOTIENT_PLACES - places))
-    quotient = F.try_divide(
-        to_column(numerator).cast(_OPERAND), (to_column(divisor) * shift).cast(_OPERAND)
-    )
+    if places <= _QUOTIENT_PLACES:
+        divisor *= shift
+    else:
+        numerator *= exact(10 ** (places - _QUOTIENT_PLACES))
+    quotient = F.try_divide(numerator.cast(_OPERAND), divisor.cast(_OPERAND))
     return F.round(quotient.cast("decimal(30,6)") * shift, places)
 
 

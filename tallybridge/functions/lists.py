@@ -26,55 +26,15 @@ def list_median(values: Expr) -> Column:
     return let(F.sort_array(to_column(values)), middle)
 
 
-def last_per_key(entries: Expr, key: str) -> Column:
-    """Of a list of structs, the last entry for each non-null value of the field ``key``."""
-    entries = to_column(entries)
-    places = F.transform(
-        entries, lambda entry, place: F.struct(entry[key].alias("key"), place.alias("place"))
-    )
-    keyed = F.sort_array(F.filter(places, lambda item: item["key"].isNotNull()))
-    return let(
-        keyed,
-        lambda items: F.transform(
-            _run_ends(items, "key"), lambda end: F.get(entries, F.element_at(items, end)["place"])
-        ),
-    )
+def last_per_key(entries: str, key: str) -> Column:
+    """Of a column of lists of structs, the last entry for each non-null value of a field."""
+    by_key = F.expr(f"sort_array(transform({entries}, (e, i) -> (e.{key} AS key, i AS place)))")
 
+    def last_of_each_run(places: Column) -> Column:
+        def ends_run(item: Column, index: Column) -> Column:
+            own = item["key"]
+            return F.isnotnull(own) & ~F.equal_null(own, F.get(places, index + 1)["key"])
 
-def sum_per_key(entries: Expr, key: str, amount: str) -> Column:
-    """Of a list of structs, one ``(key, amount)`` entry per key, ascending, with the exact sum.
+        return F.transform(F.filter(places, ends_run), lambda item: F.get(entries, item["place"]))
 
-    Both fields must be non-null.
-    """
-    pairs = F.transform(
-        to_column(entries),
-        lambda entry: F.struct(entry[key].alias(key), entry[amount].alias(amount)),
-    )
-    total_type = "decimal(36,10)"
-
-    def run_total(items: Column, start: Column, end: Column) -> Column:
-        total = F.aggregate(
-            F.slice(items, start + 1, end - start),
-            F.lit(0).cast(total_type),
-            lambda so_far, item: (so_far + item[amount]).cast(total_type),
-        )
-        return F.struct(F.element_at(items, end)[key].alias(key), total.alias(amount))
-
-    def run_totals(items: Column, ends: Column) -> Column:
-        return F.transform(
-            ends, lambda end, run: run_total(items, F.zeroifnull(F.get(ends, run - 1)), end)
-        )
-
-    return let(
-        F.sort_array(pairs),
-        lambda items: let(_run_ends(items, key), lambda ends: run_totals(items, ends)),
-    )
-
-
-def _run_ends(items: Column, key: str) -> Column:
-    """The positions, from 1, at which a run of equal keys ends in a sorted list."""
-    ends = F.transform(
-        items,
-        lambda item, index: F.when(~item[key].eqNullSafe(F.get(items, index + 1)[key]), index + 1),
-    )
-    return F.array_compact(ends)
+    return let(by_key, last_of_each_run)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.arithmetic import Number, ratio, rounded_ratio, to_decimal
-from tallybridge.operators.cash_flows import flows_by_year, irr, npv
+from tallybridge.functions.discounting import discounted, present_value
+from tallybridge.operators.cash_flows import irr, with_irr
 from tallybridge.operators.groups import derive
 
 # The assumptions that must be positive for a project to be built, to earn, and to be sold.
@@ -88,8 +89,12 @@ def capex_phasing(projects: DataFrame) -> DataFrame:
         "project_id", f"CAST(size_mw * cost_per_mw AS {_SPEND}) AS capex", f"{weights} AS weights"
     )
     # Placing the projects before they become months spares the windows a far larger shuffle.
+    # The outer form keeps Spark from testing the list for emptiness ahead of the filter above.
     months = weighted.repartition("project_id").selectExpr(
-        "project_id", "capex", "size(weights) AS months", "posexplode(weights) AS (position, weight)"
+        "project_id",
+        "capex",
+        "size(weights) AS months",
+        "posexplode_outer(weights) AS (position, weight)",
     )
     project = Window.partitionBy("project_id")
     # In millionths the product keeps all its digits.
@@ -134,8 +139,8 @@ def project_cash_flows(projects: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def with_unit_flows(projects: DataFrame, levered: bool = False) -> DataFrame:
-    """Add ``flows``: the project's, or its equity's, yearly cash flows per unit of capex."""
+def with_return(projects: DataFrame, levered: bool = False) -> DataFrame:
+    """Add the project's, or its equity's, yearly ``flows`` per unit of capex, and their ``irr``."""
     flows = f"""
         filter(
             transform(
@@ -144,15 +149,15 @@ def with_unit_flows(projects: DataFrame, levered: bool = False) -> DataFrame:
             flow -> flow.amount <> 0
         )
     """
-    return derive(projects, flows=flows)
+    return with_irr(derive(projects, flows=flows))
 
 
 def investment_screen(projects: DataFrame, min_dscr: Number = MIN_DSCR) -> DataFrame:
     """Go or no-go: the return must beat the discount rate and income must cover any interest."""
     financed = debt_sizing(project_sizing(usable(projects, TO_SELL)))
     valued = derive(
-        irr(npv(with_unit_flows(financed))),
-        npv="capex * npv",
+        with_return(financed),
+        npv=F.col("capex") * present_value("flows", "discount_rate"),
         min_dscr=ratio(_lowest_income("hold_years - 1"), f"greatest({_INTEREST}, 0)"),
     )
     earns_enough = f"irr - discount_rate > {_MARGIN}"
@@ -168,6 +173,29 @@ def investment_screen(projects: DataFrame, min_dscr: Number = MIN_DSCR) -> DataF
     )
 
 
+def investment_headroom(projects: DataFrame) -> DataFrame:
+    """The yield on cost, and the exit cap rate, at which a project's net present value is zero.
+
+    Headroom is how many basis points the assumption may worsen until then. No exit cap rate breaks
+    even if the income alone repays the outlay.
+    """
+    shares = discounted("coalesce(try_element_at(ramp, t), 1)", "t", "discount_rate")
+    worth = derive(
+        usable(projects, TO_SELL),
+        income_years=f"aggregate(sequence(1, hold_years), 0D, (so_far, t) -> so_far + {shares})",
+        exit_factor=discounted("1", "hold_years", "discount_rate"),
+    )
+    multiple = "greatest(income_years + exit_factor / exit_cap_rate, 0)"
+    unpaid = "greatest(1 - yield_on_cost * income_years, 0)"
+    return worth.selectExpr(
+        "project_id",
+        f"try_divide(1, {multiple}) AS break_even_yield",
+        "10000 * (yield_on_cost - break_even_yield) AS yield_headroom_bps",
+        f"try_divide(yield_on_cost * exit_factor, {unpaid}) AS break_even_exit_cap",
+        "10000 * (break_even_exit_cap - exit_cap_rate) AS exit_cap_headroom_bps",
+    )
+
+
 def irr_sensitivity(
     projects: DataFrame, shifts_bps: Mapping[str, Sequence[int]] = SHIFTS_BPS
 ) -> DataFrame:
@@ -181,7 +209,7 @@ def irr_sensitivity(
         usable(projects, TO_SELL).selectExpr("*", f"inline(array({cases}))"),
         **{name: f"if(driver = '{name}', driver_value, {name})" for name in shifts_bps},
     )
-    return irr(with_unit_flows(moved)).selectExpr(
+    return with_return(moved).selectExpr(
         "project_id", "driver", "shift_bps", "driver_value", "if(driver_value > 0, irr, NULL) AS irr"
     )
 
@@ -189,7 +217,7 @@ def irr_sensitivity(
 def levered_irr(projects: DataFrame) -> DataFrame:
     """The return on equity, with debt drawn in year 0 and repaid from the sale."""
     financed = usable(projects, TO_SELL).dropna(subset=["loan_to_cost", "debt_rate"])
-    return irr(with_unit_flows(debt_sizing(project_sizing(financed)), levered=True)).selectExpr(
+    return with_return(debt_sizing(project_sizing(financed)), levered=True).selectExpr(
         "project_id", "debt", "equity", "sign_changes", "irr AS levered_irr"
     )
 
@@ -235,7 +263,7 @@ def lease_up_delay_stress(
     thin_years = f"""
         size(filter(sequence(1, hold_years), t -> t < hold_years AND {_income("t")} < income_needed))
     """
-    return irr(with_unit_flows(delayed)).selectExpr(
+    return with_return(delayed).selectExpr(
         "project_id",
         "delay_years",
         "irr",
@@ -245,14 +273,14 @@ def lease_up_delay_stress(
 
 def portfolio_returns(projects: DataFrame) -> DataFrame:
     """The return on each portfolio's pooled cash flows, with all its projects starting together."""
-    pooled = flows_by_year(
+    pooled = irr(
         project_cash_flows(projects.where("portfolio_id IS NOT NULL"), "portfolio_id"),
         ["portfolio_id"],
         project_count="int(year_num = 0)",
         total_capex="-outlay",
         returned="noi + sale",
     )
-    return irr(pooled).selectExpr(
+    return pooled.selectExpr(
         "portfolio_id",
         "project_count",
         "total_capex",

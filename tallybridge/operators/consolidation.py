@@ -35,6 +35,8 @@ ENTITY_BOOK = ("group_id", "entity_id", "currency", "month_start")
 BASE = "base"
 TAKE_RATES_BPS = tuple(range(800, 1501, 50))
 
+_DOLLAR = ("strong", BASE, "weak")
+
 # A sum has 38 digits; multiplied as it is, Spark would make room by dropping decimal places.
 TRANSLATED = "decimal(29,8)"
 _REVENUE = "decimal(33,12)"
@@ -206,28 +208,35 @@ def fx_swing(postings: DataFrame, fx_rates: DataFrame, terms: Terms = Terms()) -
 
     A posting counts only if all three scenarios price it, so that they compare like with like.
     """
-    scenarios = ("strong", BASE, "weak")
-    quotes = aggregate(
-        fx_rates,
-        ["currency", "month_start"],
-        **{name: f"max(rate) FILTER (WHERE scenario = '{name}')" for name in scenarios},
-    )
-    at_par = F.when(F.col("currency") == terms.reporting_currency, exact(1))
-    priced = derive(
-        postings.join(quotes, ["currency", "month_start"], "left"),
-        **{name: at_par.otherwise(F.col(name)) for name in scenarios},
-    )
-    usable = " AND ".join(f"{name} IS NOT NULL" for name in ("gmv", *scenarios))
     nets = aggregate(
-        priced,
+        _priced_three_ways(postings, fx_rates, terms),
         GROUP_MONTH,
-        **{f"net_{name}": _net_of(translated_total(name, usable), terms) for name in scenarios},
-        unpriced_postings=f"count_if(NOT ({usable}))",
+        **{f"net_{name}": _net_of(translated_total(name, "usable"), terms) for name in _DOLLAR},
+        unpriced_postings="count_if(NOT usable)",
     )
     swing = percent("net_weak - net_strong", "net_base").alias("swing_pct")
     return nets.select(*nets.columns[:-1], swing, "unpriced_postings")
 
 
+def fx_exposure(postings: DataFrame, fx_rates: DataFrame, terms: Terms = Terms()) -> DataFrame:
+    """Which currencies the swing of ``fx_swing`` comes from, and their share of base revenue.
+
+    A month's ``net_swing`` values add up to its weak-dollar less its strong-dollar net revenue.
+    """
+    currencies = aggregate(
+        _priced_three_ways(postings, fx_rates, terms).where("usable"),
+        [*GROUP_MONTH, "currency"],
+        **{name: translated_total(name) for name in _DOLLAR},
+    )
+    return with_totals(currencies, GROUP_MONTH, group_base="sum(base)").select(
+        *GROUP_MONTH,
+        "currency",
+        revenue_of("base", terms).alias("base_revenue"),
+        percent("base", "group_base").alias("share_pct"),
+        (_net_of("weak", terms) - _net_of("strong", terms)).alias("net_swing"),
+    )
+
+
 def take_rate_sensitivity(
     postings: DataFrame, fx_rates: DataFrame, terms: Terms = Terms()
 ) -> DataFrame:
@@ -338,6 +347,21 @@ def constant_currency_growth(
     )
 
 
+def _priced_three_ways(postings: DataFrame, fx_rates: DataFrame, terms: Terms) -> DataFrame:
+    """Add a rate column for each state of the dollar, and whether the posting is ``usable`` in all."""
+    quotes = aggregate(
+        fx_rates,
+        ["currency", "month_start"],
+        **{name: f"max(rate) FILTER (WHERE scenario = '{name}')" for name in _DOLLAR},
+    )
+    at_par = F.when(F.col("currency") == terms.reporting_currency, exact(1))
+    priced = derive(
+        postings.join(quotes, ["currency", "month_start"], "left"),
+        **{name: at_par.otherwise(F.col(name)) for name in _DOLLAR},
+    )
+    return derive(priced, usable=" AND ".join(f"{name} IS NOT NULL" for name in ("gmv", *_DOLLAR)))
+
+
 def _net_of(gmv: Expr, terms: Terms) -> Column:
     kept = exact(1 - to_decimal(terms.elimination))
     return revenue_of(gmv, terms) * kept - exact(terms.overhead)

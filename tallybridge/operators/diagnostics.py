@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.arithmetic import percent, ratio, rounded_ratio
 from tallybridge.functions.lists import list_median
-from tallybridge.operators.feed import UNIT, latest_reports
-from tallybridge.operators.groups import Keys, aggregate, derive, exact_median
+from tallybridge.operators.feed import FIGURES, UNIT, latest_reports
+from tallybridge.operators.groups import Keys, aggregate, attach, derive, exact_median
 from tallybridge.operators.planning import PlanAssumptions, weekly_limit
-from tallybridge.operators.variance import BRIDGE_TERMS, NETWORK
+from tallybridge.operators.variance import (
+    BRIDGE_TERMS,
+    NETWORK,
+    VARIANCE,
+    bridge_totals,
+    leading_units,
+    trailing_weeks,
+)
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
@@ -76,6 +83,45 @@ def volume_shortfall_causes(
     )
 
 
+def unit_deep_dive(
+    weekly: DataFrame, roster: DataFrame, weeks: int = 4, k: int = 5, ramp_weeks: int = 4
+) -> DataFrame:
+    """The likely ``cause`` for each of a network's ``k`` largest recent cost overruns.
+
+    The first that applies: ``onboarding`` if the unit is that new; ``one_off`` if one of several
+    weeks holds three quarters of the overrun; ``volume`` if that effect is at least the rate effect;
+    ``regional_rates`` if paying like the rest of its region explains half of the rate effect; else
+    ``own_rates``. Only latest reports count.
+    """
+    units = bridge_totals(
+        latest_reports(trailing_weeks(weekly, weeks)).dropna(subset=FIGURES),
+        [*NETWORK, "unit_id", "region"],
+        weeks="count(*)",
+        first_week="min(week_num)",
+        worst_week=f"max({VARIANCE})",
+    ).withColumn("cost_variance", F.expr(VARIANCE))
+    region = [*NETWORK, "region"]
+    compared = attach(
+        leading_units(units, NETWORK, "cost_variance", k).where("cost_variance > 0"),
+        aggregate(units, region, region_effect="sum(rate_effect)", region_plan="sum(plan_cost)"),
+        region,
+    )
+    peers_premium = ratio("region_effect - rate_effect", "region_plan - plan_cost")
+    cause = f"""
+        CASE WHEN onboard_week > 0 AND first_week - onboard_week <= {ramp_weeks:d} THEN 'onboarding'
+             WHEN weeks > 1 AND 4 * worst_week >= 3 * cost_variance THEN 'one_off'
+             WHEN volume_effect >= rate_effect THEN 'volume'
+             WHEN 2 * regional_rate_effect >= rate_effect THEN 'regional_rates'
+             ELSE 'own_rates' END AS cause
+    """
+    figures = ("cost_variance", "volume_effect", "rate_effect", "regional_rate_effect")
+    return (
+        compared.join(roster.select("unit_id", "onboard_week"), "unit_id", "left")
+        .withColumn("regional_rate_effect", F.col("plan_cost") * peers_premium)
+        .selectExpr(*NETWORK, "place", "unit_id", "region", *figures, cause)
+    )
+
+
 def ramp_cohort_curve(weekly: DataFrame, roster: DataFrame) -> DataFrame:
     """How close each onboarding cohort is to its planned volume, by weeks since it started.
 
@@ -83,7 +129,7 @@ def ramp_cohort_curve(weekly: DataFrame, roster: DataFrame) -> DataFrame:
     """
     late_starters = roster.where("onboard_week > 0").select("unit_id", "onboard_week")
     weeks = derive(
-        latest_reports(weekly.join(late_starters, "unit_id")),
+        latest_reports(attach(weekly, late_starters, ["unit_id"], "inner")),
         weeks_since_onboard="week_num - onboard_week",
     ).where("weeks_since_onboard > 0 AND plan_volume > 0 AND actual_volume IS NOT NULL")
     cohort = ["onboard_week", "weeks_since_onboard"]
@@ -107,7 +153,7 @@ def unit_survival(weekly: DataFrame, roster: DataFrame, by: Keys = NETWORK) -> D
     A unit that never went inactive is censored at its last report.
     """
     unit = [*by, "unit_id"]
-    onboarded = weekly.join(roster.select("unit_id", "onboard_week"), "unit_id")
+    onboarded = attach(weekly, roster.select("unit_id", "onboard_week"), ["unit_id"], "inner")
     units = aggregate(
         derive(onboarded, tenure="week_num - onboard_week").where("tenure > 0"),
         unit,

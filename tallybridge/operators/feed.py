@@ -12,22 +12,15 @@ from pyspark.sql import functions as F
 from tallybridge.operators.groups import aggregate, derive, top_k
 
 FIRST_MONDAY = date(2025, 1, 6)
+FIGURES = ("plan_volume", "plan_rate", "plan_cost", "actual_volume", "actual_rate", "actual_cost")
 
 UNIT = ("network_id", "unit_id")
 # The most selective key comes first, because Spark's sort compares the first key fastest.
 UNIT_WEEK = ("unit_id", "week_num", "network_id")
+# Of a week's reports, the one for which this is greatest counts.
+SENT = "struct(reported_at, report_id)"
 
-_SENT = "struct(reported_at, report_id)"
-_REQUIRED = (
-    "week_start",
-    "active_flag",
-    "plan_volume",
-    "plan_rate",
-    "plan_cost",
-    "actual_volume",
-    "actual_rate",
-    "actual_cost",
-)
+_REQUIRED = ("week_start", "active_flag", *FIGURES)
 # Volume is rounded to 1 place, rate to 4 and cost to 2, each on its own.
 _COST_MISMATCH = """
     abs(actual_cost - actual_volume * actual_rate)
@@ -57,7 +50,7 @@ def merge_reports(reports: DataFrame) -> DataFrame:
         reports,
         UNIT_WEEK,
         first_reported_at="min(first_reported_at)",
-        _winner=f"max_by(struct({', '.join(carried)}), {_SENT})",
+        _winner=f"max_by(struct({', '.join(carried)}), {SENT})",
     )
     return merged.select("*", "_winner.*").select(reports.columns)
 
@@ -109,7 +102,7 @@ def feed_audit(weekly: DataFrame, roster: DataFrame, start: date = FIRST_MONDAY)
         UNIT_WEEK,
         reports="count(*)",
         copies="sum(copies)",
-        latest=f"max_by(struct(active_flag, bad_date, cost_mismatch), {_SENT})",
+        latest=f"max_by(struct(active_flag, bad_date, cost_mismatch), {SENT})",
     )
     first_inactive = F.expr("min(if(NOT latest.active_flag, week_num, NULL))")
     units = aggregate(
@@ -132,8 +125,8 @@ def restatement_impact(weekly: DataFrame) -> DataFrame:
         weekly,
         UNIT_WEEK,
         corrected="min(report_id) < max(report_id)",
-        first_cost=f"zeroifnull(min_by(actual_cost, {_SENT}))",
-        final_cost=f"zeroifnull(max_by(actual_cost, {_SENT}))",
+        first_cost=f"zeroifnull(min_by(actual_cost, {SENT}))",
+        final_cost=f"zeroifnull(max_by(actual_cost, {SENT}))",
     )
     return aggregate(
         weeks,

@@ -23,7 +23,10 @@ _BANDS_PER_LOG_UNIT = 4096
 
 def aggregate(df: DataFrame, by: Keys, **columns: Expr) -> DataFrame:
     """``groupBy(...).agg(...)`` with the results named by keyword."""
-    named = [to_column(value).alias(name) for name, value in columns.items()]
+    named = [
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in columns.items()
+    ]
     return df.groupBy(*by).agg(*named)
 
 
@@ -32,18 +35,18 @@ def derive(df: DataFrame, **columns: Expr) -> DataFrame:
     return df.withColumns({name: to_column(value) for name, value in columns.items()})
 
 
-def attach(df: DataFrame, summary: DataFrame, by: Keys) -> DataFrame:
+def attach(df: DataFrame, summary: DataFrame, by: Keys, how: str = "left") -> DataFrame:
     """Give each row the columns of its group's one row in ``summary``. A null key is a value.
 
-    The null-safe comparison also gives both sides a shuffle of their own, which adaptive execution
-    needs in order to split a hot group; it cannot when one side ends in an aggregation.
+    The null-safe comparison also gives the join shuffles of its own. Adaptive execution needs that
+    to split a hot group: it will not where an aggregation before or after shares the partitioning.
     """
     if not by:
         only_row = summary.select(F.struct(*summary.columns)).scalar()
         return df.withColumn("_summary", only_row).select(*df.columns, "_summary.*")
     twins = {key: f"_summary_{key}" for key in by}
     same_group = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
-    return df.join(summary.withColumnsRenamed(twins), same_group, "left").drop(*twins.values())
+    return df.join(summary.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
 def with_totals(df: DataFrame, by: Keys, **totals: Expr) -> DataFrame:
@@ -69,8 +72,7 @@ def for_each_case(df: DataFrame, cases: DataFrame) -> DataFrame:
     checked = F.when(F.size(gathered) <= MAX_CASES, gathered).otherwise(
         F.raise_error(f"more than {MAX_CASES} cases")
     )
-    listed = df.withColumn("_cases", cases.limit(MAX_CASES + 1).select(checked).scalar())
-    return listed.select(*df.columns, F.inline("_cases"))
+    return df.select("*", F.inline(cases.limit(MAX_CASES + 1).select(checked).scalar()))
 
 
 def top_k(df: DataFrame, by: Keys, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -152,8 +154,7 @@ def exact_median(df: DataFrame, by: Keys, value: Expr, name: str, **sums: Expr)
     )
     in_band = F.sum("_rows").over(Window.partitionBy(*bands).orderBy("_value"))
     middle_values = (
-        attach(values.drop(*sums), middle_bands, bands)
-        .where("_size IS NOT NULL")
+        attach(values.drop(*sums), middle_bands, bands, "inner")
         .withColumn("_through", F.col("_before") + in_band)
         .where(holds_middle)
     )

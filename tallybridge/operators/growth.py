@@ -15,6 +15,7 @@ from tallybridge.functions.arithmetic import (
     ratio,
     rounded_percent,
     rounded_ratio,
+    to_decimal,
 )
 from tallybridge.functions.layout import statement_lines
 from tallybridge.operators import series
@@ -123,6 +124,59 @@ def income_statement(financials: DataFrame, years: Sequence[int] = REPORT_YEARS)
     return series.period_pivot(long, [*COMPANY, "line_num", "metric"], "amount", years)
 
 
+def operating_income_bridge(financials: DataFrame) -> DataFrame:
+    """Why operating income moved from the prior year: revenue, or a cost's share of revenue.
+
+    ``revenue_effect`` is the new revenue at the old margin. A cost's effect is what it would have
+    been at its old share of revenue, less what it was. ``other_effect`` holds the remaining costs,
+    among them any of the two that is not known for both years.
+    """
+    lines = ("revenue", "operating_income", "content_cost", "marketing_cost")
+    years = series.with_prior(annual_reports(financials), COMPANY, *lines).where(
+        "revenue IS NOT NULL AND prior_revenue > 0"
+        " AND operating_income IS NOT NULL AND prior_operating_income IS NOT NULL"
+    )
+    at_old_revenue = {
+        "revenue_effect": "(revenue - prior_revenue) * prior_operating_income",
+        "content_effect": "revenue * prior_content_cost - prior_revenue * content_cost",
+        "marketing_effect": "revenue * prior_marketing_cost - prior_revenue * marketing_cost",
+    }
+    bridge = years.select(
+        *COMPANY_YEAR,
+        "prior_operating_income",
+        "operating_income",
+        *(ratio(term, "prior_revenue").alias(name) for name, term in at_old_revenue.items()),
+    )
+    explained = " + ".join(f"zeroifnull({name})" for name in at_old_revenue)
+    return derive(bridge, other_effect=f"operating_income - prior_operating_income - ({explained})")
+
+
+def segment_reconciliation(
+    financials: DataFrame, segments: DataFrame, tolerance_pct: Number = 0.5
+) -> DataFrame:
+    """Whether each year's segments add up to the revenue in the annual report."""
+    summed = aggregate(
+        distinct_years(segments, "revenue"),
+        COMPANY_YEAR,
+        segment_revenue="sum(revenue)",
+        unknown_segments="count_if(revenue IS NULL)",
+    )
+    status = f"""
+        CASE WHEN revenue IS NULL THEN 'not_reported'
+             WHEN unknown_segments IS NULL THEN 'no_segments'
+             WHEN unknown_segments > 0 THEN 'incomplete'
+             WHEN 100 * abs(gap) > {to_decimal(tolerance_pct):f} * abs(revenue) THEN 'differs'
+             ELSE 'ties' END
+    """
+    years = derive(
+        annual_reports(financials).join(summed, list(COMPANY_YEAR), "full"),
+        gap="segment_revenue - revenue",
+    )
+    return derive(years, gap_pct=percent("gap", "abs(revenue)"), status=status).select(
+        *COMPANY_YEAR, "revenue", "segment_revenue", "gap", "gap_pct", "status"
+    )
+
+
 def headline_kpis(financials: DataFrame, segments: DataFrame) -> DataFrame:
     """A card per company and metric: latest value, prior year, yearly and compound growth."""
     money = annual_reports(financials).unpivot(

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from tallybridge.operators.groups import Keys, aggregate, attach
 
 
-class KeyViolation(ValueError):
-    """A table that is about to be published breaks one of its keys."""
-
-
 def key_violations(
     df: DataFrame, key: Keys, parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.arithmetic import Number, percent, rounded_percent, to_decimal
-from tallybridge.operators.groups import aggregate, derive, number_rows
+from tallybridge.operators.groups import aggregate, attach, derive, number_rows
 
 KPI_KEY = ("company_id", "quarter_id", "metric")
 SERIES = ("company_id", "metric")
@@ -170,7 +170,7 @@ def status_vs_numbers(
     """Every log row, flagged if it claims a beat or a miss that the numbers contradict."""
     figures = derive(paired_figures(guidance, actuals), variance="actual - guidance")
     judged = derive(
-        normalize_status(log).join(figures, list(KPI_KEY), "left"),
+        attach(normalize_status(log), figures, KPI_KEY),
         outcome=F.signum("variance") * polarity(lower_is_better),
         claim="CASE label WHEN 'Beat' THEN 1 WHEN 'Missed' THEN -1 ELSE 0 END",
     )

@@ -27,11 +27,12 @@ def action_plan(latest: DataFrame, roster: DataFrame, weeks: int = 4, k: int = 5
     ``amount`` is the money that a paragraph is about. Actions on single units look at the last
     ``weeks`` weeks and name at most ``k`` units.
     """
+    recent = variance.recent_units(latest, weeks)
     paragraphs = [
         _paragraph(_summary(latest), 1, "summary", "Finance"),
-        _paragraph(_rate_review(latest, weeks, k), 2, "rate_review", "Operations"),
+        _paragraph(_rate_review(latest, recent, weeks, k), 2, "rate_review", "Operations"),
         _paragraph(_volume_review(latest, roster), 3, "volume_review", "Planning"),
-        _paragraph(_deep_dive(latest, weeks, k), 4, "unit_deep_dive", "Operations"),
+        _paragraph(_deep_dive(recent, weeks, k), 4, "unit_deep_dive", "Operations"),
     ]
     gathered = aggregate(
         reduce(DataFrame.unionByName, paragraphs),
@@ -89,9 +90,9 @@ def _summary(latest: DataFrame) -> DataFrame:
     return derive(totals, amount=VARIANCE).withColumn("text", text)
 
 
-def _rate_review(latest: DataFrame, weeks: int, k: int) -> DataFrame:
+def _rate_review(latest: DataFrame, recent: DataFrame, weeks: int, k: int) -> DataFrame:
     flagged = aggregate(
-        variance.rate_concentration(latest, weeks, k),
+        variance.rate_concentration(recent, k),
         NETWORK,
         amount="sum(rate_effect)",
         share="int(round(max(cumulative_share_pct)))",
@@ -134,9 +135,9 @@ def _volume_review(latest: DataFrame, roster: DataFrame) -> DataFrame:
     return shortfalls.withColumn("text", text)
 
 
-def _deep_dive(latest: DataFrame, weeks: int, k: int) -> DataFrame:
+def _deep_dive(recent: DataFrame, weeks: int, k: int) -> DataFrame:
     overruns = aggregate(
-        variance.worst_units(latest, weeks, k).where("cost_variance > 0"),
+        variance.worst_units(recent, k).where("cost_variance > 0"),
         NETWORK,
         amount="sum(cost_variance)",
         units=_listed("unit_id"),

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybridge.errors import SettingError
 from tallybridge.functions.arithmetic import Number, compound_growth_pct, exact, rounded_percent
 from tallybridge.operators.groups import Keys, aggregate, derive, for_each_case
 
@@ -78,7 +79,7 @@ def scenario_forecast(
 ) -> DataFrame:
     """Compound each row's measures from its ``base_year`` at each scenario's yearly ``growth``."""
     if horizon < 1:
-        raise ValueError("a forecast looks at least one year ahead")
+        raise SettingError("a forecast looks at least one year ahead")
     years = for_each_case(base, scenarios).selectExpr(
         "*", f"explode(sequence(base_year + 1, base_year + {horizon:d})) AS fiscal_year"
     )

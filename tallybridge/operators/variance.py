@@ -36,9 +36,15 @@ RESIDUAL = f"{VARIANCE} - volume_effect - rate_effect - interaction_effect"
 def bridge_totals(
     weekly: DataFrame, by: Keys, empty_as_zero: bool = False, **more: Expr
 ) -> DataFrame:
-    """Both costs and the three effects per group. A sum without any term is null, or zero."""
+    """Both costs and the three effects per group. A sum without any term is null, or zero.
+
+    ``weekly`` may also be totals at a finer grain, so that several reports can share one pass.
+    """
     total = "zeroifnull(sum({}))" if empty_as_zero else "sum({})"
-    sums = {name: total.format(term) for name, term in BRIDGE_TERMS.items()}
+    present = weekly.columns
+    sums = {
+        name: total.format(name if name in present else term) for name, term in BRIDGE_TERMS.items()
+    }
     return aggregate(weekly, by, **sums, **more)
 
 
@@ -64,23 +70,35 @@ def variance_bridge(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
     )
 
 
-def trailing_weeks(weekly: DataFrame, weeks: int, by: Keys = NETWORK) -> DataFrame:
+def trailing_weeks(weekly: DataFrame, weeks: int = 4, by: Keys = NETWORK) -> DataFrame:
     """The rows of each network's own last weeks; networks may stop reporting at different times."""
     ends = aggregate(weekly, by, _last_week="max(week_num)")
     dated = attach(weekly, broadcast_if_small(ends) if by else ends, by)
     return dated.where(f"week_num > _last_week - {weeks:d}").drop("_last_week")
 
 
-def worst_units(weekly: DataFrame, weeks: int = 4, k: int = 10, by: Keys = NETWORK) -> DataFrame:
-    """The ``k`` units with the largest cost overrun in the last weeks: candidates for action."""
-    units = aggregate(
+def recent_units(weekly: DataFrame, weeks: int = 4, by: Keys = NETWORK) -> DataFrame:
+    """Each unit's variances over its network's last weeks."""
+    return aggregate(
         trailing_weeks(weekly, weeks, by),
         [*by, "unit_id", "region"],
         cost_variance="sum(actual_cost) - sum(plan_cost)",
         volume_variance="sum(actual_volume) - sum(plan_volume)",
         avg_rate_variance=_mean_rate("actual_rate - plan_rate"),
+        rate_effect=f"sum({BRIDGE_TERMS['rate_effect']})",
     )
-    return _leading_units(units, by, "cost_variance", k)
+
+
+def leading_units(units: DataFrame, by: Keys, amount: str, k: int) -> DataFrame:
+    """The ``k`` units with the highest amount, placed from 1. Ties go by unit, then region."""
+    order = [F.desc_nulls_last(amount), F.asc_nulls_last("unit_id"), F.asc_nulls_last("region")]
+    details = [name for name in units.columns if name not in by]
+    return top_k(units, by, order, k).select(*by, "place", *details)
+
+
+def worst_units(recent: DataFrame, k: int = 10, by: Keys = NETWORK) -> DataFrame:
+    """The ``k`` of ``recent_units`` with the largest cost overrun: the candidates for action."""
+    return leading_units(recent.drop("rate_effect"), by, "cost_variance", k)
 
 
 def churn_impact(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
@@ -133,12 +151,17 @@ def bridge_waterfall(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
         ("residual", "residual", "actual_cost"),
         ("actual", "actual_cost", "actual_cost"),
     )
-    totals = derive(
-        bridge_totals(weekly, by, empty_as_zero=True),
+    totals = bridge_totals(weekly, by, empty_as_zero=True)
+    # Sharing a column with a cost of 38 digits would cut the effects down to that cost's places.
+    amount_type = totals.schema["volume_effect"].dataType
+    alike = derive(
+        totals,
+        plan_cost=F.col("plan_cost").cast(amount_type),
+        actual_cost=F.col("actual_cost").cast(amount_type),
         residual=RESIDUAL,
         variance_pct=rounded_percent(VARIANCE, "plan_cost", 1),
     )
-    return totals.select(*by, steps, "variance_pct")
+    return alike.select(*by, steps, "variance_pct")
 
 
 def with_drivers(totals: DataFrame) -> DataFrame:
@@ -165,14 +188,11 @@ def variance_summary(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
     )
 
 
-def rate_concentration(
-    weekly: DataFrame, weeks: int = 4, k: int = 5, by: Keys = NETWORK
-) -> DataFrame:
-    """The ``k`` units with the most unfavourable recent rate effect, and their share of it all."""
-    units = bridge_totals(trailing_weeks(weekly, weeks, by), [*by, "unit_id", "region"])
-    overpaid = units.select(*by, "unit_id", "region", "rate_effect").where("rate_effect > 0")
+def rate_concentration(recent: DataFrame, k: int = 5, by: Keys = NETWORK) -> DataFrame:
+    """The ``k`` of ``recent_units`` with the most unfavourable rate effect, and their share of it."""
+    overpaid = recent.select(*by, "unit_id", "region", "rate_effect").where("rate_effect > 0")
     leaders = attach(
-        _leading_units(overpaid, by, "rate_effect", k).withColumn(
+        leading_units(overpaid, by, "rate_effect", k).withColumn(
             "_so_far", F.sum("rate_effect").over(Window.partitionBy(*by).orderBy("place"))
         ),
         aggregate(overpaid, by, _total="sum(rate_effect)"),
@@ -202,8 +222,11 @@ def regional_bridge_rollup(weekly: DataFrame) -> DataFrame:
     )
 
 
-def network_headline(weekly: DataFrame, roster: DataFrame) -> DataFrame:
-    """The row that opens a network's review: its units, its totals and its weeks over plan."""
+def network_headline(weekly: DataFrame, totals: DataFrame, roster: DataFrame) -> DataFrame:
+    """The row that opens a network's review: its units, its totals and its weeks over plan.
+
+    ``totals`` are the ``bridge_totals`` of ``weekly`` by network and week, or finer.
+    """
     units = aggregate(weekly, [*NETWORK, "unit_id"], churned="bool_or(NOT active_flag)")
     fleet = aggregate(
         units.join(roster.select("unit_id", "onboard_week"), "unit_id", "left"),
@@ -213,7 +236,7 @@ def network_headline(weekly: DataFrame, roster: DataFrame) -> DataFrame:
         churned_units="count_if(churned)",
     )
     period = aggregate(
-        bridge_totals(weekly, [*NETWORK, "week_num"]),
+        bridge_totals(totals, [*NETWORK, "week_num"]),
         NETWORK,
         last_week="max(week_num)",
         weeks_over_plan="count_if(actual_cost > plan_cost)",
@@ -235,12 +258,6 @@ def _mean_rate(rate: str) -> Column:
     return rounded_ratio(f"sum({rate})", f"count({rate})", 4)
 
 
-def _leading_units(units: DataFrame, by: Keys, amount: str, k: int) -> DataFrame:
-    order = [F.desc_nulls_last(amount), F.asc_nulls_last("unit_id"), F.asc_nulls_last("region")]
-    details = [name for name in units.columns if name not in by]
-    return top_k(units, by, order, k).select(*by, "place", *details)
-
-
 def _largest_effect(label: str, amount: str, size: str) -> dict[str, str]:
     """SQL for the name and amount of the first effect with the largest positive ``size``."""
     largest = f"greatest({', '.join(size.format(effect) for effect in EFFECTS)})"

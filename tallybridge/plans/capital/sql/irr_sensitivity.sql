@@ -41,5 +41,9 @@ bisection AS (
         step / 2 AS step)
     FROM bisection WHERE step > 1e-15
 ),
-solved AS (SELECT id, low AS irr FROM bisection WHERE step <= 1e-15 AND sign_changes = 1)
+-- A rate that falls on one of the two limits does not lie between them.
+solved AS (
+    SELECT id, low AS irr FROM bisection
+    WHERE step <= 1e-15 AND sign_changes = 1 AND low BETWEEN -0.99 + 1e-14 AND 10 - 1e-12
+)
 SELECT project_id, driver, shift_bps, driver_value, irr FROM cases LEFT JOIN solved USING (id)

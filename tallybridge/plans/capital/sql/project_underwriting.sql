@@ -6,7 +6,8 @@ WITH RECURSIVE sized AS (
 ),
 yearly AS (
     SELECT project_id AS id, t, stable * coalesce(ramp[t], 1) AS noi,
-           if(t = 0, -capex, noi + if(t = hold_years, stable / exit_cap_rate, 0)) AS flow
+           if(t = 0, -capex, (noi * exit_cap_rate + if(t = hold_years, stable, 0)) / exit_cap_rate)
+               AS flow
     FROM (SELECT *, unnest(range(0, hold_years + 1)) AS t FROM sized)
 ),
 series AS (
@@ -30,7 +31,11 @@ bisection AS (
         step / 2 AS step)
     FROM bisection WHERE step > 1e-15
 ),
-solved AS (SELECT id, low AS irr FROM bisection WHERE step <= 1e-15 AND sign_changes = 1),
+-- A rate that falls on one of the two limits does not lie between them.
+solved AS (
+    SELECT id, low AS irr FROM bisection
+    WHERE step <= 1e-15 AND sign_changes = 1 AND low BETWEEN -0.99 + 1e-14 AND 10 - 1e-12
+),
 valued AS (
     SELECT project_id, s.capex::DOUBLE AS capex, (s.capex * loan_to_cost)::DOUBLE AS debt,
            sum(flow / pow(1 + discount_rate, t)) FILTER (WHERE discount_rate > -1) AS npv, irr,

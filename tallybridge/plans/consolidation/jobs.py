@@ -6,17 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.errors import ReconciliationError
 from tallybridge.operators import consolidation
 from tallybridge.operators.consolidation import Terms
 from tallybridge.session import side_by_side
-from tallybridge.sources.store import Store, partitions_of
+from tallybridge.sources.store import Partitions, Store
 from tallybridge.sources.tables import as_report, read_checked
 
 
-class ReconciliationError(ArithmeticError):
-    """Entity revenue does not add up to the statement's gross revenue."""
-
-
 def consolidation_close(
     spark: SparkSession,
     data_dir: str,
@@ -33,9 +30,9 @@ def consolidation_close(
     postings = read_checked(spark, data_dir, "entity_gmv")
     fx_rates = read_checked(spark, data_dir, "fx_rates")
     if months is None:
-        closing = partitions_of(postings, "month_start")
+        closing = Partitions.of(postings, "month_start")
     else:
-        closing = sorted({month.isoformat() for month in months})
+        closing = Partitions("month_start", sorted({month.isoformat() for month in months}))
         postings = postings.where(F.col("month_start").isin(list(months)))
 
     priced = consolidation.fx_lookup(postings, fx_rates, terms)
@@ -46,9 +43,7 @@ def consolidation_close(
     }
     with Store.for_job(spark, output_dir, "consolidation_close").revise() as revision:
         written = side_by_side(
-            spark,
-            lambda name: revision.replace_partitions(name, tables[name], "month_start", closing),
-            tables,
+            spark, lambda name: revision.replace(name, tables[name], closing), tables
         )
         breaks = consolidation.reconciliation_breaks(written["entity_revenue"], written["statement"])
         if first_break := breaks.first():

@@ -44,6 +44,11 @@ def fx_swing(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> Data
     return as_report(consolidation.fx_swing(*_books(spark, data_dir), terms))
 
 
+def fx_exposure(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> DataFrame:
+    """Each currency's share of a group's monthly revenue and of its swing, to see what to hedge."""
+    return as_report(consolidation.fx_exposure(*_books(spark, data_dir), terms))
+
+
 def take_rate_sensitivity(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> DataFrame:
     """Net revenue per point of take rate, and the take rate at which a group covers its overhead."""
     return as_report(consolidation.take_rate_sensitivity(*_books(spark, data_dir), terms))

@@ -1,17 +1,24 @@
 """Jobs that plan a cycle, take in the weekly feed and publish the weekly review."""
 
 import logging
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybridge.operators import feed, narrative, planning, variance
 from tallybridge.operators.planning import PlanAssumptions
 from tallybridge.session import side_by_side, work_folder
-from tallybridge.sources.batches import BATCHES, backlog
 from tallybridge.sources.csv_files import read_csv, write_csv
 from tallybridge.sources.schemas import FLAT_ROSTER, SCHEMAS
-from tallybridge.sources.store import Store
-from tallybridge.sources.tables import across_cores, as_report, materialize, read_checked
+from tallybridge.sources.store import Partitions, Revision, Store
+from tallybridge.sources.tables import (
+    across_cores,
+    as_report,
+    fingerprint,
+    materialize,
+    read_checked,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -24,19 +31,20 @@ def weekly_plan_build(
 ) -> DataFrame:
     """Build the next cycle's weekly plan and projected actuals for every unit of the roster.
 
-    ``assumptions`` holds the start date, the horizon and the drivers. Publishes ``weekly_plan`` and
-    ``roster`` as CSV, and ``summary`` with the plan's rows, units and latest week.
+    ``assumptions`` holds the start date, the horizon and the drivers. Publishes, as CSV,
+    ``weekly_plan``, ``roster``, and ``summary`` with the plan's rows, units and latest week.
     """
     roster = read_checked(spark, data_dir, "unit_roster")
+    profile = feed.table_profile(planning.period_spine(roster, assumptions))
+    files = {
+        "weekly_plan": planning.weekly_plan(across_cores(roster), assumptions),
+        "roster": roster.select(FLAT_ROSTER.names),
+        "summary": profile.where("scope = 'all'").drop("scope", "network_id"),
+    }
     with Store.for_job(spark, output_dir, "weekly_plan_build").revise() as revision:
-        revision.write_csv("roster", roster.select(FLAT_ROSTER.names))
-        plan = revision.write_csv(
-            "weekly_plan", planning.weekly_plan(across_cores(roster), assumptions)
-        )
-        overall = feed.table_profile(plan).where("scope = 'all'").drop("scope", "network_id")
-        summary = revision.write("summary", overall).first()
-    logger.info("planned %s rows for %s units up to week %s", *summary)
-    return plan
+        written = side_by_side(spark, lambda name: revision.write_csv(name, files[name]), files)
+    logger.info("planned %s rows for %s units up to week %s", *written["summary"].first())
+    return written["weekly_plan"]
 
 
 def load_csv_feed(
@@ -52,7 +60,7 @@ def load_csv_feed(
         roster = revision.write("unit_roster", read_csv(spark, roster_csv, FLAT_ROSTER))
         reports = feed.with_verdict(read_csv(spark, weekly_csv, SCHEMAS["unit_weekly"]), roster)
         destination = "if(verdict = 'loaded', 'unit_weekly', 'quarantine')"
-        revision.route(reports, destination, ["unit_weekly", "quarantine"])
+        revision.route(reports, Partitions(destination, ["unit_weekly", "quarantine"]))
     return revision.read("unit_weekly").unionByName(revision.read("quarantine"))
 
 
@@ -72,19 +80,30 @@ def upsert_reports(store: Store, reports: DataFrame, batch: str) -> None:
 
     Only the weeks that the batch mentions are read and written again.
     """
-    if batch not in store.applied_batches():
-        with store.revise(batch) as revision:
-            revision.merge("current_reports", feed.as_current(reports), "week_num", feed.merge_reports)
+
+    def merge(revision: Revision) -> None:
+        weeks = Partitions.of(reports, "week_num")
+        revision.merge("current_reports", feed.as_current(reports), weeks, feed.merge_reports)
+
+    store.apply_once(batch, merge)
 
 
 def weekly_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the weekly feed, batch by batch, into a table of each week's current report."""
+    """Merge the whole weekly feed into a table of each week's current report, and return that.
+
+    The feed goes in as consecutive ranges of ``report_id``. Ids rise as reports arrive, so a range
+    touches few weeks, and a restart goes on with the first range that is not yet applied.
+    """
     store = Store.for_job(spark, output_dir, "weekly_upsert")
-    pending = backlog(data_dir, "unit_weekly", store, batches=batches)
-    for name, reports in pending.named_batches():
-        upsert_reports(store, reports, name)
+    weekly = read_checked(spark, data_dir, "unit_weekly")
+    state = fingerprint(spark, data_dir, "unit_weekly")
+    lowest, highest = weekly.selectExpr("min(report_id)", "max(report_id)").fillna(0).first()
+    cuts = [lowest + (highest + 1 - lowest) * part // batches for part in range(batches + 1)]
+    for start, end in pairwise(sorted(set(cuts))):
+        reports = weekly.where(F.col("report_id").between(start, end - 1))
+        upsert_reports(store, reports, f"feed {state}, reports {start} to {end - 1}")
     return store.read("current_reports")
 
 
@@ -99,16 +118,21 @@ def weekly_business_review(
     roster = read_checked(spark, data_dir, "unit_roster")
     with Store.for_job(spark, output_dir, "weekly_business_review").revise() as revision:
         latest = revision.write("latest_reports", feed.latest_reports(weekly))
+        # Six of the nine reports need only one of these two much smaller tables.
+        weeks, recent = materialize(
+            variance.bridge_totals(latest, ["network_id", "week_num", "week_start"]),
+            variance.recent_units(latest),
+        )
         pack = {
-            "headline": variance.network_headline(latest, roster),
-            "plan_vs_actual": variance.plan_vs_actual(latest),
-            "variance_bridge": variance.variance_bridge(latest),
-            "worst_units": variance.worst_units(latest),
+            "headline": variance.network_headline(latest, weeks, roster),
+            "plan_vs_actual": variance.plan_vs_actual(weeks),
+            "variance_bridge": variance.variance_bridge(weeks),
+            "worst_units": variance.worst_units(recent),
             "churn_impact": variance.churn_impact(latest),
             "rate_trend": variance.rate_trend(latest),
             "ramp_performance": variance.ramp_performance(latest, roster),
-            "bridge_waterfall": variance.bridge_waterfall(latest),
-            "rate_concentration": variance.rate_concentration(latest),
+            "bridge_waterfall": variance.bridge_waterfall(weeks),
+            "rate_concentration": variance.rate_concentration(recent),
         }
         written = revision.write_all({name: as_report(table) for name, table in pack.items()})
     return written["headline"]
@@ -120,7 +144,7 @@ def review_action_plan(
     """Write each network's variance summary and recommended actions, as ``action_plan``."""
     weekly = read_checked(spark, data_dir, "unit_weekly")
     roster = read_checked(spark, data_dir, "unit_roster")
-    latest = feed.latest_reports(weekly).drop("report_id", "reported_at", "week_start")
-    plan = narrative.action_plan(materialize(latest, "latest_reports"), roster)
+    (latest,) = materialize(feed.latest_reports(weekly).drop("report_id", "reported_at", "week_start"))
+    plan = narrative.action_plan(latest, roster)
     with Store.for_job(spark, output_dir, "review_action_plan").revise() as revision:
         return revision.write("action_plan", as_report(plan))

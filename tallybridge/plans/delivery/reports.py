@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybridge.operators import diagnostics, feed, planning, variance
 from tallybridge.operators.planning import PlanAssumptions
 from tallybridge.sources.schemas import INT, record
-from tallybridge.sources.tables import as_report, read_table, table_from_records
+from tallybridge.sources.tables import across_cores, as_report, read_table, table_from_records
 
 
 def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_units(spark: SparkSession, data_dir: str, weeks: int = 4, k: int = 10) -> DataFrame:
     """Each network's units with the largest cost overrun in its last weeks."""
-    return as_report(variance.worst_units(_weekly(spark, data_dir), weeks, k))
+    recent = variance.recent_units(_weekly(spark, data_dir), weeks)
+    return as_report(variance.worst_units(recent, k))
 
 
 def churn_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def variance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_concentration(spark: SparkSession, data_dir: str, weeks: int = 4, k: int = 5) -> DataFrame:
     """The units that carry most of each network's recent unfavourable rate effect."""
-    return as_report(variance.rate_concentration(_weekly(spark, data_dir), weeks, k))
+    recent = variance.recent_units(_weekly(spark, data_dir), weeks)
+    return as_report(variance.rate_concentration(recent, k))
 
 
 def regional_bridge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +88,12 @@ def volume_shortfall_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(diagnostics.volume_shortfall_causes(latest, roster))
 
 
+def unit_deep_dive(spark: SparkSession, data_dir: str, weeks: int = 4, k: int = 5) -> DataFrame:
+    """Each network's largest recent overruns, put down to onboarding, one week, volume or rates."""
+    weekly, roster = _weekly(spark, data_dir), _roster(spark, data_dir)
+    return as_report(diagnostics.unit_deep_dive(weekly, roster, weeks, k))
+
+
 def ramp_cohort_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each onboarding cohort reaches its planned volume, across all networks."""
     return diagnostics.ramp_cohort_curve(_weekly(spark, data_dir), _roster(spark, data_dir))
@@ -115,7 +123,7 @@ def outlook_bridge(
     spark: SparkSession, data_dir: str, assumptions: PlanAssumptions = PlanAssumptions()
 ) -> DataFrame:
     """Where the next cycle's projected cost will leave its plan, by network and week."""
-    return planning.outlook_bridge(_roster(spark, data_dir), assumptions)
+    return planning.outlook_bridge(across_cores(_roster(spark, data_dir)), assumptions)
 
 
 def plan_capacity_gap(

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybridge.functions.arithmetic import Number
 from tallybridge.operators import growth, segments
 from tallybridge.operators.segments import HOME, REPORT_YEARS
 from tallybridge.sources.tables import as_report, read_table
@@ -70,6 +71,19 @@ def income_statement_pivot(
     return as_report(growth.income_statement(_financials(spark, data_dir), years))
 
 
+def operating_income_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in operating income, split into revenue growth and cost leverage."""
+    return as_report(growth.operating_income_bridge(_financials(spark, data_dir)))
+
+
+def segment_reconciliation(
+    spark: SparkSession, data_dir: str, tolerance_pct: Number = 0.5
+) -> DataFrame:
+    """Each year's reported revenue against the sum of its segments, before both go in one report."""
+    tables = _financials(spark, data_dir), _segments(spark, data_dir)
+    return as_report(growth.segment_reconciliation(*tables, tolerance_pct))
+
+
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's headline cards: latest value, prior year, yearly and compound growth."""
     return as_report(growth.headline_kpis(_financials(spark, data_dir), _segments(spark, data_dir)))

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.errors import KeyViolation, SettingError
 from tallybridge.operators import filings, kpi
-from tallybridge.operators.keys import KeyViolation, key_violations
+from tallybridge.operators.keys import key_violations
 from tallybridge.operators.kpi import KPI_KEY
 from tallybridge.plans.tracker import reports
 from tallybridge.session import side_by_side
@@ -45,7 +46,7 @@ def kpi_tracker_load(spark: SparkSession, data_dir: str, output_dir: str | None
         "row_id", F.monotonically_increasing_id() + 1
     )
     # Stored once, so that a retried task cannot give the three fact tables different ids.
-    filed = materialize(numbered, "filed_quarters")
+    (filed,) = materialize(numbered)
     facts = filed.where("quarter_id IS NOT NULL")
     with Store.for_job(spark, output_dir, "kpi_tracker_load").revise() as revision:
         tables = revision.write_all(
@@ -78,7 +79,7 @@ def kpi_tracker_report(
     rows and does not stop the others.
     """
     if report is not None and report not in NAMED_REPORTS:
-        raise ValueError(f"unknown report {report!r}; choose from {', '.join(NAMED_REPORTS)}")
+        raise SettingError(f"unknown report {report!r}; choose from {', '.join(NAMED_REPORTS)}")
     tables = side_by_side(spark, lambda name: read_checked(spark, data_dir, name), reports.TABLES)
     counts = kpi.beat_miss_breakdown(tables["variance_log"])
     summary = counts.join(tables["companies"], "company_id", "left").select(

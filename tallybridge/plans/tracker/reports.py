@@ -15,14 +15,18 @@ from tallybridge.sources.tables import as_report, read_table
 TABLES = ("companies", "fiscal_quarters", "guidance", "actuals", "variance_log")
 FACT_IDS = {"guidance": "guid_id", "actuals": "actual_id", "variance_log": "log_id"}
 
-GUIDANCE_AWAITING_RESULT = """
+GUIDANCE_AWAITING_RESULT = f"""
+    WITH reported AS (
+        SELECT DISTINCT company_id, quarter_id, metric
+        FROM actuals
+        WHERE kpi_value IS NOT NULL AND {kpi.FULLY_KEYED}
+    )
     SELECT g.guid_id, g.company_id, c.ticker, q.fiscal_year, q.quarter_label, g.metric,
            double(g.kpi_value) AS guidance
     FROM guidance AS g
     JOIN fiscal_quarters AS q ON q.quarter_id = g.quarter_id
-    LEFT ANTI JOIN actuals AS a
-        ON a.company_id = g.company_id AND a.quarter_id = g.quarter_id AND a.metric = g.metric
-        AND a.kpi_value IS NOT NULL
+    LEFT ANTI JOIN reported AS r
+        ON r.company_id <=> g.company_id AND r.quarter_id <=> g.quarter_id AND r.metric <=> g.metric
     LEFT JOIN companies AS c ON c.company_id = g.company_id
     WHERE q.fiscal_year <= :through_year
 """

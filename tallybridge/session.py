@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tallybridge.errors import SettingError
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -44,7 +46,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            raise SettingError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallybridge-"))
         shared = spark.sparkContext.getCheckpointDir()
     return f"{shared.rstrip('/')}/tallybridge/{label}-{uuid.uuid4().hex}"

@@ -6,9 +6,7 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-
-class StatementError(ValueError):
-    """A statement does not parse, or names a table, column or parameter that is not there."""
+from tallybridge.errors import StatementError
 
 
 def register_tables(tables: Mapping[str, DataFrame]) -> None:

@@ -24,9 +24,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(path))
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
-    def modified_at(self, path: str) -> int:
-        """When a file, given by its full path, was last written, in milliseconds."""
-        return self._files.getFileStatus(self._hadoop_path(path)).getModificationTime()
+    def modified_at(self) -> int:
+        """When the path itself was last written, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._hadoop_path(self.path)).getModificationTime()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tallybridge.errors import SchemaMismatch
+
 ID = LongType()
 INT = IntegerType()
 TEXT = StringType()
@@ -27,10 +29,6 @@ FIGURE = DecimalType(18, 4)
 FRACTION = DecimalType(8, 4)
 
 
-class SchemaMismatch(ValueError):
-    """A table lacks a declared column, or holds it with another type."""
-
-
 def record(**fields: DataType) -> StructType:
     """A struct type with the given fields, in order."""
     return StructType([StructField(name, kind) for name, kind in fields.items()])

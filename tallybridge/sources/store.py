@@ -8,26 +8,45 @@ A folder takes one writing job at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybridge.functions.arithmetic import Expr, to_column
+from tallybridge.errors import SettingError
 from tallybridge.session import side_by_side, work_folder
 from tallybridge.sources.csv_files import read_csv, write_csv
 from tallybridge.sources.folders import Folder
-from tallybridge.sources.tables import table_from_records
+from tallybridge.sources.tables import parquet_writer, table_from_records
 
 # Partitions are periods or hash buckets. More than this many means a wrong partition column.
 MAX_PARTITIONS = 100_000
+# A partition that appends have spread over more folders than this is rewritten as one.
+MAX_PIECES = 32
 
 _REVISIONS = "_revisions"
 _PARTITION = "part"
-_WHOLE = "*"
+_WHOLE = "all"
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """Some partitions of a table: the SQL expression it is split by, and their values as text."""
+
+    by: str
+    names: Sequence[str]
+
+    @classmethod
+    def of(cls, df: DataFrame, by: str) -> "Partitions":
+        """The partitions that the rows of ``df`` fall in."""
+        found = _labelled(df, by).select(_PARTITION).distinct().take(MAX_PARTITIONS + 1)
+        if len(found) > MAX_PARTITIONS:
+            raise ValueError(f"more than {MAX_PARTITIONS} partitions by {by}")
+        return cls(by, sorted(name for (name,) in found))
 
 
 class Store:
@@ -52,7 +71,7 @@ class Store:
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's current files, for readers outside this library."""
-        return [self.folder / path for path in Revision(self).tables[name]["parts"].values()]
+        return [self.folder / path for path in Revision(self).paths(name)]
 
     def applied_batches(self) -> list[str]:
         """The batches that published revisions have taken in, oldest first."""
@@ -60,12 +79,15 @@ class Store:
 
     def superseded(self) -> list[str]:
         """Folders that no current table uses. Housekeeping may remove them while no job runs."""
-        unused = []
-        for name, table in Revision(self).tables.items():
-            used = {path.split("/")[1] for path in table["parts"].values()}
-            written = self.folder.names_in(name)
-            unused += [self.folder / f"{name}/{write}" for write in written if write not in used]
-        return unused
+        current = Revision(self)
+        used = {path for name in current.tables for path in current.paths(name)}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        unused = {
+            f"{parent}/{child}"
+            for parent in partly_used | current.tables.keys()
+            for child in self.folder.names_in(parent)
+        }
+        return [self.folder / path for path in sorted(unused - used - partly_used)]
 
     @contextmanager
     def revise(self, batch: str | None = None) -> Iterator["Revision"]:
@@ -74,12 +96,18 @@ class Store:
         yield revision
         revision.publish(batch)
 
+    def apply_once(self, batch: str, update: Callable[["Revision"], object]) -> None:
+        """Publish an update under a batch's name, unless that batch has been applied before."""
+        if batch not in self.applied_batches():
+            with self.revise(batch) as revision:
+                update(revision)
+
 
 class Revision:
-    """The store's next state. Each write returns its rows as read back from the new files."""
+    """The store's next state. Each write returns the rows it wrote, read back from their files."""
 
     def __init__(self, store: Store):
-        self._spark, self._folder = store.spark, store.folder
+        self.spark, self._folder = store.spark, store.folder
         published = self._folder.names_in(_REVISIONS)
         state = {"number": 0, "batches": [], "tables": {}}
         if published:
@@ -88,77 +116,71 @@ class Revision:
         self.batches: list[str] = state["batches"]
         self.tables: dict[str, dict] = state["tables"]
 
-    def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
+    def paths(self, name: str, partitions: Partitions | None = None) -> list[str]:
+        """The subfolders of a table, or of some of its partitions."""
+        if name not in self.tables:
+            raise SettingError(f"{self._folder.path} has no table {name}")
+        parts = self.tables[name]["parts"]
+        wanted = parts if partitions is None else partitions.names
+        return [path for partition in wanted for path in parts.get(partition, [])]
+
+    def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """A table as this revision has it so far, or only some of its partitions."""
-        table = self.tables[name]
-        schema, parts = StructType.fromJson(table["schema"]), table["parts"]
-        wanted = parts if partitions is None else partitions
-        paths = [self._folder / parts[key] for key in wanted if key in parts]
-        if not paths:
-            return table_from_records(self._spark, [], schema)
-        if table["format"] == "csv":
-            return read_csv(self._spark, paths, schema)
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._load(name, self.paths(name, partitions))
 
     def write(self, name: str, df: DataFrame, rows_per_file: int = 0) -> DataFrame:
         """Replace a whole table with Parquet files, of any length unless ``rows_per_file`` is set."""
         path = self._new_path(name)
-        df.write.option("maxRecordsPerFile", rows_per_file).parquet(self._folder / path)
-        self._record(name, df, {_WHOLE: path})
-        return self.read(name)
+        parquet_writer(df).save(self._folder / path, maxRecordsPerFile=rows_per_file)
+        return self._record(name, df, {_WHOLE: path}, kept={})
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``write`` several independent tables side by side."""
-        return side_by_side(self._spark, lambda name: self.write(name, tables[name]), tables)
-
-    def route(self, df: DataFrame, destination: Expr, names: Sequence[str]) -> None:
-        """Replace several tables in one pass, sending each row to the one ``destination`` names."""
-        written = self._save_partitions(names[0], _with_partition(df, destination), names)
-        for name in names:
-            self._record(name, df, {_WHOLE: written[name]} if name in written else {})
+        return side_by_side(self.spark, lambda name: self.write(name, tables[name]), tables)
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a whole table with CSV files."""
         path = self._new_path(name)
         write_csv(df, self._folder / path)
-        self._record(name, df, {_WHOLE: path}, "csv")
-        return self.read(name)
+        return self._record(name, df, {_WHOLE: path}, kept={}, file_format="csv")
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table without partitions."""
-        path = self._new_path(name)
-        df.write.parquet(self._folder / path)
-        self._record(name, df, self._parts(name) | {path: path})
+    def route(self, df: DataFrame, tables: Partitions) -> None:
+        """Replace several tables in one pass: each partition of ``df`` becomes a table."""
+        written = self._save(tables.names[0], df, tables, rebalance=False)
+        for name in tables.names:
+            self._record(name, df, {_WHOLE: written[name]} if name in written else {}, kept={})
 
-    def replace_partitions(
-        self, name: str, df: DataFrame, partition_by: Expr, partitions: list[str]
-    ) -> DataFrame:
-        """Make ``df`` the content of the listed partitions; the others keep their files.
+    def append(self, name: str, df: DataFrame, partitions: Partitions | None = None) -> DataFrame:
+        """Add rows to a table, or to some of its partitions."""
+        added = self._record(name, df, self._save(name, df, partitions), kept=self._parts(name))
+        if scattered := [key for key, paths in self._parts(name).items() if len(paths) > MAX_PIECES]:
+            to_gather = partitions and Partitions(partitions.by, scattered)
+            self.replace(name, self.read(name, to_gather), to_gather)
+        return added
+
+    def replace(self, name: str, df: DataFrame, partitions: Partitions | None) -> DataFrame:
+        """Make ``df`` the content of some partitions; the others keep their files.
 
         A listed partition for which ``df`` has no rows becomes empty.
         """
-        # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
-        placed = _with_partition(df, partition_by).hint("rebalance", _PARTITION)
-        written, replaced = self._save_partitions(name, placed, partitions), set(partitions)
-        kept = {key: path for key, path in self._parts(name).items() if key not in replaced}
-        self._record(name, df, kept | written)
-        return self.read(name, partitions)
+        replaced = set(partitions.names if partitions else [_WHOLE])
+        kept = {key: paths for key, paths in self._parts(name).items() if key not in replaced}
+        return self._record(name, df, self._save(name, df, partitions), kept)
 
     def merge(
         self,
         name: str,
         rows: DataFrame,
-        partition_by: Expr,
+        partitions: Partitions,
         combine: Callable[[DataFrame], DataFrame],
-    ) -> tuple[DataFrame, list[str]]:
-        """Fold new rows into the partitions they fall in, and return those with their names.
+    ) -> DataFrame:
+        """Fold new rows into the partitions they fall in.
 
         ``combine`` gets the stored and the new rows together and returns the rows to keep.
         """
-        touched = partitions_of(rows, partition_by)
         if name in self.tables:
-            rows = self.read(name, touched).select(rows.columns).unionByName(rows)
-        return self.replace_partitions(name, combine(rows), partition_by, touched), touched
+            rows = self.read(name, partitions).select(rows.columns).unionByName(rows)
+        return self.replace(name, combine(rows), partitions)
 
     def publish(self, batch: str | None) -> None:
         """Become the current revision. Fails if another job has published in the meantime."""
@@ -166,37 +188,53 @@ class Revision:
         state = {"number": self.number, "batches": batches, "tables": self.tables}
         self._folder.create_text(f"{_REVISIONS}/{self.number:010d}.json", json.dumps(state))
 
-    def _parts(self, name: str) -> dict[str, str]:
+    def _parts(self, name: str) -> dict[str, list[str]]:
         return self.tables[name]["parts"] if name in self.tables else {}
 
-    def _record(self, name: str, df: DataFrame, parts: dict, file_format: str = "parquet") -> None:
-        self.tables[name] = {"format": file_format, "schema": df.schema.jsonValue(), "parts": parts}
-
     def _new_path(self, name: str) -> str:
         return f"{name}/r{self.number:06d}-{uuid.uuid4().hex[:12]}"
 
-    def _save_partitions(self, name: str, df: DataFrame, expected: Sequence[str]) -> dict[str, str]:
-        """Write Parquet files to a new subfolder and return their paths by partition."""
-        path = self._new_path(name)
-        df.write.parquet(self._folder / path, partitionBy=_PARTITION)
+    def _save(
+        self, name: str, df: DataFrame, partitions: Partitions | None, rebalance: bool = True
+    ) -> dict[str, str]:
+        """Write Parquet files to a new subfolder and return their paths by partition.
+
+        Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
+        """
+        partitions = partitions or Partitions(f"'{_WHOLE}'", [_WHOLE])
+        path, rows = self._new_path(name), _labelled(df, partitions.by)
+        if rebalance:
+            rows = rows.hint("rebalance", _PARTITION)
+        parquet_writer(rows).save(self._folder / path, partitionBy=_PARTITION)
         written = {
             unquote(folder.removeprefix(f"{_PARTITION}=")): f"{path}/{folder}"
             for folder in self._folder.names_in(path)
         }
-        if unexpected := written.keys() - set(expected):
-            raise ValueError(f"{name} has rows for unlisted partitions: {sorted(unexpected)}")
+        if unlisted := written.keys() - set(partitions.names):
+            raise ValueError(f"{name} has rows for unlisted partitions: {sorted(unlisted)}")
         return written
 
+    def _record(
+        self,
+        name: str,
+        df: DataFrame,
+        written: dict[str, str],
+        kept: dict[str, list[str]],
+        file_format: str = "parquet",
+    ) -> DataFrame:
+        parts = kept | {key: [*kept.get(key, []), path] for key, path in written.items()}
+        self.tables[name] = {"format": file_format, "schema": df.schema.jsonValue(), "parts": parts}
+        return self._load(name, list(written.values()))
 
-def partitions_of(df: DataFrame, partition_by: Expr) -> list[str]:
-    """The names of the partitions that a table's rows fall in."""
-    distinct = _with_partition(df, partition_by).select(_PARTITION).distinct()
-    names = distinct.take(MAX_PARTITIONS + 1)
-    if len(names) > MAX_PARTITIONS:
-        raise ValueError(f"more than {MAX_PARTITIONS} partitions by {partition_by}")
-    return sorted(row[0] for row in names)
+    def _load(self, name: str, paths: list[str]) -> DataFrame:
+        table, folders = self.tables[name], [self._folder / path for path in paths]
+        schema = StructType.fromJson(table["schema"])
+        if not folders:
+            return table_from_records(self.spark, [], schema)
+        if table["format"] == "csv":
+            return read_csv(self.spark, folders, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
-def _with_partition(df: DataFrame, partition_by: Expr) -> DataFrame:
-    name = F.coalesce(to_column(partition_by).cast("string"), F.lit("null"))
-    return df.withColumn(_PARTITION, name)
+def _labelled(df: DataFrame, by: str) -> DataFrame:
+    return df.withColumn(_PARTITION, F.expr(f"coalesce(string({by}), 'null')"))

@@ -1,15 +1,17 @@
 """Reading the input tables, and making typed tables from records or from other column names."""
 
+import hashlib
 from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
-from tallybridge.session import work_folder
+from tallybridge.session import side_by_side, work_folder
+from tallybridge.sources.folders import Folder
 from tallybridge.sources.schemas import SCHEMAS, check_schema
 
 
@@ -38,14 +40,33 @@ def across_cores(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if len(table.inputFiles()) < cores else table
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write a much-used intermediate to the shared folder and read it back.
+def fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A short name for an input table's state, which changes when it is rewritten or added to."""
+    written = Folder(spark, table_path(data_dir, table)).modified_at()
+    files = sorted(read_table(spark, data_dir, table).inputFiles())
+    return hashlib.sha256(repr((written, files)).encode()).hexdigest()[:16]
 
-    That cuts its lineage, and unlike a cache it outlives the executors that computed it.
+
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that builds no dictionaries for amounts, which rarely repeat."""
+    amounts = (field.name for field in df.schema if isinstance(field.dataType, DecimalType))
+    plain = {f"parquet.enable.dictionary#{name}": False for name in amounts}
+    return df.write.format("parquet").options(**plain)
+
+
+def materialize(*intermediates: DataFrame) -> list[DataFrame]:
+    """Write much-used intermediates to the shared folder and read them back.
+
+    That cuts their lineage, and unlike a cache they outlive the executors that computed them.
     """
-    path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = intermediates[0].sparkSession
+
+    def through_files(df: DataFrame) -> DataFrame:
+        path = work_folder(spark, "intermediate")
+        parquet_writer(df).save(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return list(side_by_side(spark, through_files, intermediates).values())
 
 
 def table_from_records(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybridge.operators import consolidation
 from tallybridge.operators.consolidation import BASE, GROUP_MONTH, TRANSLATED, Terms
 from tallybridge.operators.groups import aggregate, derive
-from tallybridge.sources.store import Revision, Store
+from tallybridge.sources.store import Partitions, Revision, Store
 from tallybridge.sources.tables import as_report, read_checked
 from tallybridge.streaming.runner import follow, replay
 
@@ -49,7 +49,7 @@ def follow_consolidation(
         priced = consolidation.fx_lookup(batch, fx_rates, terms, scenario)
         late_gmv = consolidation.translated_total(where=_LATE)
         totals = consolidation.priced_totals(priced, GROUP_MONTH, postings="count(*)", late_gmv=late_gmv)
-        revision.merge("statement", totals, _QUARTER, restated)
+        revision.merge("statement", totals, Partitions.of(batch, _QUARTER), restated)
         revision.append("quarantine", consolidation.unpriced_postings(priced))
 
     return follow(postings, store, update, every)

@@ -3,28 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybridge.operators import feed
-from tallybridge.operators.feed import UNIT, UNIT_WEEK
-from tallybridge.operators.groups import aggregate
-from tallybridge.operators.variance import EFFECTS, VARIANCE, bridge_totals
-from tallybridge.sources.store import Revision, Store
+from tallybridge.operators.feed import SENT, UNIT, UNIT_WEEK
+from tallybridge.operators.groups import aggregate, derive
+from tallybridge.operators.variance import BRIDGE_TERMS, EFFECTS, VARIANCE, bridge_totals
+from tallybridge.sources.store import Partitions, Revision, Store
 from tallybridge.sources.tables import as_report
 from tallybridge.streaming.runner import follow, replay
 
-# Standings are kept in this many partitions. It must not change for an existing store.
-UNIT_BUCKETS = 16
+# How the stored tables are partitioned. This must not change for an existing store.
+_FOUR_WEEKS = "week_num div 4"
+_UNIT_BUCKET = "pmod(xxhash64(unit_id), 8)"
+_SUBMISSION_MONTH = "trunc(submission_week, 'month')"
 
-_REPORT = (*UNIT_WEEK, "report_id", "reported_at")
-_FIGURES = ("plan_volume", "plan_rate", "plan_cost", "actual_volume", "actual_rate", "actual_cost")
-_STANDING = ("region", "active_flag", "plan_cost", "actual_cost")
-_SUBMISSION = ("report_id", "network_id", "week_start", "reported_at")
+_NETWORK_WEEK = ("network_id", "week_num")
+_SUBMISSION_WEEK = ("network_id", "submission_week")
+_SENDING = ("report_id", "reported_at")
+_RATES = ("plan_rate", "actual_rate")
+_QUANTITIES = ("plan_volume", "actual_volume", "plan_cost", "actual_cost")
 
 
 def follow_variance_bridge(
     reports: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``bridge`` current. A correction replaces what it corrects in ``latest_reports``."""
-    return follow(reports.select(*_REPORT, *_FIGURES), store, _update_bridge, every)
+    """Keep each network's weekly ``bridge`` current.
+
+    Reports are booked in ``journal`` the way accountants do it: a correction reverses the report it
+    replaces and enters itself. A batch therefore only appends, and adds its entries to the bridge.
+    """
+
+    def update(revision: Revision, batch: DataFrame) -> None:
+        periods = Partitions.of(batch, _FOUR_WEEKS)
+        candidates = derive(batch, booked="false")
+        if "journal" in revision.tables:
+            mentioned = batch.select(*UNIT_WEEK).distinct()
+            rivals = revision.read("journal", periods).join(mentioned, list(UNIT_WEEK), "semi")
+            candidates = candidates.unionByName(rivals.selectExpr(*batch.columns, "true AS booked"))
+        entries = revision.append("journal", _journal_entries(candidates), periods)
+        changes = bridge_totals(entries, _NETWORK_WEEK, empty_as_zero=True, units="sum(sign)")
+        revision.merge("bridge", changes, periods, _summed_bridge)
+
+    return follow(reports.select(*UNIT_WEEK, *_SENDING, *_RATES, *_QUANTITIES), store, update, every)
 
 
 def stream_variance_bridge(
@@ -32,7 +50,7 @@ def stream_variance_bridge(
 ) -> DataFrame:
     """Stream the weekly feed into each network's weekly bridge over its latest reports."""
     store = Store.for_job(spark, output_dir, "stream_variance_bridge")
-    reports = replay(data_dir, "unit_weekly", store, *_REPORT, *_FIGURES)
+    reports = replay(data_dir, "unit_weekly", store, *UNIT_WEEK, *_SENDING, *_RATES, *_QUANTITIES)
     follow_variance_bridge(reports, store).awaitTermination()
     return as_report(store.read("bridge"))
 
@@ -40,8 +58,26 @@ def stream_variance_bridge(
 def follow_unit_status(
     reports: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``standings`` current, and add to ``churn_alerts`` when a unit is first seen inactive."""
-    return follow(reports, store, _update_standings, every)
+    """Keep ``standings`` current, and add to ``churn_alerts`` when a unit is first seen inactive.
+
+    A standing remembers in which revision its unit was alerted, so no later one alerts it again.
+    """
+
+    def update(revision: Revision, batch: DataFrame) -> None:
+        # The order of its fields makes the greatest struct the unit's current report.
+        report = f"week_num, reported_at, report_id, region, active_flag, {VARIANCE} AS variance"
+        sightings = batch.selectExpr(
+            *UNIT,
+            f"struct({report}) AS report",
+            "if(NOT active_flag, week_num, NULL) AS first_inactive_week",
+            f"if(NOT active_flag, {revision.number}, NULL) AS alerted_in",
+        )
+        buckets = Partitions.of(batch, _UNIT_BUCKET)
+        standings = revision.merge("standings", sightings, buckets, _standings)
+        alerts = standings.where(f"alerted_in = {revision.number}").drop("report")
+        revision.append("churn_alerts", alerts)
+
+    return follow(reports, store, update, every)
 
 
 def stream_unit_status(
@@ -49,7 +85,8 @@ def stream_unit_status(
 ) -> DataFrame:
     """Stream the weekly feed into each unit's standing, with the churn alerts raised for it."""
     store = Store.for_job(spark, output_dir, "stream_unit_status")
-    reports = replay(data_dir, "unit_weekly", store, *_REPORT, *_STANDING)
+    standing = ("region", "active_flag", "plan_cost", "actual_cost")
+    reports = replay(data_dir, "unit_weekly", store, *UNIT_WEEK, *_SENDING, *standing)
     follow_unit_status(reports, store).awaitTermination()
     alerts = aggregate(store.read("churn_alerts"), UNIT, alerts="count(*)")
     return (
@@ -60,7 +97,7 @@ def stream_unit_status(
             "report.week_num AS last_week",
             "report.region",
             "report.active_flag",
-            "double(report.cost_variance) AS cost_variance",
+            "double(report.variance) AS cost_variance",
             "first_inactive_week",
             "zeroifnull(alerts) AS alerts",
         )
@@ -72,20 +109,23 @@ def follow_feed_lateness(
 ) -> StreamingQuery:
     """Keep ``lateness`` current. A report is late from ``deadline_days`` after its week began.
 
-    Copies share their submission week, so finding them takes only that week of ``submissions``.
+    Copies of a report were sent at the same time, so however far apart they arrive, recognising one
+    takes only that month of ``submissions``.
     """
 
     def update(revision: Revision, batch: DataFrame) -> None:
-        seen, weeks = revision.merge("submissions", batch, "submission_week", DataFrame.distinct)
-        counts = aggregate(
-            seen,
-            ["network_id", "submission_week"],
-            reports="count(*)",
-            late_reports=f"count_if(age_days >= {deadline_days:d})",
-            undated_reports="count_if(age_days IS NULL)",
-            max_age_days="max(age_days)",
+        months = Partitions.of(batch, _SUBMISSION_MONTH)
+        unseen = batch.dropDuplicates(["report_id"])
+        if "submissions" in revision.tables:
+            unseen = unseen.join(revision.read("submissions", months), "report_id", "anti")
+        counts = revision.append("submissions", unseen, months).selectExpr(
+            *_SUBMISSION_WEEK,
+            "1 AS reports",
+            f"if(age_days >= {deadline_days:d}, 1, 0) AS late_reports",
+            "if(age_days IS NULL, 1, 0) AS undated_reports",
+            "age_days AS max_age_days",
         )
-        revision.replace_partitions("lateness", counts, "submission_week", weeks)
+        revision.merge("lateness", counts, months, _summed_lateness)
 
     submissions = reports.selectExpr(
         "report_id",
@@ -101,33 +141,31 @@ def stream_feed_lateness(
 ) -> DataFrame:
     """Stream the weekly feed into counts of reports, and of late ones, per week of submission."""
     store = Store.for_job(spark, output_dir, "stream_feed_lateness")
-    reports = replay(data_dir, "unit_weekly", store, *_SUBMISSION)
+    reports = replay(data_dir, "unit_weekly", store, *_SENDING, "network_id", "week_start")
     follow_feed_lateness(reports, store).awaitTermination()
     return store.read("lateness")
 
 
-def _update_bridge(revision: Revision, batch: DataFrame) -> None:
-    latest, weeks = revision.merge("latest_reports", batch, "week_num", feed.latest_reports)
-    week = ["network_id", "week_num"]
-    bridge = bridge_totals(latest, week, empty_as_zero=True, units="count(*)").selectExpr(
-        *week, "units", "plan_cost", "actual_cost", f"{VARIANCE} AS total_variance", *EFFECTS
+def _journal_entries(candidates: DataFrame) -> DataFrame:
+    """For each week whose latest report is new: that report, and the reversal of the booked one."""
+    report = f"max_by(struct({', '.join((*_SENDING, *_RATES, *_QUANTITIES))}), {SENT})"
+    changed = aggregate(
+        candidates, UNIT_WEEK, latest=report, replaced=f"{report} FILTER (WHERE booked)"
+    ).where("NOT latest.report_id <=> replaced.report_id")
+    entries = changed.selectExpr(*UNIT_WEEK, "stack(2, 1, latest, -1, replaced) AS (sign, report)")
+    return entries.where("report IS NOT NULL").selectExpr(
+        *UNIT_WEEK,
+        "sign",
+        *(f"report.{name}" for name in (*_SENDING, *_RATES)),
+        *(f"if(sign > 0, report.{name}, -report.{name}) AS {name}" for name in _QUANTITIES),
     )
-    revision.replace_partitions("bridge", bridge, "week_num", weeks)
 
 
-def _update_standings(revision: Revision, batch: DataFrame) -> None:
-    # The struct's field order makes the greatest one the unit's current report.
-    sightings = batch.selectExpr(
-        *UNIT,
-        "struct(week_num, reported_at, report_id, region, active_flag,"
-        f" {VARIANCE} AS cost_variance) AS report",
-        "if(NOT active_flag, week_num, NULL) AS first_inactive_week",
-        f"if(NOT active_flag, {revision.number}, NULL) AS alerted_in",
+def _summed_bridge(changes: DataFrame) -> DataFrame:
+    sums = {name: f"sum({name})" for name in ("units", *BRIDGE_TERMS)}
+    return aggregate(changes, _NETWORK_WEEK, **sums).selectExpr(
+        *_NETWORK_WEEK, "units", "plan_cost", "actual_cost", f"{VARIANCE} AS total_variance", *EFFECTS
     )
-    bucket = f"pmod(xxhash64(unit_id), {UNIT_BUCKETS})"
-    standings, _ = revision.merge("standings", sightings, bucket, _standings)
-    alerts = standings.where(f"alerted_in = {revision.number}")
-    revision.append("churn_alerts", alerts.drop("report").hint("rebalance"))
 
 
 def _standings(sightings: DataFrame) -> DataFrame:
@@ -138,3 +176,8 @@ def _standings(sightings: DataFrame) -> DataFrame:
         first_inactive_week="min(first_inactive_week)",
         alerted_in="min(alerted_in)",
     )
+
+
+def _summed_lateness(counts: DataFrame) -> DataFrame:
+    sums = {name: f"sum({name})" for name in ("reports", "late_reports", "undated_reports")}
+    return aggregate(counts, _SUBMISSION_WEEK, **sums, max_age_days="max(max_age_days)")

@@ -1,33 +1,47 @@
 """Reading arriving files, and applying each micro-batch to a store exactly once."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybridge.sources.batches import backlog
+from tallybridge.errors import SettingError
 from tallybridge.sources.schemas import SCHEMAS
 from tallybridge.sources.store import Revision, Store
+from tallybridge.sources.tables import fingerprint, read_checked, table_path
 
-Update = Callable[[Revision, DataFrame], None]
+REPLAY_BATCHES = 3
 
+_MAX_ROWS_PER_FILE = 250_000
 
-def arriving(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000
-) -> DataFrame:
+
+def arriving(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of Parquet files as they appear in a folder, with the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(inbox))
 
 
 def replay(data_dir: str, table: str, store: Store, *columns: str) -> DataFrame:
-    """A stored table as a stream of several batches. Only ``columns``, if given, are carried."""
-    pending = backlog(data_dir, table, store, columns or ["*"])
-    rows = arriving(store.spark, pending.folder, table, pending.files_per_batch)
-    return rows.select(pending.schema.names)
+    """A stored table, or some of its columns, as a stream of several batches for a backfill.
+
+    A table with enough files is streamed from where it lies. One with fewer is first copied,
+    unchanged, into more. The copy lies in the store it feeds, so a restart finds the same files.
+    """
+    rows = read_checked(store.spark, data_dir, table).select(*columns or ["*"])
+    inbox, files = table_path(data_dir, table), len(rows.inputFiles())
+    copies = Store(store.spark, store.folder / f"replayed/{table}")
+    if files < REPLAY_BATCHES or copies.table_names():
+        state = fingerprint(store.spark, data_dir, table)
+        files = len(_copy_once(rows, table, state, copies).inputFiles())
+        (inbox,) = copies.paths(table)
+    files_per_batch = max(1, round(files / REPLAY_BATCHES))
+    return arriving(store.spark, inbox, table, files_per_batch).select(rows.columns)
 
 
-def follow(rows: DataFrame, store: Store, update: Update, every: str | None) -> StreamingQuery:
+def follow(
+    rows: DataFrame, store: Store, update: Callable[[Revision, DataFrame], None], every: str | None
+) -> StreamingQuery:
     """Start applying ``update`` to each micro-batch: ``every`` so often, or until none is waiting.
 
     A batch's tables and its number are published in one step. If the job stops before Spark has
@@ -36,11 +50,20 @@ def follow(rows: DataFrame, store: Store, update: Update, every: str | None) ->
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        name = f"micro-batch-{number}"
-        if name not in store.applied_batches():
-            with store.revise(name) as revision:
-                update(revision, batch)
+        store.apply_once(f"micro-batch-{number}", lambda revision: update(revision, batch))
 
     writer = rows.writeStream.foreachBatch(apply)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=store.folder / "_checkpoint")
+
+
+def _copy_once(rows: DataFrame, table: str, state: str, copies: Store) -> DataFrame:
+    if copies.applied_batches() not in ([], [state]):
+        raise SettingError(f"{table} has changed since it was replayed here; use a new output folder")
+
+    def copy(revision: Revision) -> None:
+        rows_per_batch = math.ceil(rows.count() / REPLAY_BATCHES)
+        revision.write(table, rows, min(rows_per_batch, _MAX_ROWS_PER_FILE))
+
+    copies.apply_once(state, copy)
+    return copies.read(table)

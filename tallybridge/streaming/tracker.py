@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybridge.functions.arithmetic import Number
 from tallybridge.operators.groups import aggregate, derive
 from tallybridge.operators.kpi import FULLY_KEYED, KPI_KEY, strays
-from tallybridge.sources.store import Revision, Store
+from tallybridge.session import side_by_side
+from tallybridge.sources.store import Partitions, Revision, Store
 from tallybridge.sources.tables import as_report
 from tallybridge.streaming.runner import follow, replay
 
@@ -28,13 +29,14 @@ def follow_kpi_alerts(
     """
 
     def update(revision: Revision, batch: DataFrame) -> None:
-        pairs, buckets = revision.merge("pairs", batch, _QUARTER_BUCKET, _latest_pairs)
+        quarters = Partitions.of(batch, _QUARTER_BUCKET)
+        pairs = revision.merge("pairs", batch, quarters, _latest_pairs)
         alerts = derive(
             pairs.where(strays("actual", "guidance", threshold_pct)),
             variance="actual - guidance",
             direction="if(actual > guidance, 'above', 'below')",
         )
-        revision.replace_partitions("open_alerts", alerts, _QUARTER_BUCKET, buckets)
+        revision.replace("open_alerts", alerts, quarters)
 
     guided = guidance.selectExpr(*KPI_KEY, "guid_id", "kpi_value AS guidance")
     reported = actuals.selectExpr(*KPI_KEY, "actual_id", "kpi_value AS actual")
@@ -47,8 +49,8 @@ def stream_kpi_alerts(
 ) -> DataFrame:
     """Stream guidance and actuals into the list of open variance alerts."""
     store = Store.for_job(spark, output_dir, "stream_kpi_alerts")
-    guidance, actuals = (replay(data_dir, table, store) for table in ("guidance", "actuals"))
-    follow_kpi_alerts(guidance, actuals, store).awaitTermination()
+    streams = side_by_side(spark, lambda name: replay(data_dir, name, store), ["guidance", "actuals"])
+    follow_kpi_alerts(streams["guidance"], streams["actuals"], store).awaitTermination()
     return as_report(store.read("open_alerts"))
 
 

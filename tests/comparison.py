@@ -1,7 +1,11 @@
 """Comparing a Spark result with the rows that DuckDB, or a test, expects."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -12,6 +16,12 @@ from tallybridge.sources.schemas import SCHEMAS
 from tallybridge.sources.tables import table_path
 
 
+def half_away(value: Fraction, places: int) -> Decimal:
+    """An exact value rounded to some places, with halves going away from zero."""
+    units = math.floor(abs(value) * 10**places + Fraction(1, 2))
+    return Decimal(f"{-units if value < 0 else units}E-{places}")
+
+
 def run_in_duckdb(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over whichever input tables the folder holds."""
     with duckdb.connect() as database:
@@ -44,6 +54,19 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     return found.num_rows
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The plan that adaptive execution settles on when the DataFrame runs."""
+    df.collect()
+    return physical_plan(df).split("== Initial Plan ==")[0]
+
+
 def _columns(table: pa.Table) -> list[str]:
     return [f"{field.name} {field.type}" for field in table.schema]
 
