@@ -2,21 +2,19 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
-
 from tallybridge.errors import TallybridgeError
 from tallybridge.parameters import parse_settings
 from tallybridge.plans.delivery.jobs import load_csv_feed
 from tallybridge.registry import publishes, runnable
 from tallybridge.session import get_session
-from tallybridge.sources.folders import Folder
-from tallybridge.sources.schemas import SCHEMAS
+from tallybridge.sources.catalog import register_folder, run_sql
 from tallybridge.sources.store import Store
-from tallybridge.sources.tables import read_checked, table_path
+from tallybridge.sources.tables import read_checked, table_path, tables_in
 from tallybridge.streaming import consolidation, delivery, tracker
 from tallybridge.streaming.runner import arriving
 
@@ -67,6 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-csv", _load_csv)
     for folder in ("--weekly", "--roster", "--output"):
         load.add_argument(folder, required=True)
+    sql = command("sql", _sql)
+    sql.add_argument("folder")
+    sql.add_argument("statement", help="Spark SQL, with :name for a parameter")
+    sql.add_argument("--parameters", type=json.loads, metavar="JSON")
     show = command("show", _show)
     show.add_argument("output", help="a folder that a job published to")
     show.add_argument("table", nargs="?")
@@ -91,7 +93,8 @@ def _run(options: argparse.Namespace) -> None:
     if publishes(query):
         query(spark, options.input, options.output, **arguments).show()
         return
-    _check_tables(spark, options.input)
+    # Jobs check their own inputs. For a report, check whichever tables the folder holds.
+    read_checked(spark, options.input, *tables_in(spark, options.input))
     result = query(spark, options.input, **arguments)
     if options.output:
         with Store(spark, options.output).revise() as revision:
@@ -106,7 +109,7 @@ def _follow(options: argparse.Namespace) -> None:
     arguments = parse_settings(start, options.set)
     spark = get_session()
     tables = [arriving(spark, table_path(options.input, name), name) for name in moving]
-    tables += [read_checked(spark, options.input, name) for name in still]
+    tables += read_checked(spark, options.input, *still)
     start(*tables, Store(spark, options.output), options.every, **arguments).awaitTermination()
 
 
@@ -116,6 +119,13 @@ def _load_csv(options: argparse.Namespace) -> None:
     reports.groupBy("verdict").count().show()
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run a statement over the tables of an input or output folder, and print its first rows."""
+    spark = get_session()
+    register_folder(spark, options.folder)
+    run_sql(spark, options.statement, options.parameters).show()
+
+
 def _show(options: argparse.Namespace) -> None:
     """Print a published table's first rows, or where each table's current files lie."""
     store = Store(get_session(), options.output)
@@ -130,11 +140,3 @@ def _superseded(options: argparse.Namespace) -> None:
     """Print the folders of earlier revisions, which housekeeping may remove."""
     for path in Store(get_session(), options.output).superseded():
         print(path)
-
-
-def _check_tables(spark: SparkSession, data_dir: str) -> None:
-    """Jobs check their own inputs; for a report, check whichever tables the folder holds."""
-    present = Folder(spark, data_dir).names_in("")
-    for table in SCHEMAS:
-        if f"{table}.parquet" in present:
-            read_checked(spark, data_dir, table)

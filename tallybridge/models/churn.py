@@ -25,8 +25,8 @@ def churn_risk(
     ``churned`` is what then happened, and serves only to measure the model. Publishes
     ``snapshots``, ``model``, ``risks`` and ``quality``.
     """
-    latest = latest_reports(read_checked(spark, data_dir, "unit_weekly"))
-    roster = read_checked(spark, data_dir, "unit_roster")
+    weekly, roster = read_checked(spark, data_dir, "unit_weekly", "unit_roster")
+    latest = latest_reports(weekly)
     with Store.for_job(spark, output_dir, "churn_risk").revise() as revision:
         snapshots = revision.write("snapshots", unit_snapshots(latest, roster, cutoff, horizon))
         examples = derive(snapshots.where(f"as_of < {cutoff:d}"), label="int(churned)", weight="1")

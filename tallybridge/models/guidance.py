@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybridge.models.linear import fit_logistic
 from tallybridge.operators import kpi
@@ -31,8 +30,8 @@ def guidance_beat_odds(
     metrics, both from earlier years only. Publishes ``outcomes``, ``habits``, ``model``, ``odds``
     and ``quality``.
     """
-    guidance, actuals, quarters = (
-        read_checked(spark, data_dir, name) for name in ("guidance", "actuals", "fiscal_quarters")
+    guidance, actuals, quarters = read_checked(
+        spark, data_dir, "guidance", "actuals", "fiscal_quarters"
     )
     pairs = (
         kpi.paired_figures(guidance, actuals)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tallybridge.sources.frames import table_from_records
 from tallybridge.sources.schemas import TEXT, record
-from tallybridge.sources.tables import table_from_records
 
 PLACES = 6
 

@@ -31,9 +31,9 @@ def unit_profiles(
     Profiles come from k-means on the standardised features and are numbered from 0 by rising
     attainment. Publishes ``features``, ``units``, and each profile's size and means as ``profiles``.
     """
-    latest = latest_reports(read_checked(spark, data_dir, "unit_weekly"))
+    (weekly,) = read_checked(spark, data_dir, "unit_weekly")
     with Store.for_job(spark, output_dir, "unit_profiles").revise() as revision:
-        features = revision.write("features", unit_features(latest, min_weeks))
+        features = revision.write("features", unit_features(latest_reports(weekly), min_weeks))
         units = features.withColumn("profile", _learn_profiles(features, profiles))
         means = {name: F.avg(name) for name in FEATURES}
         summary = aggregate(units, ["profile"], units="count(*)", **means)

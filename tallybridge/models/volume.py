@@ -8,8 +8,9 @@ from tallybridge.models.linear import fit_linear
 from tallybridge.operators.feed import UNIT, latest_reports
 from tallybridge.operators.groups import aggregate, derive
 from tallybridge.operators.planning import PlanAssumptions, weekly_limit
+from tallybridge.sources.frames import as_report
 from tallybridge.sources.store import Store
-from tallybridge.sources.tables import as_report, read_checked
+from tallybridge.sources.tables import read_checked
 
 FEATURES = ("lifetime_gap", "quarter_gap", "month_gap", "ramp_ahead", "ramp_behind")
 
@@ -31,8 +32,8 @@ def volume_reforecast(
     within the unit's capacity, and are 0 for a unit that had left by the cutoff. Publishes
     ``features``, ``model``, ``forecast`` and ``quality``.
     """
-    latest = latest_reports(read_checked(spark, data_dir, "unit_weekly"))
-    roster = read_checked(spark, data_dir, "unit_roster")
+    weekly, roster = read_checked(spark, data_dir, "unit_weekly", "unit_roster")
+    latest = latest_reports(weekly)
     with Store.for_job(spark, output_dir, "volume_reforecast").revise() as revision:
         weeks = revision.write("features", target_weeks(latest, roster, cutoff, horizon))
         limit = F.when(F.expr("daily_capacity > 0"), weekly_limit(assumptions))

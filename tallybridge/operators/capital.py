@@ -306,7 +306,7 @@ def _flow(year: str, levered: bool = False) -> str:
     if levered:
         loan, net = "loan_to_cost", f"{net} - {_INTEREST}"
     # The last year's flow times the cap rate needs no division, and so is exact.
-    capitalised = f"CAST({net} - {loan} AS decimal(22,8)) * exit_cap_rate + yield_on_cost"
+    capitalised = f"CAST({net} - {loan} AS decimal(24,8)) * exit_cap_rate + yield_on_cost"
     return f"""
         CASE {year}
             WHEN 0 THEN double({loan} - 1)

@@ -96,14 +96,20 @@ def revenue_of(gmv: Expr, terms: Terms) -> Column:
     return to_column(gmv) * exact(terms.take_rate)
 
 
+def net_of(gross_revenue: Expr, terms: Terms) -> Column:
+    """What is left of a month's gross revenue after elimination and overhead."""
+    kept = exact(1 - to_decimal(terms.elimination))
+    return to_column(gross_revenue) * kept - exact(terms.overhead)
+
+
 def with_net_revenue(statement: DataFrame, terms: Terms) -> DataFrame:
     """Add ``elimination``, ``overhead`` and ``net_revenue`` to rows that have ``gross_revenue``."""
-    deductions = derive(
+    return derive(
         statement,
         elimination=F.col("gross_revenue") * exact(terms.elimination),
         overhead=exact(terms.overhead),
+        net_revenue=net_of("gross_revenue", terms),
     )
-    return derive(deductions, net_revenue="gross_revenue - elimination - overhead")
 
 
 def entity_revenue(
@@ -208,10 +214,11 @@ def fx_swing(postings: DataFrame, fx_rates: DataFrame, terms: Terms = Terms()) -
 
     A posting counts only if all three scenarios price it, so that they compare like with like.
     """
+    gross = {name: revenue_of(translated_total(name, "usable"), terms) for name in _DOLLAR}
     nets = aggregate(
         _priced_three_ways(postings, fx_rates, terms),
         GROUP_MONTH,
-        **{f"net_{name}": _net_of(translated_total(name, "usable"), terms) for name in _DOLLAR},
+        **{f"net_{name}": net_of(gross[name], terms) for name in _DOLLAR},
         unpriced_postings="count_if(NOT usable)",
     )
     swing = percent("net_weak - net_strong", "net_base").alias("swing_pct")
@@ -226,14 +233,14 @@ def fx_exposure(postings: DataFrame, fx_rates: DataFrame, terms: Terms = Terms()
     currencies = aggregate(
         _priced_three_ways(postings, fx_rates, terms).where("usable"),
         [*GROUP_MONTH, "currency"],
-        **{name: translated_total(name) for name in _DOLLAR},
+        **{name: revenue_of(translated_total(name), terms) for name in _DOLLAR},
     )
     return with_totals(currencies, GROUP_MONTH, group_base="sum(base)").select(
         *GROUP_MONTH,
         "currency",
-        revenue_of("base", terms).alias("base_revenue"),
+        F.col("base").alias("base_revenue"),
         percent("base", "group_base").alias("share_pct"),
-        (_net_of("weak", terms) - _net_of("strong", terms)).alias("net_swing"),
+        (net_of("weak", terms) - net_of("strong", terms)).alias("net_swing"),
     )
 
 
@@ -360,8 +367,3 @@ def _priced_three_ways(postings: DataFrame, fx_rates: DataFrame, terms: Terms) -
         **{name: at_par.otherwise(F.col(name)) for name in _DOLLAR},
     )
     return derive(priced, usable=" AND ".join(f"{name} IS NOT NULL" for name in ("gmv", *_DOLLAR)))
-
-
-def _net_of(gmv: Expr, terms: Terms) -> Column:
-    kept = exact(1 - to_decimal(terms.elimination))
-    return revenue_of(gmv, terms) * kept - exact(terms.overhead)

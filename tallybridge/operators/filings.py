@@ -37,8 +37,8 @@ def flatten_metrics(companies: DataFrame) -> DataFrame:
 
 
 def dated_quarters(quarters: DataFrame) -> DataFrame:
-    """The calendar with ``period_end`` as a date, null where the text cannot be read."""
-    return quarters.withColumn("period_end", F.try_to_date("period_end", PERIOD_END_FORMAT))
+    """Add ``end_date``: the calendar's ``period_end`` text as a date, null if unreadable."""
+    return quarters.withColumn("end_date", F.try_to_date("period_end", PERIOD_END_FORMAT))
 
 
 def filed_quarters(companies: DataFrame, quarters: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.functions.arithmetic import Number
 from tallybridge.operators import capital
+from tallybridge.sources.frames import across_cores, as_report
 from tallybridge.sources.store import Store
-from tallybridge.sources.tables import across_cores, as_report, read_checked
+from tallybridge.sources.tables import read_checked
 
 
 def project_underwriting(
@@ -19,7 +20,7 @@ def project_underwriting(
     Publishes ``verdicts`` with the schedules and sensitivities behind them. Projects whose
     assumptions cannot be modelled go to ``quarantine`` with the reason.
     """
-    submitted = read_checked(spark, data_dir, "projects")
+    (submitted,) = read_checked(spark, data_dir, "projects")
     projects = capital.usable(submitted, capital.TO_SELL)
     tables = {
         "verdicts": as_report(capital.investment_screen(projects, min_dscr)),

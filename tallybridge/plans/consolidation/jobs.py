@@ -10,8 +10,9 @@ from tallybridge.errors import ReconciliationError
 from tallybridge.operators import consolidation
 from tallybridge.operators.consolidation import Terms
 from tallybridge.session import side_by_side
+from tallybridge.sources.frames import as_report
 from tallybridge.sources.store import Partitions, Store
-from tallybridge.sources.tables import as_report, read_checked
+from tallybridge.sources.tables import read_checked
 
 
 def consolidation_close(
@@ -27,8 +28,7 @@ def consolidation_close(
     by month, so closing a month again replaces only that month. Nothing is published unless the
     entities' revenue adds up to the statements.
     """
-    postings = read_checked(spark, data_dir, "entity_gmv")
-    fx_rates = read_checked(spark, data_dir, "fx_rates")
+    postings, fx_rates = read_checked(spark, data_dir, "entity_gmv", "fx_rates")
     if months is None:
         closing = Partitions.of(postings, "month_start")
     else:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.operators import consolidation
 from tallybridge.operators.consolidation import BASE, TAKE_RATES_BPS, Terms
-from tallybridge.sources.tables import as_report, read_table
+from tallybridge.sources.frames import as_report
+from tallybridge.sources.tables import read_table
 
 
 def entity_revenue(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> DataFrame:

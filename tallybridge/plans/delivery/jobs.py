@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 
 from tallybridge.operators import feed, narrative, planning, variance
 from tallybridge.operators.planning import PlanAssumptions
-from tallybridge.session import side_by_side, work_folder
-from tallybridge.sources.csv_files import read_csv, write_csv
+from tallybridge.session import side_by_side
+from tallybridge.sources.csv_files import read_csv
+from tallybridge.sources.frames import across_cores, as_report, materialize
 from tallybridge.sources.schemas import FLAT_ROSTER, SCHEMAS
 from tallybridge.sources.store import Partitions, Revision, Store
-from tallybridge.sources.tables import (
-    across_cores,
-    as_report,
-    fingerprint,
-    materialize,
-    read_checked,
-)
+from tallybridge.sources.tables import fingerprint, read_checked
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +29,7 @@ def weekly_plan_build(
     ``assumptions`` holds the start date, the horizon and the drivers. Publishes, as CSV,
     ``weekly_plan``, ``roster``, and ``summary`` with the plan's rows, units and latest week.
     """
-    roster = read_checked(spark, data_dir, "unit_roster")
+    (roster,) = read_checked(spark, data_dir, "unit_roster")
     profile = feed.table_profile(planning.period_spine(roster, assumptions))
     files = {
         "weekly_plan": planning.weekly_plan(across_cores(roster), assumptions),
@@ -65,25 +60,28 @@ def load_csv_feed(
 
 
 def weekly_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the weekly feed and the roster as CSV, then validate and load those files."""
-    tables = {
-        "weekly": read_checked(spark, data_dir, "unit_weekly"),
-        "roster": read_checked(spark, data_dir, "unit_roster").select(FLAT_ROSTER.names),
-    }
-    export = work_folder(spark, "csv_export")
-    side_by_side(spark, lambda name: write_csv(across_cores(tables[name]), f"{export}/{name}"), tables)
-    return load_csv_feed(spark, f"{export}/weekly", f"{export}/roster", output_dir)
+    """Export the weekly feed and the roster as CSV, then validate and load those files.
+
+    Publishes the files as ``weekly_csv`` and ``roster_csv``, then what ``load_csv_feed`` does.
+    """
+    weekly, roster = read_checked(spark, data_dir, "unit_weekly", "unit_roster")
+    files = {"weekly_csv": across_cores(weekly), "roster_csv": roster.select(FLAT_ROSTER.names)}
+    store = Store.for_job(spark, output_dir, "weekly_csv_load")
+    with store.revise() as revision:
+        side_by_side(spark, lambda name: revision.write_csv(name, files[name]), files)
+    (weekly_csv,), (roster_csv,) = map(store.paths, files)
+    return load_csv_feed(spark, weekly_csv, roster_csv, store.folder.path)
 
 
 def upsert_reports(store: Store, reports: DataFrame, batch: str) -> None:
-    """Merge a batch of reports into the store's ``current_reports``, unless it is already applied.
+    """Merge a batch of reports into the store's ``unit_weekly``, unless it is already applied.
 
     Only the weeks that the batch mentions are read and written again.
     """
 
     def merge(revision: Revision) -> None:
         weeks = Partitions.of(reports, "week_num")
-        revision.merge("current_reports", feed.as_current(reports), weeks, feed.merge_reports)
+        revision.merge("unit_weekly", feed.as_current(reports), weeks, feed.merge_reports)
 
     store.apply_once(batch, merge)
 
@@ -97,14 +95,14 @@ def weekly_upsert(
     touches few weeks, and a restart goes on with the first range that is not yet applied.
     """
     store = Store.for_job(spark, output_dir, "weekly_upsert")
-    weekly = read_checked(spark, data_dir, "unit_weekly")
+    (weekly,) = read_checked(spark, data_dir, "unit_weekly")
     state = fingerprint(spark, data_dir, "unit_weekly")
     lowest, highest = weekly.selectExpr("min(report_id)", "max(report_id)").fillna(0).first()
     cuts = [lowest + (highest + 1 - lowest) * part // batches for part in range(batches + 1)]
     for start, end in pairwise(sorted(set(cuts))):
         reports = weekly.where(F.col("report_id").between(start, end - 1))
         upsert_reports(store, reports, f"feed {state}, reports {start} to {end - 1}")
-    return store.read("current_reports")
+    return store.read("unit_weekly")
 
 
 def weekly_business_review(
@@ -114,8 +112,7 @@ def weekly_business_review(
 
     Every report in the pack is drawn from ``latest_reports``, which is published with them.
     """
-    weekly = read_checked(spark, data_dir, "unit_weekly")
-    roster = read_checked(spark, data_dir, "unit_roster")
+    weekly, roster = read_checked(spark, data_dir, "unit_weekly", "unit_roster")
     with Store.for_job(spark, output_dir, "weekly_business_review").revise() as revision:
         latest = revision.write("latest_reports", feed.latest_reports(weekly))
         # Six of the nine reports need only one of these two much smaller tables.
@@ -142,9 +139,9 @@ def review_action_plan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each network's variance summary and recommended actions, as ``action_plan``."""
-    weekly = read_checked(spark, data_dir, "unit_weekly")
-    roster = read_checked(spark, data_dir, "unit_roster")
-    (latest,) = materialize(feed.latest_reports(weekly).drop("report_id", "reported_at", "week_start"))
+    weekly, roster = read_checked(spark, data_dir, "unit_weekly", "unit_roster")
+    needed = (*feed.UNIT_WEEK, "region", "active_flag", *feed.FIGURES)
+    (latest,) = materialize(feed.latest_reports(weekly).select(*needed))
     plan = narrative.action_plan(latest, roster)
     with Store.for_job(spark, output_dir, "review_action_plan").revise() as revision:
         return revision.write("action_plan", as_report(plan))

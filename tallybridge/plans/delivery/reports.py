@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.operators import diagnostics, feed, planning, variance
 from tallybridge.operators.planning import PlanAssumptions
+from tallybridge.sources.frames import across_cores, as_report, table_from_records
 from tallybridge.sources.schemas import INT, record
-from tallybridge.sources.tables import across_cores, as_report, read_table, table_from_records
+from tallybridge.sources.tables import read_table
 
 
 def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:

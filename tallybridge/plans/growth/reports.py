@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybridge.functions.arithmetic import Number
 from tallybridge.operators import growth, segments
 from tallybridge.operators.segments import HOME, REPORT_YEARS
-from tallybridge.sources.tables import as_report, read_table
+from tallybridge.sources.frames import as_report
+from tallybridge.sources.tables import read_table
 
 
 def subscriber_table(

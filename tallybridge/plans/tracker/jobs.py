@@ -13,15 +13,10 @@ from tallybridge.operators.keys import key_violations
 from tallybridge.operators.kpi import KPI_KEY
 from tallybridge.plans.tracker import reports
 from tallybridge.session import side_by_side
+from tallybridge.sources.frames import as_report, conform, materialize, table_from_records
 from tallybridge.sources.schemas import ID, TEXT, record
 from tallybridge.sources.store import Revision, Store
-from tallybridge.sources.tables import (
-    as_report,
-    conform,
-    materialize,
-    read_checked,
-    table_from_records,
-)
+from tallybridge.sources.tables import read_checked
 
 logger = logging.getLogger(__name__)
 
@@ -35,13 +30,14 @@ NAMED_REPORTS = {
 RUN_LOG = record(report=TEXT, row_count=ID, error=TEXT)
 
 
-def kpi_tracker_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kpi_tracker_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn the companies' nested filings into the tracker's five tables, and return the facts.
 
     Quarters that the calendar lacks go to ``set_aside``. Nothing is published if a key is broken.
     """
-    companies = read_checked(spark, data_dir, "companies")
-    quarters = read_checked(spark, data_dir, "fiscal_quarters")
+    companies, quarters = read_checked(spark, data_dir, "companies", "fiscal_quarters")
     numbered = filings.filed_quarters(companies, quarters).withColumn(
         "row_id", F.monotonically_increasing_id() + 1
     )
@@ -60,12 +56,13 @@ def kpi_tracker_load(spark: SparkSession, data_dir: str, output_dir: str | None
             }
         )
         _require_sound_keys(tables)
+    calendar = tables["fiscal_quarters"].selectExpr("quarter_id", "end_date AS period_end")
     return (
         tables["guidance"]
         .withColumnRenamed("kpi_value", "guidance")
         .join(tables["actuals"].selectExpr(*KPI_KEY, "kpi_value AS actual"), list(KPI_KEY))
         .join(tables["variance_log"], list(KPI_KEY))
-        .join(tables["fiscal_quarters"], "quarter_id")
+        .join(calendar, "quarter_id")
         .select(*KPI_KEY, "period_end", "guidance", "actual", "unit", "status", "analyst_note")
     )
 
@@ -80,9 +77,9 @@ def kpi_tracker_report(
     """
     if report is not None and report not in NAMED_REPORTS:
         raise SettingError(f"unknown report {report!r}; choose from {', '.join(NAMED_REPORTS)}")
-    tables = side_by_side(spark, lambda name: read_checked(spark, data_dir, name), reports.TABLES)
-    counts = kpi.beat_miss_breakdown(tables["variance_log"])
-    summary = counts.join(tables["companies"], "company_id", "left").select(
+    companies, *_, log = read_checked(spark, data_dir, *reports.TABLES)
+    counts = kpi.beat_miss_breakdown(log)
+    summary = counts.join(companies, "company_id", "left").select(
         *kpi.SERIES, "ticker", "company_name", *counts.drop(*kpi.SERIES).columns
     )
     with Store.for_job(spark, output_dir, "kpi_tracker_report").revise() as revision:
@@ -97,8 +94,8 @@ def kpi_tracker_report(
 
 def kpi_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a card per company and metric as ``cards``, and the rows behind them as ``quarters``."""
-    filed = filings.flatten_metrics(read_checked(spark, data_dir, "companies"))
-    quarters = filings.kpi_favourability(filed, "unit")
+    (companies,) = read_checked(spark, data_dir, "companies")
+    quarters = filings.kpi_favourability(filings.flatten_metrics(companies), "unit")
     tables = {"cards": as_report(filings.kpi_summary(quarters)), "quarters": as_report(quarters)}
     with Store.for_job(spark, output_dir, "kpi_dashboard").revise() as revision:
         return revision.write_all(tables)["cards"]
@@ -112,14 +109,13 @@ def kpi_actuals_merge(
     The first run starts from the latest row per key of ``actuals``; later runs into the same folder
     start from the table that the run before left there.
     """
-    filed = filings.filed_quarters(
-        read_checked(spark, data_dir, "companies"), read_checked(spark, data_dir, "fiscal_quarters")
-    )
+    actuals, *filing = read_checked(spark, data_dir, "actuals", "companies", "fiscal_quarters")
+    filed = filings.filed_quarters(*filing)
     with Store.for_job(spark, output_dir, "kpi_actuals_merge").revise() as revision:
         if "merged_actuals" in revision.tables:
             current = revision.read("merged_actuals")
         else:
-            current = kpi.latest_filings(read_checked(spark, data_dir, "actuals"), "actual_id")
+            current = kpi.latest_filings(actuals, "actual_id")
         merged = revision.write("merged_actuals", filings.merge_actuals(current, filed))
         changes = merged.where("action IN ('inserted', 'updated')")
         revision.append("change_log", changes.withColumn("revision", F.lit(revision.number)))

@@ -10,7 +10,8 @@ from tallybridge.functions.arithmetic import Number
 from tallybridge.operators import filings, kpi
 from tallybridge.operators.keys import key_violations
 from tallybridge.sources.catalog import register_tables, run_sql
-from tallybridge.sources.tables import as_report, read_table
+from tallybridge.sources.frames import as_report
+from tallybridge.sources.tables import read_table, read_tables
 
 TABLES = ("companies", "fiscal_quarters", "guidance", "actuals", "variance_log")
 FACT_IDS = {"guidance": "guid_id", "actuals": "actual_id", "variance_log": "log_id"}
@@ -65,25 +66,25 @@ def kpi_favourability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_vs_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged statuses, normalised and flagged where the numbers contradict them."""
-    tables = _read(spark, data_dir, "variance_log", "guidance", "actuals")
+    tables = read_tables(spark, data_dir, "variance_log", "guidance", "actuals")
     return as_report(kpi.status_vs_numbers(*tables))
 
 
 def variance_alerts(spark: SparkSession, data_dir: str, threshold_pct: Number = 5) -> DataFrame:
     """Alerts where a reported figure strays from its budget or from the previous quarter."""
-    tables = _read(spark, data_dir, "guidance", "actuals", "fiscal_quarters")
+    tables = read_tables(spark, data_dir, "guidance", "actuals", "fiscal_quarters")
     return as_report(kpi.variance_alerts(*tables, threshold_pct))
 
 
 def kpi_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date revenue and operating income against guidance, with the streak of quarters met."""
-    tables = _read(spark, data_dir, "guidance", "actuals", "fiscal_quarters")
+    tables = read_tables(spark, data_dir, "guidance", "actuals", "fiscal_quarters")
     return as_report(kpi.kpi_year_to_date(*tables))
 
 
 def kpi_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of guidance, actuals and the log with a null, duplicated or orphaned key."""
-    return fact_violations(dict(zip(TABLES, _read(spark, data_dir, *TABLES), strict=True)))
+    return fact_violations({name: read_table(spark, data_dir, name) for name in TABLES})
 
 
 def fact_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -115,10 +116,6 @@ def named_sql_report(
     return run_sql(spark, text, {"through_year": 2024} if parameters is None else parameters)
 
 
-def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in tables]
-
-
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = _read(spark, data_dir, "guidance", "actuals", "fiscal_quarters", "variance_log")
+    tables = read_tables(spark, data_dir, "guidance", "actuals", "fiscal_quarters", "variance_log")
     return kpi.tracked_results(*tables)

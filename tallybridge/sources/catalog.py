@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.errors import StatementError
+from tallybridge.sources.store import Store
+from tallybridge.sources.tables import read_table, tables_in
 
 
 def register_tables(tables: Mapping[str, DataFrame]) -> None:
@@ -15,6 +17,13 @@ def register_tables(tables: Mapping[str, DataFrame]) -> None:
         table.createOrReplaceTempView(name)
 
 
+def register_folder(spark: SparkSession, folder: str) -> None:
+    """``register_tables`` for a folder's input tables, or for all that jobs published to it."""
+    store = Store(spark, folder)
+    register_tables({name: read_table(spark, folder, name) for name in tables_in(spark, folder)})
+    register_tables({name: store.read(name) for name in store.table_names()})
+
+
 def run_sql(
     spark: SparkSession, text: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:

@@ -10,23 +10,29 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._hadoop_path(self / name))
+
     def names_in(self, name: str) -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
-        path = self._hadoop_path(self / name)
-        if not self._files.exists(path):
+        if not self.has(name):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(path))
+        entries = self._files.listStatus(self._hadoop_path(self / name))
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
-    def modified_at(self) -> int:
-        """When the path itself was last written, in milliseconds since 1970."""
-        return self._files.getFileStatus(self._hadoop_path(self.path)).getModificationTime()
+    def modified_at(self, name: str) -> int | None:
+        """When a file or subfolder was last written, in milliseconds since 1970, if it exists."""
+        if not self.has(name):
+            return None
+        return self._files.getFileStatus(self._hadoop_path(self / name)).getModificationTime()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

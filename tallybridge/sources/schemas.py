@@ -152,6 +152,9 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# A table may lack these. They are then read as null: no outlook, no new filing.
+OPTIONAL_COLUMNS = ("outlook", "kpi_store")
+
 # The roster without its nested outlook, as it is exchanged in CSV files.
 FLAT_ROSTER = StructType([field for field in SCHEMAS["unit_roster"] if field.name != "outlook"])
 
@@ -167,6 +170,7 @@ def check_schema(table: str, found: StructType) -> None:
         f" but is {types.get(field.name, 'missing')}"
         for field in SCHEMAS[table]
         if types.get(field.name) != field.dataType.simpleString()
+        and (field.name in types or field.name not in OPTIONAL_COLUMNS)
     ]
     if faults:
         raise SchemaMismatch(f"{table}: {'; '.join(faults)}")

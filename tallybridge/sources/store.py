@@ -8,29 +8,30 @@ A folder takes one writing job at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybridge.errors import SettingError
+from tallybridge.errors import SchemaMismatch, SettingError
 from tallybridge.session import side_by_side, work_folder
 from tallybridge.sources.csv_files import read_csv, write_csv
 from tallybridge.sources.folders import Folder
-from tallybridge.sources.tables import parquet_writer, table_from_records
+from tallybridge.sources.frames import parquet_writer, table_from_records
 
 # Partitions are periods or hash buckets. More than this many means a wrong partition column.
 MAX_PARTITIONS = 100_000
 # A partition that appends have spread over more folders than this is rewritten as one.
 MAX_PIECES = 32
+# A revision names this many of the batches applied last, which is all that a restart needs.
+MAX_BATCHES = 1000
 
-_REVISIONS = "_revisions"
 _PARTITION = "part"
-_WHOLE = "all"
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,20 @@ class Partitions:
         return cls(by, sorted(name for (name,) in found))
 
 
+# The one partition of a table that is not split.
+WHOLE = Partitions("'all'", ["all"])
+
+
+@dataclass
+class _Table:
+    """A table's entry in a revision. ``parts`` lists the subfolders of each partition."""
+
+    file_format: str
+    schema: dict
+    partitioned_by: str
+    parts: dict[str, list[str]]
+
+
 class Store:
     """The published tables of one output folder."""
 
@@ -74,7 +89,7 @@ class Store:
         return [self.folder / path for path in Revision(self).paths(name)]
 
     def applied_batches(self) -> list[str]:
-        """The batches that published revisions have taken in, oldest first."""
+        """The batches that published revisions have lately taken in, oldest first."""
         return Revision(self).batches
 
     def superseded(self) -> list[str]:
@@ -90,17 +105,18 @@ class Store:
         return [self.folder / path for path in sorted(unused - used - partly_used)]
 
     @contextmanager
-    def revise(self, batch: str | None = None) -> Iterator["Revision"]:
-        """Publish what the block writes, and record ``batch`` as applied, unless it raises."""
+    def revise(self) -> Iterator["Revision"]:
+        """Publish what the block writes, unless it raises."""
         revision = Revision(self)
         yield revision
-        revision.publish(batch)
+        revision.publish()
 
     def apply_once(self, batch: str, update: Callable[["Revision"], object]) -> None:
         """Publish an update under a batch's name, unless that batch has been applied before."""
-        if batch not in self.applied_batches():
-            with self.revise(batch) as revision:
-                update(revision)
+        revision = Revision(self)
+        if batch not in revision.batches:
+            update(revision)
+            revision.publish(batch)
 
 
 class Revision:
@@ -108,31 +124,30 @@ class Revision:
 
     def __init__(self, store: Store):
         self.spark, self._folder = store.spark, store.folder
-        published = self._folder.names_in(_REVISIONS)
-        state = {"number": 0, "batches": [], "tables": {}}
-        if published:
-            state = json.loads(self._folder.read_text(f"{_REVISIONS}/{published[-1]}"))
-        self.number: int = state["number"] + 1
+        self.number = _first_free_number(self._folder)
+        state = {"batches": [], "tables": {}}
+        if self.number > 1:
+            state = json.loads(self._folder.read_text(_revision_file(self.number - 1)))
         self.batches: list[str] = state["batches"]
-        self.tables: dict[str, dict] = state["tables"]
+        self.tables = {name: _Table(**entry) for name, entry in state["tables"].items()}
 
-    def paths(self, name: str, partitions: Partitions | None = None) -> list[str]:
+    def paths(self, name: str, partitions: Partitions = WHOLE) -> list[str]:
         """The subfolders of a table, or of some of its partitions."""
         if name not in self.tables:
             raise SettingError(f"{self._folder.path} has no table {name}")
-        parts = self.tables[name]["parts"]
-        wanted = parts if partitions is None else partitions.names
+        parts = self.tables[name].parts
+        wanted = parts if partitions is WHOLE else partitions.names
         return [path for partition in wanted for path in parts.get(partition, [])]
 
-    def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
+    def read(self, name: str, partitions: Partitions = WHOLE) -> DataFrame:
         """A table as this revision has it so far, or only some of its partitions."""
         return self._load(name, self.paths(name, partitions))
 
     def write(self, name: str, df: DataFrame, rows_per_file: int = 0) -> DataFrame:
-        """Replace a whole table with Parquet files, of any length unless ``rows_per_file`` is set."""
+        """Replace a whole table with Parquet files, which ``rows_per_file`` may keep short."""
         path = self._new_path(name)
         parquet_writer(df).save(self._folder / path, maxRecordsPerFile=rows_per_file)
-        return self._record(name, df, {_WHOLE: path}, kept={})
+        return self._record_whole(name, df, [path])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``write`` several independent tables side by side."""
@@ -142,30 +157,29 @@ class Revision:
         """Replace a whole table with CSV files."""
         path = self._new_path(name)
         write_csv(df, self._folder / path)
-        return self._record(name, df, {_WHOLE: path}, kept={}, file_format="csv")
+        return self._record_whole(name, df, [path], "csv")
 
     def route(self, df: DataFrame, tables: Partitions) -> None:
         """Replace several tables in one pass: each partition of ``df`` becomes a table."""
-        written = self._save(tables.names[0], df, tables, rebalance=False)
+        written = self._save(tables.names[0], _labelled(df, tables.by), tables)
         for name in tables.names:
-            self._record(name, df, {_WHOLE: written[name]} if name in written else {}, kept={})
+            self._record_whole(name, df, [written[name]] if name in written else [])
 
-    def append(self, name: str, df: DataFrame, partitions: Partitions | None = None) -> DataFrame:
+    def append(self, name: str, df: DataFrame, partitions: Partitions = WHOLE) -> DataFrame:
         """Add rows to a table, or to some of its partitions."""
-        added = self._record(name, df, self._save(name, df, partitions), kept=self._parts(name))
-        if scattered := [key for key, paths in self._parts(name).items() if len(paths) > MAX_PIECES]:
-            to_gather = partitions and Partitions(partitions.by, scattered)
+        added = self._change(name, df, partitions, emptied=[])
+        scattered = [key for key, at in self.tables[name].parts.items() if len(at) > MAX_PIECES]
+        if scattered:
+            to_gather = Partitions(partitions.by, scattered)
             self.replace(name, self.read(name, to_gather), to_gather)
         return added
 
-    def replace(self, name: str, df: DataFrame, partitions: Partitions | None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partitions: Partitions) -> DataFrame:
         """Make ``df`` the content of some partitions; the others keep their files.
 
         A listed partition for which ``df`` has no rows becomes empty.
         """
-        replaced = set(partitions.names if partitions else [_WHOLE])
-        kept = {key: paths for key, paths in self._parts(name).items() if key not in replaced}
-        return self._record(name, df, self._save(name, df, partitions), kept)
+        return self._change(name, df, partitions, emptied=partitions.names)
 
     def merge(
         self,
@@ -182,30 +196,44 @@ class Revision:
             rows = self.read(name, partitions).select(rows.columns).unionByName(rows)
         return self.replace(name, combine(rows), partitions)
 
-    def publish(self, batch: str | None) -> None:
+    def publish(self, batch: str | None = None) -> None:
         """Become the current revision. Fails if another job has published in the meantime."""
         batches = self.batches if batch is None else [*self.batches, batch]
-        state = {"number": self.number, "batches": batches, "tables": self.tables}
-        self._folder.create_text(f"{_REVISIONS}/{self.number:010d}.json", json.dumps(state))
-
-    def _parts(self, name: str) -> dict[str, list[str]]:
-        return self.tables[name]["parts"] if name in self.tables else {}
+        state = {"batches": batches[-MAX_BATCHES:], "tables": self.tables}
+        self._folder.create_text(_revision_file(self.number), json.dumps(state, default=asdict))
 
     def _new_path(self, name: str) -> str:
         return f"{name}/r{self.number:06d}-{uuid.uuid4().hex[:12]}"
 
-    def _save(
-        self, name: str, df: DataFrame, partitions: Partitions | None, rebalance: bool = True
-    ) -> dict[str, str]:
-        """Write Parquet files to a new subfolder and return their paths by partition.
+    def _record_whole(
+        self, name: str, df: DataFrame, paths: list[str], file_format: str = "parquet"
+    ) -> DataFrame:
+        parts = dict.fromkeys(WHOLE.names, paths)
+        self.tables[name] = _Table(file_format, df.schema.jsonValue(), WHOLE.by, parts)
+        return self._load(name, paths)
 
-        Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
-        """
-        partitions = partitions or Partitions(f"'{_WHOLE}'", [_WHOLE])
-        path, rows = self._new_path(name), _labelled(df, partitions.by)
-        if rebalance:
-            rows = rows.hint("rebalance", _PARTITION)
-        parquet_writer(rows).save(self._folder / path, partitionBy=_PARTITION)
+    def _change(
+        self, name: str, df: DataFrame, partitions: Partitions, emptied: Sequence[str]
+    ) -> DataFrame:
+        schema = df.schema.jsonValue()
+        table = self.tables.get(name, _Table("parquet", schema, partitions.by, {}))
+        stored_types = StructType.fromJson(table.schema).simpleString()
+        if (table.partitioned_by, stored_types) != (partitions.by, df.schema.simpleString()):
+            raise SchemaMismatch(f"{name} is stored as {stored_types} by {table.partitioned_by}")
+        # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
+        placed = _labelled(df, partitions.by).hint("rebalance", _PARTITION)
+        written = self._save(name, placed, partitions)
+        for partition in emptied:
+            table.parts.pop(partition, None)
+        for partition, path in written.items():
+            table.parts.setdefault(partition, []).append(path)
+        self.tables[name] = table
+        return self._load(name, list(written.values()))
+
+    def _save(self, name: str, labelled: DataFrame, partitions: Partitions) -> dict[str, str]:
+        """Write Parquet files to a new subfolder and return their paths by partition."""
+        path = self._new_path(name)
+        parquet_writer(labelled).save(self._folder / path, partitionBy=_PARTITION)
         written = {
             unquote(folder.removeprefix(f"{_PARTITION}=")): f"{path}/{folder}"
             for folder in self._folder.names_in(path)
@@ -214,27 +242,31 @@ class Revision:
             raise ValueError(f"{name} has rows for unlisted partitions: {sorted(unlisted)}")
         return written
 
-    def _record(
-        self,
-        name: str,
-        df: DataFrame,
-        written: dict[str, str],
-        kept: dict[str, list[str]],
-        file_format: str = "parquet",
-    ) -> DataFrame:
-        parts = kept | {key: [*kept.get(key, []), path] for key, path in written.items()}
-        self.tables[name] = {"format": file_format, "schema": df.schema.jsonValue(), "parts": parts}
-        return self._load(name, list(written.values()))
-
     def _load(self, name: str, paths: list[str]) -> DataFrame:
         table, folders = self.tables[name], [self._folder / path for path in paths]
-        schema = StructType.fromJson(table["schema"])
+        schema = StructType.fromJson(table.schema)
         if not folders:
             return table_from_records(self.spark, [], schema)
-        if table["format"] == "csv":
+        if table.file_format == "csv":
             return read_csv(self.spark, folders, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
 
+def _revision_file(number: int) -> str:
+    return f"_revisions/{number:010d}.json"
+
+
+def _first_free_number(folder: Folder) -> int:
+    """Revisions are numbered without gaps, so a few probes do instead of listing them all."""
+
+    def is_free(number: int) -> bool:
+        return not folder.has(_revision_file(number))
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free)
+
+
 def _labelled(df: DataFrame, by: str) -> DataFrame:
     return df.withColumn(_PARTITION, F.expr(f"coalesce(string({by}), 'null')"))

@@ -1,103 +1,60 @@
-"""Reading the input tables, and making typed tables from records or from other column names."""
+"""Reading the input tables.
+
+An input folder holds each table as ``<name>.parquet``, a file or a folder of files. A job's output
+folder serves as well, so the tables that one job loads can be reported on by the next.
+"""
 
 import hashlib
-from collections.abc import Iterable, Mapping
-from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from tallybridge.session import side_by_side, work_folder
+from tallybridge.session import side_by_side
 from tallybridge.sources.folders import Folder
 from tallybridge.sources.schemas import SCHEMAS, check_schema
+from tallybridge.sources.store import Store
 
 
 def table_path(data_dir: str, table: str) -> str:
-    """Where an input table lies: a Parquet file or a folder of them."""
+    """Where a table lies in a plain input folder."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
+    """The declared tables that a folder holds."""
+    store = Store(spark, data_dir)
+    published = store.table_names()
+    return [name for name in SCHEMAS if name in published or store.folder.has(f"{name}.parquet")]
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    store = Store(spark, data_dir)
+    paths = store.paths(table) if table in store.table_names() else [table_path(data_dir, table)]
+    return spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
 
-def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``read_table``, after checking that the stored schema is the declared one."""
-    check_schema(table, spark.read.parquet(table_path(data_dir, table)).schema)
-    return read_table(spark, data_dir, table)
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Several input tables with their declared schemas."""
+    return [read_table(spark, data_dir, table) for table in tables]
 
 
-def across_cores(table: DataFrame) -> DataFrame:
-    """Deal a table with fewer files than cores out to all cores, ahead of heavy work per row.
+def read_checked(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """``read_tables``, after checking that each stored schema is the declared one."""
+    store = Store(spark, data_dir)
+    published = store.table_names()
 
-    A table with enough files is left as it is, so large inputs pay for no shuffle.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+    def check(table: str) -> None:
+        if table in published:
+            check_schema(table, store.read(table).schema)
+        else:
+            check_schema(table, spark.read.parquet(table_path(data_dir, table)).schema)
+
+    side_by_side(spark, check, tables)
+    return read_tables(spark, data_dir, *tables)
 
 
 def fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
     """A short name for an input table's state, which changes when it is rewritten or added to."""
-    written = Folder(spark, table_path(data_dir, table)).modified_at()
+    written = Folder(spark, data_dir).modified_at(f"{table}.parquet")
     files = sorted(read_table(spark, data_dir, table).inputFiles())
     return hashlib.sha256(repr((written, files)).encode()).hexdigest()[:16]
-
-
-def parquet_writer(df: DataFrame) -> DataFrameWriter:
-    """A Parquet writer that builds no dictionaries for amounts, which rarely repeat."""
-    amounts = (field.name for field in df.schema if isinstance(field.dataType, DecimalType))
-    plain = {f"parquet.enable.dictionary#{name}": False for name in amounts}
-    return df.write.format("parquet").options(**plain)
-
-
-def materialize(*intermediates: DataFrame) -> list[DataFrame]:
-    """Write much-used intermediates to the shared folder and read them back.
-
-    That cuts their lineage, and unlike a cache they outlive the executors that computed them.
-    """
-    spark = intermediates[0].sparkSession
-
-    def through_files(df: DataFrame) -> DataFrame:
-        path = work_folder(spark, "intermediate")
-        parquet_writer(df).save(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    return list(side_by_side(spark, through_files, intermediates).values())
-
-
-def table_from_records(
-    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType
-) -> DataFrame:
-    """A small typed table, such as a set of assumptions. A value of the wrong type is an error."""
-    rows = pa.Table.from_pylist([dict(row) for row in records], to_arrow_schema(schema))
-    return spark.createDataFrame(rows, schema)
-
-
-def conform(df: DataFrame, table: str, /, **expressions: str) -> DataFrame:
-    """Fit data with other column names to a declared table.
-
-    ``expressions`` gives the SQL for each declared column that ``df`` does not have by that name.
-    """
-    columns = [
-        F.expr(expressions.get(field.name, field.name)).cast(field.dataType).alias(field.name)
-        for field in SCHEMAS[table]
-    ]
-    return df.select(columns)
-
-
-def as_report(df: DataFrame, *columns: str) -> DataFrame:
-    """The named columns, or all, with exact decimals handed over as doubles.
-
-    This is the last step of a report: everything before it adds and rounds in decimal.
-    """
-    decimals = {field.name for field in df.schema if isinstance(field.dataType, DecimalType)}
-    return df.selectExpr(
-        *(
-            f"double(`{name}`) AS `{name}`" if name in decimals else f"`{name}`"
-            for name in columns or df.columns
-        )
-    )

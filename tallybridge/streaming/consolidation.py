@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybridge.operators import consolidation
 from tallybridge.operators.consolidation import BASE, GROUP_MONTH, TRANSLATED, Terms
 from tallybridge.operators.groups import aggregate, derive
+from tallybridge.sources.frames import as_report
 from tallybridge.sources.store import Partitions, Revision, Store
-from tallybridge.sources.tables import as_report, read_checked
+from tallybridge.sources.tables import read_checked
 from tallybridge.streaming.runner import follow, replay
 
 # A posting is late from the second calendar month after the one it is for.
@@ -61,7 +62,7 @@ def stream_consolidation(
     """Stream the postings into each group's consolidated monthly revenue."""
     store = Store.for_job(spark, output_dir, "stream_consolidation")
     postings = replay(data_dir, "entity_gmv", store)
-    fx_rates = read_checked(spark, data_dir, "fx_rates")
+    (fx_rates,) = read_checked(spark, data_dir, "fx_rates")
     follow_consolidation(postings, fx_rates, store, terms=terms).awaitTermination()
     figures = ("postings", "unpriced_postings", "gross_revenue", "net_revenue", "late_revenue")
     return as_report(store.read("statement"), *GROUP_MONTH, *figures)

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybridge.operators.feed import SENT, UNIT, UNIT_WEEK
 from tallybridge.operators.groups import aggregate, derive
 from tallybridge.operators.variance import BRIDGE_TERMS, EFFECTS, VARIANCE, bridge_totals
+from tallybridge.sources.frames import as_report
 from tallybridge.sources.store import Partitions, Revision, Store
-from tallybridge.sources.tables import as_report
 from tallybridge.streaming.runner import follow, replay
 
 # How the stored tables are partitioned. This must not change for an existing store.
 _FOUR_WEEKS = "week_num div 4"
-_UNIT_BUCKET = "pmod(xxhash64(unit_id), 8)"
+_NETWORK_BUCKET = "pmod(xxhash64(network_id), 8)"
 _SUBMISSION_MONTH = "trunc(submission_week, 'month')"
 
 _NETWORK_WEEK = ("network_id", "week_num")
@@ -72,7 +72,7 @@ def follow_unit_status(
             "if(NOT active_flag, week_num, NULL) AS first_inactive_week",
             f"if(NOT active_flag, {revision.number}, NULL) AS alerted_in",
         )
-        buckets = Partitions.of(batch, _UNIT_BUCKET)
+        buckets = Partitions.of(batch, _NETWORK_BUCKET)
         standings = revision.merge("standings", sightings, buckets, _standings)
         alerts = standings.where(f"alerted_in = {revision.number}").drop("report")
         revision.append("churn_alerts", alerts)

@@ -25,13 +25,14 @@ def arriving(spark: SparkSession, inbox: str, table: str, files_per_batch: int =
 def replay(data_dir: str, table: str, store: Store, *columns: str) -> DataFrame:
     """A stored table, or some of its columns, as a stream of several batches for a backfill.
 
-    A table with enough files is streamed from where it lies. One with fewer is first copied,
-    unchanged, into more. The copy lies in the store it feeds, so a restart finds the same files.
+    A folder with enough files is streamed from where it lies. Any other table is first copied,
+    unchanged, into one. The copy lies in the store it feeds, so a restart finds the same files.
     """
-    rows = read_checked(store.spark, data_dir, table).select(*columns or ["*"])
+    rows = read_checked(store.spark, data_dir, table)[0].select(*columns or ["*"])
     inbox, files = table_path(data_dir, table), len(rows.inputFiles())
     copies = Store(store.spark, store.folder / f"replayed/{table}")
-    if files < REPLAY_BATCHES or copies.table_names():
+    in_one_folder = table not in Store(store.spark, data_dir).table_names()
+    if files < REPLAY_BATCHES or not in_one_folder or copies.table_names():
         state = fingerprint(store.spark, data_dir, table)
         files = len(_copy_once(rows, table, state, copies).inputFiles())
         (inbox,) = copies.paths(table)

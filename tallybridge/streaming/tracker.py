@@ -7,8 +7,8 @@ from tallybridge.functions.arithmetic import Number
 from tallybridge.operators.groups import aggregate, derive
 from tallybridge.operators.kpi import FULLY_KEYED, KPI_KEY, strays
 from tallybridge.session import side_by_side
+from tallybridge.sources.frames import as_report
 from tallybridge.sources.store import Partitions, Revision, Store
-from tallybridge.sources.tables import as_report
 from tallybridge.streaming.runner import follow, replay
 
 # Filings cluster in recent quarters. Folding the ids keeps unknown ones from adding partitions.

@@ -95,7 +95,7 @@ def stop_once(monkeypatch):
     def arrange(number: int, published: bool = False) -> None:
         publish = Revision.publish
 
-        def interrupted(revision: Revision, batch: str | None) -> None:
+        def interrupted(revision: Revision, batch: str | None = None) -> None:
             if revision.number != number or published:
                 publish(revision, batch)
             if revision.number == number:

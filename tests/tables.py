@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
 
+from tallybridge.sources.frames import as_report
 from tallybridge.sources.schemas import SCHEMAS
-from tallybridge.sources.tables import as_report, table_path
+from tallybridge.sources.tables import table_path
 
 Record = Mapping[str, Any]
 

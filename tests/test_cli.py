@@ -11,7 +11,8 @@ from tallybridge.parameters import parse_settings
 from tallybridge.plans.consolidation.jobs import consolidation_close
 from tallybridge.plans.growth.jobs import Scenario, customer_growth_forecast
 from tallybridge.registry import runnable
-from tests.tables import drop_file, report, values
+from tallybridge.sources.csv_files import write_csv
+from tests.tables import drop_file, frame, report, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -47,6 +48,16 @@ def test_a_report_is_published_and_shown(small_dir, output_dir, store, capsys):
     assert store.paths("worst_units")[0] in capsys.readouterr().out
 
 
+def test_csv_files_can_be_loaded_and_then_queried(spark, tmp_path, output_dir, capsys):
+    weekly, roster = str(tmp_path / "weekly"), str(tmp_path / "roster")
+    write_csv(frame(spark, "unit_weekly", [report("U1", 1, 123), report("U2", 1)]), weekly)
+    write_csv(frame(spark, "unit_roster", [{"unit_id": "U1"}]).drop("outlook"), roster)
+    assert main(["load-csv", "--weekly", weekly, "--roster", roster, "--output", output_dir]) == 0
+    statement = "SELECT sum(plan_cost) FROM unit_weekly WHERE week_num = :week"
+    assert main(["sql", output_dir, statement, "--parameters", '{"week": 1}']) == 0
+    assert "246.00" in capsys.readouterr().out
+
+
 def test_a_job_takes_its_assumptions(small_dir, output_dir, store):
     run = ["run", "weekly_plan_build", "--input", small_dir, "--output", output_dir]
     assert main([*run, "--set", "assumptions.weeks=1", "--set", "assumptions.start=2026-01-05"]) == 0

@@ -10,7 +10,7 @@ import pytest
 from tallybridge.errors import SchemaMismatch, SettingError, StatementError
 from tallybridge.plans.tracker.reports import named_sql_report
 from tallybridge.session import work_folder
-from tallybridge.sources import schemas, tables
+from tallybridge.sources import frames, schemas, tables
 from tallybridge.sources.csv_files import read_csv, write_csv
 from tests.tables import frame, report, values, write_tables
 
@@ -73,15 +73,15 @@ def test_the_schema_check_names_every_fault(spark, tmp_path):
 
 def test_other_column_names_can_be_conformed(spark):
     theirs = spark.sql("SELECT 'EUR' AS ccy, '2025-03-01' AS month_start, 1.08D AS rate")
-    rates = tables.conform(theirs, "fx_rates", scenario="'base'", currency="ccy")
+    rates = frames.conform(theirs, "fx_rates", scenario="'base'", currency="ccy")
     schemas.check_schema("fx_rates", rates.schema)
     assert values(rates, "scenario", "currency", "rate") == [("base", "EUR", 1.08)]
 
 
 def test_records_are_typed(spark):
-    assert tables.table_from_records(spark, [{"id": 1}], SIMPLE).collect() == [(1, None, None)]
+    assert frames.table_from_records(spark, [{"id": 1}], SIMPLE).collect() == [(1, None, None)]
     with pytest.raises(pa.ArrowInvalid):
-        tables.table_from_records(spark, [{"id": "one"}], SIMPLE)
+        frames.table_from_records(spark, [{"id": "one"}], SIMPLE)
 
 
 def test_sql_parameters_are_data(spark, tmp_path, rough):

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from tallybridge.errors import SchemaMismatch
 from tallybridge.sources import store as store_module
-from tallybridge.sources.store import Partitions, Revision, Store
+from tallybridge.sources.store import WHOLE, Partitions, Revision, Store
 from tests.tables import values
 
 TENS = "id div 10"
@@ -19,10 +20,18 @@ def ids(df: DataFrame) -> list[int]:
 def test_a_revision_that_fails_changes_nothing(spark, store):
     with store.revise() as revision:
         revision.write("a", spark.range(1))
-    with pytest.raises(InterruptedError), store.revise("lost") as revision:
+    with pytest.raises(InterruptedError), store.revise() as revision:
         revision.write_all({"a": spark.range(5), "b": spark.range(5)})
         raise InterruptedError
-    assert (store.table_names(), ids(store.read("a")), store.applied_batches()) == (["a"], [0], [])
+    assert (store.table_names(), ids(store.read("a"))) == (["a"], [0])
+
+
+def test_the_latest_of_many_revisions_is_found_and_stays_small(store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_BATCHES", 2)
+    for number in range(1, 20):
+        assert Revision(store).number == number
+        store.apply_once(str(number), lambda revision: None)
+    assert store.applied_batches() == ["18", "19"]
 
 
 def test_a_rerun_replaces_a_table_but_removes_no_file(spark, store, output_dir):
@@ -55,7 +64,17 @@ def test_rows_outside_the_listed_partitions_are_refused(spark, store):
         revision.replace("a", spark.range(20), Partitions(TENS, ["0"]))
 
 
-@pytest.mark.parametrize("partitions", [None, Partitions(TENS, ["0"])])
+def test_part_of_a_table_cannot_take_another_shape(spark, store):
+    rows, first_ten = spark.range(3), Partitions(TENS, ["0"])
+    with store.revise() as revision:
+        revision.append("a", rows, first_ten)
+        with pytest.raises(SchemaMismatch):
+            revision.append("a", rows)
+        with pytest.raises(SchemaMismatch):
+            revision.append("a", rows.selectExpr("double(id) AS id"), first_ten)
+
+
+@pytest.mark.parametrize("partitions", [WHOLE, Partitions(TENS, ["0"])])
 def test_many_appends_are_gathered_into_few_folders(spark, store, monkeypatch, partitions):
     monkeypatch.setattr(store_module, "MAX_PIECES", 2)
     for key in range(4):
