@@ -7,6 +7,8 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from tallybridge.errors import TallybridgeError
 from tallybridge.parameters import parse_settings
 from tallybridge.plans.delivery.jobs import load_csv_feed
@@ -72,6 +74,8 @@ def _parser() -> argparse.ArgumentParser:
     show = command("show", _show)
     show.add_argument("output", help="a folder that a job published to")
     show.add_argument("table", nargs="?")
+    for printer in (run, show):
+        printer.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort, ascending")
     command("superseded", _superseded).add_argument("output")
     return parser
 
@@ -91,15 +95,15 @@ def _run(options: argparse.Namespace) -> None:
     arguments = parse_settings(query, options.set)
     spark = get_session()
     if publishes(query):
-        query(spark, options.input, options.output, **arguments).show()
+        _ordered(query(spark, options.input, options.output, **arguments), options).show()
         return
     # Jobs check their own inputs. For a report, check whichever tables the folder holds.
     read_checked(spark, options.input, *tables_in(spark, options.input))
-    result = query(spark, options.input, **arguments)
+    result = _ordered(query(spark, options.input, **arguments), options)
     if options.output:
         with Store(spark, options.output).revise() as revision:
             write = revision.write_csv if options.csv else revision.write
-            result = write(options.name, result)
+            result = _ordered(write(options.name, result), options)
     result.show()
 
 
@@ -130,7 +134,7 @@ def _show(options: argparse.Namespace) -> None:
     """Print a published table's first rows, or where each table's current files lie."""
     store = Store(get_session(), options.output)
     if options.table:
-        store.read(options.table).show()
+        _ordered(store.read(options.table), options).show()
         return
     for name in store.table_names():
         print(name, *store.paths(name), sep="\n  ")
@@ -140,3 +144,7 @@ def _superseded(options: argparse.Namespace) -> None:
     """Print the folders of earlier revisions, which housekeeping may remove."""
     for path in Store(get_session(), options.output).superseded():
         print(path)
+
+
+def _ordered(result: DataFrame, options: argparse.Namespace) -> DataFrame:
+    return result.orderBy(options.order_by) if options.order_by else result

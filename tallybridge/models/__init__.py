@@ -1,5 +1,6 @@
 """Jobs that learn from history: churn risk, volume, the odds of meeting guidance, unit profiles.
 
-Features are built by Spark and models are fitted by MLlib. A forecast sees nothing after its cutoff,
-and fitted numbers are rounded well above summation noise, so the same input gives the same output.
+Features are built by Spark and models are fitted by MLlib. A forecast sees nothing after its
+cutoff. Fitted numbers are rounded well above summation noise, so the same input gives the same
+output however it is partitioned.
 """

@@ -29,7 +29,7 @@ def unit_profiles(
     """Group units by volume attainment, its volatility and their rate against plan.
 
     Profiles come from k-means on the standardised features and are numbered from 0 by rising
-    attainment. Publishes ``features``, ``units``, and each profile's size and means as ``profiles``.
+    attainment. Publishes ``features``, ``units``, and the sizes and means of the ``profiles``.
     """
     (weekly,) = read_checked(spark, data_dir, "unit_weekly")
     with Store.for_job(spark, output_dir, "unit_profiles").revise() as revision:

@@ -91,7 +91,8 @@ def target_weeks(latest: DataFrame, roster: DataFrame, cutoff: int, horizon: int
         current=past(cutoff),
         weeks=f"collect_list({week}) FILTER (WHERE {span} AND plan_volume > 0)",
     )
-    known = units.join(roster.select("unit_id", "onboard_week", "daily_capacity"), "unit_id", "left")
+    facts = roster.select("unit_id", "onboard_week", "daily_capacity")
+    known = units.join(facts, "unit_id", "left")
     weeks = derive(
         known.selectExpr("*", "inline(weeks)"), past=f"if(week_num > {cutoff:d}, current, earlier)"
     ).select("*", "past.*")

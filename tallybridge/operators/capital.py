@@ -1,11 +1,11 @@
 """Capital budgeting over a table of projects: spend, income, debt cover, value and return.
 
 All capex is spent in year 0. Income arrives at the end of each year of the hold and follows the
-project's ``ramp`` up to its stable level. The project is sold in the last year for its stable income
-over the exit cap rate. Debt is interest-only. There is no tax, growth or selling cost.
+project's ``ramp`` up to its stable level. The project is sold in the last year for its stable
+income over the exit cap rate. Debt is interest-only. There is no tax, growth or selling cost.
 
-Signs, ratios and returns do not depend on a project's size, so they are worked out per unit of capex,
-where the decimals are short enough to stay exact.
+Signs, ratios and returns do not depend on a project's size, so they are worked out per unit of
+capex, where the decimals are short enough to stay exact.
 """
 
 from collections.abc import Mapping, Sequence
@@ -58,7 +58,7 @@ def project_sizing(projects: DataFrame) -> DataFrame:
 
 
 def debt_sizing(sized: DataFrame) -> DataFrame:
-    """Add ``debt``, the ``equity`` that covers the rest of the capex, and the yearly ``interest``."""
+    """Add ``debt``, the ``equity`` that covers the rest of the capex, and yearly ``interest``."""
     return derive(
         sized,
         debt="capex * loan_to_cost",
@@ -209,9 +209,8 @@ def irr_sensitivity(
         usable(projects, TO_SELL).selectExpr("*", f"inline(array({cases}))"),
         **{name: f"if(driver = '{name}', driver_value, {name})" for name in shifts_bps},
     )
-    return with_return(moved).selectExpr(
-        "project_id", "driver", "shift_bps", "driver_value", "if(driver_value > 0, irr, NULL) AS irr"
-    )
+    solved = derive(with_return(moved), irr="if(driver_value > 0, irr, NULL)")
+    return solved.select("project_id", "driver", "shift_bps", "driver_value", "irr")
 
 
 def levered_irr(projects: DataFrame) -> DataFrame:
@@ -260,9 +259,8 @@ def lease_up_delay_stress(
         ramp="concat(array_repeat(0.0, delay_years), coalesce(ramp, array()))",
         income_needed=f"{to_decimal(min_dscr):f} * {_INTEREST}",
     )
-    thin_years = f"""
-        size(filter(sequence(1, hold_years), t -> t < hold_years AND {_income("t")} < income_needed))
-    """
+    thin = f"t < hold_years AND {_income('t')} < income_needed"
+    thin_years = f"size(filter(sequence(1, hold_years), t -> {thin}))"
     return with_return(delayed).selectExpr(
         "project_id",
         "delay_years",

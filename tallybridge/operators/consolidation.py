@@ -76,7 +76,7 @@ def translated_total(rate: str = "fx_rate", where: str = "true") -> str:
 
 
 def priced_totals(priced: DataFrame, by: Keys, **more: Expr) -> DataFrame:
-    """``usd_gmv`` and ``unpriced_postings`` per group of postings that went through ``fx_lookup``."""
+    """``usd_gmv`` and ``unpriced_postings`` per group of the postings from ``fx_lookup``."""
     unpriced = "count_if(gmv IS NULL OR fx_rate IS NULL)"
     return aggregate(priced, by, usd_gmv=translated_total(), unpriced_postings=unpriced, **more)
 
@@ -151,7 +151,8 @@ def consolidate(postings: DataFrame, fx_rates: DataFrame, terms: Terms = Terms()
         fx_lookup(postings, fx_rates, terms), statement, entities="count(DISTINCT entity_id)"
     )
     gross = revenue_of("usd_gmv", terms).alias("gross_revenue")
-    return with_net_revenue(totals.select(*statement, "entities", "unpriced_postings", gross), terms)
+    counted = totals.select(*statement, "entities", "unpriced_postings", gross)
+    return with_net_revenue(counted, terms)
 
 
 def reconciliation_breaks(revenue: DataFrame, statement: DataFrame) -> DataFrame:
@@ -355,7 +356,7 @@ def constant_currency_growth(
 
 
 def _priced_three_ways(postings: DataFrame, fx_rates: DataFrame, terms: Terms) -> DataFrame:
-    """Add a rate column for each state of the dollar, and whether the posting is ``usable`` in all."""
+    """Add a rate for each state of the dollar, and whether the posting is ``usable`` in all."""
     quotes = aggregate(
         fx_rates,
         ["currency", "month_start"],

@@ -89,9 +89,9 @@ def unit_deep_dive(
     """The likely ``cause`` for each of a network's ``k`` largest recent cost overruns.
 
     The first that applies: ``onboarding`` if the unit is that new; ``one_off`` if one of several
-    weeks holds three quarters of the overrun; ``volume`` if that effect is at least the rate effect;
-    ``regional_rates`` if paying like the rest of its region explains half of the rate effect; else
-    ``own_rates``. Only latest reports count.
+    weeks holds three quarters of the overrun; ``volume`` if that effect is at least the rate
+    effect; ``regional_rates`` if paying like the rest of its region explains half of the rate
+    effect; else ``own_rates``. Only latest reports count.
     """
     units = bridge_totals(
         latest_reports(trailing_weeks(weekly, weeks)).dropna(subset=FIGURES),

@@ -63,7 +63,7 @@ def with_verdict(weekly: DataFrame, roster: DataFrame) -> DataFrame:
              WHEN {incomplete} THEN 'incomplete'
              ELSE 'loaded' END AS verdict
     """
-    reports = _with_roster_flag(weekly.dropDuplicates(["report_id"]), roster)
+    reports = _with_roster_flag(weekly.distinct(), roster)
     return reports.selectExpr(*weekly.columns, verdict)
 
 

@@ -60,7 +60,8 @@ def kpi_favourability(filed: DataFrame, *keep: str) -> DataFrame:
         tone=f"CASE WHEN {BEAT} THEN 'positive' WHEN {IN_LINE} THEN 'neutral' ELSE 'negative' END",
     )
     figures = ("guidance", "actual", "variance", "variance_pct", "favourable")
-    return judged.select(*SERIES, *keep, "quarter_label", *figures, "status", "tone", "analyst_note")
+    words = ("status", "tone", "analyst_note")
+    return judged.select(*SERIES, *keep, "quarter_label", *figures, *words)
 
 
 def kpi_summary(favourability: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def exact_median(df: DataFrame, by: Keys, value: Expr, name: str, **sums: Expr)
     bands = [*by, "_band"]
     banded = derive(
         derive(df, _value=to_column(value).cast("double")),
-        _band=f"floor(asinh(_value) * {_BANDS_PER_LOG_UNIT})",
+        _band=f"floor(sign(_value) * log1p(abs(_value)) * {_BANDS_PER_LOG_UNIT})",
     )
     values = aggregate(
         banded,

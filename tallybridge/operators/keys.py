@@ -1,10 +1,11 @@
-"""Primary and foreign keys, which Spark does not enforce, as a report of the rows that break them."""
+"""Primary and foreign keys, which Spark does not enforce, as a report of rows that break them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybridge.errors import KeyViolation
 from tallybridge.operators.groups import Keys, aggregate, attach
 
 
@@ -34,3 +35,10 @@ def key_violations(
             *df.columns, "violation", "if(violation = 'duplicate_key', _rows, NULL) AS key_rows"
         )
     )
+
+
+def require_none(violations: DataFrame, by: Keys = ()) -> None:
+    """Raise ``KeyViolation`` with a count for each broken rule, if ``key_violations`` found any."""
+    if counts := violations.groupBy(*by, "violation").count().collect():
+        faults = (": ".join([*where, f"{rows} x {rule}"]) for *where, rule, rows in sorted(counts))
+        raise KeyViolation("; ".join(faults))

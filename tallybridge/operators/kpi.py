@@ -200,7 +200,7 @@ def variance_alerts(
     )
 
     def alert(base: str) -> Column:
-        return F.coalesce(F.expr(f"{base} <> 0") & strays("actual", base, threshold_pct), F.lit(False))
+        return F.coalesce(strays("actual", f"nullif({base}, 0)", threshold_pct), F.lit(False))
 
     return derive(
         compared,
@@ -217,7 +217,7 @@ def kpi_year_to_date(
     quarters: DataFrame,
     metrics: Sequence[str] = ADDITIVE_METRICS,
 ) -> DataFrame:
-    """Year-to-date totals of additive metrics, and the unbroken run of quarters that met guidance."""
+    """Year-to-date totals of additive metrics, and the run of quarters that met guidance."""
     figures = (
         paired_figures(guidance, actuals)
         .where(F.col("metric").isin(list(metrics)))

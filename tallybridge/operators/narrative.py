@@ -17,12 +17,12 @@ _SHORTFALL_ADVICE = {
     "capacity": ("plans above capacity", "Add capacity or cap those units' targets"),
     "ramp": ("new units still ramping up", "Review onboarding and plan a slower ramp"),
     "unknown_unit": ("units missing from the roster", "Complete the roster before judging them"),
-    "demand": ("demand", "Check whether demand is soft or the forecast high before cutting targets"),
+    "demand": ("demand", "Tell soft demand from a high forecast before cutting targets"),
 }
 
 
 def action_plan(latest: DataFrame, roster: DataFrame, weeks: int = 4, k: int = 5) -> DataFrame:
-    """Numbered paragraphs for each network: its summary, then each action that its figures call for.
+    """Numbered paragraphs for each network: its summary, then the actions its figures call for.
 
     ``amount`` is the money that a paragraph is about. Actions on single units look at the last
     ``weeks`` weeks and name at most ``k`` units.
@@ -50,12 +50,9 @@ def _paragraph(df: DataFrame, priority: int, topic: str, owner: str) -> DataFram
 
 
 def _sentence(template: str, *values: Expr) -> Column:
-    """The template with each ``{}`` filled in; null if any value is."""
-    words = template.split("{}")
-    pieces = [F.lit(words[0])]
-    for value, following in zip(values, words[1:], strict=True):
-        pieces += [to_column(value).cast("string"), F.lit(following)]
-    return F.concat(*pieces)
+    """The template with each ``%s`` filled in; null if there is no first value to speak of."""
+    filled = F.format_string(template, *map(to_column, values))
+    return F.when(F.isnotnull(to_column(values[0])), filled)
 
 
 def _listed(item: str) -> str:
@@ -65,22 +62,22 @@ def _listed(item: str) -> str:
 
 def _summary(latest: DataFrame) -> DataFrame:
     totals = variance.with_drivers(variance.bridge_totals(latest, NETWORK, empty_as_zero=True))
-    standing = "CASE WHEN amount < 0 THEN 'under' WHEN amount > 0 THEN 'over' END"
+    distance = F.abs(rounded_percent("nullif(amount, 0)", "plan_cost", 1))
     side = "if({} < 0, 'favourable', 'unfavourable')"
     text = F.concat_ws(
         "",
         _sentence(
-            "Cost was {} against a plan of {}", money_text("actual_cost"), money_text("plan_cost")
+            "Cost was %s against a plan of %s", money_text("actual_cost"), money_text("plan_cost")
         ),
-        _sentence(", {}% {} plan", F.abs(rounded_percent("amount", "plan_cost", 1)), standing),
+        _sentence(", %s%% %s plan", distance, "if(amount < 0, 'under', 'over')"),
         _sentence(
-            ". The main driver was {} ({} {})",
+            ". The main driver was %s (%s %s)",
             "main_driver",
             money_text("main_effect"),
             side.format("main_effect"),
         ),
         _sentence(
-            ", offset by {} ({} {})",
+            ", offset by %s (%s %s)",
             "offset_by",
             money_text("offset_effect"),
             side.format("offset_effect"),
@@ -98,18 +95,19 @@ def _rate_review(latest: DataFrame, recent: DataFrame, weeks: int, k: int) -> Da
         share="int(round(max(cumulative_share_pct)))",
         units=_listed("unit_id"),
     )
-    rising = diagnostics.regional_rate_drift(latest).where("weekly_drift > 0 AND region IS NOT NULL")
+    drifts = diagnostics.regional_rate_drift(latest)
+    rising = drifts.where("weekly_drift > 0 AND region IS NOT NULL")
     steepest = aggregate(rising, NETWORK, region="min_by(region, struct(drift_rank, region))")
     text = F.concat_ws(
         " ",
         _sentence(
-            "Review the rate cards of {}: they carry {}, or {}% of the unfavourable rate effect"
+            "Review the rate cards of %s: they carry %s, or %s%% of the unfavourable rate effect"
             f" of the last {weeks} weeks.",
             "units",
             money_text("amount"),
             "share",
         ),
-        _sentence("Rates are drifting up fastest in {}.", "region"),
+        _sentence("Rates are drifting up fastest in %s.", "region"),
     )
     return flagged.join(steepest, list(NETWORK), "left").withColumn("text", text)
 
@@ -125,8 +123,8 @@ def _volume_review(latest: DataFrame, roster: DataFrame) -> DataFrame:
         F.lit(list(_SHORTFALL_ADVICE)), F.lit([list(pair) for pair in _SHORTFALL_ADVICE.values()])
     )[F.col("largest.cause")]
     text = _sentence(
-        "Volume below plan lowered cost by {}, which is not a saving."
-        " The largest cause is {} ({}). {}.",
+        "Volume below plan lowered cost by %s, which is not a saving."
+        " The largest cause is %s (%s). %s.",
         money_text("amount"),
         advice[0],
         money_text("largest.volume_effect"),
@@ -143,7 +141,7 @@ def _deep_dive(recent: DataFrame, weeks: int, k: int) -> DataFrame:
         units=_listed("unit_id"),
     )
     text = _sentence(
-        f"Look into {{}}, {{}} over plan in the last {weeks} weeks, for local labour cost,"
+        f"Look into %s, %s over plan in the last {weeks} weeks, for local labour cost,"
         " onboarding delays or one-off disruptions.",
         "units",
         money_text("amount"),

@@ -43,7 +43,7 @@ def weekly_limit(assumptions: PlanAssumptions) -> Column:
 
 
 def settle_outlook(roster: DataFrame, assumptions: PlanAssumptions) -> DataFrame:
-    """Keep the planners' last word on each week, and add the ``churn_week`` that follows from it."""
+    """Keep the planners' last word on each week, and add the ``churn_week`` that it implies."""
     churn_weeks = f"""
         filter(outlook, entry -> entry.churn_signal
             AND entry.week_num > greatest(onboard_week + {assumptions.grace_weeks:d}, 0)).week_num
@@ -112,7 +112,9 @@ def churn_status(plan: DataFrame) -> DataFrame:
 
 def extend_cost(plan: DataFrame) -> DataFrame:
     """Add both costs, as volume times rate before any rounding."""
-    return derive(plan, plan_cost="plan_volume * plan_rate", actual_cost="actual_volume * actual_rate")
+    return derive(
+        plan, plan_cost="plan_volume * plan_rate", actual_cost="actual_volume * actual_rate"
+    )
 
 
 def projected_weeks(
@@ -150,7 +152,8 @@ def outlook_bridge(
 ) -> DataFrame:
     """The volume and rate bridge of the projection: where cost will leave plan, before it does."""
     weeks = projected_weeks(roster, assumptions, to_round=False)
-    return bridge_totals(weeks, [*by, "week_num"]).withColumnRenamed("actual_cost", "projected_cost")
+    totals = bridge_totals(weeks, [*by, "week_num"])
+    return totals.withColumnRenamed("actual_cost", "projected_cost")
 
 
 def plan_capacity_gap(

@@ -29,7 +29,7 @@ def net_adds(series: DataFrame, measure: str, name: str = "net_adds") -> DataFra
 
 
 def yoy_growth(series: DataFrame, measure: str, name: str) -> DataFrame:
-    """Add the growth over the prior year, in percent to 1 place, to the output of ``with_prior``."""
+    """Add growth over the prior year, in percent to 1 place, to the output of ``with_prior``."""
     prior = f"prior_{measure}"
     return series.withColumn(name, rounded_percent(f"{measure} - {prior}", prior, 1))
 
@@ -59,8 +59,9 @@ def cagr(table: DataFrame, first: str, last: str, years: str | int) -> DataFrame
 
 def endpoint_change(table: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Add the change between two columns and its ``direction``; no change counts as positive."""
-    direction = f"CASE WHEN {last} >= {first} THEN 'positive' WHEN {last} < {first} THEN 'negative' END"
-    return derive(table, **{name: f"{last} - {first}"}, direction=direction)
+    change = f"{last} - {first}"
+    direction = f"CASE WHEN {change} >= 0 THEN 'positive' WHEN {change} < 0 THEN 'negative' END"
+    return derive(table, **{name: change}, direction=direction)
 
 
 def year_column(year: int) -> str:

@@ -115,9 +115,10 @@ def _schedules(years: DataFrame) -> DataFrame:
     """The balances that follow from revenue and time alone: now, a year ago and at the start."""
 
     def balances(revenue: str, elapsed: str) -> str:
+        cost = f"{revenue} * (1 - base_margin - margin_shift * {elapsed})"
         return f"""struct(
             {revenue} * receivable_days / 365 AS receivables,
-            {revenue} * (1 - base_margin - margin_shift * {elapsed}) * payable_days / 365 AS payables,
+            {cost} * payable_days / 365 AS payables,
             {revenue} * fixed_asset_share AS fixed_assets,
             base_revenue * opening_debt_share * greatest(1 - {elapsed} / debt_term_years, 0) AS debt
         )"""

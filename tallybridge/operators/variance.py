@@ -189,7 +189,7 @@ def variance_summary(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
 
 
 def rate_concentration(recent: DataFrame, k: int = 5, by: Keys = NETWORK) -> DataFrame:
-    """The ``k`` of ``recent_units`` with the most unfavourable rate effect, and their share of it."""
+    """The ``k`` of ``recent_units`` with the most unfavourable rate effect, and their share."""
     overpaid = recent.select(*by, "unit_id", "region", "rate_effect").where("rate_effect > 0")
     leaders = attach(
         leading_units(overpaid, by, "rate_effect", k).withColumn(

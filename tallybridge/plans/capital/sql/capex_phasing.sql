@@ -15,7 +15,8 @@ shares AS (
     FROM weighted
 ),
 draws AS (
-    SELECT *, if(m = build_months, millionths - sum(share) OVER (PARTITION BY project_id), share) AS draw
+    SELECT *, if(m = build_months, millionths - sum(share) OVER (PARTITION BY project_id), share)
+               AS draw
     FROM shares
 )
 SELECT project_id, m AS month_num, (draw::DECIMAL(30, 0) * 0.000001)::DECIMAL(24, 6) AS spend,

@@ -7,7 +7,8 @@ limits AS (
     SELECT project_id, (capex * loan_to_cost)::DOUBLE AS cost_limit,
            (5.5 * stable)::DOUBLE AS leverage_limit,
            CASE WHEN debt_rate > 0 THEN stable
-               * list_min([coalesce(ramp[t], 1) FOR t IN range(1, hold_years + 1)]) / (1.5 * debt_rate)
+               * list_min([coalesce(ramp[t], 1) FOR t IN range(1, hold_years + 1)])
+                   / (1.5 * debt_rate)
            END AS cover_limit,
            least(cost_limit, leverage_limit, cover_limit) AS debt_capacity
     FROM sized

@@ -8,7 +8,7 @@ financed AS (
     SELECT *, project_id AS id, capex * loan_to_cost AS loan
     FROM sized WHERE loan_to_cost IS NOT NULL AND debt_rate IS NOT NULL
 ),
--- Every flow is multiplied by the exit cap rate, which keeps it exact and leaves the return as it is.
+-- Every flow is multiplied by the exit cap rate, which keeps it exact and the return the same.
 yearly AS (
     SELECT id, t,
            if(t = 0, loan - capex, 0) * exit_cap_rate

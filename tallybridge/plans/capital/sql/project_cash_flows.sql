@@ -6,5 +6,6 @@ WITH sized AS (
 )
 SELECT project_id, year_num, if(year_num = 0, -capex, 0)::DOUBLE AS outlay,
        if(year_num = 0, 0, stable * coalesce(ramp[year_num], 1))::DOUBLE AS noi,
-       if(year_num = hold_years, stable / exit_cap_rate, 0) AS sale, outlay + noi + sale AS cash_flow
+       if(year_num = hold_years, stable / exit_cap_rate, 0) AS sale,
+       outlay + noi + sale AS cash_flow
 FROM (SELECT *, unnest(range(0, hold_years + 1))::INT AS year_num FROM sized)

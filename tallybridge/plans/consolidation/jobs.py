@@ -45,7 +45,8 @@ def consolidation_close(
         written = side_by_side(
             spark, lambda name: revision.replace(name, tables[name], closing), tables
         )
-        breaks = consolidation.reconciliation_breaks(written["entity_revenue"], written["statement"])
+        statement = written["statement"]
+        breaks = consolidation.reconciliation_breaks(written["entity_revenue"], statement)
         if first_break := breaks.first():
             raise ReconciliationError(f"entities and statement differ: {first_break.asDict()}")
-    return as_report(written["statement"])
+    return as_report(statement)

@@ -51,7 +51,7 @@ def fx_exposure(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> D
 
 
 def take_rate_sensitivity(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> DataFrame:
-    """Net revenue per point of take rate, and the take rate at which a group covers its overhead."""
+    """Net revenue per point of take rate, and the take rate that covers a group's overhead."""
     return as_report(consolidation.take_rate_sensitivity(*_books(spark, data_dir), terms))
 
 

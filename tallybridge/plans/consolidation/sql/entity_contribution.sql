@@ -11,6 +11,7 @@ entities AS (
 )
 SELECT group_id, month_start, entity_id, regexp_replace(name, ' Marketplace', '') AS label,
        round(revenue)::DOUBLE AS usd_revenue,
-       100 * revenue / nullif(sum(revenue) OVER (PARTITION BY group_id, month_start), 0) AS share_pct,
+       100 * revenue / nullif(sum(revenue) OVER (PARTITION BY group_id, month_start), 0)
+           AS share_pct,
        unpriced AS unpriced_postings
 FROM entities

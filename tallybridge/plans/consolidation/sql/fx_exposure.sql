@@ -1,17 +1,15 @@
 WITH priced AS (
     SELECT p.*, CASE WHEN p.currency = 'USD' THEN 1 ELSE f.rate END AS rate
-    FROM (
-        SELECT *, unnest((SELECT list(DISTINCT scenario) FROM fx_rates)) AS scenario FROM entity_gmv
-    ) AS p
+    FROM (SELECT *, unnest(['strong', 'base', 'weak']) AS scenario FROM entity_gmv) AS p
     LEFT JOIN fx_rates AS f USING (scenario, currency, month_start)
 ),
 usable AS (
     SELECT * FROM priced
-    WHERE scenario IN ('strong', 'base', 'weak')
     QUALIFY count(gmv * rate) OVER (PARTITION BY posting_id) = 3
 ),
 currencies AS (
-    SELECT group_id, month_start, currency, sum(gmv * rate) FILTER (WHERE scenario = 'base') AS base,
+    SELECT group_id, month_start, currency,
+           sum(gmv * rate) FILTER (WHERE scenario = 'base') AS base,
            sum(gmv * rate) FILTER (WHERE scenario = 'weak')
                - sum(gmv * rate) FILTER (WHERE scenario = 'strong') AS swing
     FROM usable GROUP BY ALL

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.operators import feed, narrative, planning, variance
+from tallybridge.operators.keys import key_violations, require_none
 from tallybridge.operators.planning import PlanAssumptions
 from tallybridge.session import side_by_side
 from tallybridge.sources.csv_files import read_csv
@@ -48,12 +49,15 @@ def load_csv_feed(
     """Load the weekly feed and the roster from CSV files, and return each report with its verdict.
 
     Publishes ``unit_roster``, the accepted reports as ``unit_weekly`` and the others as
-    ``quarantine``. A line that does not fit its schema fails the load, which then changes nothing.
-    Each load replaces the one before, so none can enter a report twice.
+    ``quarantine``. A line that does not fit its schema, or a unit listed twice, fails the load,
+    which then changes nothing. Each load replaces the one before, so no report enters twice.
     """
     with Store.for_job(spark, output_dir, "weekly_csv_load").revise() as revision:
         roster = revision.write("unit_roster", read_csv(spark, roster_csv, FLAT_ROSTER))
-        reports = feed.with_verdict(read_csv(spark, weekly_csv, SCHEMAS["unit_weekly"]), roster)
+        require_none(key_violations(roster, ["unit_id"]))
+        identifying = (*feed.UNIT_WEEK, "report_id", "reported_at")
+        weekly = read_csv(spark, weekly_csv, SCHEMAS["unit_weekly"], required=identifying)
+        reports = feed.with_verdict(weekly, roster)
         destination = "if(verdict = 'loaded', 'unit_weekly', 'quarantine')"
         revision.route(reports, Partitions(destination, ["unit_weekly", "quarantine"]))
     return revision.read("unit_weekly").unionByName(revision.read("quarantine"))

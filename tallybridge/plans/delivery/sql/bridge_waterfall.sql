@@ -9,7 +9,8 @@ WITH totals AS (
 steps AS (
     SELECT *, unnest([1, 2, 3, 4, 5, 6]) AS step_num,
            unnest(['plan', 'volume', 'rate', 'interaction', 'residual', 'actual']) AS step,
-           unnest([plan, volume, rate, mixed, actual - plan - volume - rate - mixed, actual]) AS size
+           unnest([plan, volume, rate, mixed, actual - plan - volume - rate - mixed, actual])
+               AS size
     FROM totals
 )
 SELECT network_id, step_num, step, size::DOUBLE AS amount,

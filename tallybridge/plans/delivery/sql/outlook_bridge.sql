@@ -16,7 +16,8 @@ planned AS (
 projected AS (
     SELECT *,
            if(active_flag,
-              greatest(least(pv * (1 + coalesce(demand_shock, 0)), 1.15 * full_volume), 0), 0) AS av,
+              greatest(least(pv * (1 + coalesce(demand_shock, 0)), 1.15 * full_volume), 0),
+              0) AS av,
            if(active_flag,
               2.85 * (1 + coalesce(rate_shock, 0) + 0.0009 * (week_num - 1)), 2.85) AS ar
     FROM planned

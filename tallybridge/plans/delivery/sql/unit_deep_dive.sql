@@ -18,9 +18,12 @@ units AS (
     GROUP BY ALL
 ),
 placed AS (
-    SELECT *, plan * ((sum(rate) OVER peers - rate) / nullif(sum(plan) OVER peers - plan, 0)) AS shared,
+    SELECT *,
+           plan * ((sum(rate) OVER peers - rate) / nullif(sum(plan) OVER peers - plan, 0))
+               AS shared,
            row_number() OVER (
-               PARTITION BY network_id ORDER BY overrun DESC, unit_id, region NULLS LAST)::INT AS place
+               PARTITION BY network_id ORDER BY overrun DESC, unit_id, region NULLS LAST
+           )::INT AS place
     FROM units
     WINDOW peers AS (PARTITION BY network_id, region)
 )

@@ -13,8 +13,8 @@ counted AS (
 ),
 judged AS (
     SELECT network_id, unit_id,
-           count(*) FILTER (WHERE week_start IS DISTINCT FROM DATE '2025-01-06' + 7 * (week_num - 1))
-               AS bad_dates,
+           count(*) FILTER (WHERE week_start IS DISTINCT FROM
+               DATE '2025-01-06' + 7 * (week_num - 1)) AS bad_dates,
            count(*) FILTER (WHERE abs(actual_cost - actual_volume * actual_rate)
                > 0.05 * abs(actual_rate) + 0.00005 * abs(actual_volume) + 0.01) AS cost_mismatches,
            count(*) FILTER (WHERE active_flag AND has_left) AS reactivated_weeks

@@ -80,7 +80,7 @@ def operating_income_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_reconciliation(
     spark: SparkSession, data_dir: str, tolerance_pct: Number = 0.5
 ) -> DataFrame:
-    """Each year's reported revenue against the sum of its segments, before both go in one report."""
+    """Each year's reported revenue against the sum of its segments, to see whether they tie."""
     tables = _financials(spark, data_dir), _segments(spark, data_dir)
     return as_report(growth.segment_reconciliation(*tables, tolerance_pct))
 

@@ -1,5 +1,6 @@
 WITH earning AS (
-    SELECT *, min(fiscal_year) OVER company AS first_year, max(fiscal_year) OVER company AS last_year
+    SELECT *, min(fiscal_year) OVER company AS first_year,
+           max(fiscal_year) OVER company AS last_year
     FROM (SELECT DISTINCT * FROM segment_years WHERE revenue IS NOT NULL)
     WINDOW company AS (PARTITION BY company_id)
 ),

@@ -15,7 +15,8 @@ ends AS (
 )
 SELECT e.company_id, e.metric, first_year, latest_year, v1 AS latest_value, p.amount AS prior_value,
        CASE WHEN p.amount > 0
-            THEN round((100 * (v1 - p.amount) / p.amount)::DECIMAL(38, 10), 1)::DOUBLE END AS yoy_pct,
+            THEN round((100 * (v1 - p.amount) / p.amount)::DECIMAL(38, 10), 1)::DOUBLE
+       END AS yoy_pct,
        CASE WHEN v0 > 0 AND v1 >= 0 AND latest_year > first_year THEN round(
            (100 * (pow(v1 / v0, 1 / (latest_year - first_year)) - 1))::DECIMAL(38, 10), 1)::DOUBLE
        END AS cagr_pct

@@ -8,4 +8,5 @@ SELECT y.company_id, y.fiscal_year, p.operating_income::DOUBLE AS prior_operatin
            - coalesce(marketing_effect, 0) AS other_effect
 FROM reports AS y
 JOIN reports AS p ON p.company_id = y.company_id AND p.fiscal_year = y.fiscal_year - 1
-WHERE y.revenue IS NOT NULL AND p.revenue > 0 AND y.operating_income - p.operating_income IS NOT NULL
+WHERE y.revenue IS NOT NULL AND p.revenue > 0
+    AND y.operating_income - p.operating_income IS NOT NULL

@@ -1,6 +1,8 @@
 WITH reports AS (SELECT DISTINCT * FROM financials),
 segments AS (SELECT DISTINCT * FROM segment_years),
-totals AS (SELECT company_id, fiscal_year, sum(subscribers) AS subscribers FROM segments GROUP BY ALL),
+totals AS (
+    SELECT company_id, fiscal_year, sum(subscribers) AS subscribers FROM segments GROUP BY ALL
+),
 members AS (
     SELECT company_id, sector, revenue,
            [subscribers::DOUBLE, revenue, 100 * operating_income / nullif(revenue, 0),
@@ -10,7 +12,8 @@ members AS (
 ),
 leaders AS (
     SELECT sector,
-           list({'id': company_id, 'figures': figures} ORDER BY revenue DESC NULLS LAST, company_id)[:4]
+           list({'id': company_id, 'figures': figures}
+                ORDER BY revenue DESC NULLS LAST, company_id)[:4]
                AS largest
     FROM members GROUP BY sector
 ),
@@ -19,7 +22,8 @@ compared AS (
     FROM members JOIN leaders USING (sector)
 )
 SELECT company_id,
-       ['subscribers', 'revenue', 'operating_margin', 'blended_arpu', 'content_cost'][line] AS metric,
+       ['subscribers', 'revenue', 'operating_margin', 'blended_arpu', 'content_cost'][line]
+           AS metric,
        figures[line] AS own_value,
        peers[1].id AS peer_1_id, peers[1].figures[line] AS peer_1,
        peers[2].id AS peer_2_id, peers[2].figures[line] AS peer_2,

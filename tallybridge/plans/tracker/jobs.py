@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.errors import KeyViolation, SettingError
+from tallybridge.errors import SettingError
 from tallybridge.operators import filings, kpi
-from tallybridge.operators.keys import key_violations
+from tallybridge.operators.keys import key_violations, require_none
 from tallybridge.operators.kpi import KPI_KEY
 from tallybridge.plans.tracker import reports
 from tallybridge.session import side_by_side
@@ -93,7 +93,7 @@ def kpi_tracker_report(
 
 
 def kpi_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish a card per company and metric as ``cards``, and the rows behind them as ``quarters``."""
+    """Publish dashboard ``cards``, one per company and metric, and the ``quarters`` behind them."""
     (companies,) = read_checked(spark, data_dir, "companies")
     quarters = filings.kpi_favourability(filings.flatten_metrics(companies), "unit")
     tables = {"cards": as_report(filings.kpi_summary(quarters)), "quarters": as_report(quarters)}
@@ -129,9 +129,7 @@ def _require_sound_keys(tables: Mapping[str, DataFrame]) -> None:
         for name in reports.TABLES
     ]
     primary = key_violations(reduce(DataFrame.unionByName, ids), ["table_name", "row_id"])
-    faults = primary.unionByName(reports.fact_violations(tables))
-    if found := faults.groupBy("table_name", "violation").count().collect():
-        raise KeyViolation("; ".join(f"{table}: {rows} x {rule}" for table, rule, rows in found))
+    require_none(primary.unionByName(reports.fact_violations(tables)), ["table_name"])
 
 
 def _publish_report(spark: SparkSession, data_dir: str, revision: Revision, name: str) -> dict:

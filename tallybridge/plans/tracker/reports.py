@@ -77,7 +77,7 @@ def variance_alerts(spark: SparkSession, data_dir: str, threshold_pct: Number =
 
 
 def kpi_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-to-date revenue and operating income against guidance, with the streak of quarters met."""
+    """Year-to-date revenue and operating income against guidance, with the run of quarters met."""
     tables = read_tables(spark, data_dir, "guidance", "actuals", "fiscal_quarters")
     return as_report(kpi.kpi_year_to_date(*tables))
 

@@ -1,6 +1,8 @@
 WITH entries AS (
     SELECT company_id, fiscal_year, entry.*
-    FROM (SELECT *, unnest(kpi_store) AS entry, generate_subscripts(kpi_store, 1) AS n FROM companies)
+    FROM (
+        SELECT *, unnest(kpi_store) AS entry, generate_subscripts(kpi_store, 1) AS n FROM companies
+    )
     WHERE entry.metric IS NOT NULL
     QUALIFY n = max(n) OVER (PARTITION BY company_id, entry.metric)
 ),

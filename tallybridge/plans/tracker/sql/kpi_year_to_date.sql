@@ -14,7 +14,8 @@ calendar AS (
 figures AS (
     SELECT company_id, quarter_id, metric, fiscal_year, quarter_label, n,
            guided.kpi_value AS g, reported.kpi_value AS a,
-           n - count(*) FILTER (WHERE a >= g) OVER (PARTITION BY company_id, metric ORDER BY n) AS run
+           n - count(*) FILTER (WHERE a >= g) OVER (PARTITION BY company_id, metric ORDER BY n)
+               AS run
     FROM guided
     JOIN reported USING (company_id, quarter_id, metric)
     JOIN calendar USING (quarter_id)

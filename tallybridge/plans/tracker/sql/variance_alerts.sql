@@ -13,7 +13,8 @@ calendar AS (
     FROM fiscal_quarters
 ),
 figures AS (
-    SELECT r.company_id, r.quarter_id, r.metric, r.kpi_value AS a, g.kpi_value AS b, e.kpi_value AS p
+    SELECT r.company_id, r.quarter_id, r.metric, r.kpi_value AS a, g.kpi_value AS b,
+           e.kpi_value AS p
     FROM reported AS r
     JOIN calendar USING (quarter_id)
     LEFT JOIN guided AS g USING (company_id, quarter_id, metric)

@@ -5,6 +5,7 @@ line breaks keep Spark from splitting a file, so large tables are written as man
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType, required: Sequence[str] = ()
+) -> DataFrame:
     """Read CSV files with a declared schema. A header or a line that does not fit fails the job.
 
-    Flags may be ``True``, ``False``, ``1`` or ``0``.
+    Flags may be ``True``, ``False``, ``1`` or ``0``. The ``required`` columns may not be null.
     """
     # Spark's own parser takes no 1 or 0 for a flag, and silently drops a decimal's commas and
     # surplus digits. Those two types are therefore read as text and converted here.
@@ -51,7 +54,10 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
         # With the default marker, "", quoted empty text would come back as null.
         nullValue=uuid.uuid4().hex,
     )
-    return reader.csv(path).withColumns({field.name: _converted(field) for field in strict})
+    typed = reader.csv(path).withColumns({field.name: _converted(field) for field in strict})
+    return typed.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"a line has no {name}")) for name in required}
+    )
 
 
 def _converted(field: StructField) -> Column:

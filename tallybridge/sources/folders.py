@@ -1,6 +1,7 @@
 """Small text files and folder listings on whatever file system Spark reads."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,10 @@ class Folder:
             return None
         return self._files.getFileStatus(self._hadoop_path(self / name)).getModificationTime()
 
+    def size_of(self, name: str) -> int:
+        """A file's length in bytes."""
+        return self._files.getFileStatus(self._hadoop_path(self / name)).getLen()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self / name))
@@ -53,3 +58,9 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(self / name)
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    folder, _, name = unquote(uri).rpartition("/")
+    return Folder(spark, folder).size_of(name)

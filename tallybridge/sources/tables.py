@@ -7,6 +7,7 @@ folder serves as well, so the tables that one job loads can be reported on by th
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallybridge.session import side_by_side
 from tallybridge.sources.folders import Folder
@@ -19,18 +20,23 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def is_plain(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a table lies at its ``table_path``, rather than having been published by a job."""
+    return Folder(spark, data_dir).has(f"{table}.parquet")
+
+
 def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
     """The declared tables that a folder holds."""
-    store = Store(spark, data_dir)
-    published = store.table_names()
-    return [name for name in SCHEMAS if name in published or store.folder.has(f"{name}.parquet")]
+    published = Store(spark, data_dir).table_names()
+    return [table for table in SCHEMAS if table in published or is_plain(spark, data_dir, table)]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with its declared schema."""
-    store = Store(spark, data_dir)
-    paths = store.paths(table) if table in store.table_names() else [table_path(data_dir, table)]
-    return spark.read.schema(SCHEMAS[table]).parquet(*paths)
+    reader = spark.read.schema(SCHEMAS[table])
+    if is_plain(spark, data_dir, table):
+        return reader.parquet(table_path(data_dir, table))
+    return reader.parquet(*Store(spark, data_dir).paths(table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -40,16 +46,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def read_checked(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """``read_tables``, after checking that each stored schema is the declared one."""
-    store = Store(spark, data_dir)
-    published = store.table_names()
 
-    def check(table: str) -> None:
-        if table in published:
-            check_schema(table, store.read(table).schema)
-        else:
-            check_schema(table, spark.read.parquet(table_path(data_dir, table)).schema)
+    def stored_schema(table: str) -> StructType:
+        if is_plain(spark, data_dir, table):
+            return spark.read.parquet(table_path(data_dir, table)).schema
+        return Store(spark, data_dir).read(table).schema
 
-    side_by_side(spark, check, tables)
+    for table, schema in side_by_side(spark, stored_schema, tables).items():
+        check_schema(table, schema)
     return read_tables(spark, data_dir, *tables)
 
 

@@ -49,7 +49,9 @@ def follow_consolidation(
     def update(revision: Revision, batch: DataFrame) -> None:
         priced = consolidation.fx_lookup(batch, fx_rates, terms, scenario)
         late_gmv = consolidation.translated_total(where=_LATE)
-        totals = consolidation.priced_totals(priced, GROUP_MONTH, postings="count(*)", late_gmv=late_gmv)
+        totals = consolidation.priced_totals(
+            priced, GROUP_MONTH, postings="count(*)", late_gmv=late_gmv
+        )
         revision.merge("statement", totals, Partitions.of(batch, _QUARTER), restated)
         revision.append("quarantine", consolidation.unpriced_postings(priced))
 

@@ -20,6 +20,7 @@ _SUBMISSION_WEEK = ("network_id", "submission_week")
 _SENDING = ("report_id", "reported_at")
 _RATES = ("plan_rate", "actual_rate")
 _QUANTITIES = ("plan_volume", "actual_volume", "plan_cost", "actual_cost")
+_BOOKED = (*_SENDING, *_RATES, *_QUANTITIES)
 
 
 def follow_variance_bridge(
@@ -42,7 +43,7 @@ def follow_variance_bridge(
         changes = bridge_totals(entries, _NETWORK_WEEK, empty_as_zero=True, units="sum(sign)")
         revision.merge("bridge", changes, periods, _summed_bridge)
 
-    return follow(reports.select(*UNIT_WEEK, *_SENDING, *_RATES, *_QUANTITIES), store, update, every)
+    return follow(reports.select(*UNIT_WEEK, *_BOOKED), store, update, every)
 
 
 def stream_variance_bridge(
@@ -50,7 +51,7 @@ def stream_variance_bridge(
 ) -> DataFrame:
     """Stream the weekly feed into each network's weekly bridge over its latest reports."""
     store = Store.for_job(spark, output_dir, "stream_variance_bridge")
-    reports = replay(data_dir, "unit_weekly", store, *UNIT_WEEK, *_SENDING, *_RATES, *_QUANTITIES)
+    reports = replay(data_dir, "unit_weekly", store, *UNIT_WEEK, *_BOOKED)
     follow_variance_bridge(reports, store).awaitTermination()
     return as_report(store.read("bridge"))
 
@@ -148,7 +149,7 @@ def stream_feed_lateness(
 
 def _journal_entries(candidates: DataFrame) -> DataFrame:
     """For each week whose latest report is new: that report, and the reversal of the booked one."""
-    report = f"max_by(struct({', '.join((*_SENDING, *_RATES, *_QUANTITIES))}), {SENT})"
+    report = f"max_by(struct({', '.join(_BOOKED)}), {SENT})"
     changed = aggregate(
         candidates, UNIT_WEEK, latest=report, replaced=f"{report} FILTER (WHERE booked)"
     ).where("NOT latest.report_id <=> replaced.report_id")
@@ -163,9 +164,9 @@ def _journal_entries(candidates: DataFrame) -> DataFrame:
 
 def _summed_bridge(changes: DataFrame) -> DataFrame:
     sums = {name: f"sum({name})" for name in ("units", *BRIDGE_TERMS)}
-    return aggregate(changes, _NETWORK_WEEK, **sums).selectExpr(
-        *_NETWORK_WEEK, "units", "plan_cost", "actual_cost", f"{VARIANCE} AS total_variance", *EFFECTS
-    )
+    costs = ("plan_cost", "actual_cost", f"{VARIANCE} AS total_variance")
+    weeks = aggregate(changes, _NETWORK_WEEK, **sums)
+    return weeks.selectExpr(*_NETWORK_WEEK, "units", *costs, *EFFECTS)
 
 
 def _standings(sightings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybridge.errors import SettingError
 from tallybridge.sources.schemas import SCHEMAS
 from tallybridge.sources.store import Revision, Store
-from tallybridge.sources.tables import fingerprint, read_checked, table_path
+from tallybridge.sources.tables import fingerprint, is_plain, read_checked, table_path
 
 REPLAY_BATCHES = 3
 
@@ -31,8 +31,7 @@ def replay(data_dir: str, table: str, store: Store, *columns: str) -> DataFrame:
     rows = read_checked(store.spark, data_dir, table)[0].select(*columns or ["*"])
     inbox, files = table_path(data_dir, table), len(rows.inputFiles())
     copies = Store(store.spark, store.folder / f"replayed/{table}")
-    in_one_folder = table not in Store(store.spark, data_dir).table_names()
-    if files < REPLAY_BATCHES or not in_one_folder or copies.table_names():
+    if files < REPLAY_BATCHES or not is_plain(store.spark, data_dir, table) or copies.table_names():
         state = fingerprint(store.spark, data_dir, table)
         files = len(_copy_once(rows, table, state, copies).inputFiles())
         (inbox,) = copies.paths(table)
@@ -60,7 +59,7 @@ def follow(
 
 def _copy_once(rows: DataFrame, table: str, state: str, copies: Store) -> DataFrame:
     if copies.applied_batches() not in ([], [state]):
-        raise SettingError(f"{table} has changed since it was replayed here; use a new output folder")
+        raise SettingError(f"{table} has changed since its replay began; use a new output folder")
 
     def copy(revision: Revision) -> None:
         rows_per_batch = math.ceil(rows.count() / REPLAY_BATCHES)

@@ -4,7 +4,8 @@ WITH priced AS (
     LEFT JOIN fx_rates AS f
         ON f.scenario = 'base' AND f.currency = p.currency AND f.month_start = p.month_start
 )
-SELECT group_id, month_start, count(*) AS postings, count(*) - count(gmv * rate) AS unpriced_postings,
+SELECT group_id, month_start, count(*) AS postings,
+       count(*) - count(gmv * rate) AS unpriced_postings,
        (coalesce(sum(gmv * rate), 0) * 0.12)::DOUBLE AS gross_revenue,
        (coalesce(sum(gmv * rate), 0) * 0.12 * 0.98 - 150)::DOUBLE AS net_revenue,
        (coalesce(sum(gmv * rate) FILTER (WHERE date_diff('month', month_start, posted_at) >= 2), 0)

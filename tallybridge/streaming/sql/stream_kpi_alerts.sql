@@ -10,7 +10,8 @@ reported AS (
 )
 SELECT company_id, quarter_id, metric, guid_id, actual_id,
        g.kpi_value::DOUBLE AS guidance, a.kpi_value::DOUBLE AS actual,
-       (a.kpi_value - g.kpi_value)::DOUBLE AS variance, if(variance > 0, 'above', 'below') AS direction
+       (a.kpi_value - g.kpi_value)::DOUBLE AS variance,
+       if(variance > 0, 'above', 'below') AS direction
 FROM guided AS g
 JOIN reported AS a USING (company_id, quarter_id, metric)
 WHERE 20 * abs(a.kpi_value - g.kpi_value) > abs(g.kpi_value)

@@ -49,7 +49,8 @@ def stream_kpi_alerts(
 ) -> DataFrame:
     """Stream guidance and actuals into the list of open variance alerts."""
     store = Store.for_job(spark, output_dir, "stream_kpi_alerts")
-    streams = side_by_side(spark, lambda name: replay(data_dir, name, store), ["guidance", "actuals"])
+    tables = ["guidance", "actuals"]
+    streams = side_by_side(spark, lambda table: replay(data_dir, table, store), tables)
     follow_kpi_alerts(streams["guidance"], streams["actuals"], store).awaitTermination()
     return as_report(store.read("open_alerts"))
 

@@ -13,6 +13,7 @@ METRICS = ["Revenue", "Gross_Margin", "Op_Income", "Op_Expense", "revenue", "",
 STATUSES = ["Above", "Beat", "In-Line", "Below", "Missed", "beat", "", None]
 FIGURES = [None, 0, -100, -95, 0.005, 0.05, 0.25, 8, 95, 100, 100.125, 105, 105.0001, 160]
 AMOUNTS = [None, 0, -40, 0.05, 0.25, 8, 16, 40, 40, 100, 125.55, 400, 2000, 2001]
+FRACTIONS = [None, 0, -0.5, 0.04, 0.4]
 FLAGS = [None, False, True]
 CURRENCIES = ["USD", "EUR", "GBP", "usd", "XXX", None]
 MONTHS = [date(year, month, 1) for year in (2023, 2024) for month in (1, 12)]
@@ -147,7 +148,7 @@ def _growth(draw: random.Random) -> dict[str, list[dict]]:
             continue
         key = {"company_id": company, "fiscal_year": year}
         annual = key | {name: pick(AMOUNTS) for name in [*money, "active_users", "gross_adds"]}
-        annual |= {name: pick([None, 0, -0.5, 0.04, 0.4]) for name in ["gross_margin", "monthly_churn"]}
+        annual |= {name: pick(FRACTIONS) for name in ["gross_margin", "monthly_churn"]}
         financials += [annual] * pick([0, 1, 1, 1, 1, 3])
         for segment in ["Home", "home", "Total", "", "North"]:
             figures = ["subscribers", "arpu", "revenue", "direct_cost"]
@@ -165,7 +166,8 @@ def _consolidation(draw: random.Random) -> dict[str, list[dict]]:
         for rate in [pick([None, 0, -1] + [0.000001, 0.5, 1.25, 1.333333] * 3)]
         if draw.random() < 0.9
     ]
-    names = [None, "", "A Marketplace", "A Marketplace Marketplace EU", "A marketplace", "😀 Marketplace"]
+    names = [None, "", "A Marketplace", "A Marketplace Marketplace EU"]
+    names += ["A marketplace", "😀 Marketplace"]
     postings = [
         {
             "posting_id": posting_id,

@@ -108,8 +108,8 @@ def test_at_a_break_even_assumption_the_return_is_the_discount_rate(spark):
 
 
 def test_underwriting_publishes_its_workings_and_its_rejects(spark, tmp_path, output_dir, store):
-    submitted = variants({}, {"size_mw": None, "hold_years": 0})
-    project_underwriting(spark, write_tables(tmp_path / "a", projects=variants({}, {}, {})), output_dir)
+    earlier, submitted = variants({}, {}, {}), variants({}, {"size_mw": None, "hold_years": 0})
+    project_underwriting(spark, write_tables(tmp_path / "a", projects=earlier), output_dir)
     project_underwriting(spark, write_tables(tmp_path / "b", projects=submitted), output_dir)
     assert {name: store.read(name).count() for name in store.table_names()} == {
         "verdicts": 1,
@@ -120,4 +120,5 @@ def test_underwriting_publishes_its_workings_and_its_rejects(spark, tmp_path, ou
         "yield_on_cost_sensitivity": 5,
         "exit_cap_rate_sensitivity": 5,
     }
-    assert store.read("quarantine").first().reason == "size_mw is missing; hold_years is not positive"
+    reason = store.read("quarantine").first().reason
+    assert reason == "size_mw is missing; hold_years is not positive"

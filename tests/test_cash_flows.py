@@ -16,6 +16,7 @@ from tallybridge.plans.capital.reports import cash_flow_irr
 from tallybridge.sources.tables import table_path
 from tests.tables import values
 
+AMOUNTS = st.integers(-(10**12), 10**12).filter(bool)
 FLOWS = pa.list_(pa.struct({"year_num": pa.int32(), "amount": pa.float64()}))
 
 
@@ -32,7 +33,7 @@ def assert_root(flows: dict, root: float | None) -> None:
 
 
 def solve(*series: dict | None) -> list[float | None]:
-    lists = [flows and sorted(flows.items()) or None for flows in series]
+    lists = [None if flows is None else sorted(flows.items()) for flows in series]
     return break_even_rates(pa.array(lists, FLOWS)).to_pylist()
 
 
@@ -56,12 +57,7 @@ def test_sponsor_returns_against_exact_arithmetic(spark, request, tables):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(
-    st.lists(
-        st.dictionaries(st.integers(0, 60), st.integers(-(10**12), 10**12).filter(bool), max_size=8),
-        min_size=1,
-    )
-)
+@given(st.lists(st.dictionaries(st.integers(0, 60), AMOUNTS, max_size=8), min_size=1))
 def test_any_flows_end_on_a_root(series):
     for flows, root in zip(series, solve(*series), strict=True):
         assert_root(flows, root)

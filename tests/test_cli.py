@@ -1,6 +1,7 @@
 """The command line, run inside the tests' Spark session."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +25,11 @@ def test_the_list_says_what_everything_is_for(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_names_everything_that_can_be_run():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in runnable() if f"`{name}`" not in readme] == []
+
+
 def test_settings_take_the_type_of_their_parameter():
     settings = ["terms.overhead=200", "terms.take_rate=0.1", "months=2025-03-01"]
     assert parse_settings(consolidation_close, settings) == {
@@ -31,7 +37,8 @@ def test_settings_take_the_type_of_their_parameter():
         "months": (date(2025, 3, 1),),
     }
     scenarios = 'scenarios=[{"scenario": "flat", "growth": 0}]'
-    assert parse_settings(customer_growth_forecast, [scenarios]) == {"scenarios": (Scenario("flat", 0),)}
+    parsed = parse_settings(customer_growth_forecast, [scenarios])
+    assert parsed == {"scenarios": (Scenario("flat", 0),)}
 
 
 @pytest.mark.parametrize("setting", ["terms", "month=2025-03-01", "terms.tax=1", "months=March"])
@@ -42,7 +49,10 @@ def test_a_wrong_setting_is_refused(setting):
 
 def test_a_report_is_published_and_shown(small_dir, output_dir, store, capsys):
     run = ["run", "worst_units", "--input", small_dir, "--output", output_dir, "--csv"]
-    assert main([*run, "--set", "k=1"]) == 0
+    assert main([*run, "--set", "k=1", "--order-by", "cost_variance"]) == 0
+    printed = [line.split("|") for line in capsys.readouterr().out.splitlines()[3:-2]]
+    overruns = [float(cells[5]) for cells in printed]
+    assert len(overruns) > 2 and overruns == sorted(overruns)
     assert set(values(store.read("worst_units"), "place")) == {(1,)}
     assert main(["show", output_dir]) == 0
     assert store.paths("worst_units")[0] in capsys.readouterr().out
@@ -60,19 +70,21 @@ def test_csv_files_can_be_loaded_and_then_queried(spark, tmp_path, output_dir, c
 
 def test_a_job_takes_its_assumptions(small_dir, output_dir, store):
     run = ["run", "weekly_plan_build", "--input", small_dir, "--output", output_dir]
-    assert main([*run, "--set", "assumptions.weeks=1", "--set", "assumptions.start=2026-01-05"]) == 0
+    assert main([*run, "--set=assumptions.weeks=1", "--set=assumptions.start=2026-01-05"]) == 0
     assert set(values(store.read("weekly_plan"), "week_start")) == {(date(2026, 1, 5),)}
 
 
 def test_following_takes_in_only_new_files(tmp_path, output_dir, store):
+    follow = ["follow", "variance_bridge", "--input", str(tmp_path), "--output", output_dir]
     for unit in ("U1", "U2"):
         drop_file(tmp_path / "unit_weekly.parquet", "unit_weekly", [report(unit, 1)])
-        assert main(["follow", "variance_bridge", "--input", str(tmp_path), "--output", output_dir]) == 0
+        assert main(follow) == 0
     assert values(store.read("bridge"), "units", "plan_cost") == [(2, 400)]
 
 
 def test_a_failure_that_the_user_can_fix_is_one_line(small_dir, output_dir, capsys):
     assert main(["run", "named_sql_report", "--input", small_dir, "--set", "text=SELECT nope"]) == 1
     assert main(["show", output_dir, "nothing"]) == 1
+    assert main(["run", "hit_rate", "--input", output_dir]) == 1
     errors = capsys.readouterr().err
-    assert "nope" in errors and "no table nothing" in errors
+    assert "nope" in errors and "no table nothing" in errors and "no table variance_log" in errors

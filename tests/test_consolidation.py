@@ -23,7 +23,8 @@ QUOTES = {
 
 def posting(entity_id, currency, gmv, month=MARCH):
     entity = {"group_id": 1, "entity_id": entity_id, "entity_name": f"{currency} Marketplace"}
-    return entity | {"posting_id": entity_id, "currency": currency, "month_start": month, "gmv": gmv}
+    booked = {"posting_id": entity_id, "currency": currency, "month_start": month, "gmv": gmv}
+    return entity | booked
 
 
 def quote(scenario, currency, rate, month=MARCH):
@@ -109,7 +110,8 @@ def test_the_close_quarantines_what_it_cannot_price(spark, tmp_path, output_dir,
 def test_closing_a_month_again_replaces_only_that_month(spark, tmp_path, output_dir, store):
     first = [posting(1, "USD", 100), posting(2, "XXX", 100, APRIL)]
     corrected = [posting(1, "USD", 900), posting(2, "USD", 200, APRIL)]
-    consolidation_close(spark, write_tables(tmp_path / "a", entity_gmv=first, fx_rates=RATES), output_dir)
+    data_dir = write_tables(tmp_path / "a", entity_gmv=first, fx_rates=RATES)
+    consolidation_close(spark, data_dir, output_dir)
     march_files = [path for path in store.paths("statement") if path.endswith(str(MARCH))]
 
     data_dir = write_tables(tmp_path / "b", entity_gmv=corrected, fx_rates=RATES)
@@ -120,7 +122,9 @@ def test_closing_a_month_again_replaces_only_that_month(spark, tmp_path, output_
     assert store.read("quarantine").isEmpty()
 
 
-def test_a_close_that_does_not_add_up_is_not_published(spark, tmp_path, output_dir, store, monkeypatch):
+def test_a_close_that_does_not_add_up_is_not_published(
+    spark, tmp_path, output_dir, store, monkeypatch
+):
     sound = consolidation.entity_revenue
     monkeypatch.setattr(
         consolidation, "entity_revenue", lambda *books: sound(*books).where(F.col("entity_id") > 1)

@@ -51,7 +51,8 @@ def test_unit_counts_are_within_five_percent(spark, data_dir, active_reports):
     for region, week, row_count, *estimates in found:
         assert row_count == len(units[region, week])
         for first_week, estimate in zip((week, week - 3, 0), estimates, strict=True):
-            true = {unit for w in range(first_week, week + 1) for unit in units.get((region, w), [])}
+            span = range(first_week, week + 1)
+            true = {unit for earlier in span for unit in units.get((region, earlier), [])}
             assert abs(estimate - len(true)) <= max(0.05 * len(true), 2)
 
 
@@ -94,7 +95,8 @@ def test_one_disrupted_week_stands_out_but_a_constant_unit_has_none(spark):
 
 def test_deep_dive_tells_five_causes_apart(spark):
     def unit(name, volumes=(100, 100), rate=2.0, region="East"):
-        return [report(name, 9 + i, 100, size, rate, region=region) for i, size in enumerate(volumes)]
+        weeks = enumerate(volumes, start=9)
+        return [report(name, week, 100, volume, rate, region=region) for week, volume in weeks]
 
     weeks = [
         *unit("onboarding", volumes=(110, 110)),

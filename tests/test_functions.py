@@ -32,7 +32,12 @@ def test_rounded_ratio_is_the_true_quotient_rounded_once(spark, pairs, places):
 
 @pytest.mark.parametrize(
     ("numerator", "divisor", "expected"),
-    [("49999996", "10000000000", "0.00"), ("1", "8", "0.13"), ("1", "-8", "-0.13"), ("201", "200", "1.01")],
+    [
+        ("49999996", "10000000000", "0.00"),
+        ("1", "8", "0.13"),
+        ("1", "-8", "-0.13"),
+        ("201", "200", "1.01"),
+    ],
 )
 def test_only_true_halves_round_away_from_zero(spark, numerator, divisor, expected):
     assert evaluate(spark, rounded_ratio(numerator, divisor, 2)) == Decimal(expected)
@@ -66,7 +71,8 @@ def test_compound_growth(spark, first, last, periods, expected):
 
 def test_last_entry_per_key_wins(spark):
     entries = [("b", 1), ("a", 2), None, (None, 3), ("b", None), ("a", 4)]
-    table = spark.createDataFrame([(entries,), ([],), (None,)], "list array<struct<k string, v int>>")
+    schema = "list array<struct<k string, v int>>"
+    table = spark.createDataFrame([(entries,), ([],), (None,)], schema)
     found = [row[0] for row in table.select(last_per_key("list", "k")).collect()]
     assert found == [[("a", 4), ("b", None)], [], None]
 

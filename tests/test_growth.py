@@ -65,8 +65,8 @@ def test_yearly_series(financials, segment_years):
     assert by_year(series, "revenue_growth_pct") == [None, 18.8, 6.4, 6.6, 15.7]
     assert by_year(series, "margin_pct") == [18.4, 20.8, 17.8, 20.6, 26.7]
     assert by_year(series, "revenue_per_subscriber") == [132, 143, 140, 133, 131]
-    latest = series.where("high_margin")
-    assert values(latest, "fiscal_year", "margin_change_bps", "blended_arpu") == [(2024, 610, 10.91)]
+    high = values(series.where("high_margin"), "fiscal_year", "margin_change_bps", "blended_arpu")
+    assert high == [(2024, 610, 10.91)]
 
 
 def test_segment_mix(segment_years):
@@ -124,9 +124,14 @@ def test_operating_income_can_fall_while_revenue_grows(spark):
 
 def test_a_company_is_never_its_own_peer(spark, segment_years):
     revenues = {1: 50, 2: 90, 3: 90, 4: None, 5: 10}
-    companies = frame(spark, "companies", [{"company_id": key, "sector": "Video"} for key in revenues])
-    reports = frame(spark, "financials", [annual(2024, key, revenue=r) for key, r in revenues.items()])
-    peers = growth.peer_comparison(companies, reports, segment_years, 2024).where("metric = 'revenue'")
+    companies = [{"company_id": key, "sector": "Video"} for key in revenues]
+    reports = [annual(2024, key, revenue=revenue) for key, revenue in revenues.items()]
+    peers = growth.peer_comparison(
+        frame(spark, "companies", companies),
+        frame(spark, "financials", reports),
+        segment_years,
+        year=2024,
+    ).where("metric = 'revenue'")
     assert values(peers, "company_id", "peer_1_id", "peer_2_id", "peer_3_id") == [
         (1, 2, 3, 5),
         (2, 3, 1, 5),

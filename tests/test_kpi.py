@@ -69,7 +69,8 @@ def test_margin_beats_operating_income_and_scorecard(results):
 
 
 def test_hit_rate(tracker):
-    assert values(kpi.hit_rate(tracker.read("variance_log")), "place", "metric", "hit_rate_pct") == [
+    rates = kpi.hit_rate(tracker.read("variance_log"))
+    assert values(rates, "place", "metric", "hit_rate_pct") == [
         (1, "Gross_Margin", 100),
         (2, "Revenue", 100),
         (3, "Subscribers", 100),
@@ -91,7 +92,8 @@ def test_dashboard_cards(spark):
 
 
 def test_favourability_follows_polarity_and_the_rounded_variance(spark):
-    cost = {"metric": "Cost", "higher_is_better": False, "guidance": [5, 5, 5], "actual": [4, 5.004, 5.005]}
+    figures = {"guidance": [5, 5, 5], "actual": [4, 5.004, 5.005]}
+    cost = {"metric": "Cost", "higher_is_better": False, **figures}
     filed = filings.flatten_metrics(frame(spark, "companies", [COMPANY | {"kpi_store": [cost]}]))
     judged = values(filings.kpi_favourability(filed), "quarter_label", "favourable")
     assert judged == [("Q1", True), ("Q2", True), ("Q3", False)]

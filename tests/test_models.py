@@ -39,7 +39,8 @@ GIVEN_COLUMNS = {
         "probability",
         (0, 1),
         """SELECT company_id, quarter_id, metric,
-                  arg_max_null(a.kpi_value, actual_id) >= arg_max_null(g.kpi_value, guid_id) AS reached
+                  arg_max_null(a.kpi_value, actual_id) >= arg_max_null(g.kpi_value, guid_id)
+                      AS reached
            FROM guidance AS g
            JOIN actuals AS a USING (company_id, quarter_id, metric)
            JOIN fiscal_quarters USING (quarter_id)
@@ -104,12 +105,14 @@ def test_the_reforecast_beats_the_plan_without_seeing_results(
 ):
     forecast = volume.volume_reforecast(spark, medium_dir, output_dir)
     scored = forecast.where("active_flag AND actual_volume IS NOT NULL").toPandas()
-    errors = scored[["forecast_volume", "plan_volume"]].sub(scored.actual_volume, axis=0).abs().sum()
+    misses = scored[["forecast_volume", "plan_volume"]].sub(scored.actual_volume, axis=0)
+    errors = misses.abs().sum()
     ratio = errors.forecast_volume / errors.plan_volume
     assert len(scored) >= 1000 and ratio <= 0.75
     assert values(store.read("quality")) == [pytest.approx((len(scored), *errors, ratio))]
 
-    other = volume.volume_reforecast(spark, altered(tmp_path, medium_dir, unit_weekly=spoiled_after(48)))
+    other_dir = altered(tmp_path, medium_dir, unit_weekly=spoiled_after(48))
+    other = volume.volume_reforecast(spark, other_dir)
     outcomes = ("actual_volume", "active_flag")
     assert values(other.drop(*outcomes)) == values(forecast.drop(*outcomes))
 
@@ -155,7 +158,9 @@ def test_units_that_are_all_alike_share_one_profile(spark, tmp_path):
 
 
 def test_a_linear_fit_recovers_its_line_and_survives_storage(spark):
-    examples = spark.range(5000).selectExpr("id % 7 AS x", "5 AS flat", "3 - 2 * x AS label", "1 AS weight")
+    examples = spark.range(5000).selectExpr(
+        "id % 7 AS x", "5 AS flat", "3 - 2 * x AS label", "1 AS weight"
+    )
     model = fit_linear(examples, ["x", "flat"])
     assert (model.intercept, model.coefficients) == (
         pytest.approx(3, abs=1e-3),

@@ -15,13 +15,14 @@ from tests.tables import frame, values
 def plan_for(spark, *units, **assumptions):
     defaults = {"network_id": 1, "onboard_week": 0, "daily_capacity": 100}
     records = [defaults | {"unit_id": f"U{n}"} | unit for n, unit in enumerate(units)]
-    return planning.weekly_plan(frame(spark, "unit_roster", records), PlanAssumptions(**assumptions))
+    roster = frame(spark, "unit_roster", records)
+    return planning.weekly_plan(roster, PlanAssumptions(**assumptions))
 
 
 def test_every_figure_is_the_exact_value_rounded_once(spark):
     capacities = [1, 2, 10, 500, 1500, 62_500, 125_000, 2**31 - 1]
     outlook = [{"week_num": week, "demand_shock": 0.25, "rate_shock": 0.001} for week in range(27)]
-    units = [{"unit_id": str(size), "daily_capacity": size, "outlook": outlook} for size in capacities]
+    units = [{"unit_id": str(n), "daily_capacity": n, "outlook": outlook} for n in capacities]
     rows = plan_for(spark, *units).collect()
     assert len(rows) == 26 * len(capacities)
     for row in rows:
@@ -62,7 +63,8 @@ def test_demand_stays_between_zero_and_the_limit(spark):
 
 
 def test_the_rounded_plan_and_the_outlook_give_the_same_bridge(spark):
-    roster = frame(spark, "unit_roster", [{"unit_id": "U1", "onboard_week": 0, "daily_capacity": 90}])
+    unit = {"unit_id": "U1", "onboard_week": 0, "daily_capacity": 90}
+    roster = frame(spark, "unit_roster", [unit])
     rounded = variance.variance_bridge(planning.weekly_plan(roster), by=())
     columns = ("week_num", *variance.EFFECTS)
     expected = [pytest.approx(week, abs=0.3) for week in values(rounded, *columns)]

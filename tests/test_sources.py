@@ -24,8 +24,8 @@ def read_lines(spark, tmp_path, text):
 
 def test_csv_round_trip_alters_nothing(spark, tmp_path):
     # Made up for the test: text that CSV readers are known to damage.
-    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"', "\n", "\r", "a\r\nb", "\\", '\\"', "#", "\0"]
-    texts += ["﻿a", "null", "\\N", "é😀 ", "long " * 20_000]
+    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"', "\n", "\r", "a\r\nb", "\\", '\\"', "#"]
+    texts += ["\0", "\N{BOM}a", "null", "\\N", "é😀\N{LINE SEPARATOR}", "long " * 20_000]
     extremes = {
         "actual_cost": Decimal("-9999999999999999.99"),
         "plan_rate": Decimal("0.0001"),
@@ -41,7 +41,8 @@ def test_csv_round_trip_alters_nothing(spark, tmp_path):
 def test_flags_are_written_as_words_and_read_as_words_or_digits(spark, tmp_path):
     write_csv(spark.sql("SELECT true AS yes, false AS no"), str(tmp_path / "out"))
     assert next((tmp_path / "out").glob("*.csv")).read_text() == "yes,no\nTrue,False\n"
-    rows = read_lines(spark, tmp_path, "id,amount,flag\r\n1,1.500,True\r\n2,,0\r\n3,-2,1\r\n4,0,\r\n")
+    text = "id,amount,flag\r\n1,1.500,True\r\n2,,0\r\n3,-2,1\r\n4,0,\r\n"
+    rows = read_lines(spark, tmp_path, text)
     assert rows == [(1, 1.5, True), (2, None, False), (3, -2, True), (4, 0, None)]
 
 
