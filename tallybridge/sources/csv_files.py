@@ -63,7 +63,8 @@ def read_csv(
 def _converted(field: StructField) -> Column:
     text, kind = F.col(field.name), field.dataType
     if isinstance(kind, DecimalType):
-        fits = text.rlike(rf"^[+-]?\d*(?:\.\d{{0,{kind.scale}}}0*)?$")
+        finest = DecimalType(38, 38 - kind.precision + kind.scale)
+        fits = text.try_cast(kind) == text.try_cast(finest)
     else:
         fits = F.lower(text).isin("true", "false", "1", "0")
     fault = F.concat(F.lit(f"{field.name} does not fit {kind.simpleString()}: "), text)

@@ -7,6 +7,7 @@ A folder takes one writing job at a time.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -32,6 +33,7 @@ MAX_PIECES = 32
 MAX_BATCHES = 1000
 
 _PARTITION = "part"
+_WRITTEN_HERE = re.compile(rf"r\d+-[0-9a-f]{{12}}|{_PARTITION}=.*")
 
 
 @dataclass(frozen=True)
@@ -97,12 +99,13 @@ class Store:
         current = Revision(self)
         used = {path for name in current.tables for path in current.paths(name)}
         partly_used = {path.rpartition("/")[0] for path in used}
-        unused = {
+        written = {
             f"{parent}/{child}"
             for parent in partly_used | current.tables.keys()
             for child in self.folder.names_in(parent)
+            if _WRITTEN_HERE.fullmatch(child)
         }
-        return [self.folder / path for path in sorted(unused - used - partly_used)]
+        return [self.folder / path for path in sorted(written - used - partly_used)]
 
     @contextmanager
     def revise(self) -> Iterator["Revision"]:

@@ -55,7 +55,7 @@ def follow_consolidation(
         revision.merge("statement", totals, Partitions.of(batch, _QUARTER), restated)
         revision.append("quarantine", consolidation.unpriced_postings(priced))
 
-    return follow(postings, store, update, every)
+    return follow("consolidation", postings, store, update, every)
 
 
 def stream_consolidation(

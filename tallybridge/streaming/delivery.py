@@ -43,7 +43,7 @@ def follow_variance_bridge(
         changes = bridge_totals(entries, _NETWORK_WEEK, empty_as_zero=True, units="sum(sign)")
         revision.merge("bridge", changes, periods, _summed_bridge)
 
-    return follow(reports.select(*UNIT_WEEK, *_BOOKED), store, update, every)
+    return follow("variance_bridge", reports.select(*UNIT_WEEK, *_BOOKED), store, update, every)
 
 
 def stream_variance_bridge(
@@ -78,7 +78,7 @@ def follow_unit_status(
         alerts = standings.where(f"alerted_in = {revision.number}").drop("report")
         revision.append("churn_alerts", alerts)
 
-    return follow(reports, store, update, every)
+    return follow("unit_status", reports, store, update, every)
 
 
 def stream_unit_status(
@@ -134,7 +134,7 @@ def follow_feed_lateness(
         "trunc(date(reported_at), 'week') AS submission_week",
         "datediff(date(reported_at), week_start) AS age_days",
     )
-    return follow(submissions, store, update, every)
+    return follow("feed_lateness", submissions, store, update, every)
 
 
 def stream_feed_lateness(

@@ -32,7 +32,7 @@ def replay(data_dir: str, table: str, store: Store, *columns: str) -> DataFrame:
     inbox, files = table_path(data_dir, table), len(rows.inputFiles())
     copies = Store(store.spark, store.folder / f"replayed/{table}")
     if files < REPLAY_BATCHES or not is_plain(store.spark, data_dir, table) or copies.table_names():
-        state = fingerprint(store.spark, data_dir, table)
+        state = " ".join([fingerprint(store.spark, data_dir, table), *rows.columns])
         files = len(_copy_once(rows, table, state, copies).inputFiles())
         (inbox,) = copies.paths(table)
     files_per_batch = max(1, round(files / REPLAY_BATCHES))
@@ -40,7 +40,11 @@ def replay(data_dir: str, table: str, store: Store, *columns: str) -> DataFrame:
 
 
 def follow(
-    rows: DataFrame, store: Store, update: Callable[[Revision, DataFrame], None], every: str | None
+    name: str,
+    rows: DataFrame,
+    store: Store,
+    update: Callable[[Revision, DataFrame], None],
+    every: str | None,
 ) -> StreamingQuery:
     """Start applying ``update`` to each micro-batch: ``every`` so often, or until none is waiting.
 
@@ -48,18 +52,22 @@ def follow(
     noted the batch as done, Spark hands it over again and it is skipped. The stream's checkpoint
     lies in the store's folder because the two are only valid together.
     """
+    checkpoint, label = f"_checkpoints/{name}", f"{name} batch"
+    has_begun = any(batch.startswith(label) for batch in store.applied_batches())
+    if has_begun and not store.folder.has(checkpoint):
+        raise SettingError(f"{store.folder / checkpoint} is gone; start over in a new folder")
 
     def apply(batch: DataFrame, number: int) -> None:
-        store.apply_once(f"micro-batch-{number}", lambda revision: update(revision, batch))
+        store.apply_once(f"{label} {number}", lambda revision: update(revision, batch))
 
     writer = rows.writeStream.foreachBatch(apply)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=store.folder / "_checkpoint")
+    return writer.trigger(**trigger).start(checkpointLocation=store.folder / checkpoint)
 
 
 def _copy_once(rows: DataFrame, table: str, state: str, copies: Store) -> DataFrame:
     if copies.applied_batches() not in ([], [state]):
-        raise SettingError(f"{table} has changed since its replay began; use a new output folder")
+        raise SettingError(f"{table} was replayed here with other content; use a new output folder")
 
     def copy(revision: Revision) -> None:
         rows_per_batch = math.ceil(rows.count() / REPLAY_BATCHES)

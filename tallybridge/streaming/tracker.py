@@ -41,7 +41,7 @@ def follow_kpi_alerts(
     guided = guidance.selectExpr(*KPI_KEY, "guid_id", "kpi_value AS guidance")
     reported = actuals.selectExpr(*KPI_KEY, "actual_id", "kpi_value AS actual")
     filings = guided.unionByName(reported, allowMissingColumns=True).where(FULLY_KEYED)
-    return follow(filings, store, update, every)
+    return follow("kpi_alerts", filings, store, update, every)
 
 
 def stream_kpi_alerts(

@@ -38,6 +38,12 @@ def test_csv_round_trip_alters_nothing(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "csv"), weekly.schema).exceptAll(weekly).isEmpty()
 
 
+def test_tiny_decimals_survive_a_round_trip(spark, tmp_path):
+    tiny = spark.sql("SELECT explode(array(0.0000000001, 0)) AS amount")
+    write_csv(tiny, str(tmp_path / "csv"))
+    assert values(read_csv(spark, str(tmp_path / "csv"), tiny.schema)) == [(0,), (1e-10,)]
+
+
 def test_flags_are_written_as_words_and_read_as_words_or_digits(spark, tmp_path):
     write_csv(spark.sql("SELECT true AS yes, false AS no"), str(tmp_path / "out"))
     assert next((tmp_path / "out").glob("*.csv")).read_text() == "yes,no\nTrue,False\n"

@@ -35,8 +35,9 @@ def test_the_latest_of_many_revisions_is_found_and_stays_small(store, monkeypatc
 
 
 def test_a_rerun_replaces_a_table_but_removes_no_file(spark, store, output_dir):
-    Path(output_dir).mkdir()
-    (Path(output_dir) / "theirs.txt").write_text("keep")
+    theirs = Path(output_dir) / "a" / "theirs.txt"
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("keep")
     with store.revise() as revision:
         earlier = revision.write("a", spark.range(1))
     earlier_paths = store.paths("a")
@@ -44,7 +45,7 @@ def test_a_rerun_replaces_a_table_but_removes_no_file(spark, store, output_dir):
         revision.write("a", spark.range(7, 9))
     assert (ids(store.read("a")), ids(earlier)) == ([7, 8], [0])
     assert store.superseded() == earlier_paths
-    assert (Path(output_dir) / "theirs.txt").read_text() == "keep"
+    assert theirs.read_text() == "keep"
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store):
