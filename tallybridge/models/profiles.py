@@ -16,6 +16,7 @@ from tallybridge.sources.tables import read_checked
 FEATURES = ("attainment", "volatility", "rate_ratio")
 
 _SEEDS = (1, 2, 3)
+_LEAST_TASKS = 4
 _UNITS_PER_TASK = 500_000
 
 
@@ -77,7 +78,7 @@ def _centres(features: DataFrame, scores: list[str], units: int, k: int) -> list
     """The sorted centres of the tightest of a few k-means runs."""
     # Seeded sampling repeats itself only on the same layout, so the layout is fixed by the data.
     points = (
-        features.repartition(1 + units // _UNITS_PER_TASK, *UNIT)
+        features.repartition(_LEAST_TASKS + units // _UNITS_PER_TASK, *UNIT)
         .sortWithinPartitions(*UNIT)
         .select(array_to_vector(F.expr(f"array({', '.join(scores)})")).alias("features"))
         .persist()

@@ -23,8 +23,10 @@ TO_BUILD = ("size_mw", "cost_per_mw", "build_months")
 TO_EARN = ("size_mw", "cost_per_mw", "yield_on_cost", "hold_years")
 TO_SELL = (*TO_EARN, "exit_cap_rate")
 
+# What lenders ask for: income over interest at least, and debt over stable income at most.
 MIN_DSCR = 1.5
 MAX_DEBT_TO_INCOME = 5.5
+# The steps of the two sensitivity tables, in basis points.
 SHIFTS_BPS = {
     "yield_on_cost": (-200, -100, 0, 100, 200),
     "exit_cap_rate": (-100, -50, 0, 50, 100),

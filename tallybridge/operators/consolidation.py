@@ -32,10 +32,11 @@ from tallybridge.operators.groups import (
 
 GROUP_MONTH = ("group_id", "month_start")
 ENTITY_BOOK = ("group_id", "entity_id", "currency", "month_start")
-BASE = "base"
-TAKE_RATES_BPS = tuple(range(800, 1501, 50))
 
+# The usual what-ifs: three states of the dollar, and take rates from 8% to 15% in half points.
+BASE = "base"
 _DOLLAR = ("strong", BASE, "weak")
+TAKE_RATES_BPS = tuple(range(800, 1501, 50))
 
 # A sum has 38 digits; multiplied as it is, Spark would make room by dropping decimal places.
 TRANSLATED = "decimal(29,8)"

@@ -162,6 +162,13 @@ class Revision:
         write_csv(df, self._folder / path)
         return self._record_whole(name, df, [path], "csv")
 
+    def write_partitioned(self, name: str, df: DataFrame, partitions: Partitions) -> DataFrame:
+        """Replace a whole table with a subfolder for each of a few partitions."""
+        written = self._save(name, _labelled(df, partitions.by), partitions)
+        parts = {partition: [path] for partition, path in written.items()}
+        self.tables[name] = _Table("parquet", df.schema.jsonValue(), partitions.by, parts)
+        return self.read(name)
+
     def route(self, df: DataFrame, tables: Partitions) -> None:
         """Replace several tables in one pass: each partition of ``df`` becomes a table."""
         written = self._save(tables.names[0], _labelled(df, tables.by), tables)

@@ -46,9 +46,10 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> int:
     """The same column names, types and rows as the statement gives; returns the number of rows."""
-    found, expected = result.toArrow(), run_in_duckdb(statement, data_dir)
+    found = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_in_duckdb(statement, data_dir)
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
     assert_same_rows(tuples(found), tuples(expected))
     return found.num_rows

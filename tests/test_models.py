@@ -172,3 +172,12 @@ def test_a_linear_fit_recovers_its_line_and_survives_storage(spark):
 def test_examples_of_one_class_give_a_small_but_positive_risk(spark):
     examples = spark.range(8).selectExpr("id AS x", "0 AS label", "1 AS weight")
     assert examples.select(fit_logistic(examples, ["x"]).probability()).first()[0] == 0.1
+
+
+def test_separable_examples_and_twin_features_still_give_probabilities(spark):
+    examples = spark.range(-500, 500).selectExpr(
+        "id / 100 AS x", "x AS twin", "int(id >= 0) AS label", "1e6 AS weight"
+    )
+    model = fit_logistic(examples, ["x", "twin"])
+    chances = [chance for _, chance in values(examples.select("x", model.probability().alias("p")))]
+    assert chances == sorted(chances) and 0 <= chances[0] < 0.01 and 0.99 < chances[-1] <= 1
