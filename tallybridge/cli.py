@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallybridge.errors import TallybridgeError
-from tallybridge.parameters import parse_settings
+from tallybridge.parameters import default_settings, parse_settings
 from tallybridge.plans.delivery.jobs import load_csv_feed
 from tallybridge.registry import publishes, runnable
 from tallybridge.session import get_session
@@ -53,10 +53,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", _list)
-    run, follow = command("run", _run), command("follow", _follow)
-    run.add_argument("name", choices=list(runnable()), metavar="name")
+    describe, run = command("describe", _describe), command("run", _run)
+    for named in (describe, run):
+        named.add_argument("name", choices=list(runnable()), metavar="name")
     run.add_argument("--output", help="the folder to publish to")
     run.add_argument("--csv", action="store_true", help="publish a report as CSV, not Parquet")
+    follow = command("follow", _follow)
     follow.add_argument("name", choices=list(STREAMS))
     follow.add_argument("--output", required=True, help="the folder to publish to")
     follow.add_argument("--every", help="keep running, such as '5 minutes'; else stop when current")
@@ -89,6 +91,12 @@ def _list(options: argparse.Namespace) -> None:
     sys.stdout.write("".join(lines))
 
 
+def _describe(options: argparse.Namespace) -> None:
+    """Say what a report or job does, and print its settings with their defaults."""
+    query = runnable()[options.name]
+    print(inspect.getdoc(query), "", *default_settings(query), sep="\n")
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a report or job, and print its first rows."""
     query = runnable()[options.name]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.models.features import mean_until, with_plan_gaps
 from tallybridge.models.linear import fit_linear
-from tallybridge.operators.feed import UNIT, latest_reports
+from tallybridge.operators.feed import BY_UNIT, UNIT, latest_reports
 from tallybridge.operators.groups import aggregate, derive
 from tallybridge.operators.planning import PlanAssumptions, weekly_limit
 from tallybridge.sources.frames import as_report
@@ -86,7 +86,7 @@ def target_weeks(latest: DataFrame, roster: DataFrame, cutoff: int, horizon: int
     week = "struct(week_num, plan_volume, actual_volume, active_flag, volume_gap)"
     units = aggregate(
         with_plan_gaps(latest),
-        UNIT[::-1],
+        BY_UNIT,
         earlier=past(cutoff - horizon),
         current=past(cutoff),
         weeks=f"collect_list({week}) FILTER (WHERE {span} AND plan_volume > 0)",

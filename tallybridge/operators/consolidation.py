@@ -24,6 +24,7 @@ from tallybridge.functions.text import accounting_text, without_first
 from tallybridge.operators.groups import (
     Keys,
     aggregate,
+    attach,
     derive,
     for_each_case,
     number_rows,
@@ -173,12 +174,11 @@ def entity_contribution(
     name_suffix: str = " Marketplace",
 ) -> DataFrame:
     """Each entity's revenue and share of its group's month, labelled by its latest short name."""
-    entities = priced_totals(
-        fx_lookup(postings, fx_rates, terms, scenario),
-        [*GROUP_MONTH, "entity_id"],
-        name="max_by(entity_name, posting_id)",
-    )
-    return with_totals(entities, GROUP_MONTH, group_gmv="sum(usd_gmv)").select(
+    priced = fx_lookup(postings, fx_rates, terms, scenario)
+    latest_name = "max_by(entity_name, posting_id)"
+    entities = priced_totals(priced, [*GROUP_MONTH, "entity_id"], name=latest_name)
+    months = aggregate(priced, GROUP_MONTH, group_gmv=translated_total())
+    return attach(entities, months, GROUP_MONTH).select(
         *GROUP_MONTH,
         "entity_id",
         without_first("name", name_suffix).alias("label"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.arithmetic import percent, ratio, rounded_ratio
 from tallybridge.functions.lists import list_median
-from tallybridge.operators.feed import FIGURES, UNIT, latest_reports
+from tallybridge.operators.feed import BY_UNIT, FIGURES, UNIT, latest_reports
 from tallybridge.operators.groups import Keys, aggregate, attach, derive, exact_median
 from tallybridge.operators.planning import PlanAssumptions, weekly_limit
 from tallybridge.operators.variance import (
@@ -219,7 +219,7 @@ def disruption_outliers(latest: DataFrame, threshold: float = 3.5, min_weeks: in
     measured = latest.where("active_flag AND plan_volume > 0 AND actual_volume IS NOT NULL")
     units = aggregate(
         derive(measured, attainment=ratio("actual_volume", "plan_volume")),
-        UNIT[::-1],
+        BY_UNIT,
         weeks="collect_list(struct(week_num, attainment))",
     ).where(f"size(weeks) >= {min_weeks:d}")
     normal = derive(units, typical=list_median("weeks.attainment"))

@@ -15,7 +15,8 @@ FIRST_MONDAY = date(2025, 1, 6)
 FIGURES = ("plan_volume", "plan_rate", "plan_cost", "actual_volume", "actual_rate", "actual_cost")
 
 UNIT = ("network_id", "unit_id")
-# The most selective key comes first, because Spark's sort compares the first key fastest.
+# For grouping, the most selective key comes first: Spark's sort compares the first key fastest.
+BY_UNIT = ("unit_id", "network_id")
 UNIT_WEEK = ("unit_id", "week_num", "network_id")
 # Of a week's reports, the one for which this is greatest counts.
 SENT = "struct(reported_at, report_id)"
@@ -106,7 +107,7 @@ def feed_audit(weekly: DataFrame, roster: DataFrame, start: date = FIRST_MONDAY)
     )
     first_inactive = F.expr("min(if(NOT latest.active_flag, week_num, NULL))")
     units = aggregate(
-        weeks.withColumn("first_inactive", first_inactive.over(Window.partitionBy(*UNIT[::-1]))),
+        weeks.withColumn("first_inactive", first_inactive.over(Window.partitionBy(*BY_UNIT))),
         UNIT,
         weeks_reported="count(*)",
         repeats="sum(copies - reports)",

@@ -35,8 +35,8 @@ def segment_totals(segments: DataFrame, places: int | None = None) -> DataFrame:
 def subscriber_table(segments: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Subscribers with segments down and years across, with a total line and compound growth."""
     by_segment = series.period_pivot(segments, SEGMENT, "subscribers", years)
-    in_all = series.period_pivot(segment_totals(segments, 1), ["company_id"], "subscribers", years)
     cells = [series.year_column(year) for year in years]
+    in_all = aggregate(by_segment, ["company_id"], **{c: f"round(sum({c}), 1)" for c in cells})
     table = by_segment.selectExpr("company_id", *_AS_SEGMENT, *cells).unionByName(
         in_all.selectExpr("company_id", *_AS_TOTAL, *cells)
     )
@@ -114,9 +114,9 @@ def segment_profitability(segments: DataFrame) -> DataFrame:
 
 def share_shift(segments: DataFrame) -> DataFrame:
     """How each segment's share of revenue moved between the company's first and last year."""
-    earning = distinct_years(segments.where("revenue IS NOT NULL"), "revenue")
+    earning = segments.where("revenue IS NOT NULL")
     spans = aggregate(
-        aggregate(earning, COMPANY_YEAR, total="sum(revenue)"),
+        aggregate(distinct_years(earning, "revenue"), COMPANY_YEAR, total="sum(revenue)"),
         ["company_id"],
         first_year="min(fiscal_year)",
         last_year="max(fiscal_year)",

@@ -1,14 +1,17 @@
 """Turning ``name=value`` settings from the command line into a function's typed arguments."""
 
+import inspect
 import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import is_dataclass
+from dataclasses import asdict, is_dataclass
 from datetime import date
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from tallybridge.errors import SettingError
 
+_SET_BY_OPTIONS = {"spark", "data_dir", "output_dir", "store", "every"}
+
 
 def parse_settings(function: Callable, settings: Iterable[str]) -> dict[str, Any]:
     """Keyword arguments for a function, typed by its annotations.
@@ -32,6 +35,21 @@ def parse_settings(function: Callable, settings: Iterable[str]) -> dict[str, Any
         raise SettingError(f"a setting of {function.__name__} does not fit: {error}") from error
 
 
+def default_settings(function: Callable) -> list[str]:
+    """A function's settings at their defaults, in the form that ``parse_settings`` reads."""
+    defaults = {}
+    for name, parameter in inspect.signature(function).parameters.items():
+        if is_dataclass(parameter.default):
+            defaults |= {f"{name}.{key}": value for key, value in asdict(parameter.default).items()}
+        elif parameter.default is not parameter.empty and name not in _SET_BY_OPTIONS:
+            defaults[name] = parameter.default
+    return [f"{name}={json.dumps(value, default=_plain)}" for name, value in defaults.items()]
+
+
+def _plain(value: Any) -> Any:
+    return asdict(value) if is_dataclass(value) else str(value)
+
+
 def _decoded(text: str) -> Any:
     try:
         return json.loads(text)
@@ -41,7 +59,7 @@ def _decoded(text: str) -> Any:
 
 def _arguments(target: Callable, given: dict[str, Any]) -> dict[str, Any]:
     hints = get_type_hints(target)
-    if unknown := given.keys() - hints.keys():
+    if unknown := given.keys() - (hints.keys() - _SET_BY_OPTIONS):
         raise SettingError(f"{target.__name__} has no setting {', '.join(sorted(unknown))}")
     return {name: _converted(value, hints[name]) for name, value in given.items()}
 

@@ -16,6 +16,8 @@ ROWS_PER_FILE = 1_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, the reader takes NUL for this character and drops it from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

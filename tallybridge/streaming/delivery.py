@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybridge.operators.feed import SENT, UNIT, UNIT_WEEK
+from tallybridge.operators.feed import BY_UNIT, SENT, UNIT, UNIT_WEEK
 from tallybridge.operators.groups import aggregate, derive
 from tallybridge.operators.variance import BRIDGE_TERMS, EFFECTS, VARIANCE, bridge_totals
 from tallybridge.sources.frames import as_report
@@ -172,7 +172,7 @@ def _summed_bridge(changes: DataFrame) -> DataFrame:
 def _standings(sightings: DataFrame) -> DataFrame:
     return aggregate(
         sightings,
-        UNIT[::-1],
+        BY_UNIT,
         report="max(report)",
         first_inactive_week="min(first_inactive_week)",
         alerted_in="min(alerted_in)",

@@ -1,5 +1,6 @@
 """The command line, run inside the tests' Spark session."""
 
+import inspect
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 from tallybridge.cli import main
 from tallybridge.errors import SettingError
 from tallybridge.operators.consolidation import Terms
-from tallybridge.parameters import parse_settings
+from tallybridge.parameters import default_settings, parse_settings
 from tallybridge.plans.consolidation.jobs import consolidation_close
 from tallybridge.plans.growth.jobs import Scenario, customer_growth_forecast
 from tallybridge.registry import runnable
@@ -41,7 +42,18 @@ def test_settings_take_the_type_of_their_parameter():
     assert parsed == {"scenarios": (Scenario("flat", 0),)}
 
 
-@pytest.mark.parametrize("setting", ["terms", "month=2025-03-01", "terms.tax=1", "months=March"])
+def test_described_settings_read_back_as_the_defaults(capsys):
+    for query in runnable().values():
+        parameters = inspect.signature(query).parameters
+        for name, value in parse_settings(query, default_settings(query)).items():
+            assert value == parameters[name].default
+    assert main(["describe", "consolidation_close"]) == 0
+    assert "terms.overhead=150" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "setting", ["terms", "month=2025-03-01", "terms.tax=1", "months=March", "output_dir=elsewhere"]
+)
 def test_a_wrong_setting_is_refused(setting):
     with pytest.raises(SettingError):
         parse_settings(consolidation_close, [setting])

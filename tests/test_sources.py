@@ -2,10 +2,13 @@
 
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from tallybridge.errors import SchemaMismatch, SettingError, StatementError
 from tallybridge.plans.tracker.reports import named_sql_report
@@ -14,6 +17,9 @@ from tallybridge.sources import frames, schemas, tables
 from tallybridge.sources.csv_files import read_csv, write_csv
 from tests.tables import frame, report, values, write_tables
 
+ANY_TEXT = st.none() | st.text(max_size=6)
+# Made up for the tests: every short mix of the characters that mean something to a CSV parser.
+MARKUP_MIXES = ["".join(mix) for size in range(5) for mix in product('a", \r\n\\#\0', repeat=size)]
 SIMPLE = schemas.record(id=schemas.INT, amount=schemas.MONEY, flag=schemas.FLAG)
 
 
@@ -38,6 +44,17 @@ def test_csv_round_trip_alters_nothing(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "csv"), weekly.schema).exceptAll(weekly).isEmpty()
 
 
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@example([(text, text) for text in MARKUP_MIXES])
+@example([(text * 20_000, text) for text in MARKUP_MIXES[::97]])
+@given(st.lists(st.tuples(ANY_TEXT, ANY_TEXT), min_size=60))
+def test_any_text_survives_a_round_trip_in_any_column(spark, tmp_path_factory, rows):
+    schema, folder = schemas.record(a=schemas.TEXT, b=schemas.TEXT), tmp_path_factory.mktemp("csv")
+    table = frames.table_from_records(spark, [{"a": a, "b": b} for a, b in rows], schema)
+    write_csv(table, str(folder / "out"))
+    assert read_csv(spark, str(folder / "out"), schema).collect() == rows
+
+
 def test_tiny_decimals_survive_a_round_trip(spark, tmp_path):
     tiny = spark.sql("SELECT explode(array(0.0000000001, 0)) AS amount")
     write_csv(tiny, str(tmp_path / "csv"))
