@@ -1,4 +1,4 @@
-"""Finance operators: functions from DataFrames to DataFrames that know nothing about storage.
+"""Finance operators: functions from DataFrames to DataFrames, wherever those come from.
 
 Amounts come back as exact decimals and rows in no particular order. Where an operator takes ``by``,
 it names the columns that tell independent businesses apart; ``by=()`` treats the input as one.

@@ -42,8 +42,6 @@ TAKE_RATES_BPS = tuple(range(800, 1501, 50))
 # A sum has 38 digits; multiplied as it is, Spark would make room by dropping decimal places.
 TRANSLATED = "decimal(29,8)"
 _REVENUE = "decimal(33,12)"
-# Entities are numbered in blocks of this many neighbouring ids.
-_ENTITIES_PER_BLOCK = 65_536
 
 
 @dataclass(frozen=True)
@@ -272,7 +270,6 @@ def consolidation_schedule(
     entities = number_rows(
         priced_totals(fx_lookup(postings, fx_rates, terms, scenario), [*GROUP_MONTH, "entity_id"]),
         GROUP_MONTH,
-        f"entity_id div {_ENTITIES_PER_BLOCK}",
         ["entity_id"],
         "entity_num",
         entities="1",

@@ -46,7 +46,10 @@ def paired_figures(guidance: DataFrame, actuals: DataFrame, how: str = "inner")
 
 
 def numbered_quarters(quarters: DataFrame) -> DataFrame:
-    """The calendar with an ``ordinal`` that rises by one from each quarter to the next."""
+    """The calendar with an ``ordinal`` that rises by one from each quarter to the next.
+
+    It has four rows a year, so it is put in order as a single list.
+    """
     in_order = "sort_array(collect_list(struct(fiscal_year, quarter_label, quarter_id)))"
     return quarters.selectExpr(f"posexplode({in_order}) AS (ordinal, quarter)").select(
         "ordinal", "quarter.*"
@@ -147,7 +150,7 @@ def hit_rate(log: DataFrame) -> DataFrame:
         "quarters_missed AS missed",
         "hit_rate_pct",
     )
-    return number_rows(rates, ["company_id"], "-hit_rate_pct", ["metric"], "place")
+    return number_rows(rates, ["company_id"], [F.desc("hit_rate_pct"), "metric"], "place")
 
 
 def normalize_status(log: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Operators bound to stored tables, one subpackage per area of finance.
 
-A *report* is a function of ``(spark, data_dir)`` that returns a DataFrame and writes nothing. A
+A *report* is a function of ``(spark, data_dir)`` that returns a DataFrame and publishes nothing. A
 *job* also takes ``output_dir``, checks its inputs, publishes its tables there as one revision and
 returns its main result. Without ``output_dir`` it publishes to a new place in the shared folder.
 """

@@ -11,14 +11,22 @@ from tallybridge.sources.tables import read_table
 
 
 def entity_revenue(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> DataFrame:
-    """Each entity's local and translated revenue under every exchange scenario."""
+    """Each entity's local and translated revenue under every exchange scenario.
+
+    There is one row per entity, currency, month and scenario. An entity without a rate stays,
+    marked ``rate_missing``, rather than vanish from the group.
+    """
     return as_report(consolidation.entity_revenue(*_books(spark, data_dir), terms))
 
 
 def entity_ledger(
     spark: SparkSession, data_dir: str, terms: Terms = Terms(), scenario: str = BASE
 ) -> DataFrame:
-    """Every entity's monthly five-line ledger, from merchandise value to translated revenue."""
+    """Every entity's monthly five-line ledger, from merchandise value to translated revenue.
+
+    It lets an entity's controller follow the translation step by step. A line that cannot be worked
+    out stays, with a null amount.
+    """
     revenue = consolidation.entity_revenue(*_books(spark, data_dir), terms, scenario)
     return as_report(consolidation.entity_ledger(revenue, terms))
 
@@ -26,7 +34,10 @@ def entity_ledger(
 def entity_contribution(
     spark: SparkSession, data_dir: str, terms: Terms = Terms(), scenario: str = BASE
 ) -> DataFrame:
-    """Each entity's revenue and share of its group's gross revenue, by month."""
+    """Each entity's revenue and share of its group's gross revenue, by month.
+
+    Revenue is rounded to whole thousands, while the share comes from the exact amounts.
+    """
     return as_report(consolidation.entity_contribution(*_books(spark, data_dir), terms, scenario))
 
 
@@ -36,29 +47,48 @@ def scenario_grid(
     take_rates_bps: Sequence[int] = TAKE_RATES_BPS,
     terms: Terms = Terms(),
 ) -> DataFrame:
-    """Consolidated net revenue for every combination of exchange scenario and take rate."""
+    """Consolidated net revenue for every combination of exchange scenario and take rate.
+
+    It holds every what-if for each group and month at once, so a dashboard can look them up instead
+    of recomputing.
+    """
     return as_report(consolidation.scenario_grid(*_books(spark, data_dir), take_rates_bps, terms))
 
 
 def fx_swing(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> DataFrame:
-    """How far each group's monthly net revenue swings between a strong and a weak dollar."""
+    """How far each group's monthly net revenue swings between a strong and a weak dollar.
+
+    The swing is a percentage of the base case and measures translation risk. A group that posts
+    only in the reporting currency has none.
+    """
     return as_report(consolidation.fx_swing(*_books(spark, data_dir), terms))
 
 
 def fx_exposure(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> DataFrame:
-    """Each currency's share of a group's monthly revenue and of its swing, to see what to hedge."""
+    """Each currency's share of a group's monthly revenue and of its swing, to see what to hedge.
+
+    Only postings that all three scenarios price count, as in ``fx_swing``.
+    """
     return as_report(consolidation.fx_exposure(*_books(spark, data_dir), terms))
 
 
 def take_rate_sensitivity(spark: SparkSession, data_dir: str, terms: Terms = Terms()) -> DataFrame:
-    """Net revenue per point of take rate, and the take rate that covers a group's overhead."""
+    """Net revenue per point of take rate, and the take rate that covers a group's overhead.
+
+    There is one row per group, month and scenario. Without positive merchandise value no take rate
+    breaks even.
+    """
     return as_report(consolidation.take_rate_sensitivity(*_books(spark, data_dir), terms))
 
 
 def consolidation_schedule(
     spark: SparkSession, data_dir: str, terms: Terms = Terms(), scenario: str = BASE
 ) -> DataFrame:
-    """One signed schedule per group and month, tying its entity books to its statement."""
+    """One signed schedule per group and month, tying its entity books to its statement.
+
+    The entities come first, then gross, elimination, overhead and net. ``shown`` is the amount as
+    it is printed, with deductions in parentheses.
+    """
     books = _books(spark, data_dir)
     return as_report(consolidation.consolidation_schedule(*books, terms, scenario))
 
@@ -66,7 +96,11 @@ def consolidation_schedule(
 def constant_currency_growth(
     spark: SparkSession, data_dir: str, terms: Terms = Terms(), scenario: str = BASE
 ) -> DataFrame:
-    """Each group's year-on-year revenue growth, with and without exchange rate movement."""
+    """Each group's year-on-year revenue growth, with and without exchange rate movement.
+
+    It tells real growth from a weaker dollar. A month appears only if the group also posted twelve
+    months earlier.
+    """
     books = _books(spark, data_dir)
     return as_report(consolidation.constant_currency_growth(*books, terms, scenario))
 

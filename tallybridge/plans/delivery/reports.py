@@ -12,118 +12,205 @@ from tallybridge.sources.tables import read_table
 
 
 def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each network's planned against actual cost, by week."""
+    """Each network's planned against actual cost, by week.
+
+    This is the view that opens a weekly review. Every row of the feed counts, repeats and
+    corrections too, and a stray ``week_start`` shows as a row of its own.
+    """
     return as_report(variance.plan_vs_actual(_weekly(spark, data_dir)))
 
 
 def variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each network's weekly cost variance as volume, rate and interaction effects."""
+    """Each network's weekly cost variance as volume, rate and interaction effects.
+
+    It answers the first question about any miss: did we move a different number of packages, or pay
+    a different price for each? Every row of the feed counts.
+    """
     return as_report(variance.variance_bridge(_weekly(spark, data_dir)))
 
 
 def worst_units(spark: SparkSession, data_dir: str, weeks: int = 4, k: int = 10) -> DataFrame:
-    """Each network's units with the largest cost overrun in its last weeks."""
+    """Each network's units with the largest cost overrun in its last weeks.
+
+    These are the units that need an action plan. A unit that changed region is judged once per
+    region, and a network with no overrun still lists its least favourable units.
+    """
     recent = variance.recent_units(_weekly(spark, data_dir), weeks)
     return as_report(variance.worst_units(recent, k))
 
 
 def churn_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units that went inactive, and the planned cost that was lost with them."""
+    """Units that went inactive, and the planned cost that was lost with them.
+
+    Their missing cost makes a network look under plan for a bad reason. There is one row per unit
+    and region; an unknown flag is not taken as inactive.
+    """
     return as_report(variance.churn_impact(_weekly(spark, data_dir)))
 
 
 def rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean actual and planned rate by network, region and week."""
+    """Mean actual and planned rate by network, region and week.
+
+    Rising rates in one region point to its labour market, in all regions to the rate card. The
+    means are not weighted by volume and include inactive units.
+    """
     return as_report(variance.rate_trend(_weekly(spark, data_dir)))
 
 
 def ramp_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units onboarded mid-period, week by week against their planned volume."""
+    """Units onboarded mid-period, week by week against their planned volume.
+
+    There is one row per report of such a unit, so a slow start shows before it moves any total.
+    """
     return as_report(variance.ramp_performance(_weekly(spark, data_dir), _roster(spark, data_dir)))
 
 
 def bridge_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each network's cost for the whole period, walked from plan to actual."""
+    """Each network's cost for the whole period, walked from plan to actual.
+
+    The six steps, with the level reached after each, are ready to be drawn as a waterfall. The
+    residual step holds what the three effects do not explain.
+    """
     return as_report(variance.bridge_waterfall(_weekly(spark, data_dir)))
 
 
 def variance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each network's week was favourable, what drove it and what offset it."""
+    """Whether each network's week was favourable, what drove it and what offset it.
+
+    A favourable week can hide a rising rate behind a volume shortfall; ``offset_by`` brings that
+    out.
+    """
     return as_report(variance.variance_summary(_weekly(spark, data_dir)))
 
 
 def rate_concentration(spark: SparkSession, data_dir: str, weeks: int = 4, k: int = 5) -> DataFrame:
-    """The units that carry most of each network's recent unfavourable rate effect."""
+    """The units that carry most of each network's recent unfavourable rate effect.
+
+    If a few units carry most of it, their rate cards are the place to start. Shares are of all the
+    network's overpaid units, not only the listed ones.
+    """
     recent = variance.recent_units(_weekly(spark, data_dir), weeks)
     return as_report(variance.rate_concentration(recent, k))
 
 
 def regional_bridge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bridge by unit, by region, by network and overall."""
+    """The bridge by unit, by region, by network and overall.
+
+    ``scope`` names the level, which tells a subtotal from a unit without a region. Each level adds
+    up to the one above, so a reader can drill down without a remainder.
+    """
     return as_report(variance.regional_bridge_rollup(_weekly(spark, data_dir)))
 
 
 def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, distinct units and latest week of the feed, per network and overall."""
+    """Rows, distinct units and latest week of the feed, per network and overall.
+
+    A quick check after a load. Rows include repeats, and a unit that reports in two networks counts
+    once overall.
+    """
     return feed.table_profile(_weekly(spark, data_dir))
 
 
 def weekly_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unit's repeats, corrections, gaps, wrong dates, wrong costs and reactivations."""
+    """Each unit's repeats, corrections, gaps, wrong dates, wrong costs and reactivations.
+
+    It shows whose reporting needs fixing before their figures are trusted, and whether the roster
+    knows the unit at all.
+    """
     return feed.feed_audit(_weekly(spark, data_dir), _roster(spark, data_dir))
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far corrections moved each network's weekly cost from what was first reported."""
+    """How far corrections moved each network's weekly cost from what was first reported.
+
+    ``restatement`` is the net move. ``gross_restatement`` does not let corrections cancel out, and
+    so measures how reliable first reports are.
+    """
     return as_report(feed.restatement_impact(_weekly(spark, data_dir)))
 
 
 def regional_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regions ranked by their rate trend, to pick where rate cards need review."""
+    """Regions ranked by their rate trend, to pick where rate cards need review.
+
+    The trend is fitted to the latest reports of active units and shown next to the whole network's.
+    A region needs two different weeks to have one.
+    """
     return as_report(diagnostics.regional_rate_drift(_latest(spark, data_dir)))
 
 
 def volume_shortfall_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each network's volume effect, attributed to churn, capacity, onboarding or demand."""
+    """Each network's volume effect, attributed to churn, capacity, onboarding or demand.
+
+    Each cause calls for a different response, so know it before lowering the next plan. Only latest
+    reports count; units missing from the roster form a cause of their own.
+    """
     latest, roster = _latest(spark, data_dir), _roster(spark, data_dir)
     return as_report(diagnostics.volume_shortfall_causes(latest, roster))
 
 
 def unit_deep_dive(spark: SparkSession, data_dir: str, weeks: int = 4, k: int = 5) -> DataFrame:
-    """Each network's largest recent overruns, put down to onboarding, one week, volume or rates."""
+    """Each network's largest recent overruns, put down to onboarding, one week, volume or rates.
+
+    ``regional_rate_effect`` is what the unit's rate effect would have been had it paid like the
+    other units of its region.
+    """
     weekly, roster = _weekly(spark, data_dir), _roster(spark, data_dir)
     return as_report(diagnostics.unit_deep_dive(weekly, roster, weeks, k))
 
 
 def ramp_cohort_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each onboarding cohort reaches its planned volume, across all networks."""
+    """How fast each onboarding cohort reaches its planned volume, across all networks.
+
+    A cohort is the units that started in the same week. The exact median next to the
+    volume-weighted figure shows whether a few large units carry it.
+    """
     return diagnostics.ramp_cohort_curve(_weekly(spark, data_dir), _roster(spark, data_dir))
 
 
 def unit_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability and survival by unit tenure, for each network."""
+    """Churn probability and survival by unit tenure, for each network.
+
+    Use it to calibrate the churn that a plan assumes. A unit has churned from its first inactive
+    report, even one that was corrected later.
+    """
     return diagnostics.unit_survival(_weekly(spark, data_dir), _roster(spark, data_dir))
 
 
 def rate_variance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of rate variance in each network."""
+    """The estimated spread of rate variance in each network.
+
+    A high median means that overruns are broad; a high 99th percentile alone, that they sit in the
+    tail. Only reports of active units count.
+    """
     return diagnostics.rate_variance_percentiles(_weekly(spark, data_dir))
 
 
 def active_units_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated active units per region: in each week, its last four weeks and to date."""
+    """Estimated active units per region: in each week, its last four weeks and to date.
+
+    Regions are taken across all networks. A unit that is active in several weeks counts once, to
+    within about one percent.
+    """
     return diagnostics.active_units_estimate(_weekly(spark, data_dir))
 
 
 def disruption_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
-    """Weeks in which a unit's volume against plan departs sharply from its own norm."""
+    """Weeks in which a unit's volume against plan departs sharply from its own norm.
+
+    They are likely one-off events rather than trends. ``threshold`` is in robust standard
+    deviations, and a unit needs eight active weeks to have a norm.
+    """
     return diagnostics.disruption_outliers(_latest(spark, data_dir), threshold)
 
 
 def outlook_bridge(
     spark: SparkSession, data_dir: str, assumptions: PlanAssumptions = PlanAssumptions()
 ) -> DataFrame:
-    """Where the next cycle's projected cost will leave its plan, by network and week."""
+    """Where the next cycle's projected cost will leave its plan, by network and week.
+
+    It applies the planners' outlook to the plan and bridges the two, so a miss can be discussed
+    before the cycle starts. Nothing is rounded.
+    """
     return planning.outlook_bridge(across_cores(_roster(spark, data_dir)), assumptions)
 
 
@@ -133,7 +220,11 @@ def plan_capacity_gap(
     growth_bps: Sequence[int] = (140, 280, 420),
     assumptions: PlanAssumptions = PlanAssumptions(),
 ) -> DataFrame:
-    """The planned volume that exceeds unit capacity under several growth rates, and its cost."""
+    """The planned volume that exceeds unit capacity under several growth rates, and its cost.
+
+    It shows in which week a growth target stops being deliverable. ``growth_bps`` are weekly rates
+    in basis points; the planners' outlook plays no part.
+    """
     records = [{"growth_bps": rate} for rate in set(growth_bps)]
     growth_rates = table_from_records(spark, records, record(growth_bps=INT))
     return planning.plan_capacity_gap(_roster(spark, data_dir), growth_rates, assumptions)

@@ -14,84 +14,142 @@ from tallybridge.sources.tables import read_table
 def subscriber_table(
     spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS
 ) -> DataFrame:
-    """Subscribers by segment and year, with a total line and compound annual growth."""
+    """Subscribers by segment and year, with a total line and compound annual growth.
+
+    ``is_total`` tells the total from a segment of the same name. Totals are rounded to 1 place, and
+    their growth is taken from those rounded figures.
+    """
     return as_report(segments.subscriber_table(_segments(spark, data_dir), years))
 
 
 def segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's share of its company's subscribers each year, with the largest marked."""
+    """Each segment's share of its company's subscribers each year, with the largest marked.
+
+    Segments that tie for the most subscribers are all marked. One with an unknown count has no
+    share.
+    """
     return as_report(segments.segment_mix(_segments(spark, data_dir)))
 
 
 def segment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-on-year growth and net subscriber additions for every segment."""
+    """Year-on-year growth and net subscriber additions for every segment.
+
+    A segment's first year has nothing to compare with and is left out. A year after a gap stays,
+    with nulls.
+    """
     return as_report(segments.segment_growth(_segments(spark, data_dir)))
 
 
 def arpu_table(
     spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS
 ) -> DataFrame:
-    """Monthly revenue per user by segment and year, with the change from first to last year."""
+    """Monthly revenue per user by segment and year, with the change from first to last year.
+
+    It shows where a company has pricing power. The change is null unless both of those years are
+    known.
+    """
     return as_report(segments.arpu_table(_segments(spark, data_dir), years))
 
 
 def arpu_gap(spark: SparkSession, data_dir: str, anchor: str = HOME) -> DataFrame:
-    """The home segment's price premium over each company's other segments, by year."""
+    """The home segment's price premium over each company's other segments, by year.
+
+    The other segments count equally whatever their size, so the gap measures prices rather than
+    mix.
+    """
     return as_report(segments.arpu_gap(_segments(spark, data_dir), anchor))
 
 
 def arpu_multiple(spark: SparkSession, data_dir: str, anchor: str = HOME) -> DataFrame:
-    """The home segment's revenue per user as a multiple of each other segment's."""
+    """The home segment's revenue per user as a multiple of each other segment's.
+
+    It says how many subscribers won elsewhere are worth one at home. A company without the
+    ``anchor`` segment keeps its rows, with nulls.
+    """
     return as_report(segments.arpu_multiple(_segments(spark, data_dir), anchor))
 
 
 def arpu_mix_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly change in blended revenue per user, split into price and segment mix."""
+    """The yearly change in blended revenue per user, split into price and segment mix.
+
+    A negative mix effect means that growth came from the cheaper segments. The three effects add up
+    to the change.
+    """
     return as_report(segments.arpu_mix_bridge(_segments(spark, data_dir)))
 
 
 def segment_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, cost, profit and margin for each segment and year, with company totals."""
+    """Revenue, cost, profit and margin for each segment and year, with company totals.
+
+    The total takes only segments with both revenue and cost, so that its margin is not flattered by
+    a missing cost.
+    """
     return as_report(segments.segment_profitability(_segments(spark, data_dir)))
 
 
 def geographic_revenue_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How revenue share moved between each company's segments, ranked by compound growth."""
+    """How revenue share moved between each company's segments, ranked by compound growth.
+
+    Each company's own first and last year with revenue are compared. A segment that is absent from
+    one of them has a share of 0 there, and no growth rate.
+    """
     return as_report(segments.cagr_ranking(segments.share_shift(_segments(spark, data_dir))))
 
 
 def cost_stack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's content and marketing spend by year, stacked."""
+    """Each company's content and marketing spend by year, stacked.
+
+    Each year has two rows, with the level reached after each, ready to be drawn as a stacked bar.
+    """
     return as_report(growth.cost_stack(_financials(spark, data_dir)))
 
 
 def income_statement_pivot(
     spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS
 ) -> DataFrame:
-    """Each company's income statement summary, with lines down and years across."""
+    """Each company's income statement summary, with lines down and years across.
+
+    Every company has the same six lines. A missing year or figure is null, never 0.
+    """
     return as_report(growth.income_statement(_financials(spark, data_dir), years))
 
 
 def operating_income_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's change in operating income, split into revenue growth and cost leverage."""
+    """Each year's change in operating income, split into revenue growth and cost leverage.
+
+    It explains a year in which profit fell although revenue grew. A year needs the one directly
+    before it, and the four effects add up to the change.
+    """
     return as_report(growth.operating_income_bridge(_financials(spark, data_dir)))
 
 
 def segment_reconciliation(
     spark: SparkSession, data_dir: str, tolerance_pct: Number = 0.5
 ) -> DataFrame:
-    """Each year's reported revenue against the sum of its segments, to see whether they tie."""
+    """Each year's reported revenue against the sum of its segments, to see whether they tie.
+
+    Figures per subscriber mix the two tables, so check this first. ``status`` is ``ties``,
+    ``differs``, ``incomplete``, ``no_segments`` or ``not_reported``.
+    """
     tables = _financials(spark, data_dir), _segments(spark, data_dir)
     return as_report(growth.segment_reconciliation(*tables, tolerance_pct))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's headline cards: latest value, prior year, yearly and compound growth."""
+    """Each company's headline cards: latest value, prior year, yearly and compound growth.
+
+    The cards are revenue, operating income, net income and subscribers. Each runs over its own
+    known years, and growth from a loss is null.
+    """
     return as_report(growth.headline_kpis(_financials(spark, data_dir), _segments(spark, data_dir)))
 
 
 def peer_comparison(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Every company against the three largest other companies of its sector, for one year."""
+    """Every company against the three largest other companies of its sector, for one year.
+
+    Peers are the largest by revenue. Each company gets five rows: subscribers, revenue, operating
+    margin, monthly revenue per subscriber and content cost.
+    """
     companies = read_table(spark, data_dir, "companies")
     return growth.peer_comparison(
         companies, _financials(spark, data_dir), _segments(spark, data_dir), year
@@ -99,12 +157,20 @@ def peer_comparison(spark: SparkSession, data_dir: str, year: int = 2024) -> Dat
 
 
 def ltv_cac(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriber lifetime value against acquisition cost, for each company and year."""
+    """Subscriber lifetime value against acquisition cost, for each company and year.
+
+    Lifetime value is a month's gross profit per subscriber over monthly churn. Acquisition cost is
+    marketing per subscriber won. Growth pays if their ratio is well above 1.
+    """
     return growth.ltv_cac(_financials(spark, data_dir), _segments(spark, data_dir))
 
 
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each company's active users who pay, and its yearly change."""
+    """The share of each company's active users who pay, and its yearly change.
+
+    A falling rate means that free users are won faster than they are converted. It is not capped at
+    100, so inconsistent counts show.
+    """
     financials = _financials(spark, data_dir)
     return as_report(growth.conversion_rate(financials, _segments(spark, data_dir)))
 

@@ -34,56 +34,96 @@ GUIDANCE_AWAITING_RESULT = f"""
 
 
 def revenue_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guided and reported revenue by company and quarter, with the logged status."""
+    """Guided and reported revenue by company and quarter, with the logged status.
+
+    Only the latest filing of each figure counts, and only quarters that are guided, reported and
+    logged appear. The status is the company's own, even where the numbers disagree.
+    """
     return as_report(kpi.kpi_variance(_results(spark, data_dir)))
 
 
 def margin_beats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how many points gross margin beat or missed guidance, with the analyst's note."""
+    """By how many points gross margin beat or missed guidance, with the analyst's note.
+
+    Only the latest filing of each figure counts, and only logged quarters appear. Basis points come
+    from the unrounded difference.
+    """
     return as_report(kpi.margin_beats(_results(spark, data_dir)))
 
 
 def operating_income_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quarter's operating income variance next to the analyst's explanation."""
+    """Each quarter's operating income variance next to the analyst's explanation.
+
+    Operating income swings on one-off items, so the note often matters more than the number. Every
+    logged quarter is listed, with its note in full.
+    """
     return as_report(kpi.annotated_variance(_results(spark, data_dir)))
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guidance against actual for every company, metric and quarter, logged or not."""
+    """Guidance against actual for every company, metric and quarter, logged or not.
+
+    Only the latest filing of each figure counts. The unit is the one that the guidance was given
+    in.
+    """
     return as_report(kpi.kpi_scorecard(_results(spark, data_dir)))
 
 
 def hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's metrics, ranked by how often guidance was met or beaten."""
+    """Each company's metrics, ranked by how often guidance was met or beaten.
+
+    It shows which of a company's forecasts can be relied on. It goes by the logged status, and
+    every log row counts; an unknown status counts only in the total.
+    """
     return kpi.hit_rate(read_table(spark, data_dir, "variance_log"))
 
 
 def kpi_favourability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quarter of each company's newest filing, judged favourable or not."""
+    """Each quarter of each company's newest filing, judged favourable or not.
+
+    A quarter needs both figures. Meeting guidance exactly is favourable, and so is coming in below
+    it where the filing says that lower is better.
+    """
     filed = filings.flatten_metrics(read_table(spark, data_dir, "companies"))
     return as_report(filings.kpi_favourability(filed))
 
 
 def status_vs_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged statuses, normalised and flagged where the numbers contradict them."""
+    """The logged statuses, normalised and flagged where the numbers contradict them.
+
+    There is one row per log row. ``contradicted`` is null where a figure is missing, and a result
+    in line with guidance never contradicts anything.
+    """
     tables = read_tables(spark, data_dir, "variance_log", "guidance", "actuals")
     return as_report(kpi.status_vs_numbers(*tables))
 
 
 def variance_alerts(spark: SparkSession, data_dir: str, threshold_pct: Number = 5) -> DataFrame:
-    """Alerts where a reported figure strays from its budget or from the previous quarter."""
+    """Alerts where a reported figure strays from its budget or from the previous quarter.
+
+    Every reported figure of a known quarter is listed, with a flag for each comparison. The budget
+    is the latest guidance. Without a base to compare with there is no alert.
+    """
     tables = read_tables(spark, data_dir, "guidance", "actuals", "fiscal_quarters")
     return as_report(kpi.variance_alerts(*tables, threshold_pct))
 
 
 def kpi_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-to-date revenue and operating income against guidance, with the run of quarters met."""
+    """Year-to-date revenue and operating income against guidance, with the run of quarters met.
+
+    Totals start again each fiscal year. The run goes on across years, and ends with a miss or with
+    a quarter that lacks a figure.
+    """
     tables = read_tables(spark, data_dir, "guidance", "actuals", "fiscal_quarters")
     return as_report(kpi.kpi_year_to_date(*tables))
 
 
 def kpi_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of guidance, actuals and the log with a null, duplicated or orphaned key."""
+    """Every row of guidance, actuals and the log with a null, duplicated or orphaned key.
+
+    Other reports drop or supersede such rows without a word, so this is where to find them. A row
+    is listed once for each rule that it breaks.
+    """
     return fact_violations({name: read_table(spark, data_dir, name) for name in TABLES})
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybridge.operators import consolidation
 from tallybridge.operators.consolidation import BASE, GROUP_MONTH, TRANSLATED, Terms
 from tallybridge.operators.groups import aggregate, derive
+from tallybridge.session import side_by_side
 from tallybridge.sources.frames import as_report
 from tallybridge.sources.store import Partitions, Revision, Store
 from tallybridge.sources.tables import read_checked
@@ -46,15 +47,20 @@ def follow_consolidation(
         )
         return consolidation.with_net_revenue(revenue, terms)
 
-    def update(revision: Revision, batch: DataFrame) -> None:
-        priced = consolidation.fx_lookup(batch, fx_rates, terms, scenario)
+    def book(revision: Revision, priced: DataFrame) -> None:
         late_gmv = consolidation.translated_total(where=_LATE)
         totals = consolidation.priced_totals(
             priced, GROUP_MONTH, postings="count(*)", late_gmv=late_gmv
         )
-        revision.merge("statement", totals, Partitions.of(batch, _QUARTER), restated)
+        revision.merge("statement", totals, Partitions.of(priced, _QUARTER), restated)
+
+    def hold(revision: Revision, priced: DataFrame) -> None:
         revision.append("quarantine", consolidation.unpriced_postings(priced))
 
+    def update(revision: Revision, batch: DataFrame) -> None:
+        priced = consolidation.fx_lookup(batch, fx_rates, terms, scenario)
+        side_by_side(store.spark, lambda step: step(revision, priced), [book, hold])
+
     return follow("consolidation", postings, store, update, every)
 
 

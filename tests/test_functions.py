@@ -21,7 +21,7 @@ def evaluate(spark, column):
     return spark.range(1).select(column).first()[0]
 
 
-@settings(max_examples=12, deadline=None, database=None)
+@settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(AMOUNTS, AMOUNTS), min_size=40), st.sampled_from([0, 1, 2, 4, 6, 8]))
 def test_rounded_ratio_is_the_true_quotient_rounded_once(spark, pairs, places):
     columns = [pa.array(side, pa.decimal128(22, 8)) for side in zip(*pairs)]

@@ -31,11 +31,15 @@ def test_ranks(rows):
     assert_same_rows(found.collect(), expected.collect())
 
 
-def test_row_numbers(rows):
-    group = Window.partitionBy("key")
-    expected = rows.select("id", F.row_number().over(group.orderBy("id")), F.sum("id").over(group))
-    found = groups.number_rows(rows, ["key"], "id div 100", ["id"], "number", total="id")
-    assert_same_rows(found.select("id", "number", "total").collect(), expected.collect())
+@pytest.mark.parametrize("window_rows", [2_500, 100])
+def test_row_numbers_with_a_window_and_beyond_its_limit(rows, configure, monkeypatch, window_rows):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(groups, "MAX_WINDOW_ROWS", window_rows)
+    group, order = Window.partitionBy("key"), [F.desc("value"), "id"]
+    expected = rows.select("*", F.sum("id").over(group), F.row_number().over(group.orderBy(*order)))
+    found = groups.number_rows(rows, ["key"], order, "number", total="id")
+    assert_same_rows(found.collect(), expected.collect())
+    assert ("_range" in executed_plan(found)) == (window_rows == 100)
 
 
 @pytest.mark.parametrize("value", ["value", "100 + value / 1e6", "sign(value) * 1e15"])
