@@ -6,7 +6,7 @@ is scaled by 1,000 unless ``scale`` says otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.arithmetic import (
@@ -19,7 +19,7 @@ from tallybridge.functions.arithmetic import (
 )
 from tallybridge.functions.layout import statement_lines
 from tallybridge.operators import series
-from tallybridge.operators.groups import aggregate, attach, derive, top_k
+from tallybridge.operators.groups import aggregate, attach, derive, for_each_case, top_k
 from tallybridge.operators.segments import (
     COMPANY_YEAR,
     REPORT_YEARS,
@@ -289,3 +289,54 @@ def customer_growth_forecast(
         base.withColumnRenamed("fiscal_year", "base_year"), scenarios, horizon, *measures
     )
     return forecast.select(*COMPANY, "scenario", "fiscal_year", "base_year", *measures)
+
+
+def unit_economics_forecast(
+    economics: DataFrame, scenarios: DataFrame, horizon: int = 3
+) -> DataFrame:
+    """Carry each company's latest sound year of ``ltv_cac`` forward.
+
+    A scenario's ``churn_growth`` shortens lifetimes and its ``cac_growth`` makes subscribers
+    dearer. Revenue per subscriber stays as it is, as in ``customer_growth_forecast``.
+    """
+    measures = ("ltv", "cac", "payback_months")
+    base = aggregate(
+        economics.where("ltv > 0 AND cac > 0"),
+        COMPANY,
+        base_year="max(fiscal_year)",
+        **{f"base_{name}": f"max_by({name}, fiscal_year)" for name in measures},
+    )
+    dearer = "pow(1 + cac_growth, fiscal_year - base_year)"
+    return series.scenario_forecast(base, scenarios, horizon).selectExpr(
+        *COMPANY,
+        "scenario",
+        "fiscal_year",
+        "base_year",
+        "try_divide(base_ltv, pow(1 + churn_growth, fiscal_year - base_year)) AS ltv",
+        f"base_cac * {dearer} AS cac",
+        "try_divide(ltv, cac) AS ltv_to_cac",
+        f"base_payback_months * {dearer} AS payback_months",
+    )
+
+
+def scenario_backtest(financials: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each year against each scenario's budget, set from the year before at its growth and margin.
+
+    ``is_closest`` marks the scenario whose revenue budget came nearest, or all that tie for it.
+    """
+    years = series.with_prior(annual_reports(financials), COMPANY, "revenue", "operating_income")
+    budgets = for_each_case(years.where("prior_revenue > 0 AND revenue IS NOT NULL"), scenarios)
+    margin = "double(prior_operating_income) / prior_revenue + margin_shift"
+    compared = budgets.selectExpr(
+        *COMPANY_YEAR,
+        "scenario",
+        "prior_revenue * (1 + growth) AS budget_revenue",
+        "revenue",
+        "100 * try_divide(revenue - budget_revenue, budget_revenue) AS revenue_variance_pct",
+        f"budget_revenue * ({margin}) AS budget_income",
+        "operating_income",
+        "operating_income - budget_income AS income_variance",
+    )
+    miss = F.expr("round(abs(revenue - budget_revenue), 6)")
+    smallest = F.min(miss).over(Window.partitionBy(*COMPANY_YEAR))
+    return compared.withColumn("is_closest", miss == smallest)

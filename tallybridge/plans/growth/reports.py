@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybridge.functions.arithmetic import Number
 from tallybridge.operators import growth, segments
 from tallybridge.operators.segments import HOME, REPORT_YEARS
+from tallybridge.plans.growth.scenarios import SCENARIOS, Scenario, scenario_table
 from tallybridge.sources.frames import as_report
 from tallybridge.sources.tables import read_table
 
@@ -175,6 +176,29 @@ def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(growth.conversion_rate(financials, _segments(spark, data_dir)))
 
 
+def unit_economics_forecast(
+    spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario] = SCENARIOS, horizon: int = 3
+) -> DataFrame:
+    """Lifetime value against acquisition cost in the coming years, under each scenario.
+
+    It shows whether the growth that a scenario assumes would still pay. Each company starts from
+    its latest year with a positive lifetime value and acquisition cost.
+    """
+    cases = scenario_table(spark, scenarios, "churn_growth", "cac_growth")
+    return growth.unit_economics_forecast(ltv_cac(spark, data_dir), cases, horizon)
+
+
+def scenario_backtest(
+    spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario] = SCENARIOS
+) -> DataFrame:
+    """Each past year's results against the budget that each scenario would have set for it.
+
+    A company that keeps landing closest to its bull or bear case needs other scenarios.
+    """
+    cases = scenario_table(spark, scenarios, "growth", "margin_shift")
+    return as_report(growth.scenario_backtest(_financials(spark, data_dir), cases))
+
+
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "segment_years")
 

@@ -11,7 +11,8 @@ from tallybridge.errors import SettingError
 from tallybridge.operators.consolidation import Terms
 from tallybridge.parameters import default_settings, parse_settings
 from tallybridge.plans.consolidation.jobs import consolidation_close
-from tallybridge.plans.growth.jobs import Scenario, customer_growth_forecast
+from tallybridge.plans.growth.jobs import customer_growth_forecast
+from tallybridge.plans.growth.scenarios import Scenario
 from tallybridge.registry import runnable
 from tallybridge.sources.csv_files import write_csv
 from tests.tables import drop_file, frame, report, values

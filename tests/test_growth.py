@@ -3,6 +3,7 @@
 import pytest
 
 from tallybridge.operators import growth, segments
+from tallybridge.plans.growth.scenarios import SCENARIOS, Scenario, scenario_table
 from tests.tables import frame, values
 
 YEARS = range(2020, 2025)
@@ -139,3 +140,23 @@ def test_a_company_is_never_its_own_peer(spark, segment_years):
         (4, 2, 3, 1),
         (5, 2, 3, 1),
     ]
+
+
+def test_the_backtest_marks_the_scenario_nearest_to_each_year(spark, financials):
+    cases = scenario_table(spark, SCENARIOS, "growth", "margin_shift")
+    closest = growth.scenario_backtest(financials, cases).where("is_closest")
+    assert by_year(closest, "scenario") == ["bull", "base", "base", "bull"]
+
+
+def test_unit_economics_start_from_the_latest_sound_year(spark):
+    economics = spark.createDataFrame(
+        [(1, 2022, 9.0, 9.0, 9.0), (1, 2023, 100.0, 20.0, 4.0), (1, 2024, None, 30.0, 5.0)],
+        "company_id long, fiscal_year int, ltv double, cac double, payback_months double",
+    )
+    squeeze = Scenario("squeeze", growth=0, churn_growth=0.25, cac_growth=1)
+    cases = scenario_table(spark, [squeeze], "churn_growth", "cac_growth")
+    forecast = growth.unit_economics_forecast(economics, cases, horizon=2)
+    assert values(forecast.drop("company_id", "scenario")) == [
+        (2024, 2023, 80, 40, 2, 8),
+        (2025, 2023, 64, 80, 0.8, 16),
+    ]
