@@ -6,9 +6,8 @@ scaled to the target's size. A token's two losses then differ only by what the t
 document's score is the mean difference (Moore and Lewis, ACL 2010). Its own n-grams are left out
 of both models, so it gains nothing from being in the target itself.
 
-Neither model is pruned or broadcast. Documents are dealt into blocks; each block sends its distinct
-n-grams, as lists, to the shards that own them, and gets their corpus-wide counts back in the same
-order. The commonest n-gram thus weighs on its shard once per block, not once per use.
+Neither model is pruned or broadcast. Documents are dealt into blocks, and each block trades the
+counts of its own n-grams for their corpus-wide counts (see ``shared_counts``).
 """
 
 from collections.abc import Iterator
@@ -16,12 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.errors import SettingError
-from tallybridge.llm.arrays import as_lists, chain, changes, flat_values, offsets_of
+from tallybridge.llm import shared_counts
+from tallybridge.llm.arrays import chain, offsets_of
 from tallybridge.llm.tasks import arrow_schema, byte_portions, decoded, map_batches, text_bytes
 from tallybridge.llm.words import Characters
 from tallybridge.operators.groups import aggregate
@@ -29,9 +28,6 @@ from tallybridge.operators.groups import aggregate
 # Stands before the first token of a text and, as a token of its own, after the last.
 _BOUNDARY = np.uint64(1)
 
-_COUNT_LISTS = "target array<long>, background array<long>"
-_REQUEST_SCHEMA = f"block int, shard int, grams array<long>, {_COUNT_LISTS}"
-_ANSWER_SCHEMA = f"block int, shard int, {_COUNT_LISTS}"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -62,35 +58,35 @@ def cross_entropy_difference(
     in_target: Column,
     smoothing: Smoothing = Smoothing(),
     block_tokens: int = 2**20,
+    fan_in: int = 512,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, the two mean losses in bits, and ``score``.
 
     The score is ``target_loss - background_loss``: the lower, the more like the rows for which
     ``in_target`` is true. Tokens are words in any case, runs of symbols, and the end of the text,
     which is all that a null or empty text has. Every row counts, whatever its id. With an empty
-    target both models are uniform and all scores are 0. ``block_tokens`` sizes the tasks only.
+    target both models are uniform and all scores are 0. ``block_tokens`` and ``fan_in`` size the
+    tasks and do not change the result.
     """
     corpus = _corpus(docs, in_target)
     totals = _vocabulary(corpus).selectExpr("count(*)", "sum(target)", "sum(background)").first()
     sizes = _Sizes(*(total or 0 for total in totals))
-    n_parts = sizes.background // block_tokens + 1
-    request, answer, scored = map(arrow_schema, (_REQUEST_SCHEMA, _ANSWER_SCHEMA, _SCORE_SCHEMA))
+    n_blocks = sizes.background // block_tokens + 1
+    fan, fields = shared_counts.first_shards(n_blocks, fan_in), arrow_schema(_SCORE_SCHEMA)
 
-    def ask(texts: pa.Table) -> pa.Table:
-        return pa.table(_Block(texts, smoothing.order).requests(n_parts), request)
-
-    def add_up(requests: pa.Table) -> pa.Table:
-        return pa.table([requests["block"], requests["shard"], *_totals(requests)], answer)
+    def count(texts: pa.Table) -> pa.Table:
+        counted = _Block(texts, smoothing.order).counts()
+        return shared_counts.parcels(texts["block"][0].as_py(), *counted, fan)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(texts, smoothing.order)
-        losses = block.losses(answers.sort_by("shard"), sizes, smoothing.prior)
-        return pa.table([texts["doc_id"], block.per_text, *losses], scored)
+        losses = block.losses(shared_counts.answered_counts(answers), sizes, smoothing.prior)
+        return pa.table([texts["doc_id"], block.per_text, *losses], schema=fields)
 
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_parts)).cast("int")
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
     blocks = corpus.withColumn("block", number).repartition("block").groupBy("block")
-    shards = blocks.applyInArrow(ask, _REQUEST_SCHEMA).groupBy("shard")
-    answers = shards.applyInArrow(add_up, _ANSWER_SCHEMA).groupBy("block")
+    sent = blocks.applyInArrow(count, shared_counts.PARCEL_SCHEMA)
+    answers = shared_counts.corpus_counts(sent, n_blocks, fan).groupBy("sender")
     losses = blocks.cogroup(answers).applyInArrow(score, _SCORE_SCHEMA)
     return losses.selectExpr("*", "target_loss - background_loss AS score")
 
@@ -128,20 +124,10 @@ def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(per_text)
 
 
-def _totals(requests: pa.Table) -> Iterator[pa.ListArray]:
-    """For each model, the requests' lists of counts with each n-gram's sum in place of its share."""
-    _, gram = np.unique(flat_values(requests["grams"]), return_inverse=True)
-    lengths = pc.list_value_length(requests["grams"]).to_numpy()
-    for model in ("target", "background"):
-        sums = np.bincount(gram, flat_values(requests[model])).astype(np.int64)
-        yield as_lists(sums[gram], lengths)
-
-
 class _Block:
     """A block's distinct n-grams in order of hash, and which of them ends at each token."""
 
     def __init__(self, texts: pa.Table, order: int):
-        self._number = texts["block"][0].as_py()
         tokens, self.per_text = _tokens(texts["text"])
         self._firsts = offsets_of(self.per_text)[:-1]
         self._text = np.repeat(np.arange(len(texts)), self.per_text)
@@ -154,27 +140,21 @@ class _Block:
         self._grams, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
         self._gram_at = numbers.reshape(order, -1)
 
-    def requests(self, n_shards: int) -> list:
-        """The n-grams and their counts in this block, as one row for each shard that owns some."""
-        owners = (self._grams >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
-        firsts = np.flatnonzero(changes(owners))
-        lengths = np.diff(firsts, append=len(owners))
-        target, background = (
-            np.bincount(uses.ravel(), minlength=len(owners))
-            for uses in (self._gram_at[:, self._in_target], self._gram_at)
-        )
-        lists = (as_lists(each, lengths) for each in (self._grams.view(np.int64), target, background))
-        return [np.full(len(firsts), self._number), owners[firsts], *lists]
-
-    def losses(self, answers: pa.Table, sizes: _Sizes, prior: float) -> Iterator[np.ndarray]:
-        """Each text's mean loss under the target model and the background model, without itself."""
-        own = [self._uses_in_own_text(grams) for grams in self._gram_at]
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams, and how often this block adds each to the target and to the background."""
+        uses = self._gram_at[:, self._in_target], self._gram_at
+        counts = [np.bincount(grams.ravel(), minlength=len(self._grams)) for grams in uses]
+        return self._grams, np.column_stack(counts)
+
+    def losses(self, totals: np.ndarray, sizes: _Sizes, prior: float) -> Iterator[np.ndarray]:
+        """Each text's mean loss under the target and the background model, without itself."""
+        own = [(grams, self._uses_in_own_text(grams)) for grams in self._gram_at]
         own_size = self.per_text[self._text]
         target_size = sizes.target - own_size * self._in_target
         shrink = target_size / np.maximum(sizes.background - own_size, 1)
-        for model, included, weight in (("target", self._in_target, 1), ("background", 1, shrink)):
-            totals = flat_values(answers[model])
-            counts = [weight * (totals[at] - uses * included) for at, uses in zip(self._gram_at, own)]
+        target, background = totals.reshape(-1, 2).T
+        for model, included, weight in ((target, self._in_target, 1), (background, 1, shrink)):
+            counts = [weight * (model[grams] - uses * included) for grams, uses in own]
             probability = (counts[0] + 1) / (target_size + sizes.vocabulary)
             for shorter, longer in zip(counts, counts[1:]):
                 # Every text has one start and one end, so the two are equally frequent.

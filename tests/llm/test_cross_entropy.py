@@ -33,15 +33,15 @@ def model(texts: list[str], vocabulary: set[str], size: int, smoothing: Smoothin
     return probability
 
 
-@pytest.mark.parametrize(("order", "block_tokens"), [(1, 100), (2, 2**20), (3, 40)])
-def test_losses_equal_those_of_plain_models(spark, order, block_tokens):
+@pytest.mark.parametrize(("order", "sizes"), [(1, (100, 512)), (2, (2**20, 512)), (3, (40, 3))])
+def test_losses_equal_those_of_plain_models(spark, order, sizes):
     chance, smoothing = random.Random(order), Smoothing(order, prior=3.0)
     tokens = ["a", "A", "b", "c", "été", "42", "?!", "."]
     texts = [" ".join(chance.choices(tokens, k=chance.randint(0, 25))) for _ in range(30)]
     texts += ["only here", *["a b a b"] * 15]
     vocabulary = {event[0] for text in texts for event in events(text, 1)}
     docs = documents(spark, enumerate(texts))
-    found = cross_entropy_difference(docs, F.expr("doc_id % 3 = 0"), smoothing, block_tokens).collect()
+    found = cross_entropy_difference(docs, F.expr("doc_id % 3 = 0"), smoothing, *sizes).collect()
     assert sorted(row.doc_id for row in found) == list(range(len(texts)))
     for row in found:
         others = {doc_id: text for doc_id, text in enumerate(texts) if doc_id != row.doc_id}
