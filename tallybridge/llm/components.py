@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 
 from tallybridge.llm.arrays import scramble
 from tallybridge.llm.documents import stored
+from tallybridge.llm.tasks import gathered
 from tallybridge.operators.groups import aggregate, attach
 
 _LINKS_PER_TASK = 500_000
+_LINK_BYTES = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,10 +51,7 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
 
 
 def _stars(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        held = [batch]
-        while sum(map(len, held)) < _LINKS_PER_TASK and (batch := next(batches, None)):
-            held.append(batch)
+    for held in gathered(batches, _LINKS_PER_TASK * _LINK_BYTES):
         links = pa.Table.from_batches(held)
         ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]).astype(np.int64)
         ranks = scramble(scramble(ends) + np.uint64(level))

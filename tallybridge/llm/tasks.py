@@ -15,7 +15,10 @@ from pyspark.sql.types import DataType
 
 from tallybridge.llm.arrays import portions
 
-PORTION_BYTES = 2**19
+# Small enough for the arrays of a portion to stay in the processor's cache.
+PORTION_BYTES = 2**16
+
+_RESULT_BYTES = 2**20
 
 
 def map_batches(
@@ -86,6 +89,19 @@ def decoded(values: pa.Array | pa.ChunkedArray) -> list[str]:
     return [value.decode(errors="replace") for value in values.to_pylist()]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches, as many at a time as make up ``size`` bytes."""
+    held, held_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            yield held
+            held, held_bytes = [], 0
+    if held:
+        yield held
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema given as SQL."""
     return to_arrow_schema(DataType.fromDDL(schema))
@@ -97,6 +113,7 @@ def _map_partitions(
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), schema=fields) for columns in work(batches))
+        results = (pa.record_batch(list(columns), schema=fields) for columns in work(batches))
+        return map(pa.concat_batches, gathered(results, _RESULT_BYTES))
 
     return df.mapInArrow(run, schema)

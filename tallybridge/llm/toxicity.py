@@ -6,6 +6,7 @@ the cues that it holds, rescaled to be zero without any, so length alone never m
 The leak stands for labels that no sentence explains.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,14 @@ from pyspark.sql import functions as F
 
 from tallybridge.llm.arrays import as_lists, changes
 from tallybridge.llm.documents import labelled_sample, stored
-from tallybridge.llm.tasks import map_texts, text_function
+from tallybridge.llm.tasks import (
+    byte_portions,
+    decoded,
+    map_batches,
+    map_texts,
+    text_bytes,
+    text_function,
+)
 from tallybridge.llm.words import SPACE, Characters, Words
 from tallybridge.operators.groups import aggregate, derive
 
@@ -23,7 +31,7 @@ THRESHOLD = 0.3
 
 # A cue is a whole word, or its first few characters, which inflected forms share.
 _STEM_LENGTHS = (3, 5, 7)
-_CUE_BITS = 43
+_CUE_BITS = 41
 _SIEVE_SIZE = 2**18
 _RESTING_LOGIT = -2.0
 _STEPS = 300
@@ -146,20 +154,8 @@ def _candidate_cues(
     examples: DataFrame, base_rate: float, max_cues: int, max_occurrences: int
 ) -> np.ndarray:
     """The cues whose documents are most clearly more often toxic than the rest, by a G-test."""
-    text_bits = 63 - _CUE_BITS
-
-    def tally(texts: list[str], rows: pa.RecordBatch) -> list:
-        characters = Characters(texts)
-        words = characters.words()
-        word, cue = _word_cues(characters, words)
-        pairs = np.sort(cue << text_bits | words.texts[word])
-        once = changes(pairs)
-        toxic = once * rows["label"].to_numpy()[pairs & (2**text_bits - 1)]
-        first = np.flatnonzero(changes(pairs >> text_bits))
-        sums = (np.add.reduceat(each, first, dtype=np.int64) for each in (once, toxic))
-        return [pairs[first] >> text_bits, *sums, np.diff(first, append=len(pairs))]
-
-    tallies = map_texts(examples, tally, "cue long, docs long, toxic long, uses long")
+    texts = examples.withColumn("text", text_bytes())
+    tallies = map_batches(texts, _tally_cues, "cue long, docs long, toxic long, uses long")
     totals = aggregate(tallies, ["cue"], docs="sum(docs)", toxic="sum(toxic)", uses="sum(uses)")
     share = F.col("toxic") / F.col("docs")
     clean_term = F.coalesce((1 - share) * F.log((1 - share) / (1 - base_rate)), F.lit(0.0))
@@ -174,6 +170,24 @@ def _candidate_cues(
     return np.sort(best["cue"].to_numpy()[best["uses"].to_numpy().cumsum() <= max_occurrences])
 
 
+def _tally_cues(batch: pa.RecordBatch) -> Iterator[list]:
+    """For each cue: the documents that hold it, the toxic ones among them, and its uses."""
+    text_bits = 63 - _CUE_BITS
+    for examples in (batch[many] for many in byte_portions(batch["text"], 2**text_bits)):
+        found = []
+        for part in byte_portions(examples["text"]):
+            characters = Characters(decoded(examples["text"][part]))
+            words = characters.words()
+            word, cue = _word_cues(characters, words)
+            found.append(cue << text_bits | part.start + words.texts[word])
+        pairs = np.sort(np.concatenate(found))
+        once = changes(pairs)
+        toxic = once * examples["label"].to_numpy()[pairs & (2**text_bits - 1)]
+        first = np.flatnonzero(changes(pairs >> text_bits))
+        sums = (np.add.reduceat(each, first, dtype=np.int64) for each in (once, toxic))
+        yield [pairs[first] >> text_bits, *sums, np.diff(first, append=len(pairs))]
+
+
 def _hazard(evidence: np.ndarray) -> np.ndarray:
     """``-log(1 - score)`` of sentences with these summed weights. Under noisy-or, hazards add."""
     return np.logaddexp(0, _RESTING_LOGIT + evidence) - np.logaddexp(0, _RESTING_LOGIT)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.llm.tasks import PORTION_BYTES, map_batches
+from tallybridge.llm.tasks import map_batches
 
 VERSION = "WARC/1.1"
 
@@ -97,15 +97,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def unpack(batch: pa.RecordBatch) -> Iterator[list]:
         for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows, size = [], 0
             for number, (record, damage) in enumerate(_records(content.as_buffer())):
-                if size > PORTION_BYTES:
-                    yield list(zip(*rows))
-                    rows, size = [], 0
-                rows.append((file, number, record, damage))
-                size += len(record or b"")
-            if rows:
-                yield list(zip(*rows))
+                yield [[file], [number], [record], [damage]]
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return map_batches(files, unpack, "file string, number long, record binary, damage string")
