@@ -43,6 +43,12 @@ TAKE_RATES_BPS = tuple(range(800, 1501, 50))
 TRANSLATED = "decimal(29,8)"
 _REVENUE = "decimal(33,12)"
 
+UNPRICED_REASON = """
+    CASE WHEN gmv IS NULL THEN 'no_value'
+         WHEN currency IS NULL THEN 'no_currency'
+         WHEN fx_rate IS NULL THEN 'no_rate' END
+"""
+
 
 @dataclass(frozen=True)
 class Terms:
@@ -83,12 +89,7 @@ def priced_totals(priced: DataFrame, by: Keys, **more: Expr) -> DataFrame:
 
 def unpriced_postings(priced: DataFrame) -> DataFrame:
     """The postings that add nothing, each with the ``reason``."""
-    reason = """
-        CASE WHEN gmv IS NULL THEN 'no_value'
-             WHEN currency IS NULL THEN 'no_currency'
-             ELSE 'no_rate' END
-    """
-    return derive(priced.where("gmv IS NULL OR fx_rate IS NULL"), reason=reason).drop("fx_rate")
+    return derive(priced, reason=UNPRICED_REASON).where("reason IS NOT NULL").drop("fx_rate")
 
 
 def revenue_of(gmv: Expr, terms: Terms) -> Column:

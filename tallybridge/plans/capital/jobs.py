@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.functions.arithmetic import Number
 from tallybridge.operators import capital
-from tallybridge.sources.frames import across_cores, as_report
+from tallybridge.sources.frames import as_report
 from tallybridge.sources.store import Store
 from tallybridge.sources.tables import read_checked
 
@@ -30,7 +30,7 @@ def project_underwriting(
         "debt_cover": as_report(capital.dscr_schedule(projects)),
     }
     for assumption, shifts in capital.SHIFTS_BPS.items():
-        flexed = capital.irr_sensitivity(across_cores(projects), {assumption: shifts})
+        flexed = capital.irr_sensitivity(projects, {assumption: shifts})
         tables[f"{assumption}_sensitivity"] = as_report(flexed)
     with Store.for_job(spark, output_dir, "project_underwriting").revise() as revision:
         return revision.write_all(tables)["verdicts"]

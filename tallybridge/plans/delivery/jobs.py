@@ -1,20 +1,19 @@
 """Jobs that plan a cycle, take in the weekly feed and publish the weekly review."""
 
 import logging
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybridge.operators import feed, narrative, planning, variance
 from tallybridge.operators.keys import key_violations, require_none
 from tallybridge.operators.planning import PlanAssumptions
 from tallybridge.session import side_by_side
 from tallybridge.sources.csv_files import read_csv
-from tallybridge.sources.frames import across_cores, as_report, materialize
+from tallybridge.sources.frames import as_report, materialize
 from tallybridge.sources.schemas import FLAT_ROSTER, SCHEMAS
 from tallybridge.sources.store import Partitions, Revision, Store
-from tallybridge.sources.tables import fingerprint, read_checked
+from tallybridge.sources.tables import read_checked
+from tallybridge.streaming.runner import follow, replay
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +32,7 @@ def weekly_plan_build(
     (roster,) = read_checked(spark, data_dir, "unit_roster")
     profile = feed.table_profile(planning.period_spine(roster, assumptions))
     files = {
-        "weekly_plan": planning.weekly_plan(across_cores(roster), assumptions),
+        "weekly_plan": planning.weekly_plan(roster, assumptions),
         "roster": roster.select(FLAT_ROSTER.names),
         "summary": profile.where("scope = 'all'").drop("scope", "network_id"),
     }
@@ -69,7 +68,7 @@ def weekly_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     Publishes the files as ``weekly_csv`` and ``roster_csv``, then what ``load_csv_feed`` does.
     """
     weekly, roster = read_checked(spark, data_dir, "unit_weekly", "unit_roster")
-    files = {"weekly_csv": across_cores(weekly), "roster_csv": roster.select(FLAT_ROSTER.names)}
+    files = {"weekly_csv": weekly, "roster_csv": roster.select(FLAT_ROSTER.names)}
     store = Store.for_job(spark, output_dir, "weekly_csv_load")
     with store.revise() as revision:
         side_by_side(spark, lambda name: revision.write_csv(name, files[name]), files)
@@ -82,12 +81,7 @@ def upsert_reports(store: Store, reports: DataFrame, batch: str) -> None:
 
     Only the weeks that the batch mentions are read and written again.
     """
-
-    def merge(revision: Revision) -> None:
-        weeks = Partitions.of(reports, "week_num")
-        revision.merge("unit_weekly", feed.as_current(reports), weeks, feed.merge_reports)
-
-    store.apply_once(batch, merge)
+    store.apply_once(batch, lambda revision: _merge_reports(revision, reports))
 
 
 def weekly_upsert(
@@ -95,17 +89,13 @@ def weekly_upsert(
 ) -> DataFrame:
     """Merge the whole weekly feed into a table of each week's current report, and return that.
 
-    The feed goes in as consecutive ranges of ``report_id``. Ids rise as reports arrive, so a range
-    touches few weeks, and a restart goes on with the first range that is not yet applied.
+    The feed goes in as it is stored, in ``batches`` even batches or more if it is large. Reports
+    are stored as they arrive, so a batch touches few weeks. A restart goes on with the first batch
+    that is not yet applied, and a later run takes in the files that are new or have changed.
     """
     store = Store.for_job(spark, output_dir, "weekly_upsert")
-    (weekly,) = read_checked(spark, data_dir, "unit_weekly")
-    state = fingerprint(spark, data_dir, "unit_weekly")
-    lowest, highest = weekly.selectExpr("min(report_id)", "max(report_id)").fillna(0).first()
-    cuts = [lowest + (highest + 1 - lowest) * part // batches for part in range(batches + 1)]
-    for start, end in pairwise(sorted(set(cuts))):
-        reports = weekly.where(F.col("report_id").between(start, end - 1))
-        upsert_reports(store, reports, f"feed {state}, reports {start} to {end - 1}")
+    reports = replay(data_dir, "unit_weekly", store, batches=batches, allow_rewrites=True)
+    follow("weekly_upsert", reports, store, _merge_reports, every=None).awaitTermination()
     return store.read("unit_weekly")
 
 
@@ -149,3 +139,8 @@ def review_action_plan(
     plan = narrative.action_plan(latest, roster)
     with Store.for_job(spark, output_dir, "review_action_plan").revise() as revision:
         return revision.write("action_plan", as_report(plan))
+
+
+def _merge_reports(revision: Revision, reports: DataFrame) -> None:
+    weeks = Partitions.of(reports, "week_num")
+    revision.merge("unit_weekly", feed.as_current(reports), weeks, feed.merge_reports)

@@ -24,6 +24,11 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step would have liked to keep the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep streaming state on disk, and let each batch save only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site per column expression takes longer than many small reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,6 @@
 """Small text files and folder listings on whatever file system Spark reads."""
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -29,15 +28,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
-    def modified_at(self, name: str) -> int | None:
-        """When a file or subfolder was last written, in milliseconds since 1970, if it exists."""
-        if not self.has(name):
-            return None
-        return self._files.getFileStatus(self._hadoop_path(self / name)).getModificationTime()
-
     def size_of(self, name: str) -> int:
-        """A file's length in bytes."""
-        return self._files.getFileStatus(self._hadoop_path(self / name)).getLen()
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -58,9 +51,3 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(self / name)
-
-
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
-    folder, _, name = unquote(uri).rpartition("/")
-    return Folder(spark, folder).size_of(name)

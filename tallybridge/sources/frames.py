@@ -10,12 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from tallybridge.session import side_by_side, work_folder
-from tallybridge.sources.folders import file_size
 from tallybridge.sources.schemas import SCHEMAS
 
-_LEAST_BYTES_PER_TASK = 16 * 2**10
-_BYTES_PER_SPLIT = 128 * 2**20
-
 
 def table_from_records(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType
@@ -37,20 +33,6 @@ def conform(df: DataFrame, table: str, /, **expressions: str) -> DataFrame:
     return df.select(columns)
 
 
-def across_cores(table: DataFrame) -> DataFrame:
-    """Deal a table of a few modest files out to all cores, ahead of heavy work per row.
-
-    A large table fills the cores by itself and a tiny one is not worth it; neither is shuffled.
-    """
-    spark = table.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
-    if len(files) >= cores:
-        return table
-    size = sum(file_size(spark, file) for file in files)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else table
-
-
 def parquet_writer(df: DataFrame) -> DataFrameWriter:
     """A Parquet writer that builds no dictionaries for amounts, which rarely repeat."""
     plain = {f"parquet.enable.dictionary#{name}": False for name in _decimal_columns(df)}

@@ -12,14 +12,15 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybridge.errors import SchemaMismatch, SettingError
+from tallybridge.functions.arithmetic import Expr, to_column
 from tallybridge.session import side_by_side, work_folder
 from tallybridge.sources.csv_files import read_csv, write_csv
 from tallybridge.sources.folders import Folder
@@ -27,10 +28,8 @@ from tallybridge.sources.frames import parquet_writer, table_from_records
 
 # Partitions are periods or hash buckets. More than this many means a wrong partition column.
 MAX_PARTITIONS = 100_000
-# A partition that appends have spread over more folders than this is rewritten as one.
+# Once appends have spread a partition over more folders than this, its small ones become one.
 MAX_PIECES = 32
-# A revision names this many of the batches applied last, which is all that a restart needs.
-MAX_BATCHES = 1000
 
 _PARTITION = "part"
 _WRITTEN_HERE = re.compile(rf"r\d+-[0-9a-f]{{12}}|{_PARTITION}=.*")
@@ -64,6 +63,7 @@ class _Table:
     schema: dict
     partitioned_by: str
     parts: dict[str, list[str]]
+    key: list[str] = field(default_factory=list)
 
 
 class Store:
@@ -91,17 +91,22 @@ class Store:
         return [self.folder / path for path in Revision(self).paths(name)]
 
     def applied_batches(self) -> list[str]:
-        """The batches that published revisions have lately taken in, oldest first."""
+        """All named batches that published revisions have taken in, oldest first."""
         return Revision(self).batches
 
+    def streamed_batches(self, stream: str) -> int:
+        """How many of a stream's numbered batches published revisions have taken in."""
+        return Revision(self).streams.get(stream, 0)
+
     def superseded(self) -> list[str]:
         """Folders that no current table uses. Housekeeping may remove them while no job runs."""
         current = Revision(self)
         used = {path for name in current.tables for path in current.paths(name)}
         partly_used = {path.rpartition("/")[0] for path in used}
+        top_folders = {path.partition("/")[0] for path in used} | current.tables.keys()
         written = {
             f"{parent}/{child}"
-            for parent in partly_used | current.tables.keys()
+            for parent in partly_used | top_folders
             for child in self.folder.names_in(parent)
             if _WRITTEN_HERE.fullmatch(child)
         }
@@ -132,6 +137,7 @@ class Revision:
         if self.number > 1:
             state = json.loads(self._folder.read_text(_revision_file(self.number - 1)))
         self.batches: list[str] = state["batches"]
+        self.streams: dict[str, int] = state.get("streams", {})
         self.tables = {name: _Table(**entry) for name, entry in state["tables"].items()}
 
     def paths(self, name: str, partitions: Partitions = WHOLE) -> list[str]:
@@ -144,7 +150,10 @@ class Revision:
 
     def read(self, name: str, partitions: Partitions = WHOLE) -> DataFrame:
         """A table as this revision has it so far, or only some of its partitions."""
-        return self._load(name, self.paths(name, partitions))
+        rows = self._load(name, self.paths(name, partitions))
+        if not (key := self.tables[name].key):
+            return rows
+        return _newest(rows, key).where("_live").drop("_revision", "_live")
 
     def write(self, name: str, df: DataFrame, rows_per_file: int = 0) -> DataFrame:
         """Replace a whole table with Parquet files, which ``rows_per_file`` may keep short."""
@@ -171,19 +180,34 @@ class Revision:
 
     def route(self, df: DataFrame, tables: Partitions) -> None:
         """Replace several tables in one pass: each partition of ``df`` becomes a table."""
-        written = self._save(tables.names[0], _labelled(df, tables.by), tables)
+        written = self._save("routed", _labelled(df, tables.by), tables)
         for name in tables.names:
             self._record_whole(name, df, [written[name]] if name in written else [])
 
     def append(self, name: str, df: DataFrame, partitions: Partitions = WHOLE) -> DataFrame:
         """Add rows to a table, or to some of its partitions."""
         added = self._change(name, df, partitions, emptied=[])
-        scattered = [key for key, at in self.tables[name].parts.items() if len(at) > MAX_PIECES]
-        if scattered:
-            to_gather = Partitions(partitions.by, scattered)
-            self.replace(name, self.read(name, to_gather), to_gather)
+        for partition, pieces in self.tables[name].parts.items():
+            if len(pieces) > MAX_PIECES:
+                self._gather(name, Partitions(partitions.by, [partition]), pieces)
         return added
 
+    def upsert(
+        self,
+        name: str,
+        changed: DataFrame,
+        key: Sequence[str],
+        partitions: Partitions = WHOLE,
+        live: Expr = "true",
+    ) -> None:
+        """Append rows that replace those of the same key or, unless ``live``, withdraw them.
+
+        Nothing stored is rewritten: ``read`` takes each key's row of the highest ``_revision``.
+        """
+        marks = {"_revision": F.lit(self.number), "_live": to_column(live)}
+        self.append(name, changed.withColumns(marks), partitions)
+        self.tables[name].key = list(key)
+
     def replace(self, name: str, df: DataFrame, partitions: Partitions) -> DataFrame:
         """Make ``df`` the content of some partitions; the others keep their files.
 
@@ -209,7 +233,7 @@ class Revision:
     def publish(self, batch: str | None = None) -> None:
         """Become the current revision. Fails if another job has published in the meantime."""
         batches = self.batches if batch is None else [*self.batches, batch]
-        state = {"batches": batches[-MAX_BATCHES:], "tables": self.tables}
+        state = {"batches": batches, "streams": self.streams, "tables": self.tables}
         self._folder.create_text(_revision_file(self.number), json.dumps(state, default=asdict))
 
     def _new_path(self, name: str) -> str:
@@ -240,6 +264,17 @@ class Revision:
         self.tables[name] = table
         return self._load(name, list(written.values()))
 
+    def _gather(self, name: str, partition: Partitions, pieces: list[str]) -> None:
+        """Rewrite the smallest pieces as one, up to the first that outweighs them all together."""
+        sizes = {piece: self._folder.size_of(piece) for piece in pieces}
+        small: list[str] = []
+        for piece in sorted(pieces, key=sizes.get):
+            if len(small) < 2 or sizes[piece] <= sum(map(sizes.get, small)):
+                small.append(piece)
+        rows = _newest(self._load(name, small), self.tables[name].key)
+        written = self._save(name, _labelled(rows, partition.by).hint("rebalance"), partition)
+        pieces[:] = [*(piece for piece in pieces if piece not in small), *written.values()]
+
     def _save(self, name: str, labelled: DataFrame, partitions: Partitions) -> dict[str, str]:
         """Write Parquet files to a new subfolder and return their paths by partition."""
         path = self._new_path(name)
@@ -278,5 +313,12 @@ def _first_free_number(folder: Folder) -> int:
     return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free)
 
 
+def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    if not key:
+        return versions
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_revision")))
+    return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 def _labelled(df: DataFrame, by: str) -> DataFrame:
     return df.withColumn(_PARTITION, F.expr(f"coalesce(string({by}), 'null')"))

@@ -4,8 +4,6 @@ An input folder holds each table as ``<name>.parquet``, a file or a folder of fi
 folder serves as well, so the tables that one job loads can be reported on by the next.
 """
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,10 +53,3 @@ def read_checked(spark: SparkSession, data_dir: str, *tables: str) -> list[DataF
     for table, schema in side_by_side(spark, stored_schema, tables).items():
         check_schema(table, schema)
     return read_tables(spark, data_dir, *tables)
-
-
-def fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A short name for an input table's state, which changes when it is rewritten or added to."""
-    written = Folder(spark, data_dir).modified_at(f"{table}.parquet")
-    files = sorted(read_table(spark, data_dir, table).inputFiles())
-    return hashlib.sha256(repr((written, files)).encode()).hexdigest()[:16]

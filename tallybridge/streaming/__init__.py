@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as Parquet files arrive.
 
-Finance accepts a correction however late it comes, so no watermark can ever let state go. State
-therefore lives in partitioned tables instead of executor memory, and a micro-batch reads and
-rewrites only the partitions that it touches.
+Finance accepts a correction however late it comes, so no watermark can ever let state go. It lives
+in Spark's state store, which ``session`` puts on disk, and a micro-batch writes only the rows that
+it changes.
 
 Each ``follow_*`` function watches a folder. Each ``stream_*`` function backfills the same job from
 a stored table and returns its final state.

@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybridge.operators import consolidation
-from tallybridge.operators.consolidation import BASE, GROUP_MONTH, TRANSLATED, Terms
-from tallybridge.operators.groups import aggregate, derive
-from tallybridge.session import side_by_side
+from tallybridge.operators.consolidation import BASE, GROUP_MONTH, UNPRICED_REASON, Terms
+from tallybridge.operators.groups import derive
 from tallybridge.sources.frames import as_report
-from tallybridge.sources.store import Partitions, Revision, Store
+from tallybridge.sources.store import Revision, Store
 from tallybridge.sources.tables import read_checked
 from tallybridge.streaming.runner import follow, replay
 
 # A posting is late from the second calendar month after the one it is for.
 _LATE = "date(posted_at) >= add_months(trunc(month_start, 'month'), 2)"
-_QUARTER = "trunc(month_start, 'quarter')"
 
 
 def follow_consolidation(
@@ -31,37 +29,27 @@ def follow_consolidation(
     is charged once however many batches a month arrives in.
     """
 
-    def restated(totals: DataFrame) -> DataFrame:
-        summed = aggregate(
-            totals,
-            GROUP_MONTH,
-            postings="sum(postings)",
-            unpriced_postings="sum(unpriced_postings)",
-            usd_gmv=f"CAST(sum(usd_gmv) AS {TRANSLATED})",
-            late_gmv=f"CAST(sum(late_gmv) AS {TRANSLATED})",
-        )
+    def update(revision: Revision, changed: DataFrame) -> None:
         revenue = derive(
-            summed,
+            changed.where("held IS NULL").drop("held"),
             gross_revenue=consolidation.revenue_of("usd_gmv", terms),
             late_revenue=consolidation.revenue_of("late_gmv", terms),
         )
-        return consolidation.with_net_revenue(revenue, terms)
-
-    def book(revision: Revision, priced: DataFrame) -> None:
-        late_gmv = consolidation.translated_total(where=_LATE)
-        totals = consolidation.priced_totals(
-            priced, GROUP_MONTH, postings="count(*)", late_gmv=late_gmv
-        )
-        revision.merge("statement", totals, Partitions.of(priced, _QUARTER), restated)
-
-    def hold(revision: Revision, priced: DataFrame) -> None:
-        revision.append("quarantine", consolidation.unpriced_postings(priced))
-
-    def update(revision: Revision, batch: DataFrame) -> None:
-        priced = consolidation.fx_lookup(batch, fx_rates, terms, scenario)
-        side_by_side(store.spark, lambda step: step(revision, priced), [book, hold])
+        revision.upsert("statement", consolidation.with_net_revenue(revenue, terms), GROUP_MONTH)
+        revision.append("quarantine", changed.where("held IS NOT NULL").select("held.*"))
 
-    return follow("consolidation", postings, store, update, every)
+    # An unpriced posting counts in its month and also passes through as a group of its own.
+    held = f"struct({', '.join(postings.columns)}, scenario, reason)"
+    priced = derive(
+        consolidation.fx_lookup(postings, fx_rates, terms, scenario), reason=UNPRICED_REASON
+    ).selectExpr("*", f"explode(slice(array(NULL, {held}), 1, nvl2(reason, 2, 1))) AS held")
+    totals = consolidation.priced_totals(
+        priced,
+        [*GROUP_MONTH, "held"],
+        postings="count(*)",
+        late_gmv=consolidation.translated_total(where=_LATE),
+    )
+    return follow("consolidation", totals, store, update, every)
 
 
 def stream_consolidation(

@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybridge.operators.feed import BY_UNIT, SENT, UNIT, UNIT_WEEK
-from tallybridge.operators.groups import aggregate, derive
+from tallybridge.operators.groups import Keys, aggregate, derive
 from tallybridge.operators.variance import BRIDGE_TERMS, EFFECTS, VARIANCE, bridge_totals
 from tallybridge.sources.frames import as_report
 from tallybridge.sources.store import Partitions, Revision, Store
 from tallybridge.streaming.runner import follow, replay
 
-# How the stored tables are partitioned. This must not change for an existing store.
-_FOUR_WEEKS = "week_num div 4"
-_NETWORK_BUCKET = "pmod(xxhash64(network_id), 8)"
-_SUBMISSION_MONTH = "trunc(submission_week, 'month')"
-
 _NETWORK_WEEK = ("network_id", "week_num")
 _SUBMISSION_WEEK = ("network_id", "submission_week")
 _SENDING = ("report_id", "reported_at")
@@ -29,19 +24,25 @@ def follow_variance_bridge(
     """Keep each network's weekly ``bridge`` current.
 
     Reports are booked in ``journal`` the way accountants do it: a correction reverses the report it
-    replaces and enters itself. A batch therefore only appends, and adds its entries to the bridge.
+    replaces and enters itself. A batch looks for those in its own weeks, appends its entries, and
+    writes the rows of the bridge that they change.
     """
 
     def update(revision: Revision, batch: DataFrame) -> None:
-        periods = Partitions.of(batch, _FOUR_WEEKS)
+        weeks = Partitions.of(batch, "week_num")
+
+        def stored(table: str, key: Keys) -> DataFrame:
+            return revision.read(table, weeks).join(batch.select(*key).distinct(), [*key], "semi")
+
         candidates = derive(batch, booked="false")
         if "journal" in revision.tables:
-            mentioned = batch.select(*UNIT_WEEK).distinct()
-            rivals = revision.read("journal", periods).join(mentioned, list(UNIT_WEEK), "semi")
-            candidates = candidates.unionByName(rivals.selectExpr(*batch.columns, "true AS booked"))
-        entries = revision.append("journal", _journal_entries(candidates), periods)
-        changes = bridge_totals(entries, _NETWORK_WEEK, empty_as_zero=True, units="sum(sign)")
-        revision.merge("bridge", changes, periods, _summed_bridge)
+            rivals = stored("journal", UNIT_WEEK).selectExpr(*batch.columns, "true AS booked")
+            candidates = candidates.unionByName(rivals)
+        entries = revision.append("journal", _journal_entries(candidates), weeks)
+        totals = bridge_totals(entries, _NETWORK_WEEK, empty_as_zero=True, units="sum(sign)")
+        if "bridge" in revision.tables:
+            totals = totals.unionByName(stored("bridge", _NETWORK_WEEK).select(totals.columns))
+        revision.upsert("bridge", _summed_bridge(totals), _NETWORK_WEEK, weeks)
 
     return follow("variance_bridge", reports.select(*UNIT_WEEK, *_BOOKED), store, update, every)
 
@@ -61,24 +62,25 @@ def follow_unit_status(
 ) -> StreamingQuery:
     """Keep ``standings`` current, and add to ``churn_alerts`` when a unit is first seen inactive.
 
-    A standing remembers in which revision its unit was alerted, so no later one alerts it again.
+    A standing remembers the time of the batch that alerted its unit, so no later one does it again.
+    Spark logs that time, and gives a batch the same one if it has to be run again.
     """
 
-    def update(revision: Revision, batch: DataFrame) -> None:
-        # The order of its fields makes the greatest struct the unit's current report.
-        report = f"week_num, reported_at, report_id, region, active_flag, {VARIANCE} AS variance"
-        sightings = batch.selectExpr(
-            *UNIT,
-            f"struct({report}) AS report",
-            "if(NOT active_flag, week_num, NULL) AS first_inactive_week",
-            f"if(NOT active_flag, {revision.number}, NULL) AS alerted_in",
-        )
-        buckets = Partitions.of(batch, _NETWORK_BUCKET)
-        standings = revision.merge("standings", sightings, buckets, _standings)
-        alerts = standings.where(f"alerted_in = {revision.number}").drop("report")
-        revision.append("churn_alerts", alerts)
+    def update(revision: Revision, changed: DataFrame) -> None:
+        revision.upsert("standings", changed.drop("is_new"), UNIT)
+        revision.append("churn_alerts", changed.where("is_new").drop("is_new", "report"))
 
-    return follow("unit_status", reports, store, update, every)
+    # The order of its fields makes the greatest struct the unit's current report.
+    report = f"week_num, reported_at, report_id, region, active_flag, {VARIANCE} AS variance"
+    standings = aggregate(
+        derive(reports, seen_at="current_timestamp()"),
+        BY_UNIT,
+        report=f"max(struct({report}))",
+        first_inactive_week="min(if(NOT active_flag, week_num, NULL))",
+        alerted_at="min(if(NOT active_flag, seen_at, NULL))",
+    )
+    changes = derive(standings, is_new="alerted_at = current_timestamp()")
+    return follow("unit_status", changes, store, update, every)
 
 
 def stream_unit_status(
@@ -110,23 +112,11 @@ def follow_feed_lateness(
 ) -> StreamingQuery:
     """Keep ``lateness`` current. A report is late from ``deadline_days`` after its week began.
 
-    Copies of a report were sent at the same time, so however far apart they arrive, recognising one
-    takes only that month of ``submissions``.
+    The state keeps every report's id, so a copy is recognised however much later it arrives.
     """
 
-    def update(revision: Revision, batch: DataFrame) -> None:
-        months = Partitions.of(batch, _SUBMISSION_MONTH)
-        unseen = batch.dropDuplicates(["report_id"])
-        if "submissions" in revision.tables:
-            unseen = unseen.join(revision.read("submissions", months), "report_id", "anti")
-        counts = revision.append("submissions", unseen, months).selectExpr(
-            *_SUBMISSION_WEEK,
-            "1 AS reports",
-            f"if(age_days >= {deadline_days:d}, 1, 0) AS late_reports",
-            "if(age_days IS NULL, 1, 0) AS undated_reports",
-            "age_days AS max_age_days",
-        )
-        revision.merge("lateness", counts, months, _summed_lateness)
+    def update(revision: Revision, changed: DataFrame) -> None:
+        revision.upsert("lateness", changed, _SUBMISSION_WEEK)
 
     submissions = reports.selectExpr(
         "report_id",
@@ -134,7 +124,15 @@ def follow_feed_lateness(
         "trunc(date(reported_at), 'week') AS submission_week",
         "datediff(date(reported_at), week_start) AS age_days",
     )
-    return follow("feed_lateness", submissions, store, update, every)
+    lateness = aggregate(
+        submissions.dropDuplicates(["report_id"]),
+        _SUBMISSION_WEEK,
+        reports="count(*)",
+        late_reports=f"count_if(age_days >= {deadline_days:d})",
+        undated_reports="count_if(age_days IS NULL)",
+        max_age_days="max(age_days)",
+    )
+    return follow("feed_lateness", lateness, store, update, every)
 
 
 def stream_feed_lateness(
@@ -167,18 +165,3 @@ def _summed_bridge(changes: DataFrame) -> DataFrame:
     costs = ("plan_cost", "actual_cost", f"{VARIANCE} AS total_variance")
     weeks = aggregate(changes, _NETWORK_WEEK, **sums)
     return weeks.selectExpr(*_NETWORK_WEEK, "units", *costs, *EFFECTS)
-
-
-def _standings(sightings: DataFrame) -> DataFrame:
-    return aggregate(
-        sightings,
-        BY_UNIT,
-        report="max(report)",
-        first_inactive_week="min(first_inactive_week)",
-        alerted_in="min(alerted_in)",
-    )
-
-
-def _summed_lateness(counts: DataFrame) -> DataFrame:
-    sums = {name: f"sum({name})" for name in ("reports", "late_reports", "undated_reports")}
-    return aggregate(counts, _SUBMISSION_WEEK, **sums, max_age_days="max(max_age_days)")

@@ -1,42 +1,61 @@
 """Reading arriving files, and applying each micro-batch to a store exactly once."""
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallybridge.errors import SettingError
 from tallybridge.sources.schemas import SCHEMAS
-from tallybridge.sources.store import Revision, Store
-from tallybridge.sources.tables import fingerprint, is_plain, read_checked, table_path
+from tallybridge.sources.store import MAX_PARTITIONS, Revision, Store
+from tallybridge.sources.tables import read_checked
 
+MAX_BATCH_BYTES = 2**34
 REPLAY_BATCHES = 3
 
-_MAX_ROWS_PER_FILE = 250_000
+_MAX_ROWS_PER_FILE = 2_000_000
+_FILE = ("file_path", "file_size", "file_modification_time")
 
 
-def arriving(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of Parquet files as they appear in a folder, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(inbox))
+def arriving(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The rows of Parquet files as they appear in a folder, with the table's declared schema.
 
+    Every new file counts as new rows, so the folder must only ever be added to.
+    """
+    return _file_stream(spark, str(inbox), SCHEMAS[table], MAX_BATCH_BYTES)
 
-def replay(data_dir: str, table: str, store: Store, *columns: str) -> DataFrame:
-    """A stored table, or some of its columns, as a stream of several batches for a backfill.
 
-    A folder with enough files is streamed from where it lies. Any other table is first copied,
-    unchanged, into one. The copy lies in the store it feeds, so a restart finds the same files.
+def replay(
+    data_dir: str,
+    table: str,
+    store: Store,
+    *columns: str,
+    batches: int = REPLAY_BATCHES,
+    allow_rewrites: bool = False,
+) -> DataFrame:
+    """A stored table, or some of its columns, as a stream for a backfill.
+
+    Files that were not taken in before are copied, in small pieces, into the store that they feed.
+    They arrive in ``batches`` batches, or more to keep each within ``MAX_BATCH_BYTES``. If a file
+    that was taken in has since changed or gone, its rows could count twice, so the table is
+    refused unless the job is one that can ``allow_rewrites``.
     """
-    rows = read_checked(store.spark, data_dir, table)[0].select(*columns or ["*"])
-    inbox, files = table_path(data_dir, table), len(rows.inputFiles())
+    (source,) = read_checked(store.spark, data_dir, table)
+    columns = columns or source.columns
+    rows = source.select(*columns, *(f"_metadata.{name}" for name in _FILE))
     copies = Store(store.spark, store.folder / f"replayed/{table}")
-    if files < REPLAY_BATCHES or not is_plain(store.spark, data_dir, table) or copies.table_names():
-        state = " ".join([fingerprint(store.spark, data_dir, table), *rows.columns])
-        files = len(_copy_once(rows, table, state, copies).inputFiles())
-        (inbox,) = copies.paths(table)
-    files_per_batch = max(1, round(files / REPLAY_BATCHES))
-    return arriving(store.spark, inbox, table, files_per_batch).select(rows.columns)
+    _take_in(table, rows, Revision(copies), batches, allow_rewrites)
+
+    # A fifth to spare lets files of slightly uneven size fill a batch.
+    batch_bytes = min(1.2 * copies.folder.size_of("rows") / batches, MAX_BATCH_BYTES)
+    schema = copies.read("rows").schema
+    copied = _file_stream(store.spark, copies.folder / "rows/*", schema, math.ceil(batch_bytes))
+    # A copy that was stopped before it was published has left files that do not count.
+    return copied.where(F.col("intake").isin(copies.applied_batches())).select(*columns)
 
 
 def follow(
@@ -48,30 +67,56 @@ def follow(
 ) -> StreamingQuery:
     """Start applying ``update`` to each micro-batch: ``every`` so often, or until none is waiting.
 
-    A batch's tables and its number are published in one step. If the job stops before Spark has
-    noted the batch as done, Spark hands it over again and it is skipped. The stream's checkpoint
-    lies in the store's folder because the two are only valid together.
+    Of an aggregation, a batch holds the groups that changed. Its tables and its number are
+    published in one step. If the job stops before Spark has noted the batch as done, Spark hands it
+    over again and it is skipped. The stream's checkpoint lies in the store's folder because the two
+    are only valid together.
     """
-    checkpoint, label = f"_checkpoints/{name}", f"{name} batch"
-    has_begun = any(batch.startswith(label) for batch in store.applied_batches())
-    if has_begun and not store.folder.has(checkpoint):
+    checkpoint = f"_checkpoints/{name}"
+    if store.streamed_batches(name) and not store.folder.has(checkpoint):
         raise SettingError(f"{store.folder / checkpoint} is gone; start over in a new folder")
 
     def apply(batch: DataFrame, number: int) -> None:
-        store.apply_once(f"{label} {number}", lambda revision: update(revision, batch))
-
-    writer = rows.writeStream.foreachBatch(apply)
+        revision = Revision(store)
+        # This merges nothing. It hides a sort order with which Spark cannot cache a micro-batch.
+        batch = batch.coalesce(MAX_PARTITIONS).persist()
+        try:
+            # Spark's state moves on only if the whole batch is computed, even one that is skipped.
+            batch.write.format("noop").mode("append").save()
+            if number >= revision.streams.get(name, 0):
+                update(revision, batch)
+                revision.streams[name] = number + 1
+                revision.publish()
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=store.folder / checkpoint)
 
 
-def _copy_once(rows: DataFrame, table: str, state: str, copies: Store) -> DataFrame:
-    if copies.applied_batches() not in ([], [state]):
-        raise SettingError(f"{table} was replayed here with other content; use a new output folder")
-
-    def copy(revision: Revision) -> None:
-        rows_per_batch = math.ceil(rows.count() / REPLAY_BATCHES)
-        revision.write(table, rows, min(rows_per_batch, _MAX_ROWS_PER_FILE))
-
-    copies.apply_once(state, copy)
-    return copies.read(table)
+def _file_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def _take_in(
+    table: str, rows: DataFrame, copies: Revision, batches: int, allow_rewrites: bool
+) -> None:
+    """Copy the rows of new files to ``rows``, and list those files in ``files``."""
+    intake, files = uuid.uuid4().hex, rows.select(*_FILE).distinct()
+    rows = rows.withColumn("intake", F.lit(intake))
+    if copies.batches:
+        taken = copies.read("files")
+        same_columns = copies.read("rows").columns == rows.drop(*_FILE).columns
+        if not same_columns or not (allow_rewrites or taken.subtract(files).isEmpty()):
+            raise SettingError(f"{table} was replayed here with other content; use a new folder")
+        files = files.subtract(taken)
+        (since,) = files.selectExpr("unix_micros(min(file_modification_time))").first()
+        if since is None:
+            return
+        recent = rows.where(f"file_modification_time >= timestamp_micros({since})")
+        rows = recent.join(taken, list(_FILE), "anti")
+    rows_per_file = min(math.ceil(rows.count() / batches), _MAX_ROWS_PER_FILE)
+    copies.write("rows", rows.drop(*_FILE), rows_per_file)
+    copies.append("files", files)
+    copies.publish(intake)

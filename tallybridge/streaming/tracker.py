@@ -8,12 +8,9 @@ from tallybridge.operators.groups import aggregate, derive
 from tallybridge.operators.kpi import FULLY_KEYED, KPI_KEY, strays
 from tallybridge.session import side_by_side
 from tallybridge.sources.frames import as_report
-from tallybridge.sources.store import Partitions, Revision, Store
+from tallybridge.sources.store import Revision, Store
 from tallybridge.streaming.runner import follow, replay
 
-# Filings cluster in recent quarters. Folding the ids keeps unknown ones from adding partitions.
-_QUARTER_BUCKET = "pmod(quarter_id, 16)"
-
 
 def follow_kpi_alerts(
     guidance: DataFrame,
@@ -24,24 +21,21 @@ def follow_kpi_alerts(
 ) -> StreamingQuery:
     """Keep ``open_alerts`` to the results that stray from their guidance by over the threshold.
 
-    ``pairs`` holds the latest filing of each side, so either may come first, any time apart. A
+    The state holds the latest filing of each side, so either may come first, any time apart. A
     revision that ends a breach withdraws its alert.
     """
 
-    def update(revision: Revision, batch: DataFrame) -> None:
-        quarters = Partitions.of(batch, _QUARTER_BUCKET)
-        pairs = revision.merge("pairs", batch, quarters, _latest_pairs)
+    def update(revision: Revision, pairs: DataFrame) -> None:
         alerts = derive(
-            pairs.where(strays("actual", "guidance", threshold_pct)),
-            variance="actual - guidance",
-            direction="if(actual > guidance, 'above', 'below')",
+            pairs, variance="actual - guidance", direction="if(actual > guidance, 'above', 'below')"
         )
-        revision.replace("open_alerts", alerts, quarters)
+        breach = strays("actual", "guidance", threshold_pct)
+        revision.upsert("open_alerts", alerts, KPI_KEY, live=breach)
 
     guided = guidance.selectExpr(*KPI_KEY, "guid_id", "kpi_value AS guidance")
     reported = actuals.selectExpr(*KPI_KEY, "actual_id", "kpi_value AS actual")
     filings = guided.unionByName(reported, allowMissingColumns=True).where(FULLY_KEYED)
-    return follow("kpi_alerts", filings, store, update, every)
+    return follow("kpi_alerts", _latest_pairs(filings), store, update, every)
 
 
 def stream_kpi_alerts(

@@ -45,6 +45,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -89,16 +91,17 @@ def store(spark, output_dir) -> Store:
 
 
 @pytest.fixture
-def stop_once(monkeypatch):
+def stop_once(monkeypatch, output_dir):
     """Kill the job once, just before or just after it publishes the revision of a given number."""
 
-    def arrange(number: int, published: bool = False) -> None:
-        publish = Revision.publish
+    def arrange(number: int, published: bool = False, folder: str = "") -> None:
+        publish, meant = Revision.publish, (number, Path(output_dir, folder))
 
         def interrupted(revision: Revision, batch: str | None = None) -> None:
-            if revision.number != number or published:
+            is_meant = (revision.number, Path(revision._folder.path)) == meant
+            if not is_meant or published:
                 publish(revision, batch)
-            if revision.number == number:
+            if is_meant:
                 monkeypatch.setattr(Revision, "publish", publish)
                 raise InterruptedError("stopped by the test")
 

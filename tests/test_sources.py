@@ -108,21 +108,6 @@ def test_records_are_typed(spark):
         frames.table_from_records(spark, [{"id": "one"}], SIMPLE)
 
 
-def test_only_a_table_of_a_few_modest_files_is_spread(spark, tmp_path, monkeypatch):
-    cores = spark.sparkContext.defaultParallelism
-
-    def is_spread(name, rows, files):
-        spark.range(rows, numPartitions=files).write.parquet(str(tmp_path / name))
-        table = spark.read.parquet(str(tmp_path / name))
-        return frames.across_cores(table) is not table
-
-    assert is_spread("one file", 100_000, 1) == (cores > 1)
-    assert not is_spread("tiny", 10, 1)
-    assert not is_spread("many files", 100_000, cores)
-    monkeypatch.setattr(frames, "_BYTES_PER_SPLIT", 100)
-    assert not is_spread("splittable", 100_000, 1)
-
-
 def test_sql_parameters_are_data(spark, tmp_path, rough):
     # Made up for the test: a name that would break a statement it was spliced into.
     name = "O'Neil' OR '1' = '1"

@@ -26,12 +26,18 @@ def test_a_revision_that_fails_changes_nothing(spark, store):
     assert (store.table_names(), ids(store.read("a"))) == (["a"], [0])
 
 
-def test_the_latest_of_many_revisions_is_found_and_stays_small(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_BATCHES", 2)
+def test_the_latest_of_many_revisions_is_found(store):
     for number in range(1, 20):
         assert Revision(store).number == number
         store.apply_once(str(number), lambda revision: None)
-    assert store.applied_batches() == ["18", "19"]
+    assert store.applied_batches() == [str(number) for number in range(1, 20)]
+
+
+def test_a_batch_is_remembered_after_thousands_of_others(store):
+    with store.revise() as revision:
+        revision.batches += map(str, range(2500))
+    store.apply_once("later", lambda revision: None)
+    store.apply_once("0", lambda revision: pytest.fail("applied again"))
 
 
 def test_a_rerun_replaces_a_table_but_removes_no_file(spark, store, output_dir):
@@ -84,6 +90,22 @@ def test_many_appends_are_gathered_into_few_folders(spark, store, monkeypatch, p
     assert ids(store.read("a")) == [0, 1, 2, 3] and len(store.paths("a")) == 2
 
 
+def test_gathering_leaves_a_large_piece_alone_and_keeps_what_overrides_it(
+    spark, store, monkeypatch
+):
+    def upsert(rows: DataFrame, value: int) -> None:
+        with store.revise() as revision:
+            revision.upsert("a", rows.selectExpr("id", f"{value} AS v"), ["id"], live="v > 0")
+
+    monkeypatch.setattr(store_module, "MAX_PIECES", 2)
+    upsert(spark.range(50_000), 1)
+    (large,) = store.paths("a")
+    for key, value in [(0, 2), (1, 0), (0, 3)]:
+        upsert(spark.range(key, key + 1), value)
+    assert values(store.read("a").where("id < 3")) == [(0, 3), (2, 1)]
+    assert len(store.paths("a")) == 2 and large in store.paths("a")
+
+
 def test_a_batch_is_applied_once(spark, store):
     for batch in ("one", "two", "one"):
         store.apply_once(batch, lambda revision: revision.append("a", spark.range(1)))
