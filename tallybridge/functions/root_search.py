@@ -5,6 +5,7 @@ element. Searching a whole Arrow batch at once in NumPy is more than ten times f
 """
 
 import sys
+from decimal import MAX_EMAX, MIN_EMIN, Decimal, localcontext
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ HIGHEST_RATE = 10.0
 _SECANT_STEPS = 16
 _HALVING_STEPS = 48
 _TOLERANCE = 1e-13
+# A root is confirmed by a change of sign within this distance, in continuously compounded rates.
+_CONFIRMED_WITHIN = 5e-11
 
 # The module travels with each task, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,12 +30,13 @@ def break_even_rates(flows: pa.Array) -> pa.Array:
     """For each list of nonzero yearly flows, a rate at which their present value is zero.
 
     Null unless the present value has opposite signs at the lowest and the highest rate. The
-    bracket narrows by the Pegasus method (Dowell and Jarratt, 1972).
+    bracket narrows by the Pegasus method (Dowell and Jarratt, 1972). The few roots that are too
+    flat for doubles to place are found again in decimal arithmetic.
     """
     lengths = flows.value_lengths().fill_null(0).to_numpy()
     entries = flows.flatten()
     years = entries.field("year_num").to_numpy().astype(float)
-    amounts = entries.field("amount").to_numpy()
+    amounts = entries.field("amount").cast(pa.float64()).to_numpy()
     owner = np.repeat(np.arange(len(flows)), lengths)
     ends = np.cumsum(lengths)[owner]
     since_first, since_last = years - years[ends - lengths[owner]], years - years[ends - 1]
@@ -52,7 +56,7 @@ def break_even_rates(flows: pa.Array) -> pa.Array:
 
     far, near = (np.full(len(flows), np.log1p(limit)) for limit in (LOWEST_RATE, HIGHEST_RATE))
     far_gap, near_gap = gap(far), gap(near)
-    enclosed = (far_gap * near_gap < 0) & (np.minimum(abs(far_gap), abs(near_gap)) > _TOLERANCE)
+    enclosed = _clearly_opposite(far_gap, near_gap)
 
     for step in range(_SECANT_STEPS + _HALVING_STEPS):
         rows = np.flatnonzero(enclosed & (abs(near_gap) > _TOLERANCE))
@@ -67,4 +71,27 @@ def break_even_rates(flows: pa.Array) -> pa.Array:
         far[rows] = np.where(crossed, old, far[rows])
         far_gap[rows] = np.where(crossed, old_gap, far_gap[rows] * damping)
 
-    return pa.array(np.expm1(near), mask=~enclosed)
+    rates = np.expm1(near)
+    below, above = gap(near - _CONFIRMED_WITHIN), gap(near + _CONFIRMED_WITHIN)
+    for row in np.flatnonzero(enclosed & ~_clearly_opposite(below, above)):
+        rates[row] = _flat_root(flows[row].as_py())
+    return pa.array(rates, mask=~enclosed)
+
+
+def _clearly_opposite(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (one * other < 0) & (np.minimum(abs(one), abs(other)) > _TOLERANCE)
+
+
+def _flat_root(flows: list[dict]) -> float:
+    """Halve the whole range, with digits enough for a root that is repeated a hundred times."""
+    amounts = {flow["year_num"]: Decimal(str(flow["amount"])) for flow in flows}
+
+    def gains(rate: float) -> bool:
+        return sum(amount / (1 + Decimal(rate)) ** year for year, amount in amounts.items()) > 0
+
+    with localcontext(prec=50 + 12 * min(len(flows), 100), Emin=MIN_EMIN, Emax=MAX_EMAX):
+        low, high, gains_at_low = LOWEST_RATE, HIGHEST_RATE, gains(LOWEST_RATE)
+        while high - low > _TOLERANCE:
+            middle = (low + high) / 2
+            low, high = (middle, high) if gains(middle) == gains_at_low else (low, middle)
+    return low

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions.arithmetic import Number, ratio, rounded_ratio, to_decimal
 from tallybridge.functions.discounting import discounted, present_value
 from tallybridge.operators.cash_flows import irr, with_irr
-from tallybridge.operators.groups import derive
+from tallybridge.operators.groups import aggregate, derive
 
 # The assumptions that must be positive for a project to be built, to earn, and to be sold.
 TO_BUILD = ("size_mw", "cost_per_mw", "build_months")
@@ -273,12 +273,24 @@ def lease_up_delay_stress(
 
 def portfolio_returns(projects: DataFrame) -> DataFrame:
     """The return on each portfolio's pooled cash flows, with all its projects starting together."""
+    members = project_sizing(usable(projects, TO_SELL).where("portfolio_id IS NOT NULL"))
+    income = "CAST(stable_noi AS decimal(31,12)) * coalesce(try_element_at(ramp, year_num), 1.0)"
+    years = aggregate(
+        noi_ramp(members, first_year=0),
+        ["portfolio_id", "year_num"],
+        started="count_if(year_num = 0)",
+        operating=f"sum(if(year_num = 0, -capex, {income}))",
+        sales="sum(if(year_num = hold_years, double(stable_noi) / exit_cap_rate, 0))",
+    )
+    # Outlay and income are pooled exactly, so a year in which they cancel has no sign. Sales are
+    # quotients, and cancel a loss if all that is left of them is their rounding.
+    flow = "if(abs(operating + sales) > 1e-13 * sales, operating + sales, 0)"
     pooled = irr(
-        project_cash_flows(projects.where("portfolio_id IS NOT NULL"), "portfolio_id"),
+        derive(years, cash_flow=flow),
         ["portfolio_id"],
-        project_count="int(year_num = 0)",
-        total_capex="-outlay",
-        returned="noi + sale",
+        project_count="started",
+        total_capex="if(year_num = 0, -operating, 0)",
+        returned="if(year_num > 0, cash_flow, 0)",
     )
     return pooled.selectExpr(
         "portfolio_id",

@@ -80,12 +80,33 @@ def kpi_summary(favourability: DataFrame) -> DataFrame:
     )
 
 
+def with_newer_actuals(latest: DataFrame, merged: DataFrame | None = None) -> DataFrame:
+    """What filings are merged into: ``merged``, overridden by ``latest`` actuals it has not seen.
+
+    ``seen`` is each key's last row of actuals, so that one row overrides a filing only once.
+    """
+    target = latest.selectExpr(
+        *KPI_KEY, "kpi_value", "unit", "struct(actual_id, kpi_value, unit) AS seen"
+    )
+    if merged is None:
+        return target
+    both = merged.join(target.selectExpr(*KPI_KEY, "seen AS latest"), list(KPI_KEY), "full")
+    newer = """latest IS NOT NULL
+        AND (seen IS NULL OR latest.actual_id >= seen.actual_id AND latest <> seen)"""
+    return derive(both, newer=newer).selectExpr(
+        *KPI_KEY,
+        "if(newer, latest.kpi_value, kpi_value) AS kpi_value",
+        "if(newer, latest.unit, unit) AS unit",
+        "if(newer, latest, seen) AS seen",
+    )
+
+
 def merge_actuals(current: DataFrame, filed: DataFrame) -> DataFrame:
-    """Merge filed results into ``current``, which has one row per company, quarter and metric.
+    """Merge filed results into ``current``, the result of ``with_newer_actuals``.
 
     ``action`` says whether a row was inserted, updated, unchanged or merely kept.
     """
-    old = current.selectExpr(*KPI_KEY, "kpi_value AS previous_value", "unit", "true AS stored")
+    old = current.selectExpr("*", "kpi_value AS previous_value", "true AS stored")
     new = filed.where("actual IS NOT NULL AND quarter_id IS NOT NULL").selectExpr(
         *KPI_KEY, "actual", "unit AS filed_unit"
     )
@@ -101,4 +122,5 @@ def merge_actuals(current: DataFrame, filed: DataFrame) -> DataFrame:
         "if(action IN ('inserted', 'updated'), filed_unit, unit) AS unit",
         "previous_value",
         "action",
+        "seen",
     )

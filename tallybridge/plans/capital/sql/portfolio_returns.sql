@@ -6,8 +6,9 @@ WITH RECURSIVE sized AS (
 ),
 yearly AS (
     SELECT portfolio_id AS id, t, count(*) AS held,
-           sum(if(t = 0, -capex, stable
-               * (coalesce(ramp[t], 1) + if(t = hold_years, 1 / exit_cap_rate, 0)))) AS flow
+           sum(if(t = 0, -capex, stable * coalesce(ramp[t], 1.0)))::DOUBLE AS earned,
+           sum(if(t = hold_years, stable / exit_cap_rate, 0)) AS sold,
+           if(abs(earned + sold) <= sold * 1e-13, 0, earned + sold) AS flow
     FROM (SELECT *, unnest(range(0, hold_years + 1)) AS t FROM sized)
     WHERE portfolio_id IS NOT NULL
     GROUP BY ALL

@@ -106,20 +106,18 @@ def kpi_actuals_merge(
 ) -> DataFrame:
     """Merge the newest filings into ``merged_actuals``, and add what changed to ``change_log``.
 
-    The first run starts from the latest row per key of ``actuals``; later runs into the same folder
-    start from the table that the run before left there.
+    The first run starts from the latest row per key of ``actuals``. Later runs into the same folder
+    start from the table that the run before left there, with whatever ``actuals`` has added since.
     """
     actuals, *filing = read_checked(spark, data_dir, "actuals", "companies", "fiscal_quarters")
     filed = filings.filed_quarters(*filing)
     with Store.for_job(spark, output_dir, "kpi_actuals_merge").revise() as revision:
-        if "merged_actuals" in revision.tables:
-            current = revision.read("merged_actuals")
-        else:
-            current = kpi.latest_filings(actuals, "actual_id")
+        earlier = revision.read("merged_actuals") if "merged_actuals" in revision.tables else None
+        current = filings.with_newer_actuals(kpi.latest_filings(actuals, "actual_id"), earlier)
         merged = revision.write("merged_actuals", filings.merge_actuals(current, filed))
-        changes = merged.where("action IN ('inserted', 'updated')")
+        changes = merged.drop("seen").where("action IN ('inserted', 'updated')")
         revision.append("change_log", changes.withColumn("revision", F.lit(revision.number)))
-    return merged
+    return merged.drop("seen")
 
 
 def _require_sound_keys(tables: Mapping[str, DataFrame]) -> None:

@@ -122,3 +122,11 @@ def test_underwriting_publishes_its_workings_and_its_rejects(spark, tmp_path, ou
     }
     reason = store.read("quarantine").first().reason
     assert reason == "size_mw is missing; hold_years is not positive"
+
+
+def test_a_year_in_which_a_portfolio_exactly_breaks_even_changes_no_sign(spark):
+    shared = {"cost_per_mw": 1, "exit_cap_rate": 0.05, "hold_years": 3}
+    losing = shared | {"size_mw": 3, "yield_on_cost": 0.1, "ramp": [1, -1, 1]}
+    earning = shared | {"size_mw": 1, "yield_on_cost": 0.3, "ramp": [1, 1, 1]}
+    pooled = capital.portfolio_returns(projects(spark, losing, earning)).first()
+    assert pooled[1:] == (2, 4, pytest.approx(3.3), pytest.approx(0.51764, abs=1e-5))

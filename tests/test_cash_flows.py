@@ -80,3 +80,13 @@ def test_a_table_of_flows_adds_up_its_years(spark):
     assert values(valued, "deal", "flow_years", "npv") == [("a", 2, pytest.approx(0)), ("b", 1, 5)]
     solved = cash_flows.irr(table, by=["deal"])
     assert values(solved, "deal", "irr") == [("a", pytest.approx(0.1)), ("b", None)]
+
+
+def test_flat_roots_are_placed_as_exactly_as_steep_ones(spark):
+    triple, fivefold = [-1000, 3300, -3630, 1331], [-1, 10, -40, 80, -80, 32]
+    roots = solve(dict(enumerate(triple)), dict(enumerate(fivefold)))
+    assert roots == pytest.approx([0.1, 1], abs=1e-9)
+    too_long_for_doubles = [(1, year, n * 12345678901237) for year, n in enumerate(triple)]
+    table = spark.createDataFrame(too_long_for_doubles, "project_id int, year_num int, units long")
+    exact = table.selectExpr("*", "CAST(units * 0.0001 AS decimal(18,4)) AS cash_flow")
+    assert cash_flows.irr(exact).first().some_root == pytest.approx(0.1, abs=1e-9)
