@@ -70,25 +70,31 @@ def unit_snapshots(latest: DataFrame, roster: DataFrame, cutoff: int, horizon: i
 def ranking_quality(risks: DataFrame) -> DataFrame:
     """One row: units, those that churned, and the area under the ROC curve with ties as half.
 
-    Risks are compared to 4 places, so that at most 10,001 counts are put in order.
+    Tasks count the ordered pairs within bands of risk, so only 1,001 totals are put in order.
     """
     levels = aggregate(
-        derive(risks, level="round(risk, 4)"),
-        ["level"],
+        derive(risks, band="floor(risk * 1000)"),
+        ["band", "risk"],
         gone="count_if(churned)",
         stayed="count_if(NOT churned)",
     )
+    bands = aggregate(
+        derive(levels, below="sum(stayed) OVER (PARTITION BY band ORDER BY risk) - stayed / 2"),
+        ["band"],
+        pairs="sum(gone * below)",
+        gone="sum(gone)",
+        stayed="sum(stayed)",
+    )
     ordered_pairs = """
         aggregate(
-            sort_array(collect_list(struct(level, gone, stayed))),
+            sort_array(collect_list(struct(band, pairs, gone, stayed))),
             (0D AS pairs, 0D AS below),
-            (seen, l) -> (
-                seen.pairs + l.gone * (seen.below + l.stayed / 2) AS pairs,
-                seen.below + l.stayed AS below
+            (seen, b) -> (
+                seen.pairs + b.pairs + b.gone * seen.below AS pairs, seen.below + b.stayed AS below
             )
         ).pairs
     """
-    return levels.selectExpr(
+    return bands.selectExpr(
         "zeroifnull(sum(gone + stayed)) AS units",
         "zeroifnull(sum(gone)) AS churned",
         f"try_divide({ordered_pairs}, double(sum(gone)) * sum(stayed)) AS auc",

@@ -271,6 +271,7 @@ def consolidation_schedule(
     entities = number_rows(
         priced_totals(fx_lookup(postings, fx_rates, terms, scenario), [*GROUP_MONTH, "entity_id"]),
         GROUP_MONTH,
+        "shiftright(entity_id, 16)",
         ["entity_id"],
         "entity_num",
         entities="1",

@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.arithmetic import Expr, to_column
-from tallybridge.sources.frames import materialize
 
 Keys = Sequence[str]
 
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_WINDOW_ROWS = 500_000
 MAX_CASES = 10_000
 
 # A median's first pass sorts values into bands that are each about 0.025% wide.
@@ -99,31 +97,25 @@ def rank_descending(df: DataFrame, by: Keys, value: str, name: str) -> DataFrame
 
 
 def number_rows(
-    df: DataFrame, by: Keys, order: Sequence[Column | str], name: str, **sums: Expr
+    df: DataFrame, by: Keys, band: Expr, order: Sequence[Column | str], name: str, **sums: Expr
 ) -> DataFrame:
     """Add ``name``, numbering each group's rows from 1, and the group's total of each of ``sums``.
 
-    The groups are counted first. If none exceeds ``MAX_WINDOW_ROWS``, a window does it. Otherwise
-    the rows are cut into ranges that separate tasks number, each from where the one before ends.
+    Rows go by ``band``, then by ``order``. A band is a coarse form of that order, such as a range
+    of ids: separate tasks number the bands, each from where the one before ends.
     """
-    group = Window.partitionBy(*by)
+    bands, group = [*by, "_band"], Window.partitionBy(*by)
+    # Ending the order with every column lets both uses below share one scan and shuffle.
+    in_band = Window.partitionBy(*bands).orderBy(*order, *df.columns)
+    rows = derive(derive(df, _band=band), _within=F.row_number().over(in_band))
     totals = {total: F.sum(to_column(term)) for total, term in sums.items()}
-    if aggregate(df, by, size="count(*)").where(f"size > {MAX_WINDOW_ROWS}").isEmpty():
-        summed = df.withColumns({total: value.over(group) for total, value in totals.items()})
-        return summed.withColumn(name, F.row_number().over(group.orderBy(*order)))
-
-    # Range limits are sampled. Storing the ranges lets both passes below see the same ones.
-    cut = df.repartitionByRange(*by, *order)
-    (ranged,) = materialize(cut.withColumn("_range", F.spark_partition_id()))
-    ranges = [*by, "_range"]
-    starts = aggregate(ranged, ranges, _rows="count(*)", **totals).select(
-        *ranges,
-        (F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")).alias("_before"),
+    starts = aggregate(rows, bands, _rows="max(_within)", **totals).select(
+        *bands,
+        (F.sum("_rows").over(group.orderBy("_band")) - F.col("_rows")).alias("_before"),
         *(F.sum(total).over(group).alias(total) for total in sums),
     )
-    within = F.row_number().over(Window.partitionBy(*ranges).orderBy(*order))
-    number = (F.col("_before") + within).cast("int")
-    return attach(ranged, starts, ranges).withColumn(name, number).drop("_range", "_before")
+    numbered = derive(attach(rows, starts, bands), **{name: "int(_before + _within)"})
+    return numbered.drop("_band", "_within", "_before")
 
 
 def exact_median(df: DataFrame, by: Keys, value: Expr, name: str, **sums: Expr) -> DataFrame:

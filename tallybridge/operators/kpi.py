@@ -143,14 +143,20 @@ def beat_miss_breakdown(log: DataFrame) -> DataFrame:
 
 def hit_rate(log: DataFrame) -> DataFrame:
     """Each company's metrics, placed by how often guidance was met or beaten."""
-    rates = beat_miss_breakdown(log).selectExpr(
+    return placed_by_hit_rate(beat_miss_breakdown(log))
+
+
+def placed_by_hit_rate(breakdown: DataFrame) -> DataFrame:
+    """``hit_rate`` from a ``beat_miss_breakdown`` that is already at hand."""
+    rates = breakdown.selectExpr(
         *SERIES,
         "total_quarters",
         "quarters_beat + quarters_inline AS met_or_beat",
         "quarters_missed AS missed",
         "hit_rate_pct",
     )
-    return number_rows(rates, ["company_id"], [F.desc("hit_rate_pct"), "metric"], "place")
+    band = "struct(-hit_rate_pct AS rate, left(metric, 2) AS initials)"
+    return number_rows(rates, ["company_id"], band, ["metric"], "place")
 
 
 def normalize_status(log: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """The Spark session, its shared working folder, and running several of its jobs at once."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,17 +49,23 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder inside the shared folder that every executor can reach.
 
-    Only a local session may leave that folder unset; it then gets a temporary one.
+    Only a local session may leave that folder unset; it then gets one that lasts until exit.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise SettingError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallybridge-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/tallybridge/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tallybridge-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

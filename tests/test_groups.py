@@ -1,11 +1,17 @@
 """The helpers for groups of any size give the answers of plain windows, and do split hot groups."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallybridge.equivalents import equivalent_sql
 from tallybridge.operators import groups
-from tests.comparison import assert_same_rows, executed_plan
+from tallybridge.plans.consolidation.reports import consolidation_schedule
+from tallybridge.plans.tracker.reports import hit_rate
+from tests.comparison import assert_matches_sql, assert_same_rows, executed_plan
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -31,15 +37,24 @@ def test_ranks(rows):
     assert_same_rows(found.collect(), expected.collect())
 
 
-@pytest.mark.parametrize("window_rows", [2_500, 100])
-def test_row_numbers_with_a_window_and_beyond_its_limit(rows, configure, monkeypatch, window_rows):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    monkeypatch.setattr(groups, "MAX_WINDOW_ROWS", window_rows)
-    group, order = Window.partitionBy("key"), [F.desc("value"), "id"]
+def test_row_numbers(rows):
+    group, order = Window.partitionBy("key"), ["value", "id"]
     expected = rows.select("*", F.sum("id").over(group), F.row_number().over(group.orderBy(*order)))
-    found = groups.number_rows(rows, ["key"], order, "number", total="id")
+    found = groups.number_rows(rows, ["key"], "floor(value / 10)", order, "number", total="id")
     assert_same_rows(found.collect(), expected.collect())
-    assert ("_range" in executed_plan(found)) == (window_rows == 100)
+
+
+def test_reports_number_a_hot_group_in_many_bands(spark, tmp_path):
+    owners = [(number, number if number % 3 else 0) for number in range(3000)]
+    log = [
+        {"company_id": owner, "metric": str(n % 700), "status": ["Beat", "Below"][n % 7 % 2]}
+        for n, owner in owners
+    ]
+    month = {"month_start": date(2025, 1, 1), "currency": "USD", "gmv": 10}
+    postings = [month | {"group_id": owner, "entity_id": (n - 900) * 999} for n, owner in owners]
+    data_dir = write_tables(tmp_path, variance_log=log, entity_gmv=postings, fx_rates=[])
+    for query in (hit_rate, consolidation_schedule):
+        assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
 
 
 @pytest.mark.parametrize("value", ["value", "100 + value / 1e6", "sign(value) * 1e15"])

@@ -181,3 +181,10 @@ def test_separable_examples_and_twin_features_still_give_probabilities(spark):
     model = fit_logistic(examples, ["x", "twin"])
     chances = [chance for _, chance in values(examples.select("x", model.probability().alias("p")))]
     assert chances == sorted(chances) and 0 <= chances[0] < 0.01 and 0.99 < chances[-1] <= 1
+
+
+def test_the_area_under_the_curve_tells_apart_the_closest_risks(spark):
+    risks = [(0.1, False), (0.500001, False), (0.500002, True), (0.500003, False)]
+    tied = [(0.9, True), (0.9, False)]
+    table = spark.createDataFrame(risks + tied, "risk double, churned boolean")
+    assert churn.ranking_quality(table).first() == (6, 2, 5.5 / 8)

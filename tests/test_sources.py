@@ -3,6 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -143,10 +144,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 
 def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it():
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={}, sparkContext=context)
-    folders = [work_folder(session, "job") for _ in range(2)]
-    assert len(chosen) == 2 and all(folder.startswith(chosen[1]) for folder in folders)
+    first, second = (Path(work_folder(session, "job")) for _ in range(2))
+    assert first.parent == second.parent and first.parents[1].is_dir()
