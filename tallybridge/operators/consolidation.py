@@ -113,11 +113,22 @@ def with_net_revenue(statement: DataFrame, terms: Terms) -> DataFrame:
     )
 
 
+def entity_books(postings: DataFrame) -> DataFrame:
+    """Each entity's ``gmv`` by currency and month, and how many ``postings`` were ``valued``.
+
+    Books pass through as they are, so several results can share one pass over the postings.
+    """
+    if "valued" in postings.columns:
+        return postings
+    counts = {"postings": "count(*)", "valued": "count(gmv)"}
+    return aggregate(postings, ENTITY_BOOK, **counts, gmv="CAST(sum(gmv) AS decimal(20,2))")
+
+
 def entity_revenue(
     postings: DataFrame, fx_rates: DataFrame, terms: Terms = Terms(), scenario: str | None = None
 ) -> DataFrame:
     """Each entity's monthly revenue per currency, local and translated."""
-    books = aggregate(postings, ENTITY_BOOK, gmv="CAST(sum(gmv) AS decimal(20,2))")
+    books = entity_books(postings)
     local = derive(
         fx_lookup(books, fx_rates, terms, scenario), local_revenue=revenue_of("gmv", terms)
     )
@@ -148,9 +159,22 @@ def entity_ledger(revenue: DataFrame, terms: Terms = Terms()) -> DataFrame:
 def consolidate(postings: DataFrame, fx_rates: DataFrame, terms: Terms = Terms()) -> DataFrame:
     """Each group's monthly statement under every scenario: gross, deductions and net revenue."""
     statement = [*GROUP_MONTH, "scenario"]
-    totals = priced_totals(
-        fx_lookup(postings, fx_rates, terms), statement, entities="count(DISTINCT entity_id)"
+    books = entity_books(postings)
+    # Entities are counted, and their books added up, before the scenarios multiply the rows.
+    entities = aggregate(books, GROUP_MONTH, entities="count(DISTINCT entity_id)")
+    currencies = aggregate(
+        books,
+        [*GROUP_MONTH, "currency"],
+        gmv="CAST(sum(gmv) AS decimal(22,2))",
+        postings="sum(postings)",
+        valued="sum(valued)",
     )
+    totals = aggregate(
+        fx_lookup(currencies, fx_rates, terms),
+        statement,
+        usd_gmv=translated_total(),
+        unpriced_postings="sum(postings - nvl2(fx_rate, valued, 0))",
+    ).join(entities, list(GROUP_MONTH))
     gross = revenue_of("usd_gmv", terms).alias("gross_revenue")
     counted = totals.select(*statement, "entities", "unpriced_postings", gross)
     return with_net_revenue(counted, terms)

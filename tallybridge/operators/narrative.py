@@ -10,6 +10,7 @@ from tallybridge.functions.text import money_text
 from tallybridge.operators import diagnostics, variance
 from tallybridge.operators.groups import aggregate, derive
 from tallybridge.operators.variance import NETWORK, VARIANCE
+from tallybridge.sources.frames import materialize
 
 # How each cause of a volume shortfall is named, and what it calls for.
 _SHORTFALL_ADVICE = {
@@ -27,9 +28,10 @@ def action_plan(latest: DataFrame, roster: DataFrame, weeks: int = 4, k: int = 5
     ``amount`` is the money that a paragraph is about. Actions on single units look at the last
     ``weeks`` weeks and name at most ``k`` units.
     """
-    recent = variance.recent_units(latest, weeks)
+    (totals,) = materialize(variance.bridge_totals(latest, [*NETWORK, "week_num"]))
+    (recent,) = materialize(variance.recent_units(latest, weeks, totals=totals))
     paragraphs = [
-        _paragraph(_summary(latest), 1, "summary", "Finance"),
+        _paragraph(_summary(totals), 1, "summary", "Finance"),
         _paragraph(_rate_review(latest, recent, weeks, k), 2, "rate_review", "Operations"),
         _paragraph(_volume_review(latest, roster), 3, "volume_review", "Planning"),
         _paragraph(_deep_dive(recent, weeks, k), 4, "unit_deep_dive", "Operations"),
@@ -60,8 +62,8 @@ def _listed(item: str) -> str:
     return f"array_join(sort_array(collect_list(struct(place, {item} AS item))).item, ', ')"
 
 
-def _summary(latest: DataFrame) -> DataFrame:
-    totals = variance.with_drivers(variance.bridge_totals(latest, NETWORK, empty_as_zero=True))
+def _summary(weeks: DataFrame) -> DataFrame:
+    totals = variance.with_drivers(variance.bridge_totals(weeks, NETWORK, empty_as_zero=True))
     distance = F.abs(rounded_percent("nullif(amount, 0)", "plan_cost", 1))
     side = "if({} < 0, 'favourable', 'unfavourable')"
     text = F.concat_ws(

@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.arithmetic import Expr, percent, rounded_percent, rounded_ratio
 from tallybridge.functions.layout import statement_lines
-from tallybridge.operators.groups import (
-    Keys,
-    aggregate,
-    attach,
-    broadcast_if_small,
-    derive,
-    top_k,
-)
+from tallybridge.operators.groups import MAX_BROADCAST_ROWS, Keys, aggregate, attach, derive, top_k
+from tallybridge.sources.frames import materialize
 
 NETWORK = ("network_id",)
 EFFECTS = ("volume_effect", "rate_effect", "interaction_effect")
@@ -32,6 +26,9 @@ BRIDGE_TERMS = {
 VARIANCE = "actual_cost - plan_cost"
 RESIDUAL = f"{VARIANCE} - volume_effect - rate_effect - interaction_effect"
 
+_RATES = ("actual_rate", "plan_rate")
+_RATE_TOTALS = {f"{rate}_{how}": f"{how}({rate})" for rate in _RATES for how in ("sum", "count")}
+
 
 def bridge_totals(
     weekly: DataFrame, by: Keys, empty_as_zero: bool = False, **more: Expr
@@ -70,17 +67,28 @@ def variance_bridge(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
     )
 
 
-def trailing_weeks(weekly: DataFrame, weeks: int = 4, by: Keys = NETWORK) -> DataFrame:
-    """The rows of each network's own last weeks; networks may stop reporting at different times."""
-    ends = aggregate(weekly, by, _last_week="max(week_num)")
-    dated = attach(weekly, broadcast_if_small(ends) if by else ends, by)
+def trailing_weeks(
+    weekly: DataFrame, weeks: int = 4, by: Keys = NETWORK, totals: DataFrame | None = None
+) -> DataFrame:
+    """The rows of each network's own last weeks; networks may stop reporting at different times.
+
+    Where each ends is worked out once, from ``totals`` by week if they are at hand. The earliest
+    end then lets the scan skip all older weeks.
+    """
+    reported = weekly if totals is None else totals
+    (ends,) = materialize(aggregate(reported, by, _last_week="max(week_num)"))
+    networks, earliest = ends.selectExpr("count(*)", "zeroifnull(min(_last_week))").first()
+    lookup = F.broadcast(ends) if by and networks <= MAX_BROADCAST_ROWS else ends
+    dated = attach(weekly.where(F.col("week_num") > earliest - weeks), lookup, by)
     return dated.where(f"week_num > _last_week - {weeks:d}").drop("_last_week")
 
 
-def recent_units(weekly: DataFrame, weeks: int = 4, by: Keys = NETWORK) -> DataFrame:
-    """Each unit's variances over its network's last weeks."""
+def recent_units(
+    weekly: DataFrame, weeks: int = 4, by: Keys = NETWORK, totals: DataFrame | None = None
+) -> DataFrame:
+    """Each unit's variances over its network's ``trailing_weeks``."""
     return aggregate(
-        trailing_weeks(weekly, weeks, by),
+        trailing_weeks(weekly, weeks, by, totals),
         [*by, "unit_id", "region"],
         cost_variance="sum(actual_cost) - sum(plan_cost)",
         volume_variance="sum(actual_volume) - sum(plan_volume)",
@@ -106,23 +114,37 @@ def churn_impact(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
 
     ``last_active_week`` keeps the name that finance knows it by; it is the last inactive week.
     """
+    return churned_units(unit_histories(weekly.where("active_flag = false"), by))
+
+
+def unit_histories(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
+    """Every unit in each region that it reported from, with its inactive weeks if it has any."""
+    inactive = "FILTER (WHERE NOT active_flag)"
     return aggregate(
-        weekly.where("active_flag = false"),
+        weekly,
         [*by, "unit_id", "region"],
-        first_inactive_week="min(week_num)",
-        last_active_week="max(week_num)",
-        lost_plan_cost_opportunity="sum(plan_cost)",
+        first_inactive_week=f"min(week_num) {inactive}",
+        last_active_week=f"max(week_num) {inactive}",
+        lost_plan_cost_opportunity=f"sum(plan_cost) {inactive}",
     )
 
 
+def churned_units(histories: DataFrame) -> DataFrame:
+    """``churn_impact`` from ``unit_histories`` that are already at hand."""
+    return histories.where("first_inactive_week IS NOT NULL")
+
+
+def regional_weeks(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
+    """Totals by region and week, which serve every report by week in place of ``weekly``."""
+    return bridge_totals(weekly, [*by, "region", "week_num", "week_start"], **_RATE_TOTALS)
+
+
 def rate_trend(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
     """Unweighted mean rates by region and week, to tell regional from network-wide inflation."""
-    return aggregate(
-        weekly,
-        [*by, "region", "week_num"],
-        avg_actual_rate=_mean_rate("actual_rate"),
-        avg_plan_rate=_mean_rate("plan_rate"),
-    )
+    week, present = [*by, "region", "week_num"], weekly.columns
+    totals = {name: f"sum({name})" if name in present else sql for name, sql in _RATE_TOTALS.items()}
+    means = (rounded_ratio(f"{rate}_sum", f"{rate}_count", 4).alias(f"avg_{rate}") for rate in _RATES)
+    return aggregate(weekly, week, **totals).select(*week, *means)
 
 
 def ramp_performance(weekly: DataFrame, roster: DataFrame, by: Keys = NETWORK) -> DataFrame:
@@ -222,12 +244,12 @@ def regional_bridge_rollup(weekly: DataFrame) -> DataFrame:
     )
 
 
-def network_headline(weekly: DataFrame, totals: DataFrame, roster: DataFrame) -> DataFrame:
+def network_headline(histories: DataFrame, totals: DataFrame, roster: DataFrame) -> DataFrame:
     """The row that opens a network's review: its units, its totals and its weeks over plan.
 
-    ``totals`` are the ``bridge_totals`` of ``weekly`` by network and week, or finer.
+    It is drawn from ``unit_histories`` and from ``bridge_totals`` by network and week, or finer.
     """
-    units = aggregate(weekly, [*NETWORK, "unit_id"], churned="bool_or(NOT active_flag)")
+    units = aggregate(histories, [*NETWORK, "unit_id"], churned="count(first_inactive_week) > 0")
     fleet = aggregate(
         units.join(roster.select("unit_id", "onboard_week"), "unit_id", "left"),
         NETWORK,

@@ -10,7 +10,7 @@ from tallybridge.errors import ReconciliationError
 from tallybridge.operators import consolidation
 from tallybridge.operators.consolidation import Terms
 from tallybridge.session import side_by_side
-from tallybridge.sources.frames import as_report
+from tallybridge.sources.frames import as_report, materialize
 from tallybridge.sources.store import Partitions, Store
 from tallybridge.sources.tables import read_checked
 
@@ -29,16 +29,18 @@ def consolidation_close(
     entities' revenue adds up to the statements.
     """
     postings, fx_rates = read_checked(spark, data_dir, "entity_gmv", "fx_rates")
+    if months is not None:
+        postings = postings.where(F.col("month_start").isin(list(months)))
+    (books,) = materialize(consolidation.entity_books(postings))
     if months is None:
-        closing = Partitions.of(postings, "month_start")
+        closing = Partitions.of(books, "month_start")
     else:
         closing = Partitions("month_start", sorted({month.isoformat() for month in months}))
-        postings = postings.where(F.col("month_start").isin(list(months)))
 
     priced = consolidation.fx_lookup(postings, fx_rates, terms)
     tables = {
-        "statement": consolidation.consolidate(postings, fx_rates, terms),
-        "entity_revenue": consolidation.entity_revenue(postings, fx_rates, terms),
+        "statement": consolidation.consolidate(books, fx_rates, terms),
+        "entity_revenue": consolidation.entity_revenue(books, fx_rates, terms),
         "quarantine": consolidation.unpriced_postings(priced),
     }
     with Store.for_job(spark, output_dir, "consolidation_close").revise() as revision:

@@ -9,7 +9,7 @@ from tallybridge.operators.keys import key_violations, require_none
 from tallybridge.operators.planning import PlanAssumptions
 from tallybridge.session import side_by_side
 from tallybridge.sources.csv_files import read_csv
-from tallybridge.sources.frames import as_report, materialize
+from tallybridge.sources.frames import as_report, in_reading_order, materialize
 from tallybridge.sources.schemas import FLAT_ROSTER, SCHEMAS
 from tallybridge.sources.store import Partitions, Revision, Store
 from tallybridge.sources.tables import read_checked
@@ -17,6 +17,8 @@ from tallybridge.streaming.runner import follow, replay
 
 logger = logging.getLogger(__name__)
 
+_READING_ORDER = ("network_id", "place", "step_num", "unit_id", "region", "week_num")
+
 
 def weekly_plan_build(
     spark: SparkSession,
@@ -109,23 +111,23 @@ def weekly_business_review(
     weekly, roster = read_checked(spark, data_dir, "unit_weekly", "unit_roster")
     with Store.for_job(spark, output_dir, "weekly_business_review").revise() as revision:
         latest = revision.write("latest_reports", feed.latest_reports(weekly))
-        # Six of the nine reports need only one of these two much smaller tables.
-        weeks, recent = materialize(
-            variance.bridge_totals(latest, ["network_id", "week_num", "week_start"]),
-            variance.recent_units(latest),
-        )
+        # Eight of the nine reports need only these three much smaller tables.
+        weeks, units = materialize(variance.regional_weeks(latest), variance.unit_histories(latest))
+        (recent,) = materialize(variance.recent_units(latest, totals=weeks))
         pack = {
-            "headline": variance.network_headline(latest, weeks, roster),
+            "headline": variance.network_headline(units, weeks, roster),
             "plan_vs_actual": variance.plan_vs_actual(weeks),
             "variance_bridge": variance.variance_bridge(weeks),
             "worst_units": variance.worst_units(recent),
-            "churn_impact": variance.churn_impact(latest),
-            "rate_trend": variance.rate_trend(latest),
+            "churn_impact": variance.churned_units(units),
+            "rate_trend": variance.rate_trend(weeks),
             "ramp_performance": variance.ramp_performance(latest, roster),
             "bridge_waterfall": variance.bridge_waterfall(weeks),
             "rate_concentration": variance.rate_concentration(recent),
         }
-        written = revision.write_all({name: as_report(table) for name, table in pack.items()})
+        written = revision.write_all(
+            {name: in_reading_order(as_report(pack[name]), _READING_ORDER) for name in pack}
+        )
     return written["headline"]
 
 

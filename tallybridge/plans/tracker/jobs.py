@@ -2,8 +2,11 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import suppress
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,22 +16,31 @@ from tallybridge.operators.keys import key_violations, require_none
 from tallybridge.operators.kpi import KPI_KEY
 from tallybridge.plans.tracker import reports
 from tallybridge.session import side_by_side
-from tallybridge.sources.frames import as_report, conform, materialize, table_from_records
+from tallybridge.sources.frames import (
+    as_report,
+    conform,
+    in_reading_order,
+    materialize,
+    table_from_records,
+)
 from tallybridge.sources.schemas import ID, TEXT, record
 from tallybridge.sources.store import Revision, Store
 from tallybridge.sources.tables import read_checked
 
 logger = logging.getLogger(__name__)
 
+# Each report's operator, and which of two shared tables it is drawn from.
 NAMED_REPORTS = {
-    "revenue_variance": reports.revenue_variance,
-    "margin_beats": reports.margin_beats,
-    "operating_income_notes": reports.operating_income_notes,
-    "kpi_scorecard": reports.kpi_scorecard,
-    "hit_rate": reports.hit_rate,
+    "revenue_variance": (kpi.kpi_variance, "results"),
+    "margin_beats": (kpi.margin_beats, "results"),
+    "operating_income_notes": (kpi.annotated_variance, "results"),
+    "kpi_scorecard": (kpi.kpi_scorecard, "results"),
+    "hit_rate": (kpi.placed_by_hit_rate, "counts"),
 }
 RUN_LOG = record(report=TEXT, row_count=ID, error=TEXT)
 
+_READING_ORDER = ("company_id", "place", "metric", "quarter_id")
+
 
 def kpi_tracker_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -72,24 +84,29 @@ def kpi_tracker_report(
 ) -> DataFrame:
     """Publish one named report, or all five, and return each company's beat and miss counts.
 
-    ``run_log`` records each report's row count or error. A report that fails keeps its earlier
-    rows and does not stop the others.
+    ``run_log`` records the row count or error of each report's last run. A report that fails keeps
+    its earlier rows and does not stop the others.
     """
     if report is not None and report not in NAMED_REPORTS:
         raise SettingError(f"unknown report {report!r}; choose from {', '.join(NAMED_REPORTS)}")
-    companies, *_, log = read_checked(spark, data_dir, *reports.TABLES)
-    counts = kpi.beat_miss_breakdown(log)
+    companies, quarters, guidance, actuals, log = read_checked(spark, data_dir, *reports.TABLES)
+    names = list(NAMED_REPORTS) if report is None else [report]
+    (counts,) = materialize(kpi.beat_miss_breakdown(log))
+    shared = {"counts": counts, "results": kpi.tracked_results(guidance, actuals, quarters, log)}
+    if report is None:
+        # Should this fail, each report that needs it meets the same error and logs it as its own.
+        with suppress(Py4JJavaError, PySparkException):
+            (shared["results"],) = materialize(shared["results"])
     summary = counts.join(companies, "company_id", "left").select(
         *kpi.SERIES, "ticker", "company_name", *counts.drop(*kpi.SERIES).columns
     )
     with Store.for_job(spark, output_dir, "kpi_tracker_report").revise() as revision:
-        outcomes = side_by_side(
-            spark,
-            lambda name: _publish_report(spark, data_dir, revision, name),
-            NAMED_REPORTS if report is None else [report],
-        )
+        outcomes = side_by_side(spark, lambda name: _publish_report(revision, name, shared), names)
         run_log = table_from_records(spark, outcomes.values(), RUN_LOG)
-        return revision.write_all({"run_log": run_log, "summary": summary})["summary"]
+        if "run_log" in revision.tables:
+            run_log = run_log.union(revision.read("run_log").where(~F.col("report").isin(names)))
+        tables = {"run_log": run_log, "summary": in_reading_order(summary, _READING_ORDER)}
+        return revision.write_all(tables)["summary"]
 
 
 def kpi_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,9 +147,11 @@ def _require_sound_keys(tables: Mapping[str, DataFrame]) -> None:
     require_none(primary.unionByName(reports.fact_violations(tables)), ["table_name"])
 
 
-def _publish_report(spark: SparkSession, data_dir: str, revision: Revision, name: str) -> dict:
+def _publish_report(revision: Revision, name: str, shared: Mapping[str, DataFrame]) -> dict:
+    operator, source = NAMED_REPORTS[name]
     try:
-        written = revision.write(name, NAMED_REPORTS[name](spark, data_dir))
+        rows = as_report(operator(shared[source]))
+        written = revision.write(name, in_reading_order(rows, _READING_ORDER))
         return {"report": name, "row_count": written.count()}
     except Exception as error:
         logger.exception("report %s failed", name)

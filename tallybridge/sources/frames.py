@@ -1,6 +1,6 @@
 """Bringing a DataFrame into a job and handing one out: typing, spreading, storing."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -68,5 +68,11 @@ def as_report(df: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def in_reading_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort each file of a result by those of some columns that it has. Nothing is shuffled."""
+    present = [name for name in order if name in df.columns]
+    return df.sortWithinPartitions(present) if present else df
+
+
 def _decimal_columns(df: DataFrame) -> set[str]:
     return {field.name for field in df.schema if isinstance(field.dataType, DecimalType)}
