@@ -18,7 +18,8 @@ def project_underwriting(
     """Underwrite every project and return the verdicts: capex, debt, NPV, IRR, cover, go or no-go.
 
     Publishes ``verdicts`` with the schedules and sensitivities behind them. Projects whose
-    assumptions cannot be modelled go to ``quarantine`` with the reason.
+    assumptions cannot be modelled go to ``quarantine`` with the reason, and those that are
+    underwritten but can have no capex schedule to ``unscheduled``.
     """
     (submitted,) = read_checked(spark, data_dir, "projects")
     projects = capital.usable(submitted, capital.TO_SELL)
@@ -26,6 +27,7 @@ def project_underwriting(
         "verdicts": as_report(capital.investment_screen(projects, min_dscr)),
         "quarantine": capital.unusable(submitted, capital.TO_SELL),
         "capex_schedule": capital.capex_phasing(projects),
+        "unscheduled": capital.unusable(projects, capital.TO_BUILD),
         "cash_flows": as_report(capital.project_cash_flows(projects)),
         "debt_cover": as_report(capital.dscr_schedule(projects)),
     }

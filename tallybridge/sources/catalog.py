@@ -27,8 +27,11 @@ def register_folder(spark: SparkSession, folder: str) -> None:
 def run_sql(
     spark: SparkSession, text: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run a statement with ``:name`` parameters. Values are bound as data, never spliced in."""
+    """Run a query with ``:name`` parameters. Values are bound as data, never spliced in.
+
+    Only a query parses inside parentheses, so a statement that would change anything is refused.
+    """
     try:
-        return spark.sql(text, args=dict(parameters or {}))
+        return spark.sql(f"({text.rstrip().rstrip(';')}\n)", args=dict(parameters or {}))
     except AnalysisException as error:
         raise StatementError(error.getMessage() or str(error)) from error

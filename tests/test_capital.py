@@ -130,3 +130,12 @@ def test_a_year_in_which_a_portfolio_exactly_breaks_even_changes_no_sign(spark):
     earning = shared | {"size_mw": 1, "yield_on_cost": 0.3, "ramp": [1, 1, 1]}
     pooled = capital.portfolio_returns(projects(spark, losing, earning)).first()
     assert pooled[1:] == (2, 4, pytest.approx(3.3), pytest.approx(0.51764, abs=1e-5))
+
+
+def test_a_project_without_build_months_is_listed_as_unscheduled(spark, tmp_path, output_dir, store):
+    submitted = variants({}, {"build_months": None}, {"build_months": 0}, {"size_mw": 0})
+    project_underwriting(spark, write_tables(tmp_path, projects=submitted), output_dir)
+    assert values(store.read("unscheduled"), "project_id", "reason") == [
+        (1, "build_months is missing"),
+        (2, "build_months is not positive"),
+    ]

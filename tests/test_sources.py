@@ -127,6 +127,16 @@ def test_a_faulty_statement_reports_its_error(spark, small_dir, statement, fault
         named_sql_report(spark, small_dir, statement)
 
 
+def test_a_report_accepts_queries_only(spark, small_dir, tmp_path):
+    query = "WITH one AS (SELECT 1 AS n) SELECT * FROM one ORDER BY n;"
+    assert named_sql_report(spark, small_dir, query).collect() == [(1,)]
+    insert = f"INSERT OVERWRITE DIRECTORY '{tmp_path}/out' USING parquet SELECT 1 AS n"
+    for statement in (insert, f"WITH one AS (SELECT 1) {insert}", "DROP VIEW guidance"):
+        with pytest.raises(StatementError):
+            named_sql_report(spark, small_dir, statement)
+    assert not list(tmp_path.iterdir())
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
