@@ -48,6 +48,11 @@ def drop_file(inbox: Path, table: str, records: Iterable[Record]) -> None:
     pq.write_table(arrow_table(table, records), inbox / name)
 
 
+def records(fields: str, *rows: tuple) -> list[dict[str, Any]]:
+    """Rows of values for some blank-separated fields. A table with companies gets company 1."""
+    return [{"company_id": 1} | dict(zip(fields.split(), row, strict=True)) for row in rows]
+
+
 def values(df: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a result, or all, as sorted tuples with decimals as floats."""
     rows = map(tuple, as_report(df, *columns).collect())
