@@ -1,4 +1,4 @@
-"""The monthly close."""
+"""The monthly close, with a flat or a matched elimination."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.errors import ReconciliationError
-from tallybridge.operators import consolidation
+from tallybridge.functions.arithmetic import Number
+from tallybridge.operators import consolidation, intercompany
 from tallybridge.operators.consolidation import Terms
 from tallybridge.session import side_by_side
 from tallybridge.sources.frames import as_report, materialize
@@ -52,3 +53,35 @@ def consolidation_close(
         if first_break := breaks.first():
             raise ReconciliationError(f"entities and statement differ: {first_break.asDict()}")
     return as_report(statement)
+
+
+def intercompany_matching(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    take_rate: Number = Terms.take_rate,
+    overhead: Number = Terms.overhead,
+    tolerance: Number = intercompany.TOLERANCE,
+) -> DataFrame:
+    """Eliminate the invoices that seller and buyer agree on, and return each month's statement.
+
+    The sides agree if their totals differ by at most ``tolerance``. Publishes ``statement``, all
+    ``invoices``, the ``schedule`` by seller and buyer, and unusable bookings as ``quarantine``.
+    Nothing is published unless the schedule adds up to the eliminations.
+    """
+    inputs = ("intercompany_bookings", "entity_gmv", "fx_rates")
+    bookings, postings, fx_rates = read_checked(spark, data_dir, *inputs)
+    terms, screened = Terms(take_rate, overhead=overhead), intercompany.screen_bookings(bookings)
+    with Store.for_job(spark, output_dir, "intercompany_matching").revise() as revision:
+        invoices = revision.write("invoices", intercompany.match_invoices(screened, tolerance))
+        written = revision.write_all(
+            {
+                "quarantine": screened.where("reason IS NOT NULL"),
+                "schedule": intercompany.reconciliation_schedule(invoices, fx_rates, terms),
+                "statement": intercompany.matched_statement(invoices, postings, fx_rates, terms),
+            }
+        )
+        breaks = intercompany.elimination_breaks(written["schedule"], written["statement"])
+        if first_break := breaks.first():
+            raise ReconciliationError(f"schedule and statement differ: {first_break.asDict()}")
+    return as_report(written["statement"])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.functions.arithmetic import Number
-from tallybridge.operators import growth, segments
+from tallybridge.operators import commentary, growth, segments
 from tallybridge.operators.segments import HOME, REPORT_YEARS
 from tallybridge.plans.growth.scenarios import SCENARIOS, Scenario, scenario_table
 from tallybridge.sources.frames import as_report
@@ -199,6 +199,17 @@ def scenario_backtest(
     return as_report(growth.scenario_backtest(_financials(spark, data_dir), cases))
 
 
+def growth_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years that a company's commentary must explain, one row per event.
+
+    Events are a first profit, profit falling despite growth, a fall in subscribers, record net adds
+    and a new largest segment. Net adds count only segments that are known in both years.
+    """
+    of_profit = commentary.profit_turning_points(_financials(spark, data_dir))
+    of_subscribers = commentary.subscriber_turning_points(_segments(spark, data_dir))
+    return as_report(of_profit.unionByName(of_subscribers))
+
+
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "segment_years")
 

@@ -1,4 +1,4 @@
-"""The declared schemas of the twelve input tables. Types are never inferred."""
+"""The declared schemas of the thirteen input tables. Types are never inferred."""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -132,6 +132,18 @@ SCHEMAS: dict[str, StructType] = {
     ),
     # Reporting currency per local unit: one row per scenario, currency and month.
     "fx_rates": record(scenario=TEXT, currency=TEXT, month_start=DATE, rate=DecimalType(12, 6)),
+    # One party's booking of an invoice within a group. Rows with the same booking_id are copies.
+    "intercompany_bookings": record(
+        booking_id=ID,
+        group_id=ID,
+        seller_id=ID,
+        buyer_id=ID,
+        side=TEXT,
+        invoice_no=TEXT,
+        currency=TEXT,
+        month_start=DATE,
+        amount=DecimalType(18, 3),
+    ),
     # The assumptions for one capital project: money in millions, rates as yearly fractions.
     "projects": record(
         project_id=ID,

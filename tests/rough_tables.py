@@ -1,4 +1,4 @@
-"""All twelve input tables at their worst, made up for the tests.
+"""All thirteen input tables at their worst, made up for the tests.
 
 Only keys are sound. Everything else is drawn from a few values, so that nulls, zeros, negatives,
 ties, exact halves, copies and awkward text all meet each other.
@@ -22,7 +22,8 @@ MONTHS = [date(year, month, 1) for year in (2023, 2024) for month in (1, 12)]
 def rough_tables(seed: int) -> dict[str, list[dict]]:
     """The records of every table; the same for the same seed."""
     draw = random.Random(seed)
-    return _delivery(draw) | _tracker(draw) | _growth(draw) | _consolidation(draw) | _capital(draw)
+    areas = (_delivery, _tracker, _growth, _consolidation, _capital, _intercompany)
+    return {name: rows for area in areas for name, rows in area(draw).items()}
 
 
 def _some(draw: random.Random, make, most: int) -> list | None:
@@ -218,3 +219,21 @@ def _capital(draw: random.Random) -> dict[str, list[dict]]:
         for project in range(400)
     ]
     return {"projects": projects}
+
+
+def _intercompany(draw: random.Random) -> dict[str, list[dict]]:
+    pick, bookings = draw.choice, []
+    for booking_id in range(900):
+        booking = {
+            "booking_id": booking_id,
+            "group_id": pick([1, 1, 2, 77]),
+            "seller_id": pick([None, 1, 2, 1, 2, 3]),
+            "buyer_id": pick([None, 1, 2, 1, 2, 3]),
+            "side": pick([None, "Sale"] + ["sale", "purchase"] * 5),
+            "invoice_no": pick([None, " -", "IC-1", "ic 1", "IC1", "IC-2", "é", "É", "IC\t1"]),
+            "currency": pick(CURRENCIES + CURRENCIES[:2] * 3),
+            "month_start": pick(MONTHS),
+            "amount": pick([None, 0, -5, 5, 5, 5, 5.005, 5.006, 10]),
+        }
+        bookings += [booking] * pick([1, 1, 2])
+    return {"intercompany_bookings": bookings}

@@ -115,6 +115,7 @@ def test_underwriting_publishes_its_workings_and_its_rejects(spark, tmp_path, ou
         "verdicts": 1,
         "quarantine": 1,
         "capex_schedule": 22,
+        "unscheduled": 0,
         "cash_flows": 7,
         "debt_cover": 6,
         "yield_on_cost_sensitivity": 5,
