@@ -113,7 +113,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
     )
     reach, window = matching.reach, matching.window
     differing = " + ".join(
-        f"IF(around[{word}] = item_around[{word}], 0L, {2**word}L)" for word in range(reach + window)
+        f"IF(around[{n}] = item_around[{n}], 0L, {2**n}L)" for n in range(reach + window)
     )
     compared = derive(hits, differing=differing, length=f"least(item_words, {window})")
     return (
@@ -134,7 +134,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
 
 
 def _seeds(texts: DataFrame, matching: Matching, sieve: Sieve) -> DataFrame:
-    """The seeds that pass a sieve: their position ``at``, and the hashes of the words ``around``."""
+    """The seeds that pass a sieve: their position ``at``, and the hashed words ``around``."""
     widest = max(map(len, matching.masks))
     factors = scramble(1 + np.arange(len(matching.masks) * widest)).reshape(-1, widest) | 1
     neighbours = np.arange(-matching.reach, matching.window)

@@ -5,7 +5,7 @@ two scalars: one makes the estimate of an inner product unbiased, the other boun
 and Long, "RaBitQ", SIGMOD 2024). A query estimates its products by counting bits, and computes
 exactly only those whose upper bound reaches the best found so far.
 
-Blocks of queries meet blocks of the index, so a task's memory does not depend on the size of either.
+Blocks of queries meet blocks of the index, so a task's memory depends on the size of neither.
 """
 
 from collections.abc import Iterator
@@ -109,13 +109,16 @@ def search(
     n_asked, n_indexed = (df.count() * dimensions // block_values + 1 for df in (asked, index.rows))
 
     def search_tile(questions: pa.Table, entries: pa.Table) -> pa.Table:
-        found = _nearest(quantiser, questions, entries, k, confidence) if entries and questions else []
-        return pa.Table.from_batches((pa.record_batch(each, schema=fields) for each in found), fields)
+        if not questions or not entries:
+            return fields.empty_table()
+        found = _nearest(quantiser, questions, entries, k, confidence)
+        return pa.table([np.concatenate(column) for column in zip(*found)], schema=fields)
 
     tile = ["query_block", "index_block"]
     left = _in_blocks(asked, "query_block", n_asked, "index_block", n_indexed)
     right = _in_blocks(index.rows, "index_block", n_indexed, "query_block", n_asked)
-    found = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search_tile, _FOUND_SCHEMA)
+    tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
+    found = tiles.applyInArrow(search_tile, _FOUND_SCHEMA)
     best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 

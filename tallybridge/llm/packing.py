@@ -128,8 +128,8 @@ def plan_sequences(histogram: Mapping[int, int], costs: Mapping[int, float]) ->
 def _filled(batch: Batch, length: int, each: int, pieces: int) -> Iterator[Batch]:
     """A batch after a placement: its full share of pieces, a rest, and none."""
     full, rest = divmod(pieces, each)
-    first = batch.first
-    for count, taken in ((full, each), (min(rest, 1), rest), (batch.count - full - min(rest, 1), 0)):
+    first, partly = batch.first, min(rest, 1)
+    for count, taken in ((full, each), (partly, rest), (batch.count - full - partly, 0)):
         if count:
             yield Batch(batch.room - taken * length, first, count, batch.used + taken * length)
             first += count

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.errors import SettingError
 from tallybridge.llm.documents import KEY, join_findings, keyed, stored
-from tallybridge.operators.groups import aggregate, attach
+from tallybridge.operators.groups import aggregate, attach, derive
 
 MIN_RUN = 3
 
@@ -107,7 +107,7 @@ def _rewritten(docs: DataFrame, min_run: int) -> DataFrame:
         _lines(F.col("doc.text")).alias("lines"),
     )
     kept = "transform(array_except(sequence(1, size(lines)), removed), n -> element_at(lines, n))"
-    return joined.selectExpr("*", f"IF(size(removed) = 0, row.text, array_join({kept}, '\\n')) text")
+    return derive(joined, text=f"IF(size(removed) = 0, row.text, array_join({kept}, '\\n'))")
 
 
 def _lines(text: Column) -> Column:

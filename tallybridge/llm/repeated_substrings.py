@@ -155,7 +155,7 @@ def _merge_copies(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _split_buckets(stretches: DataFrame, depth: int, width: int, max_bucket: int) -> DataFrame:
     """One distributed pass: regroup windows by their distance to the anchor, ``width`` at a time.
 
-    The windows of such a band overlap in all but ``width - 1`` bytes, and that overlap is the digit.
+    The windows of such a band overlap in all but ``width - 1`` bytes; that overlap is the digit.
     """
     nearest = f"lead - length(bytes) + {depth}"
     bands = stretches.selectExpr(
@@ -222,7 +222,7 @@ def _cuts(spans: DataFrame) -> DataFrame:
         return merge_spans(starts, starts + np.repeat(marks.field("length"), repeats))
 
     def work(batch: pa.RecordBatch) -> Iterator[list]:
-        yield [batch["doc_id"], batch["text_hash"], [merged(each.values) for each in batch["marks"]]]
+        yield [*(batch[name] for name in KEY), [merged(each.values) for each in batch["marks"]]]
 
     marks = aggregate(spans, KEY, marks="collect_list(struct(starts, skip, length))")
     return map_batches(marks, work, f"{KEY_SCHEMA}, cuts array<int>")
@@ -233,7 +233,8 @@ def _kept_bytes(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         bounds = [0, *edges, None]
         return text and b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
 
-    return pa.array([kept(text.as_py(), edges.as_py()) for text, edges in zip(texts, cuts)], pa.binary())
+    remains = [kept(text.as_py(), edges.as_py()) for text, edges in zip(texts, cuts)]
+    return pa.array(remains, pa.binary())
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:

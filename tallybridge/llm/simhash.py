@@ -126,7 +126,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+    joined = map(b" ".join, shingles)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, joined, repeat(_SEED)), "<u8")
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))

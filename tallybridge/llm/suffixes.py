@@ -1,5 +1,6 @@
 """Anchoring the suffixes of a text by their content, and sorting them to a limited depth."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,19 +11,14 @@ _POSITION_BITS = 16
 _DIGIT_BYTES = 8
 
 
-def anchor_bytes(depth: int) -> int:
-    """The length of the substrings that serve as anchors for windows of ``depth`` bytes."""
-    return -(-depth // 4)
-
-
 def anchored_runs(text: bytes, depth: int) -> Iterator[np.ndarray]:
     """Divide the windows of ``depth`` bytes into runs of neighbours that have the same anchor.
 
-    A window's anchor is its substring of least hash, the leftmost if several tie. Equal windows
-    therefore have equal anchors, equally far in. This yields matrices with a row per run: the
-    anchor's hash, its distance from the run's start, and where the run's bytes start and end.
+    A window's anchor is its quarter-length substring of least hash, the leftmost if several tie.
+    Equal windows therefore have equal anchors, equally far in. This yields matrices with a row per
+    run: the anchor's hash, its distance from the run's start, and where the run starts and ends.
     """
-    width = anchor_bytes(depth)
+    width = math.ceil(depth / 4)
     step = 2**_POSITION_BITS - depth
     for base in range(0, len(text) - depth + 1, step):
         block = np.frombuffer(text, np.uint8)[base : base + step + depth - 1]
@@ -63,7 +59,8 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The union of half-open spans, as the alternating starts and ends of its maximal runs."""
     starts, ends = np.sort(starts), np.sort(ends)
     gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    return np.concatenate([starts[:1], np.array([ends[gaps], starts[gaps + 1]]).T.ravel(), ends[-1:]])
+    inner = np.column_stack([ends[gaps], starts[gaps + 1]]).ravel()
+    return np.concatenate([starts[:1], inner, ends[-1:]])
 
 
 def _without_loners(members: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

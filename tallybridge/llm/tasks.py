@@ -1,6 +1,6 @@
 """Running NumPy code over texts inside Spark's tasks, a bounded number of bytes at a time.
 
-A text is never cut, so a task's memory follows the larger of ``PORTION_BYTES`` and its longest text.
+A text is never cut, so a task's memory follows ``PORTION_BYTES`` or else its longest text.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence

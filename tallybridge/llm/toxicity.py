@@ -159,7 +159,8 @@ def _candidate_cues(
     totals = aggregate(tallies, ["cue"], docs="sum(docs)", toxic="sum(toxic)", uses="sum(uses)")
     share = F.col("toxic") / F.col("docs")
     clean_term = F.coalesce((1 - share) * F.log((1 - share) / (1 - base_rate)), F.lit(0.0))
-    ranked = derive(totals, evidence=F.col("docs") * (share * F.log(share / base_rate) + clean_term))
+    toxic_term = share * F.log(share / base_rate)
+    ranked = derive(totals, evidence=F.col("docs") * (toxic_term + clean_term))
     doubles_the_odds = share >= 2 * base_rate / (1 + base_rate)
     best = (
         ranked.where(doubles_the_odds & F.expr(f"toxic >= 2 AND uses <= {max_occurrences:d}"))

@@ -34,7 +34,11 @@ _TITLE = re.compile(rf"<title(?=[\s>]){_REST_OF_TAG}([^<]*+)", re.I)
 _CHARSET = re.compile(r"""charset\s*+=\s*+["']?([\w.:-]+)""", re.I)
 _CHUNK_HEAD = re.compile(rb"\s*+([0-9a-fA-F]{1,8})[^\n]*+\n")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{16,}+;?")
-_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+_MARKS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
 
 
 @dataclass(frozen=True)
@@ -107,7 +111,7 @@ def _unpack(data: bytes, coding: str | None) -> bytes:
 
 
 def _decode(data: bytes, content_type: str) -> str:
-    """Decode by the byte order mark, the header, or the page's own word; failing those, as UTF-8."""
+    """Decode by the byte order mark, the header, or the page's own word; else as UTF-8."""
     marked = [charset for mark, charset in _MARKS.items() if data.startswith(mark)]
     for charset in [*marked, *_CHARSET.findall(f"{content_type} {data[:1024].decode('latin-1')}")]:
         try:

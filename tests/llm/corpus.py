@@ -6,10 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Names of the operators' working and result columns, which an input may well use too.
-CLASHING = (
-    "score", "predicted", "label", "fingerprint", "component_id", "text_hash", "row", "doc",
-    "found", "lines", "removed", "n_tokens", "block", "bytes", "cuts", "seed", "item_id", "a.b",
-)
+CLASHING = """score predicted label fingerprint component_id text_hash row doc found lines removed
+    n_tokens block bytes cuts seed item_id a.b""".split()
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeioué"]
 

@@ -53,7 +53,8 @@ def test_losses_equal_those_of_plain_models(spark, order, sizes):
 
 
 def test_every_odd_row_gets_a_finite_score(spark):
-    found = cross_entropy_difference(documents(spark, odd_rows()), F.expr("doc_id > 9003")).collect()
+    docs = documents(spark, odd_rows())
+    found = cross_entropy_difference(docs, F.expr("doc_id > 9003")).collect()
     assert in_order(row[:1] for row in found) == in_order(row[:1] for row in odd_rows())
     assert all(math.isfinite(row.score) for row in found)
     sizes = {row.doc_id: row.n_tokens for row in found}

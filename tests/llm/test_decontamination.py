@@ -59,7 +59,8 @@ def test_finds_exactly_the_overlaps_however_full_the_filter(spark, monkeypatch,
 
 def test_any_two_substitutions_in_a_window_are_tolerated_and_three_are_not(spark):
     pairs = [(first, second) for first in range(13) for second in range(first)]
-    docs = [*enumerate(changed(ITEM[:13], *pair) for pair in pairs), (-1, changed(ITEM[:13], 0, 1, 2))]
+    window = ITEM[:13]
+    docs = [*enumerate(changed(window, *pair) for pair in pairs), (-1, changed(window, 0, 1, 2))]
     kept = drop_contaminated(documents(spark, docs), benchmark(spark, [(1, changed(ITEM))]))
     assert [row.doc_id for row in kept.collect()] == [-1]
 

@@ -117,8 +117,8 @@ def test_every_odd_record_has_a_defined_outcome(spark):
     with_extras = records(spark, sources).selectExpr("*", "1 AS problem")
     rows = build_derivatives(with_extras, carry=["number"]).collect()
     outcomes = [
-        [(row.warc_type, bool(row.problem), row.source_verified) for row in rows if row.number == at]
-        for at in range(9)
+        [(row.warc_type, bool(row.problem), row.source_verified) for row in rows if row.number == n]
+        for n in range(9)
     ]
     assert outcomes == [[(None, True, None)]] * 4 + [
         [],
@@ -135,9 +135,10 @@ def test_every_odd_record_has_a_defined_outcome(spark):
 
 
 def test_archives_round_trip_byte_for_byte(spark, output_dir):
-    sources = [response(http(PAGE)), response(b""), response(bytes(range(256)) + b"\r\n\r\nWARC/1.1")]
+    sources = list(map(response, [http(PAGE), b"", bytes(range(256)) + b"\r\n\r\nWARC/1.1"]))
     write_archives(records(spark, [*sources, None]), output_dir)
-    assert sorted(row.record for row in read_archives(spark, output_dir).collect()) == sorted(sources)
+    read_back = read_archives(spark, output_dir).collect()
+    assert sorted(row.record for row in read_back) == sorted(sources)
 
 
 def test_plain_and_record_wise_gzipped_files_are_read_up_to_their_damage(spark, tmp_path):

@@ -55,7 +55,8 @@ def test_each_stage_catches_its_case_and_leaves_the_rest(spark, tmp_path):
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     encode = encoding(read_ranks()).encode_ordinary
     assert {piece.doc_id for piece in pieces} == {doc_id for doc_id, _ in rows}
-    assert sum(piece.n_tokens for piece in pieces) == sum(len(encode(text or "")) for _, text in rows)
+    n_tokens = sum(len(encode(text or "")) for _, text in rows)
+    assert sum(piece.n_tokens for piece in pieces) == n_tokens
 
 
 @pytest.mark.parametrize(("docs", "packed"), [([], []), ([(2, "Same."), (1, "same.")], [1])])

@@ -68,7 +68,8 @@ def test_trees_learn_an_interaction_and_the_flat_arrays_walk_like_trees():
 
 def test_odd_rows_are_learned_from_and_scored(spark):
     docs = documents(spark, odd_rows())
-    marks = [(9000, 0), (9001, 0), (9002, 0), (9003, 1), (9004, 1), (9005, 1), (None, 1), (9003, None)]
+    marks = [(9000, 0), (9001, 0), (9002, 0), (9003, 1), (9004, 1), (9005, 1)]
+    marks += [(None, 1), (9003, None)]
     scored = score_quality(docs, fit_quality(docs, labels(spark, marks))).collect()
     assert in_order(row[:1] for row in scored) == in_order(row[:1] for row in odd_rows())
     verdicts = {row.doc_id: row[1:] for row in scored}
@@ -92,5 +93,6 @@ def test_held_out_accuracy(spark, medium_dir):
     scored = quality_scores(spark, medium_dir).join(marks, "doc_id").collect()
     taught = {row.doc_id for row in training_labels(spark, medium_dir).collect()}
     for row in scored:
-        assert row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) == (row.doc_id not in taught)
+        assert row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2)
+        assert row.held_out == (row.doc_id not in taught)
     assert np.mean([row.predicted == row.quality for row in scored if row.held_out]) > 0.95

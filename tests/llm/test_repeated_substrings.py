@@ -20,8 +20,8 @@ TWO_LETTERS = st.lists(st.sampled_from(b"\0a"), min_size=1, max_size=120).map(by
 
 def every_window(rows, depth: int) -> list[tuple]:
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    counts = Counter(text[at : at + depth] for _, text in texts for at in range(len(text) - depth + 1))
-    results = []
+    windows = (text[at : at + depth] for _, text in texts for at in range(len(text) - depth + 1))
+    counts, results = Counter(windows), []
     for doc_id, text in texts:
         covered = bytearray(len(text))
         for at in range(len(text) - depth + 1):

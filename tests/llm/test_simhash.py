@@ -90,9 +90,13 @@ def test_groups_equal_those_of_all_pairs(spark):
     rows += [(1000 + number, rows[-1][1]) for number in range(60)]
     values = [simhash(text) for _, text in rows]
     group = {value: each for each in classes(near_pairs(values * 2, 2)) for value in each}
-    named = [(doc_id, value) for (doc_id, _), value in zip(rows, values) if doc_id is not None]
-    lowest = {value: min((i for i, v in named if v in group[value]), default=None) for value in group}
-    expected = [(doc_id, f"{value:016x}", lowest[value]) for (doc_id, _), value in zip(rows, values)]
+    ids = [doc_id for doc_id, _ in rows]
+
+    def lowest(value: int) -> int | None:
+        linked = (doc_id for doc_id, other in zip(ids, values) if other in group[value])
+        return min((doc_id for doc_id in linked if doc_id is not None), default=None)
+
+    expected = [(doc_id, f"{value:016x}", lowest(value)) for doc_id, value in zip(ids, values)]
     assert max(map(len, group.values())) > 3
     assert in_order(near_duplicate_groups(documents(spark, rows)).collect()) == in_order(expected)
 

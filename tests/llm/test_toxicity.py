@@ -69,13 +69,13 @@ def test_without_examples_nothing_is_rejected(spark):
 
 def test_labels_that_no_word_explains_go_to_the_leak(spark):
     docs = documents(spark, [(number, None) for number in range(10)])
-    guessing = fit_toxicity(docs, labels(spark, [(number, int(number < 2)) for number in range(10)]))
+    guessing = fit_toxicity(docs, labels(spark, [(n, int(n < 2)) for n in range(10)]))
     assert guessing.leak == pytest.approx(0.2, abs=0.001)
 
 
 def test_held_out_accuracy(spark, large_dir):
-    scored = toxicity_scores(spark, large_dir).join(read_input(spark, large_dir, "labels"), "doc_id")
-    recall, precision = scored.where("held_out").selectExpr(
-        "sum(predicted * toxic) / sum(toxic)", "sum(predicted * toxic) / sum(predicted)"
-    ).first()
+    marks = read_input(spark, large_dir, "labels")
+    unseen = toxicity_scores(spark, large_dir).where("held_out").join(marks, "doc_id")
+    shares = (f"sum(predicted * toxic) / sum({whole})" for whole in ("toxic", "predicted"))
+    recall, precision = unseen.selectExpr(*shares).first()
     assert recall > 0.9 and precision > 0.9
