@@ -17,8 +17,8 @@ LINES = ("revenue", *COST_LINES, "operating_income", "net_income")
 
 # A variance with the sign of its effect on profit.
 _GAIN = f"if(line_item IN {COST_LINES}, -budget_variance, budget_variance)"
-_EARLIER_YEARS = """OVER (
-    PARTITION BY company_id ORDER BY fiscal_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+_EARLIER_YEARS = """OVER (PARTITION BY company_id ORDER BY fiscal_year
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
 def statement_variances(
@@ -69,7 +69,9 @@ def executive_summary(variances: DataFrame) -> DataFrame:
         worst=f"{worst} FILTER (WHERE NOT favourable)",
     )
     return summary.selectExpr(
-        "* EXCEPT (worst)", "worst.line_item AS worst_line", "worst.budget_variance AS worst_variance"
+        "* EXCEPT (worst)",
+        "worst.line_item AS worst_line",
+        "worst.budget_variance AS worst_variance",
     )
 
 

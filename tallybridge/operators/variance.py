@@ -142,9 +142,9 @@ def regional_weeks(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
 def rate_trend(weekly: DataFrame, by: Keys = NETWORK) -> DataFrame:
     """Unweighted mean rates by region and week, to tell regional from network-wide inflation."""
     week, present = [*by, "region", "week_num"], weekly.columns
-    totals = {name: f"sum({name})" if name in present else sql for name, sql in _RATE_TOTALS.items()}
-    means = (rounded_ratio(f"{rate}_sum", f"{rate}_count", 4).alias(f"avg_{rate}") for rate in _RATES)
-    return aggregate(weekly, week, **totals).select(*week, *means)
+    sums = {name: f"sum({name})" if name in present else sql for name, sql in _RATE_TOTALS.items()}
+    means = {f"avg_{rate}": rounded_ratio(f"{rate}_sum", f"{rate}_count", 4) for rate in _RATES}
+    return derive(aggregate(weekly, week, **sums), **means).drop(*sums)
 
 
 def ramp_performance(weekly: DataFrame, roster: DataFrame, by: Keys = NETWORK) -> DataFrame:

@@ -133,7 +133,7 @@ def test_a_year_in_which_a_portfolio_exactly_breaks_even_changes_no_sign(spark):
     assert pooled[1:] == (2, 4, pytest.approx(3.3), pytest.approx(0.51764, abs=1e-5))
 
 
-def test_a_project_without_build_months_is_listed_as_unscheduled(spark, tmp_path, output_dir, store):
+def test_a_project_without_build_months_is_unscheduled(spark, tmp_path, output_dir, store):
     submitted = variants({}, {"build_months": None}, {"build_months": 0}, {"size_mw": 0})
     project_underwriting(spark, write_tables(tmp_path, projects=submitted), output_dir)
     assert values(store.read("unscheduled"), "project_id", "reason") == [
