@@ -15,8 +15,9 @@ from tallybridge.llm.tasks import byte_portions, decoded, text_bytes
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# How these vocabularies split a text before they merge its bytes.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How these vocabularies split a text before they merge its bytes. White space is taken at most
+# 65,536 characters at a time, since a run of a million overflows the tokenizer's stack.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:

@@ -87,7 +87,7 @@ def test_long_empty_unnamed_and_repeated_rows_are_all_accounted_for(spark):
 
 
 def test_tokens_are_counted_over_whole_texts(spark):
-    rows = [*odd_rows(), (1, "<|endoftext|> is ordinary text")]
+    rows = [*odd_rows(), (1, "<|endoftext|> is ordinary text"), (2, " " * 2_000_000 + "end")]
     encode = encoding(read_ranks()).encode_ordinary
     expected = [(doc_id, len(encode(text or ""))) for doc_id, text in rows]
     assert in_order(count_tokens(documents(spark, rows)).collect()) == in_order(expected)
