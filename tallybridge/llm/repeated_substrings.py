@@ -224,7 +224,7 @@ def _cuts(spans: DataFrame) -> DataFrame:
     def work(batch: pa.RecordBatch) -> Iterator[list]:
         yield [*(batch[name] for name in KEY), [merged(each.values) for each in batch["marks"]]]
 
-    marks = aggregate(spans, KEY, marks="collect_list(struct(starts, skip, length))")
+    marks = aggregate(spans, KEY, marks="collect_set(struct(starts, skip, length))")
     return map_batches(marks, work, f"{KEY_SCHEMA}, cuts array<int>")
 
 
