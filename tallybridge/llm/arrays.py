@@ -58,6 +58,25 @@ def changes(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse for non-negative integers, several times faster.
+
+    Sorting the leading bits together with the positions leaves an argsort almost nothing to do.
+    """
+    position_bits = len(values).bit_length()
+    excess = max(int(values.max(initial=0)).bit_length() + position_bits - 63, 0)
+    order = (values >> excess).view(np.int64) << position_bits | np.arange(len(values))
+    order.sort()
+    order &= 2**position_bits - 1
+    in_order = values[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        rest = np.argsort(in_order, kind="stable")
+        order, in_order = order[rest], in_order[rest]
+    first, numbers = changes(in_order), np.empty(len(values), np.intp)
+    numbers[order] = first.cumsum() - 1
+    return in_order[first], numbers
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices whose sizes add up to at most ``limit`` plus one element's."""
     starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // limit)).tolist()

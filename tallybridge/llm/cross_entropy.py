@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.errors import SettingError
 from tallybridge.llm import shared_counts
-from tallybridge.llm.arrays import chain, offsets_of
+from tallybridge.llm.arrays import chain, number_distinct, offsets_of
 from tallybridge.llm.tasks import arrow_schema, byte_portions, decoded, map_batches, text_bytes
 from tallybridge.llm.words import Characters
 from tallybridge.operators.groups import aggregate
@@ -137,7 +137,7 @@ class _Block:
             histories = np.roll(hashes[-1], 1)
             histories[self._firsts] = len(hashes) + 1
             hashes.append(chain(histories, tokens))
-        self._grams, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+        self._grams, numbers = number_distinct(np.concatenate(hashes))
         self._gram_at = numbers.reshape(order, -1)
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
@@ -164,6 +164,5 @@ class _Block:
             yield -np.add.reduceat(np.log2(probability), self._firsts) / self.per_text
 
     def _uses_in_own_text(self, grams: np.ndarray) -> np.ndarray:
-        pairs = self._text * len(self._grams) + grams
-        _, pair, uses = np.unique(pairs, return_inverse=True, return_counts=True)
-        return uses[pair]
+        _, pair = number_distinct(self._text * len(self._grams) + grams)
+        return np.bincount(pair)[pair]

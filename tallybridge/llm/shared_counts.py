@@ -16,7 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tallybridge.llm.arrays import changes
+from tallybridge.llm.arrays import changes, number_distinct
 
 PARCEL_SCHEMA = "sender long, shard long, hashes binary, counts binary"
 
@@ -82,7 +82,7 @@ class _Merged:
         self._group = group
         parts = [_unpack(steps).view(np.uint64).cumsum() for steps in group["hashes"].to_pylist()]
         self._cuts = np.cumsum([len(part) for part in parts])[:-1]
-        self._hashes, self._places = np.unique(np.concatenate(parts), return_inverse=True)
+        self._hashes, self._places = number_distinct(np.concatenate(parts))
 
     def sums(self) -> tuple[np.ndarray, np.ndarray]:
         counts = np.concatenate(list(map(_unpack, self._group["counts"].to_pylist())))
@@ -98,7 +98,7 @@ class _Merged:
 
 def _pack(values: np.ndarray) -> bytes:
     """Compress 64-bit integers byte plane by byte plane, so that small ones cost almost nothing."""
-    return zstandard.compress(values.ravel().view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(values.ravel().view(np.uint8).reshape(-1, 8).T.ravel(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
