@@ -9,7 +9,7 @@ from tallybridge.operators.keys import key_violations, require_none
 from tallybridge.operators.planning import PlanAssumptions
 from tallybridge.session import side_by_side
 from tallybridge.sources.csv_files import read_csv
-from tallybridge.sources.frames import as_report, in_reading_order, materialize
+from tallybridge.sources.frames import as_report, in_reading_order, materialize, spread
 from tallybridge.sources.schemas import FLAT_ROSTER, SCHEMAS
 from tallybridge.sources.store import Partitions, Revision, Store
 from tallybridge.sources.tables import read_checked
@@ -34,7 +34,7 @@ def weekly_plan_build(
     (roster,) = read_checked(spark, data_dir, "unit_roster")
     profile = feed.table_profile(planning.period_spine(roster, assumptions))
     files = {
-        "weekly_plan": planning.weekly_plan(roster, assumptions),
+        "weekly_plan": planning.weekly_plan(spread(roster, "unit_id"), assumptions),
         "roster": roster.select(FLAT_ROSTER.names),
         "summary": profile.where("scope = 'all'").drop("scope", "network_id"),
     }

@@ -33,6 +33,14 @@ def conform(df: DataFrame, table: str, /, **expressions: str) -> DataFrame:
     return df.select(columns)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions, ahead of a step that turns each into many.
+
+    Spark sizes tasks by the bytes that they read, so it would leave that step to too few of them.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def parquet_writer(df: DataFrame) -> DataFrameWriter:
     """A Parquet writer that builds no dictionaries for amounts, which rarely repeat."""
     plain = {f"parquet.enable.dictionary#{name}": False for name in _decimal_columns(df)}
