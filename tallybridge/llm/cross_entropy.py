@@ -7,7 +7,8 @@ document's score is the mean difference (Moore and Lewis, ACL 2010). Its own n-g
 of both models, so it gains nothing from being in the target itself.
 
 Neither model is pruned or broadcast. Documents are dealt into blocks, and each block trades the
-counts of its own n-grams for their corpus-wide counts (see ``shared_counts``).
+counts of its own n-grams for their corpus-wide counts (see ``shared_counts``). A row that repeats is
+in its block once, and weighs as much as all its copies.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tallybridge.errors import SettingError
 from tallybridge.llm import shared_counts
 from tallybridge.llm.arrays import chain, number_distinct, offsets_of
+from tallybridge.llm.documents import merge_repeats, restore_repeats
 from tallybridge.llm.tasks import arrow_schema, byte_portions, decoded, map_batches, text_bytes
 from tallybridge.llm.words import Characters
 from tallybridge.operators.groups import aggregate
@@ -28,7 +30,9 @@ from tallybridge.operators.groups import aggregate
 # Stands before the first token of a text and, as a token of its own, after the last.
 _BOUNDARY = np.uint64(1)
 
-_SCORE_SCHEMA = "doc_id long, n_tokens long, target_loss double, background_loss double"
+_SCORE_SCHEMA = (
+    "doc_id long, copies long, n_tokens long, target_loss double, background_loss double"
+)
 
 
 @dataclass(frozen=True)
@@ -81,14 +85,14 @@ def cross_entropy_difference(
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(texts, smoothing.order)
         losses = block.losses(shared_counts.answered_counts(answers), sizes, smoothing.prior)
-        return pa.table([texts["doc_id"], block.per_text, *losses], schema=fields)
+        return pa.table([texts["doc_id"], texts["copies"], block.per_text, *losses], schema=fields)
 
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-    blocks = corpus.withColumn("block", number).repartition("block").groupBy("block")
+    blocks = merge_repeats(corpus).withColumn("block", number).repartition("block").groupBy("block")
     sent = blocks.applyInArrow(count, shared_counts.PARCEL_SCHEMA)
     answers = shared_counts.corpus_counts(sent, n_blocks, fan).groupBy("sender")
-    losses = blocks.cogroup(answers).applyInArrow(score, _SCORE_SCHEMA)
-    return losses.selectExpr("*", "target_loss - background_loss AS score")
+    losses = restore_repeats(blocks.cogroup(answers).applyInArrow(score, _SCORE_SCHEMA))
+    return losses.selectExpr("* EXCEPT (copy)", "target_loss - background_loss AS score")
 
 
 def _corpus(docs: DataFrame, in_target: Column) -> DataFrame:
@@ -132,6 +136,7 @@ class _Block:
         self._firsts = offsets_of(self.per_text)[:-1]
         self._text = np.repeat(np.arange(len(texts)), self.per_text)
         self._in_target = texts["in_target"].to_numpy()[self._text]
+        self._copies = texts["copies"].to_numpy()
         hashes = [tokens]
         for _ in range(1, order):
             histories = np.roll(hashes[-1], 1)
@@ -144,6 +149,11 @@ class _Block:
         """The n-grams, and how often this block adds each to the target and to the background."""
         uses = self._gram_at[:, self._in_target], self._gram_at
         counts = [np.bincount(grams.ravel(), minlength=len(self._grams)) for grams in uses]
+        repeated = np.flatnonzero((self._copies > 1)[self._text])
+        further = self._copies[self._text[repeated]] - 1
+        for grams in self._gram_at[:, repeated]:
+            np.add.at(counts[0], grams, further * self._in_target[repeated])
+            np.add.at(counts[1], grams, further)
         return self._grams, np.column_stack(counts)
 
     def losses(self, totals: np.ndarray, sizes: _Sizes, prior: float) -> Iterator[np.ndarray]:

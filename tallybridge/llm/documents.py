@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tallybridge.errors import SettingError
 from tallybridge.operators.groups import MAX_BROADCAST_ROWS, aggregate
-from tallybridge.sources.frames import materialize
+from tallybridge.sources.frames import materialize, spread
 
 KEY = ["doc_id", "text_hash"]
 KEY_SCHEMA = "doc_id long, text_hash long"
 
+_COPIES_PER_LOT = 2**14
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write an intermediate to the shared folder, where it outlives any executor, and read it."""
@@ -39,6 +41,36 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return docs.alias("doc").join(findings.alias("found"), same, how)
 
 
+def merge_repeats(docs: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of its ``copies``.
+
+    No hash can deal equal rows to different tasks, so they must be merged before they are grouped.
+    Only the texts of rows that repeat are shuffled for that, and each task merges its own first.
+    """
+    repeated = stored(aggregate(keyed(docs), KEY, rows="count(*)").where("rows > 1"))
+    if repeated.isEmpty():
+        return docs.selectExpr("*", "1L AS copies")
+    single = join_findings(docs, repeated, "left_anti").selectExpr("*", "1L AS copies")
+    repeats = join_findings(docs, repeated, "left_semi")
+    return single.union(aggregate(repeats, docs.columns, copies="count(*)"))
+
+
+def restore_repeats(merged: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, numbered from 0 in ``copy``.
+
+    The further copies of a row are made in lots of bounded size, each by any task.
+    """
+    merged = stored(merged)
+    lots = merged.where("copies > 1").selectExpr(
+        "*", f"explode(sequence(1L, copies - 1, {_COPIES_PER_LOT})) AS lot"
+    )
+    further = spread(lots, *lots.columns).selectExpr(
+        "* EXCEPT (copies, lot)",
+        f"explode(sequence(lot, least(lot + {_COPIES_PER_LOT}, copies) - 1)) AS copy",
+    )
+    return merged.selectExpr("* EXCEPT (copies)", "0L AS copy").union(further)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """At most ``size`` rows of ``doc_id``, ``label`` and ``text``, chosen by a hash of the id.
 

@@ -52,6 +52,20 @@ def test_losses_equal_those_of_plain_models(spark, order, sizes):
         assert row[1:] == pytest.approx((len(own), *losses, losses[0] - losses[1]))
 
 
+def test_repeats_of_a_row_weigh_as_much_as_copies_under_ids_of_their_own(spark):
+    chance = random.Random(4)
+    texts = [" ".join(chance.choices("abcde", k=chance.randint(1, 12))) for _ in range(20)]
+    rows = [*enumerate(texts), *[(20, "a b c")] * 50, *[(21, "e e d")] * 9, *[(23, None)] * 4]
+    renamed = [(100 * number + doc_id, text) for number, (doc_id, text) in enumerate(rows)]
+
+    def scores(docs: list[tuple]) -> list[tuple]:
+        chosen = F.expr("doc_id % 2 = 0")
+        found = cross_entropy_difference(documents(spark, docs), chosen, block_tokens=60).collect()
+        return sorted((row.doc_id % 100, *row[1:]) for row in found)
+
+    assert scores(rows) == [pytest.approx(row) for row in scores(renamed)]
+
+
 def test_every_odd_row_gets_a_finite_score(spark):
     docs = documents(spark, odd_rows())
     found = cross_entropy_difference(docs, F.expr("doc_id > 9003")).collect()
