@@ -12,6 +12,7 @@ each its slot. The result is that of a single pass over all pieces, however they
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +22,13 @@ from pyspark.sql import functions as F
 
 from tallybridge.errors import SettingError
 from tallybridge.llm.arrays import offsets_of
-from tallybridge.llm.documents import stored
+from tallybridge.llm.documents import restore_repeats, stored
 from tallybridge.llm.tasks import map_batches
 from tallybridge.operators.groups import aggregate
 
 # Cost of a sequence by length: a fixed overhead, its tokens, and attention between them.
 COSTS = {length: 256 + length + length**2 / 16384 for length in (512, 1024, 2048, 4096, 8192)}
 
-_PIECES_PER_GROUP = 256
 _PIECE_SCHEMA = "doc_id long, piece int, token_start long, n_tokens int"
 _SLOT_SCHEMA = "sequence_id long, position int, sequence_length int, sequence_tokens int"
 
@@ -71,8 +71,9 @@ def pack_sequences(sizes: DataFrame, costs: Mapping[int, float] = COSTS) -> Data
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise SettingError("sequences need at least one positive length, each with a positive cost")
-    pieces = stored(_cut(sizes, max(costs)))
-    by_length = aggregate(pieces, ["n_tokens"], pieces="count(*)")
+    cut = _cut(sizes, max(costs))
+    pieces = stored(aggregate(cut, cut.columns, copies="count(*)"))
+    by_length = aggregate(pieces, ["n_tokens"], pieces="sum(copies)")
     histogram = {row.n_tokens: row.pieces for row in by_length.collect()}
     plan = plan_sequences(histogram, costs)
 
@@ -147,13 +148,19 @@ def _cut(sizes: DataFrame, longest: int) -> DataFrame:
 
 
 def _ranked(pieces: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Number the pieces of each length from 0. A common length is split into many small groups."""
-    by_length = ", ".join(map(str, counts // _PIECES_PER_GROUP + 1))
+    """Number the pieces of each length from 0, with a row for each of a piece's ``copies``.
+
+    A length is split into as many groups as each has pieces, so neither a group nor the list of
+    groups that one task puts in order is longer than the square root of that length's count.
+    """
+    by_length = ", ".join(str(isqrt(count) + 1) for count in counts.tolist())
     n_groups = F.expr(f"from_json('[{by_length}]', 'array<long>')[n_tokens]")
     salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), n_groups))
     group = ["n_tokens", "salt"]
     through = F.sum("size").over(Window.partitionBy("n_tokens").orderBy("salt"))
-    starts = aggregate(salted, group, size="count(*)").withColumn("before", through - F.col("size"))
-    within = F.row_number().over(Window.partitionBy(*group).orderBy("doc_id", "piece"))
-    rank = F.col("before") + within - 1
-    return salted.join(starts, group).select(*pieces.columns, rank.alias("rank"))
+    sizes = aggregate(salted, group, size="sum(copies)")
+    starts = sizes.withColumn("before", through - F.col("size"))
+    within = F.sum("copies").over(Window.partitionBy(*group).orderBy("doc_id", "piece"))
+    lowest = (F.col("before") + within - F.col("copies")).alias("lowest")
+    numbered = restore_repeats(salted.join(starts, group).select(*pieces.columns, lowest))
+    return numbered.selectExpr("* EXCEPT (lowest, copy)", "lowest + copy AS rank")

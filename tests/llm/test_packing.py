@@ -57,6 +57,14 @@ def test_equals_one_pass_over_all_pieces_when_a_third_have_one_length(spark):
     assert sequences(pack(spark, enumerate(lengths)).collect()) == one_by_one(lengths, COSTS)
 
 
+def test_a_row_that_makes_up_a_third_of_all_gets_a_slot_for_every_repeat(spark):
+    chance = random.Random(2)
+    rows = [(doc_id, chance.randint(1, 32)) for doc_id in range(600)] + [(None, 5)] * 300
+    pieces = pack(spark, rows).collect()
+    assert in_order((piece.doc_id, piece.n_tokens) for piece in pieces) == in_order(rows)
+    assert sequences(pieces) == one_by_one([length for _, length in rows], COSTS)
+
+
 @given(st.lists(st.integers(1, 32), max_size=60), st.lists(st.integers(1, 50), min_size=3))
 def test_the_plan_has_the_sequences_of_best_fit(lengths, prices):
     costs = dict(zip(COSTS, prices))
