@@ -70,11 +70,12 @@ def benchmark_overlaps(
     ``n_substituted`` and the ``item_share`` that is covered. Clean documents have no row; null and
     empty texts are clean. Null ids are reported as null, and a repeated row is reported once.
     """
-    alignment = [*KEY, "item_id", "item_hash", "item_words", "offset"]
+    alignment = [*KEY, "item_hash", "item_words", "offset"]
     along = Window.partitionBy(*alignment).orderBy("item_start")
     step = F.col("item_start") - F.lag("item_start").over(along)
+    # Many seeds, and every repeat of a row, find the same window. Each task merges its own first.
     windows = derive(
-        _matching_windows(docs, benchmark, matching),
+        _matching_windows(docs, benchmark, matching).distinct(),
         new_words=F.least(step, F.col("length")),
         opens=F.coalesce(step > F.col("length"), F.lit(True)),
     )
@@ -85,7 +86,8 @@ def benchmark_overlaps(
         n_words="int(sum(new_words))",
         n_substituted="int(sum(bit_count(shiftright(differences, length - new_words))))",
     )
-    return overlaps.selectExpr(
+    names = benchmark.selectExpr("bigint(item_id) AS item_id", "xxhash64(text) AS item_hash")
+    return overlaps.join(names.distinct(), "item_hash").selectExpr(
         "doc_id",
         "item_id",
         "item_start + offset AS doc_start",
@@ -105,12 +107,14 @@ def drop_contaminated(
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The verified windows around each seed hit. ``differences`` has a bit per substituted word."""
-    items = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+    """The verified windows around each seed hit. ``differences`` has a bit per substituted word.
+
+    Items with the same text are searched for as one, which ``item_hash`` names.
+    """
+    items = keyed(benchmark.select(F.lit(None).alias("doc_id"), "text").distinct())
     wanted = stored(_seeds(items, matching, lambda seeds: np.arange(len(seeds))))
-    hits = _seeds(keyed(docs), matching, _bloom_sieve(wanted)).join(
-        wanted.toDF("item_id", "item_hash", "seed", "item_at", "item_words", "item_around"), "seed"
-    )
+    wanted = wanted.drop("doc_id").toDF("item_hash", "seed", "item_at", "item_words", "item_around")
+    hits = _seeds(keyed(docs), matching, _bloom_sieve(wanted)).join(wanted, "seed")
     reach, window = matching.reach, matching.window
     differing = " + ".join(
         f"IF(around[{n}] = item_around[{n}], 0L, {2**n}L)" for n in range(reach + window)
@@ -121,7 +125,6 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
         .where("at - back + length <= words AND item_at - back + length <= item_words")
         .selectExpr(
             *KEY,
-            "item_id",
             "item_hash",
             "item_words",
             "at - item_at AS offset",

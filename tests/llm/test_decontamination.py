@@ -81,6 +81,12 @@ def test_clean_rows_stay_as_they_are_even_if_they_share_an_id_with_a_leak(spark)
     assert in_order(row[:2] for row in kept.collect()) == in_order(odd_rows())
 
 
+def test_copies_of_an_item_are_each_reported_once_for_a_much_repeated_row(spark):
+    items = benchmark(spark, [(item_id, changed(ITEM)) for item_id in range(2000)])
+    found = benchmark_overlaps(documents(spark, [(7, changed(ITEM, 9))] * 2000), items).collect()
+    assert sorted(found) == [(7, item_id, 0, 0, 20, 1, 1.0) for item_id in range(2000)]
+
+
 def test_either_table_may_be_empty(spark):
     rows = [(1, changed(ITEM))]
     assert drop_contaminated(documents(spark, rows), benchmark(spark, [])).count() == 1
