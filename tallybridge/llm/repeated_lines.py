@@ -56,25 +56,22 @@ def winnow(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     hashes = F.transform(
         _lines(F.col("text")), lambda line: F.xxhash64(F.btrim(line, F.lit(_WHITE_SPACE)))
     )
-    window = f"slice(hashes, start, {min_run})"
+    # Inside a lambda, ``slice`` copies the whole list on every call.
+    window = f"array({', '.join(f'element_at(hashes, start + {n})' for n in range(min_run))})"
     minima = f"""
         IF(size(hashes) >= {min_run}, array_distinct(transform(
             sequence(1, size(hashes) - {min_run - 1}),
             start -> start - 1 + int(array_position({window}, array_min({window}))))), NULL)"""
-    top = f"greatest(line - {min_run - 1}, 1)"
-    return (
-        keyed(docs)
-        .select(*KEY, hashes.alias("hashes"))
-        .selectExpr("*", f"explode({minima}) AS line")
-        .selectExpr(
-            *KEY,
-            "line",
-            "element_at(hashes, line) AS fingerprint",
-            "size(hashes) AS n_lines",
-            f"{top} AS top",
-            f"slice(hashes, {top}, line + {min_run} - {top}) AS nearby",
-        )
-    )
+    top, bottom = f"greatest(line - {min_run - 1}, 1)", f"least(line + {min_run - 1}, size(hashes))"
+    # Rows are complete before they are exploded, or each would carry all its document's hashes.
+    selected = f"""
+        transform({minima}, line -> struct(
+            line AS line,
+            element_at(hashes, line) AS fingerprint,
+            size(hashes) AS n_lines,
+            {top} AS top,
+            transform(sequence({top}, {bottom}), n -> element_at(hashes, n)) AS nearby))"""
+    return keyed(docs).select(*KEY, hashes.alias("hashes")).selectExpr(*KEY, f"inline({selected})")
 
 
 def _later_runs(docs: DataFrame, min_run: int) -> DataFrame:

@@ -58,6 +58,13 @@ def test_a_run_in_a_third_of_all_documents_stays_once(spark):
     assert {row[:2] for row in changed} == {(n, f"own {n}") for n in range(3, 3000, 3)}
 
 
+def test_a_text_of_very_many_lines_loses_only_its_repeat(spark):
+    lines = list(map(str, range(300_000)))
+    (found,) = dedup_lines(documents(spark, [(1, "\n".join(lines + lines[:50_000]))])).collect()
+    assert found[2:4] == (350_000, 50_000)
+    assert found.text.split("\n") == lines
+
+
 def test_odd_rows_without_repeats_are_left_as_they_are(spark):
     docs = documents(spark, odd_rows())
     left = drop_repeated_lines(docs)
