@@ -6,9 +6,12 @@ Seeds of the benchmark and of the documents are joined, and the words around eac
 
 A Bloom filter of bounded size keeps most document seeds out of the join. It never hides a match,
 and a benchmark of any size only makes it less selective.
+
+A seed from a stock phrase may stand in thousands of items. Its hits are not compared with each of
+them: the windows around it are hashed again, under masks so full that only true matches meet.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -18,15 +21,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.errors import SettingError
-from tallybridge.llm.arrays import offsets_of, rows_as_lists, scramble
+from tallybridge.llm.arrays import enumerate_lists, flat_values, offsets_of, rows_as_lists, scramble
 from tallybridge.llm.documents import KEY, KEY_SCHEMA, join_findings, keyed, stored
-from tallybridge.llm.tasks import map_texts
+from tallybridge.llm.tasks import map_batches, map_texts
 from tallybridge.llm.words import Characters
-from tallybridge.operators.groups import aggregate, derive
+from tallybridge.operators.groups import aggregate, attach, derive
+from tallybridge.sources.frames import materialize, spread
 
 _BLOOM_SHIFTS = (36, 18, 0)
 _BLOOM_BITS_PER_SEED = 256
 _MAX_BLOOM_BITS = 2**27
+_PAIR = ["doc.doc_id", "doc.text_hash", "item.text_hash AS item_hash", "item.words AS item_words"]
 
 Sieve = Callable[[np.ndarray], np.ndarray]
 
@@ -37,11 +42,13 @@ class Matching:
 
     Words are runs of letters and digits, in any case. An item shorter than the window must occur
     whole and exactly. One shorter than every mask is too short to be evidence, and never matches.
+    ``max_bucket`` bounds the places that one hit is compared with; it does not change the result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: Sequence[str] = ("1101111", "110010111")
+    max_bucket: int = 128
 
     def __post_init__(self):
         if not 0 <= self.substitutions < self.window <= 31:
@@ -102,37 +109,127 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that overlap with no benchmark item, unchanged."""
-    contaminated = _matching_windows(docs, benchmark, matching).select(*KEY).distinct()
-    return join_findings(docs, stored(contaminated), "left_anti")
+    windows = _matching_windows(docs, benchmark, matching, one_suffices=True)
+    return join_findings(docs, stored(windows.select(*KEY).distinct()), "left_anti")
 
 
-def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _matching_windows(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, one_suffices: bool = False
+) -> DataFrame:
     """The verified windows around each seed hit. ``differences`` has a bit per substituted word.
 
-    Items with the same text are searched for as one, which ``item_hash`` names.
+    Items with the same text are searched for as one, which ``item_hash`` names. Where
+    ``one_suffices``, a window that matches a crowd of items is not listed with each of them.
     """
     items = keyed(benchmark.select(F.lit(None).alias("doc_id"), "text").distinct())
-    wanted = stored(_seeds(items, matching, lambda seeds: np.arange(len(seeds))))
-    wanted = wanted.drop("doc_id").toDF("item_hash", "seed", "item_at", "item_words", "item_around")
-    hits = _seeds(keyed(docs), matching, _bloom_sieve(wanted)).join(wanted, "seed")
-    reach, window = matching.reach, matching.window
-    differing = " + ".join(
-        f"IF(around[{n}] = item_around[{n}], 0L, {2**n}L)" for n in range(reach + window)
+    seeds = _seeds(items, matching, _all_pass)
+    wanted = stored(derive(seeds, length=f"least(words, {matching.window})"))
+    hits = _seeds(keyed(docs), matching, _bloom_sieve(wanted))
+    sizes = aggregate(wanted, ["seed"], size="count(*)", lengths="collect_set(length)")
+    crowded = stored(sizes.where(F.col("size") > matching.max_bucket))
+    if crowded.isEmpty():
+        candidates = _compare_hits(hits, wanted, matching)
+    else:
+        hits = stored(hits)
+        in_crowds = _look_up_windows(
+            hits.join(crowded.selectExpr("seed", "explode(lengths) AS length"), "seed"),
+            wanted.join(crowded, "seed", "left_semi"),
+            matching,
+            one_suffices,
+        )
+        others = _compare_hits(hits, wanted.join(crowded, "seed", "left_anti"), matching)
+        candidates = others.unionByName(in_crowds)
+    tolerated = f"IF(length = {matching.window}, {matching.substitutions}, 0)"
+    return candidates.where(f"bit_count(differences) <= {tolerated}")
+
+
+def _compare_hits(hits: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """The windows around each hit, against those around every place of its seed in an item."""
+    reach = matching.reach
+    met = hits.alias("doc").join(wanted.alias("item"), "seed")
+    compared = met.selectExpr(
+        *_PAIR,
+        "doc.at - item.at AS offset",
+        "length",
+        f"{_differences('around', reach + matching.window)} AS differing",
+        "doc.words - doc.at AS doc_left",
+        "item.at",
+        f"least({reach}, doc.at, item.at) AS furthest",
     )
-    compared = derive(hits, differing=differing, length=f"least(item_words, {window})")
     return (
-        compared.selectExpr("*", f"explode(sequence(0, least({reach}, at, item_at))) AS back")
-        .where("at - back + length <= words AND item_at - back + length <= item_words")
+        compared.selectExpr("*", "explode(sequence(0, furthest)) AS back")
+        .where("length - back <= least(doc_left, item_words - at)")
         .selectExpr(
-            *KEY,
-            "item_hash",
-            "item_words",
-            "at - item_at AS offset",
-            "item_at - back AS item_start",
-            "length",
+            "* EXCEPT (differing, doc_left, at, furthest, back)",
+            "at - back AS item_start",
             f"shiftright(differing, {reach} - back) & (shiftleft(1L, length) - 1) AS differences",
         )
-        .where(f"bit_count(differences) <= IF(length = {window}, {matching.substitutions}, 0)")
+    )
+
+
+def _look_up_windows(
+    hits: DataFrame, wanted: DataFrame, matching: Matching, one_suffices: bool
+) -> DataFrame:
+    """Like ``_compare_hits``, in work that grows only with the windows and their true matches."""
+    doc_windows, item_windows = materialize(_windows(hits, matching), _windows(wanted, matching))
+    filed = stored(_full_seeds(item_windows, matching, _all_pass).toDF("seed", "partner"))
+    looking = _full_seeds(doc_windows, matching, _bloom_sieve(filed))
+    if one_suffices:
+        filed = aggregate(filed, ["seed"], partner="min(partner)")
+        item_windows = item_windows.dropDuplicates(["wording"])
+    pairs = attach(looking, filed, ["seed"], "inner").drop("seed").distinct()
+    paired = attach(doc_windows, pairs, ["wording"], "inner")
+    met = paired.alias("doc").join(item_windows.alias("item"), F.expr("partner = item.wording"))
+    return met.selectExpr(
+        *_PAIR,
+        "doc.start - item.start AS offset",
+        "size(item.passage) AS length",
+        "item.start AS item_start",
+        f"{_differences('passage', matching.window)} AS differences",
+    )
+
+
+def _windows(seeds: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``passage`` of ``length`` words around a seed, with its hash as ``wording``."""
+    windows = (
+        seeds.selectExpr("*", f"explode(sequence(0, least({matching.reach}, at))) AS back")
+        .where("at - back + length <= words")
+        .selectExpr(
+            *KEY,
+            "words",
+            "at - back AS start",
+            f"slice(around, {matching.reach + 1} - back, length) AS passage",
+        )
+    )
+    return derive(windows.distinct(), wording="xxhash64(passage)")
+
+
+def _full_seeds(windows: DataFrame, matching: Matching, sieve: Sieve) -> DataFrame:
+    """Each wording's ``seed`` under every mask that skips just as many words as may differ."""
+    width = matching.window
+    gaps = combinations(range(width), matching.substitutions)
+    masks = np.array([[position not in some for position in range(width)] for some in gaps])
+    factors = masks * (scramble(1 + np.arange(width)) | 1)
+
+    def work(batch: pa.RecordBatch) -> Iterator[list]:
+        lengths = batch["passage"].value_lengths().to_numpy()
+        words = np.zeros((len(batch), width), np.uint64)
+        words[enumerate_lists(lengths)] = flat_values(batch["passage"]).view(np.uint64)
+        whole, short = np.flatnonzero(lengths == width), np.flatnonzero(lengths < width)
+        masked = (words[whole] @ factors.T).view(np.int64).ravel()
+        seeds = np.append(masked, batch["wording"].to_numpy()[short])
+        passed = sieve(seeds)
+        rows = np.append(whole.repeat(len(masks)), short)[passed]
+        yield [seeds[passed], batch["wording"].take(rows)]
+
+    wordings = spread(windows.select("wording", "passage").distinct(), "wording")
+    return map_batches(wordings, work, "seed long, wording long")
+
+
+def _differences(words: str, width: int) -> str:
+    """SQL for a bit at each position where a list of ``doc`` differs from that of ``item``."""
+    return " + ".join(
+        f"IF(get(doc.{words}, {n}) <> get(item.{words}, {n}), {2**n}L, 0L)" for n in range(width)
     )
 
 
@@ -166,6 +263,10 @@ def _seeds(texts: DataFrame, matching: Matching, sieve: Sieve) -> DataFrame:
     return map_texts(texts, work, f"{KEY_SCHEMA}, seed long, at int, words int, around array<long>")
 
 
+def _all_pass(seeds: np.ndarray) -> np.ndarray:
+    return np.arange(len(seeds))
+
+
 def _bloom_sieve(wanted: DataFrame) -> Sieve:
     """A function that gives the positions of those seeds that may be in ``wanted``."""
     size = min(_BLOOM_BITS_PER_SEED << wanted.count().bit_length(), _MAX_BLOOM_BITS)

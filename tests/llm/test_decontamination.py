@@ -40,8 +40,10 @@ def every_window(docs, items) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("bloom_bits", [2**27, 64])
-def test_finds_exactly_the_overlaps_however_full_the_filter(spark, monkeypatch, bloom_bits):
+@pytest.mark.parametrize(("bloom_bits", "max_bucket"), [(2**27, 128), (64, 128), (64, 1), (64, 0)])
+def test_finds_exactly_the_overlaps_however_full_the_filter_and_the_buckets(
+    spark, monkeypatch, bloom_bits, max_bucket
+):
     monkeypatch.setattr(decontamination, "_MAX_BLOOM_BITS", bloom_bits)
     chance = random.Random(2)
     passages = [words(chance, chance.randint(13, 50)) for _ in range(5)] + [["ha", "ho"] * 9]
@@ -52,7 +54,8 @@ def test_finds_exactly_the_overlaps_however_full_the_filter(spark, monkeypatch,
         before, after = (words(chance, chance.choice([0, 1, 15])) for _ in range(2))
         docs.append((doc_id, " ".join([*before, planted, *after])))
     items = list(enumerate(map(" ".join, passages)))
-    found = benchmark_overlaps(documents(spark, docs), benchmark(spark, items)).collect()
+    matching = Matching(max_bucket=max_bucket)
+    found = benchmark_overlaps(documents(spark, docs), benchmark(spark, items), matching).collect()
     assert 40 < len({row.doc_id for row in found}) < 120
     assert in_order(row[:6] for row in found) == in_order(every_window(docs, items))
 
@@ -65,12 +68,13 @@ def test_any_two_substitutions_in_a_window_are_tolerated_and_three_are_not(spark
     assert [row.doc_id for row in kept.collect()] == [-1]
 
 
-def test_case_and_punctuation_do_not_hide_a_passage_and_short_items_must_be_whole(spark):
+@pytest.mark.parametrize("matching", [Matching(), Matching(max_bucket=0)])
+def test_case_and_punctuation_do_not_hide_a_passage_and_short_items_must_be_whole(spark, matching):
     short = "a b c d e f g h"
     items = [(1, changed(ITEM)), (1, changed(ITEM)), (None, short), (3, "too short"), (4, None)]
     shouted = (None, "So: " + "!\n".join(ITEM).upper())
     docs = [shouted, shouted, (2, f"x {short}"), (3, "a b c d e f g x too short")]
-    found = benchmark_overlaps(documents(spark, docs), benchmark(spark, items)).collect()
+    found = benchmark_overlaps(documents(spark, docs), benchmark(spark, items), matching).collect()
     assert in_order(found) == [(2, None, 1, 0, 8, 0, 1.0), (None, 1, 1, 0, 20, 0, 1.0)]
 
 
@@ -87,6 +91,16 @@ def test_copies_of_an_item_are_each_reported_once_for_a_much_repeated_row(spark)
     assert sorted(found) == [(7, item_id, 0, 0, 20, 1, 1.0) for item_id in range(2000)]
 
 
+def test_a_stock_phrase_of_many_items_condemns_only_documents_with_enough_of_it(spark):
+    def framed(phrase: list[str], name: str) -> str:
+        return " ".join([f"{name}a {name}b {name}c", *phrase, f"{name}x {name}y {name}z"])
+
+    items = benchmark(spark, [(n, framed(ITEM[:11], f"item{n}")) for n in range(1000)])
+    docs = documents(spark, [(n, framed(ITEM[: 9 + n % 3], f"doc{n}")) for n in range(3000)])
+    kept = drop_contaminated(docs, items).select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == [n for n in range(3000) if n % 3 < 2]
+
+
 def test_either_table_may_be_empty(spark):
     rows = [(1, changed(ITEM))]
     assert drop_contaminated(documents(spark, rows), benchmark(spark, [])).count() == 1
