@@ -10,7 +10,7 @@ each its slot. The result is that of a single pass over all pieces, however they
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import isqrt
 from typing import NamedTuple
@@ -29,7 +29,6 @@ from tallybridge.operators.groups import aggregate
 # Cost of a sequence by length: a fixed overhead, its tokens, and attention between them.
 COSTS = {length: 256 + length + length**2 / 16384 for length in (512, 1024, 2048, 4096, 8192)}
 
-_PIECE_SCHEMA = "doc_id long, piece int, token_start long, n_tokens int"
 _SLOT_SCHEMA = "sequence_id long, position int, sequence_length int, sequence_tokens int"
 
 
@@ -60,18 +59,19 @@ class Plan:
     lengths: list[int]
 
 
-def pack_sequences(sizes: DataFrame, costs: Mapping[int, float] = COSTS) -> DataFrame:
+def pack_sequences(
+    sizes: DataFrame, costs: Mapping[int, float] = COSTS, key: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Give every token of a table of ``doc_id`` and ``n_tokens`` a place in a sequence.
 
     ``costs`` maps each permitted length to its cost. Only a document beyond the longest is cut,
     into full pieces and a rest. Each piece is a row: ``doc_id``, ``piece``, ``token_start`` and
     ``n_tokens``, then ``sequence_id``, ``position``, ``sequence_length`` and ``sequence_tokens``.
     All count from 0. A document with a null, zero or negative size has one empty piece and no
-    sequence. Every row is packed, also where its id is null or repeated.
+    sequence. Every row is packed, also where its id is null or repeated. ``key`` may name other
+    integer columns in place of ``doc_id``.
     """
-    if not costs or min(costs) < 1 or min(costs.values()) <= 0:
-        raise SettingError("sequences need at least one positive length, each with a positive cost")
-    cut = _cut(sizes, max(costs))
+    cut = _cut(sizes, key, longest_length(costs))
     pieces = stored(aggregate(cut, cut.columns, copies="count(*)"))
     by_length = aggregate(pieces, ["n_tokens"], pieces="sum(copies)")
     histogram = {row.n_tokens: row.pieces for row in by_length.collect()}
@@ -93,7 +93,15 @@ def pack_sequences(sizes: DataFrame, costs: Mapping[int, float] = COSTS) -> Data
         slots = (sequence, position[at] + turn * tokens, lengths[alike], used[alike])
         yield [*batch.columns[:-1], *(pa.array(column, mask=tokens == 0) for column in slots)]
 
-    return map_batches(_ranked(pieces, counts), give_slots, f"{_PIECE_SCHEMA}, {_SLOT_SCHEMA}")
+    schema = f"{cut.schema.toNullable().toDDL()}, {_SLOT_SCHEMA}"
+    return map_batches(_ranked(pieces, key, counts), give_slots, schema)
+
+
+def longest_length(costs: Mapping[int, float]) -> int:
+    """The length at which documents are cut."""
+    if not costs or min(costs) < 1 or min(costs.values()) <= 0:
+        raise SettingError("sequences need at least one positive length, each with a positive cost")
+    return max(costs)
 
 
 def plan_sequences(histogram: Mapping[int, int], costs: Mapping[int, float]) -> Plan:
@@ -136,18 +144,19 @@ def _filled(batch: Batch, length: int, each: int, pieces: int) -> Iterator[Batch
             first += count
 
 
-def _cut(sizes: DataFrame, longest: int) -> DataFrame:
-    totals = sizes.selectExpr("bigint(doc_id) AS doc_id", "greatest(bigint(n_tokens), 0) AS total")
+def _cut(sizes: DataFrame, key: Sequence[str], longest: int) -> DataFrame:
+    names = (f"bigint({name}) AS {name}" for name in key)
+    totals = sizes.selectExpr(*names, "greatest(bigint(n_tokens), 0) AS total")
     last_piece = f"int(greatest(total - 1, 0) div {longest})"
     return totals.selectExpr("*", f"explode(sequence(0, {last_piece})) AS piece").selectExpr(
-        "doc_id",
+        *key,
         "piece",
         f"piece * {longest}L AS token_start",
         f"int(least(total - piece * {longest}L, {longest})) AS n_tokens",
     )
 
 
-def _ranked(pieces: DataFrame, counts: np.ndarray) -> DataFrame:
+def _ranked(pieces: DataFrame, key: Sequence[str], counts: np.ndarray) -> DataFrame:
     """Number the pieces of each length from 0, with a row for each of a piece's ``copies``.
 
     A length is split into as many groups as each has pieces, so neither a group nor the list of
@@ -155,12 +164,12 @@ def _ranked(pieces: DataFrame, counts: np.ndarray) -> DataFrame:
     """
     by_length = ", ".join(str(isqrt(count) + 1) for count in counts.tolist())
     n_groups = F.expr(f"from_json('[{by_length}]', 'array<long>')[n_tokens]")
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), n_groups))
+    salted = pieces.withColumn("salt", F.pmod(F.xxhash64(*key, "piece"), n_groups))
     group = ["n_tokens", "salt"]
     through = F.sum("size").over(Window.partitionBy("n_tokens").orderBy("salt"))
     sizes = aggregate(salted, group, size="sum(copies)")
     starts = sizes.withColumn("before", through - F.col("size"))
-    within = F.sum("copies").over(Window.partitionBy(*group).orderBy("doc_id", "piece"))
+    within = F.sum("copies").over(Window.partitionBy(*group).orderBy(*key, "piece"))
     lowest = (F.col("before") + within - F.col("copies")).alias("lowest")
     numbered = restore_repeats(salted.join(starts, group).select(*pieces.columns, lowest))
     return numbered.selectExpr("* EXCEPT (lowest, copy)", "lowest + copy AS rank")
