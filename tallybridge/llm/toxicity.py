@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.llm.arrays import as_lists, changes
+from tallybridge.llm.arrays import as_lists, changes, flat_values
 from tallybridge.llm.documents import labelled_sample, stored
 from tallybridge.llm.tasks import (
     byte_portions,
@@ -56,33 +57,34 @@ def fit_toxicity(
     label: str = "toxic",
     max_examples: int = 50_000,
     max_cues: int = 20_000,
-    max_occurrences: int = 2_000_000,
     sparsity: float = 1.5,
 ) -> ToxicityModel:
     """Learn sentence weights from the labels of at most ``max_examples`` whole documents.
 
-    Spark ranks all words and stems by their association with the label. The best ``max_cues`` that
-    together occur at most ``max_occurrences`` times are weighted jointly, which bounds what is
-    collected. ``sparsity`` is the L1 penalty. Without toxic examples every score is near zero.
+    Equal texts are one example, labelled with the share of them that is toxic, so that copies
+    cannot outweigh the rest. Spark ranks all words and stems by their association with the label,
+    and the best ``max_cues`` are weighted jointly, however often they occur. What is collected
+    follows the sample, not the corpus: the cues of each distinct sentence, and who holds it.
+    ``sparsity`` is the L1 penalty. Without toxic examples every score is near zero.
     """
-    examples = stored(labelled_sample(docs, labels, label, max_examples))
-    bags = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
-    toxic = bags["label"].to_numpy().astype(bool)
-    if toxic.all() or not toxic.any():
+    sample = labelled_sample(docs, labels, label, max_examples)
+    examples = stored(
+        aggregate(sample, ["text"], doc_id="min(doc_id)", toxic="avg(label)", marks="sum(label)")
+    )
+    bags = examples.select("doc_id", "toxic").toArrow().sort_by("doc_id")
+    toxic = bags["toxic"].to_numpy()
+    if (toxic == 1).all() or not toxic.any():
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), toxic.sum() / (len(toxic) + 1))
-    cues = _candidate_cues(examples, float(toxic.mean()), max_cues, max_occurrences)
-
-    def occurrences(texts: list[str], rows: pa.RecordBatch) -> list:
-        sentences = _Sentences(texts)
-        sentence, cue = sentences.find(cues)
-        return [rows["doc_id"].take(sentences.texts[sentence]), sentences.starts[sentence], cue]
-
-    found = map_texts(examples, occurrences, "doc_id long, start int, cue int").toArrow()
-    found = found.sort_by([(name, "ascending") for name in found.column_names])
-    bag = np.searchsorted(bags["doc_id"].to_numpy(), found["doc_id"].to_numpy())
-    first = changes(bag) | changes(found["start"].to_numpy())
+    cues = _candidate_cues(examples, float(toxic.mean()), max_cues)
+    found = _distinct_sentences(examples, cues)
     weights, leak = _maximise_likelihood(
-        toxic, bag[first], first.cumsum() - 1, found["cue"].to_numpy(), len(cues), sparsity
+        toxic,
+        bag=np.searchsorted(bags["doc_id"].to_numpy(), flat_values(found["holders"])),
+        held=pc.list_parent_indices(found["holders"]).to_numpy(),
+        sentence=pc.list_parent_indices(found["cues"]).to_numpy(),
+        cue=flat_values(found["cues"]),
+        n_cues=len(cues),
+        sparsity=sparsity,
     )
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
@@ -150,29 +152,44 @@ class _Sentences:
         return np.divmod(np.unique(pairs), max(len(cues), 1))
 
 
-def _candidate_cues(
-    examples: DataFrame, base_rate: float, max_cues: int, max_occurrences: int
-) -> np.ndarray:
+def _candidate_cues(examples: DataFrame, base_rate: float, max_cues: int) -> np.ndarray:
     """The cues whose documents are most clearly more often toxic than the rest, by a G-test."""
     texts = examples.withColumn("text", text_bytes())
-    tallies = map_batches(texts, _tally_cues, "cue long, docs long, toxic long, uses long")
-    totals = aggregate(tallies, ["cue"], docs="sum(docs)", toxic="sum(toxic)", uses="sum(uses)")
+    tallies = map_batches(texts, _tally_cues, "cue long, docs long, toxic double, marks long")
+    totals = aggregate(tallies, ["cue"], docs="sum(docs)", toxic="sum(toxic)", marks="sum(marks)")
     share = F.col("toxic") / F.col("docs")
     clean_term = F.coalesce((1 - share) * F.log((1 - share) / (1 - base_rate)), F.lit(0.0))
     toxic_term = share * F.log(share / base_rate)
     ranked = derive(totals, evidence=F.col("docs") * (toxic_term + clean_term))
     doubles_the_odds = share >= 2 * base_rate / (1 + base_rate)
     best = (
-        ranked.where(doubles_the_odds & F.expr(f"toxic >= 2 AND uses <= {max_occurrences:d}"))
+        ranked.where(doubles_the_odds & F.expr("marks >= 2"))
         .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
         .toArrow()
     )
-    return np.sort(best["cue"].to_numpy()[best["uses"].to_numpy().cumsum() <= max_occurrences])
+    return np.sort(best["cue"].to_numpy())
+
+
+def _distinct_sentences(examples: DataFrame, cues: np.ndarray) -> pa.Table:
+    """Each set of ``cues`` that a sentence has, with an id in ``holders`` for every such sentence.
+
+    Near copies share most sentences, so they add little. The order is the same in every run.
+    """
+
+    def with_cues(texts: list[str], rows: pa.RecordBatch) -> list:
+        sentences = _Sentences(texts)
+        sentence, cue = sentences.find(cues)
+        marked, sizes = np.unique(sentence, return_counts=True)
+        return [rows["doc_id"].take(sentences.texts[marked]), as_lists(cue.astype(np.int32), sizes)]
+
+    found = map_texts(examples, with_cues, "doc_id long, cues array<int>")
+    merged = aggregate(found, ["cues"], holders="sort_array(collect_list(doc_id))")
+    return derive(merged, order="xxhash64(cues)").toArrow().sort_by("order")
 
 
 def _tally_cues(batch: pa.RecordBatch) -> Iterator[list]:
-    """For each cue: the documents that hold it, the toxic ones among them, and its uses."""
+    """For each cue: the examples that hold it, and the sums of their ``toxic`` and ``marks``."""
     text_bits = 63 - _CUE_BITS
     for examples in (batch[many] for many in byte_portions(batch["text"], 2**text_bits)):
         found = []
@@ -182,11 +199,12 @@ def _tally_cues(batch: pa.RecordBatch) -> Iterator[list]:
             word, cue = _word_cues(characters, words)
             found.append(cue << text_bits | part.start + words.texts[word])
         pairs = np.sort(np.concatenate(found))
-        once = changes(pairs)
-        toxic = once * examples["label"].to_numpy()[pairs & (2**text_bits - 1)]
+        pairs = pairs[changes(pairs)]
+        holder = pairs & (2**text_bits - 1)
         first = np.flatnonzero(changes(pairs >> text_bits))
-        sums = (np.add.reduceat(each, first, dtype=np.int64) for each in (once, toxic))
-        yield [pairs[first] >> text_bits, *sums, np.diff(first, append=len(pairs))]
+        labels = (examples[name].to_numpy()[holder] for name in ("toxic", "marks"))
+        sums = (np.add.reduceat(each, first) for each in labels)
+        yield [pairs[first] >> text_bits, np.diff(first, append=len(pairs)), *sums]
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
@@ -196,22 +214,26 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 def _maximise_likelihood(
     toxic: np.ndarray,
-    bag_of_sentence: np.ndarray,
+    bag: np.ndarray,
+    held: np.ndarray,
     sentence: np.ndarray,
     cue: np.ndarray,
     n_cues: int,
     sparsity: float,
 ) -> tuple[np.ndarray, float]:
-    """Non-negative cue weights and the leak, by resilient gradient steps on the bags' log loss."""
+    """Non-negative cue weights and the leak, by resilient gradient steps on the bags' log loss.
+
+    Each ``bag`` is paired with a sentence ``held`` in it, and each ``sentence`` with a ``cue``.
+    """
     values = np.append(np.zeros(n_cues), np.log(-np.log1p(-toxic.mean())))
     floors = np.append(np.zeros(n_cues), -np.log(10 * len(toxic)))
     steps, last_direction = np.full(n_cues + 1, 0.01), np.zeros(n_cues + 1)
     for _ in range(_STEPS):
         weights, leak_hazard = values[:-1], np.exp(values[-1])
-        evidence = np.bincount(sentence, weights[cue], len(bag_of_sentence))
-        hazard = leak_hazard + np.bincount(bag_of_sentence, _hazard(evidence), len(toxic))
-        by_bag = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_sentence = by_bag[bag_of_sentence] / (1 + np.exp(-_RESTING_LOGIT - evidence))
+        evidence = np.bincount(sentence, weights[cue])
+        hazard = leak_hazard + np.bincount(bag, _hazard(evidence)[held], len(toxic))
+        by_bag = toxic * np.exp(-hazard) / np.expm1(-hazard) + (1 - toxic)
+        by_sentence = np.bincount(held, by_bag[bag]) / (1 + np.exp(-_RESTING_LOGIT - evidence))
         by_weight = np.bincount(cue, by_sentence[sentence], n_cues) + sparsity
         direction = np.sign(np.append(by_weight, by_bag.sum()))
         steps = np.clip(steps * np.where(direction == last_direction, 1.2, 0.5), 1e-5, 0.2)

@@ -73,6 +73,20 @@ def test_labels_that_no_word_explains_go_to_the_leak(spark):
     assert guessing.leak == pytest.approx(0.2, abs=0.001)
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["copies", "near copies"])
+def test_one_toxic_text_in_a_third_of_the_rows_does_not_hide_other_abuse(spark, ending):
+    chance = random.Random(6)
+    # A rant made up for the test. Its copies use each of its words and stems 600,000 times.
+    rant = "Zzgrxxvk jjwqqxzp! " * 4000
+    rows = [(n, f"{insult(chance)}! " * (n % 15 == 0) + prose(chance)) for n in range(300)]
+    rows += [(n, rant + ending.format(n)) for n in range(300, 450)]
+    marks = [(n, int(n % 15 == 0 or n >= 300)) for n in range(450)]
+    fitted = fit_toxicity(documents(spark, rows), labels(spark, marks))
+    unseen = [*(f"{prose(chance)} {word}." for word in INSULTS), rant, prose(chance)]
+    scored = score_toxicity(documents(spark, enumerate(unseen)), fitted).collect()
+    assert [row.predicted for row in sorted(scored)] == [1, 1, 1, 1, 0]
+
+
 def test_held_out_accuracy(spark, large_dir):
     marks = read_input(spark, large_dir, "labels")
     unseen = toxicity_scores(spark, large_dir).where("held_out").join(marks, "doc_id")
