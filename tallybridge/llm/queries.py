@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without its runs of three or more lines that appeared earlier."""
+    """Each document without its runs of at least three lines or 50 words that came earlier."""
     return dedup_lines(read_input(spark, data_dir, "documents"))
 
 

@@ -5,6 +5,9 @@ such a run are certain to share a fingerprint. Places with a common fingerprint
 down to full runs, and each is matched with the earliest place that has the same run rather than
 with all others. Overlapping matches chain into runs of any length.
 
+A line may be a whole paragraph, so fewer lines are a run too if they reach ``min_words``. Each such
+run has its own fingerprint. Words are what white space separates, or single ideographs and kana.
+
 Lines compare by a 64-bit hash, without their surrounding white space. Blank lines do not count:
 they stay or go with the line after them or, at the end of a text, with the one before.
 """
@@ -17,21 +20,26 @@ from tallybridge.llm.documents import KEY, join_findings, keyed, stored
 from tallybridge.operators.groups import aggregate, attach, derive
 
 MIN_RUN = 3
+MIN_WORDS = 50
 
 _LINE = r"\G(\s*+[^\n]++(?:\s++\z)?+)\n?"
 _WHITE_SPACE = " \t\n\v\f\r"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_WORD = rf"[^\s\h{_UNSPACED}]++|[{_UNSPACED}]"
+# In this range of characters only the space and the no-break space part words.
+_ALPHABETS = r"\A[ -\u167f]*+\z"
 
 
-def dedup_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per input row: ``doc_id``, what is left of ``text``, and what was deleted.
 
-    A line goes if it lies in ``min_run`` consecutive lines that also start earlier: in a document
-    with a lower id, or further up in its own. ``removed_lines`` numbers them from 1, beside
-    ``n_lines`` and ``n_removed``. Null and blank texts have no lines and are returned as they are.
-    Null ids come last, and a hash of the text orders equal ids. Rows that agree in id and text are
-    one document, and get the same result.
+    A line goes if it lies in ``min_run`` consecutive lines, or in fewer with ``min_words`` words or
+    more, that also start earlier: in a document with a lower id, or further up in its own.
+    ``removed_lines`` numbers them from 1, beside ``n_lines`` and ``n_removed``. Null and blank
+    texts have no lines and are returned as they are. Null ids come last, and a hash of the text
+    orders equal ids. Rows that agree in id and text are one document, and get the same result.
     """
-    return _rewritten(docs.select("doc_id", "text"), min_run).select(
+    return _rewritten(docs.select("doc_id", "text"), min_run, min_words).select(
         "row.doc_id",
         "text",
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
@@ -40,49 +48,92 @@ def dedup_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS
+) -> DataFrame:
     """The input rows with the texts of ``dedup_lines``, except those that lose every line."""
-    left = _rewritten(docs, min_run).where("NOT emptied")
+    left = _rewritten(docs, min_run, min_words).where("NOT emptied")
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def winnow(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """One row per selected line: its document, ``line``, ``fingerprint`` and neighbourhood.
+def winnow(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
+    """One row per ``fingerprint``: its document, ``line`` and neighbourhood.
 
-    ``nearby`` holds the hashes from line ``top`` on that can share a run with the selected line.
+    ``nearby`` holds the hashes from line ``top`` on that can share a run of ``length`` lines with
+    the selected line. For a run that counts by its words, that is just the run.
     """
-    if min_run < 1:
-        raise SettingError("a run has at least one line")
-    hashes = F.transform(
-        _lines(F.col("text")), lambda line: F.xxhash64(F.btrim(line, F.lit(_WHITE_SPACE)))
+    if min_run < 1 or min_words < 1:
+        raise SettingError("a run has at least one line and one word")
+    lines = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    measured = derive(
+        keyed(docs).select(*KEY, lines.alias("lines")),
+        hashes="transform(lines, line -> xxhash64(line))",
+        words=F.transform("lines", _count_words),
     )
+    # Rows are complete before they are exploded, or each would carry all its document's hashes.
+    selected = [_minima(min_run), *(_wordy_runs(length, min_words) for length in range(1, min_run))]
+    return measured.selectExpr(*KEY, f"inline(concat({', '.join(selected)}))")
+
+
+def _count_words(line: Column) -> Column:
+    """The words of a trimmed line. Where single spaces part them, those are far faster to count."""
+    plain = line.rlike(_ALPHABETS) & ~line.contains("  ") & ~line.contains("\xa0")
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    return F.when(plain, spaces + 1).otherwise(F.regexp_count(line, F.lit(_WORD)))
+
+
+def _from_start(values: str, length: int) -> list[str]:
+    """SQL for each of ``length`` elements of a list, from ``start`` on."""
     # Inside a lambda, ``slice`` copies the whole list on every call.
-    window = f"array({', '.join(f'element_at(hashes, start + {n})' for n in range(min_run))})"
+    return [f"element_at({values}, start + {n})" for n in range(length)]
+
+
+def _starts(length: int) -> str:
+    """SQL for the lines at which ``length`` consecutive ones start."""
+    return f"IF(size(hashes) >= {length}, sequence(1, size(hashes) - {length - 1}), array())"
+
+
+def _minima(min_run: int) -> str:
+    """SQL for the fingerprints of all runs of ``min_run`` lines."""
+    window = f"array({', '.join(_from_start('hashes', min_run))})"
     minima = f"""
-        IF(size(hashes) >= {min_run}, array_distinct(transform(
-            sequence(1, size(hashes) - {min_run - 1}),
-            start -> start - 1 + int(array_position({window}, array_min({window}))))), NULL)"""
+        array_distinct(transform(
+            {_starts(min_run)},
+            start -> start - 1 + int(array_position({window}, array_min({window})))))"""
     top, bottom = f"greatest(line - {min_run - 1}, 1)", f"least(line + {min_run - 1}, size(hashes))"
-    # Rows are complete before they are exploded, or each would carry all its document's hashes.
-    selected = f"""
+    return f"""
         transform({minima}, line -> struct(
             line AS line,
             element_at(hashes, line) AS fingerprint,
             size(hashes) AS n_lines,
+            {min_run} AS length,
             {top} AS top,
             transform(sequence({top}, {bottom}), n -> element_at(hashes, n)) AS nearby))"""
-    return keyed(docs).select(*KEY, hashes.alias("hashes")).selectExpr(*KEY, f"inline({selected})")
 
 
-def _later_runs(docs: DataFrame, min_run: int) -> DataFrame:
+def _wordy_runs(length: int, min_words: int) -> str:
+    """SQL for the fingerprints of those runs of ``length`` lines that reach ``min_words``."""
+    run = f"array({', '.join(_from_start('hashes', length))})"
+    words = " + ".join(_from_start("words", length))
+    return f"""
+        transform(filter({_starts(length)}, start -> {words} >= {min_words}), start -> struct(
+            start AS line,
+            xxhash64({run}) AS fingerprint,
+            size(hashes) AS n_lines,
+            {length} AS length,
+            start AS top,
+            {run} AS nearby))"""
+
+
+def _later_runs(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
     """For each document that repeats something: its ``removed`` lines, and whether that is all."""
-    selected = stored(winnow(docs, min_run))
+    selected = stored(winnow(docs, min_run, min_words))
     shared = aggregate(selected, ["fingerprint"], places="count(*)").where("places > 1")
     extended = (
         attach(selected, shared, ["fingerprint"], "inner")
-        .selectExpr("*", f"explode(sequence(top, least(line, n_lines - {min_run - 1}))) AS start")
+        .selectExpr("*", "explode(sequence(top, least(line, n_lines - length + 1))) AS start")
         .selectExpr(
-            f"slice(nearby, start - top + 1, {min_run}) AS run",
+            "slice(nearby, start - top + 1, length) AS run",
             "struct(doc_id IS NULL AS unnamed, doc_id, text_hash, start) AS place",
             "n_lines",
         )
@@ -90,14 +141,14 @@ def _later_runs(docs: DataFrame, min_run: int) -> DataFrame:
     origins = aggregate(extended, ["run"], earliest="min(place)")
     later = attach(extended, origins, ["run"], "inner").where("place > earliest")
     lines = later.selectExpr(
-        "place.*", "n_lines", f"explode(sequence(place.start, place.start + {min_run - 1})) AS line"
+        "place.*", "n_lines", "explode(sequence(place.start, place.start + size(run) - 1)) AS line"
     )
     removed = aggregate(lines, [*KEY, "n_lines"], removed="sort_array(collect_set(line))")
     return removed.selectExpr(*KEY, "removed", "size(removed) = n_lines AS emptied")
 
 
-def _rewritten(docs: DataFrame, min_run: int) -> DataFrame:
-    joined = join_findings(docs, stored(_later_runs(docs, min_run)), "left").select(
+def _rewritten(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    joined = join_findings(docs, stored(_later_runs(docs, min_run, min_words)), "left").select(
         F.struct("doc.*").alias("row"),
         F.coalesce("found.removed", F.array()).alias("removed"),
         F.coalesce("found.emptied", F.lit(False)).alias("emptied"),

@@ -12,10 +12,12 @@ def single_pass(rows, min_run: int) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
-        for start in range(len(lines) - min_run + 1):
-            if (run := tuple(lines[start : start + min_run])) in seen:
-                removed.update(range(start + 1, start + min_run + 1))
-            seen.add(run)
+        for length in range(1, min_run + 1):
+            for start in range(len(lines) - length + 1):
+                run = tuple(lines[start : start + length])
+                if run in seen and (length == min_run or len(" ".join(run).split()) >= 50):
+                    removed.update(range(start + 1, start + length + 1))
+                seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines, 1) if number not in removed)
         results.append((doc_id, kept, len(lines), len(removed), sorted(removed)))
     return results
@@ -33,6 +35,31 @@ def test_deletes_exactly_the_later_runs(spark, min_run, alphabet):
     assert any(0 < row.n_removed < row.n_lines for row in found)
 
 
+def paragraph(name: str, n_words: int) -> str:
+    return " ".join(f"{name}{number}" for number in range(n_words))
+
+
+def test_one_or_two_lines_go_once_they_reach_fifty_words(spark):
+    long = [paragraph("a", 50), f"{paragraph('b', 20)}\n\n{paragraph('c', 30)}", "字" * 50]
+    short = [paragraph("d", 49), f" {paragraph('e', 20)} \n{paragraph('f', 29)}", "字" * 49]
+    originals = list(enumerate(long + short))
+    framed = [(10 + n, f"top {n}\n{text}\nend {n}") for n, text in originals]
+    copies = [(20 + n, text) for n, text in originals]
+    left = drop_repeated_lines(documents(spark, originals + framed + copies)).collect()
+    frames = [(10 + n, f"top {n}\nend {n}") for n in range(3)]
+    assert sorted(row[:2] for row in left) == originals + frames + framed[3:] + copies[3:]
+
+
+@pytest.mark.parametrize(("min_run", "gap"), [(2, "\t"), (3, " "), (3, "  "), (5, "\xa0")])
+def test_runs_by_lines_and_by_words_chain(spark, min_run, gap):
+    chance = random.Random(min_run)
+    lines = [paragraph(f"p{size}x", size) for size in (1, 2, 10, 20, 24, 25, 30, 49, 50, 80)]
+    lines = [line.replace(" ", gap, 1) for line in lines]
+    rows = [(n, "\n".join(chance.choices(lines, k=chance.randint(1, 9)))) for n in range(150)]
+    found = dedup_lines(documents(spark, rows), min_run).collect()
+    assert in_order(found) == in_order(single_pass(rows, min_run))
+
+
 def test_winnowing_selects_few_lines_but_one_in_every_window(spark):
     text = "\n".join(map(str, range(1000)))
     selected = {row.line for row in winnow(documents(spark, [(1, text)]), 7).collect()}
