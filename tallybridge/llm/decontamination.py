@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.errors import SettingError
-from tallybridge.llm.arrays import enumerate_lists, flat_values, offsets_of, rows_as_lists, scramble
+from tallybridge.llm.arrays import flat_values, offsets_of, rows_as_lists, scramble
 from tallybridge.llm.documents import KEY, KEY_SCHEMA, join_findings, keyed, stored
 from tallybridge.llm.tasks import map_batches, map_texts
 from tallybridge.llm.words import Characters
@@ -41,7 +41,8 @@ class Matching:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
     Words are runs of letters and digits, in any case. An item shorter than the window must occur
-    whole and exactly. One shorter than every mask is too short to be evidence, and never matches.
+    whole: with at most one substitution from ``min_inexact`` words on, and exactly below that. No
+    item is too short, so one that is only a common word matches every document with that word.
     ``max_bucket`` bounds the places that one hit is compared with; it does not change the result.
     """
 
@@ -49,10 +50,13 @@ class Matching:
     substitutions: int = 2
     masks: Sequence[str] = ("1101111", "110010111")
     max_bucket: int = 128
+    min_inexact: int = 7
 
     def __post_init__(self):
         if not 0 <= self.substitutions < self.window <= 31:
             raise SettingError("a window has at most 31 words, and more than its substitutions")
+        if self.min_inexact < 2:
+            raise SettingError("an item needs at least two words for one to be substituted")
         placed = [
             {shift + position for position, flag in enumerate(mask) if flag == "1"}
             for mask in self.masks
@@ -67,6 +71,21 @@ class Matching:
         """How far before a seed a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    def tolerated(self, length: int) -> int:
+        """How many words may differ in a window, or in a shorter item, of this length."""
+        if length == self.window:
+            return self.substitutions
+        return min(self.substitutions, int(length >= self.min_inexact))
+
+    def masks_for(self, length: int) -> Sequence[str]:
+        """The masks for a window, or those to lay over the start of a shorter item."""
+        if length == self.window:
+            return self.masks
+        if not self.tolerated(length):
+            return ["1" * length]
+        # Each skips every third word, so one of them skips the substitution.
+        return [(beat * length)[: self.min_inexact] for beat in ("011", "101", "110")]
+
 
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -122,9 +141,10 @@ def _matching_windows(
     ``one_suffices``, a window that matches a crowd of items is not listed with each of them.
     """
     items = keyed(benchmark.select(F.lit(None).alias("doc_id"), "text").distinct())
-    seeds = _seeds(items, matching, _all_pass)
+    seeds = _seeds(items, matching, range(1, matching.window + 1), _all_pass, are_items=True)
     wanted = stored(derive(seeds, length=f"least(words, {matching.window})"))
-    hits = _seeds(keyed(docs), matching, _bloom_sieve(wanted))
+    lengths = [length for (length,) in wanted.select("length").distinct().collect()]
+    hits = _seeds(keyed(docs), matching, lengths or [matching.window], _bloom_sieve(wanted))
     sizes = aggregate(wanted, ["seed"], size="count(*)", lengths="collect_set(length)")
     crowded = stored(sizes.where(F.col("size") > matching.max_bucket))
     if crowded.isEmpty():
@@ -139,8 +159,8 @@ def _matching_windows(
         )
         others = _compare_hits(hits, wanted.join(crowded, "seed", "left_anti"), matching)
         candidates = others.unionByName(in_crowds)
-    tolerated = f"IF(length = {matching.window}, {matching.substitutions}, 0)"
-    return candidates.where(f"bit_count(differences) <= {tolerated}")
+    tolerated = F.lit([matching.tolerated(length) for length in range(matching.window + 1)])
+    return candidates.where(F.bit_count("differences") <= F.get(tolerated, "length"))
 
 
 def _compare_hits(hits: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
@@ -206,21 +226,17 @@ def _windows(seeds: DataFrame, matching: Matching) -> DataFrame:
 
 def _full_seeds(windows: DataFrame, matching: Matching, sieve: Sieve) -> DataFrame:
     """Each wording's ``seed`` under every mask that skips just as many words as may differ."""
-    width = matching.window
-    gaps = combinations(range(width), matching.substitutions)
-    masks = np.array([[position not in some for position in range(width)] for some in gaps])
-    factors = masks * (scramble(1 + np.arange(width)) | 1)
 
     def work(batch: pa.RecordBatch) -> Iterator[list]:
         lengths = batch["passage"].value_lengths().to_numpy()
-        words = np.zeros((len(batch), width), np.uint64)
-        words[enumerate_lists(lengths)] = flat_values(batch["passage"]).view(np.uint64)
-        whole, short = np.flatnonzero(lengths == width), np.flatnonzero(lengths < width)
-        masked = (words[whole] @ factors.T).view(np.int64).ravel()
-        seeds = np.append(masked, batch["wording"].to_numpy()[short])
-        passed = sieve(seeds)
-        rows = np.append(whole.repeat(len(masks)), short)[passed]
-        yield [seeds[passed], batch["wording"].take(rows)]
+        for length in np.unique(lengths).tolist():
+            gaps = combinations(range(length), matching.tolerated(length))
+            masks = np.array([[at not in some for at in range(length)] for some in gaps])
+            rows = batch.filter(lengths == length)
+            words = flat_values(rows["passage"]).view(np.uint64).reshape(-1, length)
+            seeds = (words @ (masks * _factors("1" * length)).T).view(np.int64).ravel()
+            passed = sieve(seeds)
+            yield [seeds[passed], rows["wording"].take(passed // len(masks))]
 
     wordings = spread(windows.select("wording", "passage").distinct(), "wording")
     return map_batches(wordings, work, "seed long, wording long")
@@ -233,10 +249,28 @@ def _differences(words: str, width: int) -> str:
     )
 
 
-def _seeds(texts: DataFrame, matching: Matching, sieve: Sieve) -> DataFrame:
-    """The seeds that pass a sieve: their position ``at``, and the hashed words ``around``."""
-    widest = max(map(len, matching.masks))
-    factors = scramble(1 + np.arange(len(matching.masks) * widest)).reshape(-1, widest) | 1
+def _factors(mask: str) -> np.ndarray:
+    """An odd multiplier for each position of a mask. No two masks share any."""
+    return scramble(32 * int(f"1{mask}", 2) + np.arange(len(mask))) | 1
+
+
+def _seeds(
+    texts: DataFrame,
+    matching: Matching,
+    lengths: Sequence[int],
+    sieve: Sieve,
+    are_items: bool = False,
+) -> DataFrame:
+    """The seeds that pass a sieve: their position ``at``, and the hashed words ``around``.
+
+    A document is read under the masks for all ``lengths``, an item only under those for its own.
+    """
+    masks: dict[str, list[int]] = {}
+    for length in lengths:
+        for mask in matching.masks_for(length):
+            masks.setdefault(mask, []).append(length)
+    widest = max(map(len, masks))
+    factors = [_factors(mask) for mask in masks]
     neighbours = np.arange(-matching.reach, matching.window)
 
     def work(portion: list[str], rows: pa.RecordBatch) -> list:
@@ -244,10 +278,15 @@ def _seeds(texts: DataFrame, matching: Matching, sieve: Sieve) -> DataFrame:
         offsets, count = offsets_of(words.per_text), len(words.hashes)
         padded = np.pad(words.hashes, (0, widest))
         seeds, positions = [], []
-        for mask, factor in zip(matching.masks, factors):
+        for mask, factor in zip(masks, factors):
             read = (skip for skip, flag in enumerate(mask) if flag == "1")
             hashed = sum(padded[skip : skip + count] * factor[skip] for skip in read).view(np.int64)
             passed = sieve(hashed)
+            if are_items:
+                item = words.texts[passed]
+                own = np.minimum(words.per_text[item], matching.window)
+                in_place = (own == matching.window) | (passed == offsets[item])
+                passed = passed[np.isin(own, masks[mask]) & in_place]
             positions.append(passed[passed + len(mask) <= offsets[words.texts[passed] + 1]])
             seeds.append(hashed[positions[-1]])
         at = np.concatenate(positions)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -75,7 +76,31 @@ def test_case_and_punctuation_do_not_hide_a_passage_and_short_items_must_be_whol
     shouted = (None, "So: " + "!\n".join(ITEM).upper())
     docs = [shouted, shouted, (2, f"x {short}"), (3, "a b c d e f g x too short")]
     found = benchmark_overlaps(documents(spark, docs), benchmark(spark, items), matching).collect()
-    assert in_order(found) == [(2, None, 1, 0, 8, 0, 1.0), (None, 1, 1, 0, 20, 0, 1.0)]
+    assert in_order(found) == [
+        (2, None, 1, 0, 8, 0, 1.0),
+        (3, 3, 8, 0, 2, 0, 1.0),
+        (3, None, 0, 0, 8, 1, 1.0),
+        (None, 1, 1, 0, 20, 0, 1.0),
+    ]
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(max_bucket=0)])
+def test_short_items_match_whole_and_from_seven_words_on_with_one_substitution(spark, matching):
+    items, docs, expected = [(20, changed(ITEM))], [], []
+    for length in range(1, 13):
+        item = [f"i{length}w{number}" for number in range(length)]
+        items.append((length, changed(item)))
+        docs.append((-length, changed(item[:-1])))
+        for places in (some for n in range(3) for some in combinations(range(length), n)):
+            doc_id = len(docs)
+            before, after = doc_id % 3, doc_id % 2
+            docs.append((doc_id, "so " * before + changed(item, *places) + " on" * after))
+            if len(places) <= (length >= 7):
+                expected.append((doc_id, length, before, 0, length, len(places), 1.0))
+    tables = documents(spark, docs), benchmark(spark, items)
+    assert sorted(benchmark_overlaps(*tables, matching).collect()) == expected
+    kept = {row.doc_id for row in drop_contaminated(*tables, matching).collect()}
+    assert kept == dict(docs).keys() - {row[0] for row in expected}
 
 
 def test_clean_rows_stay_as_they_are_even_if_they_share_an_id_with_a_leak(spark):
