@@ -145,4 +145,5 @@ def review_action_plan(
 
 def _merge_reports(revision: Revision, reports: DataFrame) -> None:
     weeks = Partitions.of(reports, "week_num")
-    revision.merge("unit_weekly", feed.as_current(reports), weeks, feed.merge_reports)
+    key = ("week_num", *feed.BY_UNIT)
+    revision.merge("unit_weekly", feed.as_current(reports), weeks, feed.merge_reports, key)

@@ -24,6 +24,20 @@ def rows(spark):
     )
 
 
+def test_ranges_multiply_with_the_rows_and_a_hot_key_fills_none(spark, monkeypatch):
+    def totals(df):
+        given.append(df)
+        return groups.aggregate(df, ["key"], id="sum(id)")
+
+    monkeypatch.setattr(groups, "ROWS_PER_RANGE", 500)
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id div 2 END AS key"
+    skewed, given = spark.range(16_000, numPartitions=6).selectExpr(key, "id"), []
+    combined = groups.combine_in_ranges(skewed, ["key"], totals)
+    ranges = given[-1].groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in ranges) <= 500
+    assert_same_rows(combined.collect(), totals(skewed).collect())
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_totals(rows, by):
     expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy(*by)))
