@@ -13,7 +13,7 @@ from tallybridge.llm.neighbours import build_index, search
 from tallybridge.llm.packing import pack_sequences
 from tallybridge.llm.quality import fit_quality, score_quality
 from tallybridge.llm.repeated_lines import dedup_lines
-from tallybridge.llm.repeated_substrings import dedup_substrings
+from tallybridge.llm.repeated_substrings import PASSAGE_WORDS, dedup_substrings
 from tallybridge.llm.simhash import near_duplicate_groups
 from tallybridge.llm.tokens import count_tokens
 from tallybridge.llm.toxicity import fit_toxicity, score_toxicity
@@ -69,14 +69,19 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeats of 400 bytes, and a digest of what it keeps."""
-    return dedup_substrings(read_input(spark, data_dir, "documents")).selectExpr(
+    """What each document loses to repeats of 400 bytes, and a digest of what it keeps.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, removed or not.
+    """
+    docs = read_input(spark, data_dir, "documents")
+    return dedup_substrings(docs, passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
         "spans",
+        "aggregate(passages, 0L, (total, run) -> total + run.end - run.start) AS n_repeated_words",
     )
 
 

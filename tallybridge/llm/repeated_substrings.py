@@ -11,17 +11,22 @@ and a suffix drops out as soon as it is alone in its group:
 3. Tasks finish the buckets on the bytes themselves, eight at a time.
 
 Hashes only choose buckets. Whether two windows are equal is always decided on their bytes.
+
+A passage of many short words can repeat without filling a window. To report those, the same sort
+also takes a second *reading* of each text, in which every word is a checksum of four bytes.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from math import isqrt
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.errors import SettingError
@@ -32,17 +37,33 @@ from tallybridge.llm.tasks import byte_portions, map_batches, map_whole_groups,
 from tallybridge.operators.groups import aggregate, attach, derive
 
 DEPTH = 400
+PASSAGE_WORDS = 51
 
 _MAX_DEPTH = 2**15
+_WORD_BYTES = 4
 _BYTES_PER_SORT = 2**19
 _STRETCH_SCHEMA = (
     f"{KEY_SCHEMA}, starts array<int>, bucket long, lead int, bytes binary, copies long, "
-    "crowded boolean"
+    "crowded boolean, reading string"
 )
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, starts array<int>, skip int, length int"
 
 
-def dedup_substrings(docs: DataFrame, depth: int = DEPTH, max_bucket: int = 1024) -> DataFrame:
+class _Reading(NamedTuple):
+    """A way to spell a text in symbols of equal width, and how many of them make a window."""
+
+    spell: Callable[[bytes], bytes]
+    width: int
+    symbols: int
+
+    @property
+    def depth(self) -> int:
+        return self.width * self.symbols
+
+
+def dedup_substrings(
+    docs: DataFrame, depth: int = DEPTH, max_bucket: int = 1024, passage_words: int | None = None
+) -> DataFrame:
     """Remove each byte covered by a string of ``depth`` bytes that also starts anywhere else.
 
     Every occurrence goes, in the same text or another, judged on the input. One row per input row:
@@ -50,27 +71,59 @@ def dedup_substrings(docs: DataFrame, depth: int = DEPTH, max_bucket: int = 1024
     which may begin or end inside a character. A null text is empty. Ids may be null or repeated,
     and a repeated row is a second occurrence of its text. ``max_bucket`` bounds the stretches that
     one task must sort together; it does not change the result.
+
+    With ``passage_words``, a column ``passages`` follows: the maximal runs, as word offsets from 0,
+    covered by that many consecutive words that also start anywhere else. They are only reported.
+    Words are parted by ASCII white space and compared by their CRC-32.
     """
     if not 1 <= depth <= _MAX_DEPTH:
         raise SettingError(f"the depth is from 1 to {_MAX_DEPTH} bytes")
-    cuts = stored(_cuts(_repeated_spans(docs, depth, max_bucket)))
+    readings = {"spans": _Reading(bytes, 1, depth)}
+    if passage_words is not None:
+        if not 1 <= passage_words <= _MAX_DEPTH // _WORD_BYTES:
+            raise SettingError(f"a passage has from 1 to {_MAX_DEPTH // _WORD_BYTES} words")
+        readings["passages"] = _Reading(_word_checksums, _WORD_BYTES, passage_words)
+
+    cuts = stored(_cuts(_repeats(docs, readings, max_bucket), readings))
     joined = join_findings(docs.select("doc_id", "text"), cuts, "left").select(
-        "doc.doc_id", text_bytes().alias("bytes"), F.coalesce("cuts", F.array()).alias("cuts")
+        "doc.doc_id",
+        text_bytes().alias("bytes"),
+        *(F.coalesce(name, F.array()).alias(name) for name in readings),
     )
-    touched = F.when(F.size("cuts") > 0, F.col("bytes"))
-    spans = """transform(filter(cuts, (cut, n) -> n % 2 = 0),
-        (cut, n) -> named_struct('start', cut, 'end', cuts[2 * n + 1]))"""
+    touched = F.when(F.size("spans") > 0, F.col("bytes"))
+    spans, *passages = map(_in_pairs, readings)
     return joined.select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
-        F.expr(spans).alias("spans"),
-        F.coalesce(F.arrow_udf(_kept_bytes, "binary")(touched, "cuts"), "bytes").alias("kept"),
+        spans,
+        F.coalesce(F.arrow_udf(_kept_bytes, "binary")(touched, "spans"), "bytes").alias("kept"),
+        *passages,
     )
 
 
-def _repeated_spans(docs: DataFrame, depth: int, max_bucket: int) -> DataFrame:
+def _word_checksums(text: bytes) -> bytes:
+    return np.fromiter(map(crc32, text.split()), f"<u{_WORD_BYTES}").tobytes()
+
+
+def _in_pairs(cuts: str) -> Column:
+    """A column of alternating starts and ends as one of spans."""
+    pairs = f"""transform(filter({cuts}, (cut, n) -> n % 2 = 0),
+        (cut, n) -> named_struct('start', cut, 'end', {cuts}[2 * n + 1]))"""
+    return F.expr(pairs).alias(cuts)
+
+
+def _repeats(docs: DataFrame, readings: dict[str, _Reading], max_bucket: int) -> DataFrame:
+    """The repeated spans of each ``reading``. All of them share the passes over the texts."""
+    stretches = stored(_shared_stretches(docs, readings, max_bucket))
+    found = []
+    for name, reading in readings.items():
+        own = stretches.where(F.col("reading") == name).drop("reading")
+        found.append(derive(_repeated_spans(own, reading.depth, max_bucket), reading=F.lit(name)))
+    return _union(found)
+
+
+def _repeated_spans(stretches: DataFrame, depth: int, max_bucket: int) -> DataFrame:
     """Rows that each mark ``length`` bytes, ``skip`` bytes after each of ``starts``."""
-    stretches = stored(_shared_stretches(docs, depth, max_bucket))
     settled, sortable = [], []
     for width in (isqrt(depth), 1, None):
         sortable.append(stretches.where("NOT crowded"))
@@ -88,23 +141,26 @@ def _repeated_spans(docs: DataFrame, depth: int, max_bucket: int) -> DataFrame:
     return _union([spans, *settled])
 
 
-def _shared_stretches(docs: DataFrame, depth: int, max_bucket: int) -> DataFrame:
+def _shared_stretches(docs: DataFrame, readings: dict[str, _Reading], max_bucket: int) -> DataFrame:
     """The stretches whose anchor is not theirs alone. A text's equal stretches are one row."""
 
     def count(doc: dict) -> Iterator[tuple]:
         uses = Counter()
-        for (anchor, _, _), starts in _stretches(doc["text"], depth).items():
-            uses[anchor] += min(len(starts), 2)
+        for reading in readings.values():
+            for (anchor, _, _), starts in _stretches(doc["text"], reading).items():
+                uses[anchor] += min(len(starts), 2)
         return ((doc["text_hash"], *use) for use in uses.items())
 
     def cut(doc: dict) -> Iterator[tuple]:
         shared, crowded = set(doc["shared"]), set(doc["crowded"])
-        for (anchor, lead, data), starts in _stretches(doc["text"], depth).items():
-            if anchor in shared:
-                key = doc["doc_id"], doc["text_hash"]
-                yield *key, starts, anchor, lead, data, len(starts), anchor in crowded
-
-    texts = keyed(docs).withColumn("text", text_bytes()).where(F.length("text") >= depth)
+        for name, reading in readings.items():
+            for (anchor, lead, data), starts in _stretches(doc["text"], reading).items():
+                if anchor in shared:
+                    key = doc["doc_id"], doc["text_hash"]
+                    yield *key, starts, anchor, lead, data, len(starts), anchor in crowded, name
+
+    shortest = min(reading.symbols for reading in readings.values())
+    texts = keyed(docs).withColumn("text", text_bytes()).where(F.length("text") >= shortest)
     anchors = stored(_expand(texts, count, "text_hash long, anchor long, uses int"))
     shared = aggregate(anchors, ["anchor"], size="sum(uses)").where("size > 1")
     wanted = aggregate(
@@ -116,12 +172,12 @@ def _shared_stretches(docs: DataFrame, depth: int, max_bucket: int) -> DataFrame
     return _expand(attach(texts, wanted, ["text_hash"], "inner"), cut, _STRETCH_SCHEMA)
 
 
-def _stretches(text: bytes, depth: int) -> dict[tuple[int, int, bytes], list[int]]:
+def _stretches(text: bytes, reading: _Reading) -> dict[tuple[int, int, bytes], list[int]]:
     """Where each distinct stretch of a text starts, by anchor, distance to it, and bytes."""
-    places = defaultdict(list)
-    for runs in anchored_runs(text, depth):
+    places, spelled = defaultdict(list), reading.spell(text)
+    for runs in anchored_runs(spelled, reading.depth):
         for anchor, lead, start, end in runs.tolist():
-            places[anchor, lead, text[start:end]].append(start)
+            places[anchor, lead, spelled[start:end]].append(start)
     return places
 
 
@@ -213,19 +269,27 @@ def _repeated_windows(rows: pa.RecordBatch, depth: int) -> tuple[np.ndarray, ...
     return row, first[run] - offsets[kind_of_row[row]], (end - first)[run]
 
 
-def _cuts(spans: DataFrame) -> DataFrame:
-    """Per document, the alternating starts and ends of its maximal removed runs."""
+def _cuts(spans: DataFrame, readings: dict[str, _Reading]) -> DataFrame:
+    """Per document, a column for each reading: the alternating starts and ends of its repeats."""
 
-    def merged(marks: pa.StructArray) -> np.ndarray:
+    def merged(marks: pa.StructArray, width: int) -> np.ndarray:
         repeats = marks.field("starts").value_lengths().to_numpy()
         starts = flat_values(marks.field("starts")) + np.repeat(marks.field("skip"), repeats)
-        return merge_spans(starts, starts + np.repeat(marks.field("length"), repeats))
+        cuts = merge_spans(starts, starts + np.repeat(marks.field("length"), repeats))
+        # A match may reach into the symbols on either side, but only whole ones count.
+        cuts[::2] += width - 1
+        return cuts // width
 
     def work(batch: pa.RecordBatch) -> Iterator[list]:
-        yield [*(batch[name] for name in KEY), [merged(each.values) for each in batch["marks"]]]
-
-    marks = aggregate(spans, KEY, marks="collect_set(struct(starts, skip, length))")
-    return map_batches(marks, work, f"{KEY_SCHEMA}, cuts array<int>")
+        columns = [batch[name] for name in KEY]
+        for name, reading in readings.items():
+            columns.append([merged(each.values, reading.width) for each in batch[name]])
+        yield columns
+
+    own_marks = "collect_set(struct(starts, skip, length)) FILTER (WHERE reading = '{}')"
+    marks = aggregate(spans, KEY, **{name: own_marks.format(name) for name in readings})
+    lists = ", ".join(f"{name} array<int>" for name in readings)
+    return map_batches(marks, work, f"{KEY_SCHEMA}, {lists}")
 
 
 def _kept_bytes(texts: pa.Array, cuts: pa.Array) -> pa.Array:

@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallybridge.errors import SettingError
 from tallybridge.llm.queries import read_input, substring_removals
 from tallybridge.llm.repeated_substrings import dedup_substrings
 from tallybridge.llm.suffixes import anchored_runs, tied_suffixes
-from tests.llm.corpus import documents, in_order, odd_rows, prose, sentence
+from tests.llm.corpus import documents, in_order, odd_rows, prose, sentence, words
 
 TWO_LETTERS = st.lists(st.sampled_from(b"\0a"), min_size=1, max_size=120).map(bytes)
 
@@ -33,6 +34,19 @@ def every_window(rows, depth: int) -> list[tuple]:
     return results
 
 
+def every_passage(rows, length: int) -> list[list[tuple]]:
+    texts = [(text or "").encode().split() for _, text in rows]
+    windows = [list(zip(*(text[skip:] for skip in range(length)))) for text in texts]
+    counts, results = Counter(window for own in windows for window in own), []
+    for text, own in zip(texts, windows):
+        covered = bytearray(len(text))
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                covered[at : at + length] = b"x" * length
+        results.append([run.span() for run in re.finditer(b"x+", covered)])
+    return results
+
+
 def deduplicated(spark, rows, *settings) -> list[tuple]:
     found = dedup_substrings(documents(spark, rows), *settings).collect()
     return in_order((*row[:2], list(map(tuple, row.spans)), row.kept) for row in found)
@@ -90,11 +104,41 @@ def test_an_empty_table(spark):
     assert deduplicated(spark, []) == []
 
 
+def test_a_passage_of_over_50_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    chance = random.Random(2)
+    over, fifty = words(chance, 51), words(chance, 50)
+    texts = [" ".join(over), "\n".join(["A", *over, "B"]), " ".join([*fifty, "C"]), " ".join(fifty)]
+    documents(spark, enumerate([*texts, None])).write.parquet(str(tmp_path / "documents.parquet"))
+    report = substring_removals(spark, str(tmp_path))
+    found = report.select("doc_id", "n_removed", "n_repeated_words").collect()
+    assert in_order(found) == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+
+
+def test_passages_in_crowded_buckets_and_odd_rows_leave_the_removals_alone(spark):
+    chance = random.Random(3)
+    common, brief = sentence(chance, 8), sentence(chance, 7)
+    texts = [f"{sentence(chance)} {passage} {sentence(chance)}" for passage in [common, brief] * 60]
+    rows = [*enumerate([*texts, "ha " * 9, "x" * 200]), *odd_rows()]
+    found = dedup_substrings(documents(spark, rows), 90, 3, passage_words=8).collect()
+    expected = zip(every_window(rows, 90), every_passage(rows, 8))
+    assert in_order(
+        (*row[:2], list(map(tuple, row.spans)), row.kept, list(map(tuple, row.passages)))
+        for row in found
+    ) == in_order((*removal, passages) for removal, passages in expected)
+
+
+@pytest.mark.parametrize("passage_words", [0, 8193])
+def test_the_length_of_a_passage_is_checked(spark, passage_words):
+    with pytest.raises(SettingError):
+        dedup_substrings(documents(spark, []), passage_words=passage_words)
+
+
 def test_the_report_on_the_sample_documents(spark, small_dir):
     rows = read_input(spark, small_dir, "documents").select("doc_id", "text").collect()
+    repeated = [sum(end - start for start, end in runs) for runs in every_passage(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in every_window(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_words)
+        for (doc_id, size, spans, kept), n_words in zip(every_window(rows, 400), repeated)
     ]
     found = substring_removals(spark, small_dir).drop("spans").collect()
     assert in_order(found) == in_order(expected)
